@@ -1,0 +1,47 @@
+"""Order-dependent work on groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+SLICES_PER_PARTITION = 8
+MAX_SLICES = 16_384
+
+
+def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``slice`` number that never falls along ``order``: a salt that preserves the order.
+
+    The boundaries are at most ``MAX_SLICES`` rows drawn at random, so each slice holds a small share
+    of the rows however they crowd together. They only balance the work; no result depends on them.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    place = F.struct(*order)
+    places = rows.select(place.alias("place"))
+    drawn = places.sample(min(1.0, slices / max(places.count(), 1)), seed=0).limit(MAX_SLICES)
+    count, text = drawn.agg(F.count("*"), F.to_json(F.collect_list("place"))).first()
+    boundaries = F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType)))
+
+    def advance(passed, step):
+        return F.when(F.try_element_at(boundaries, passed + step) <= place, passed + step).otherwise(passed)
+
+    halving_steps = F.lit([2**bit for bit in range(count.bit_length(), -1, -1)])
+    return rows.withColumn("slice", F.aggregate(halving_steps, F.lit(0), advance))
+
+
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``carried`` columns of the row before in the group, null for its first row.
+
+    Most rows find their predecessor within their slice. Only the first and last row of each slice
+    meet in the window over the whole group.
+    """
+    row = F.struct(*carried)
+    within_slice = Window.partitionBy(key, "slice").orderBy(*order)
+    sliced = with_slice(rows, order).withColumns(
+        {"previous": F.lag(row).over(within_slice), "has_next": F.lead(F.lit(True)).over(within_slice)}
+    )
+    inner_slice = F.when(F.col("previous").isNotNull() & F.col("has_next"), F.col("slice"))
+    across_slices = Window.partitionBy(key, inner_slice).orderBy(*order)
+    return sliced.select(*rows.columns, F.coalesce("previous", F.lag(row).over(across_slices)).alias("previous"))
