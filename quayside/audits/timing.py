@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, utc_day
+from quayside.operators.hot_keys import with_previous
 from quayside.operators.json_records import with_fingerprint
-from quayside.operators.ordering import with_previous
 from quayside.operators.sessions import Sessions
 from quayside.options import DEFAULT_GAP_SECONDS
 

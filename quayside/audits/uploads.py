@@ -9,8 +9,8 @@ from quayside.functions.paths import file_name, top_folder
 from quayside.operators.admission import first_per_key, first_upload, polled, with_file_key
 from quayside.operators.barrier import computed_once
 from quayside.operators.csv_records import first_per_poll, keyed_by_content, parse_headers, scan_files, with_payload
+from quayside.operators.hot_keys import with_previous
 from quayside.operators.json_records import stamp_source
-from quayside.operators.ordering import with_previous
 from quayside.operators.routing import route
 from quayside.operators.skew import look_up, with_group_figures
 from quayside.operators.unpacking import unpack

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Nearly all records are compact objects of strings without escapes. These are cut apart directly.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_STRING}:{_PLAIN_STRING}(?:,{_PLAIN_STRING}:{_PLAIN_STRING})*+\}}\z"
-_PLAIN_MEMBER = r'"([^"]*+)":"([^"]*+)"'
+_PLAIN_MEMBER = r'"([^"]*)":"([^"]*)"'
 
 # The others go to ``from_json``, which needs two guards. It respells numbers (1.50 as 1.5), so each
 # number travels as a tagged string. It ignores whatever follows the first value, so the text is

@@ -31,14 +31,15 @@ def merge_new_records(envelopes: DataFrame, target: Table) -> DataFrame:
     Returns the inserted rows, each with the ``envelope_id`` that first brought it. Stored and
     incoming records meet in one aggregation, in which nulls are equal and hot records shrink early.
     """
-    incoming = route_envelopes(envelopes, target.schema).where("failure_reason IS NULL")
-    incoming = incoming.selectExpr("row", "struct(arrival_ts, source, envelope_id) AS origin")
-    both = incoming.unionByName(target.read().selectExpr("struct(*) AS row"), allowMissingColumns=True)
+    values = [f"`{name}`" for name in target.schema.names if name.lower() != "source"]
+    routed = route_envelopes(envelopes, target.schema)
+    incoming = accepted(routed.withColumn("origin", F.struct("arrival_ts", "source", "envelope_id")), "origin")
     new = materialize(
-        both.groupBy(F.col("row").dropFields("source").alias("record"))
+        incoming.unionByName(target.read(), allowMissingColumns=True)
+        .groupBy(values)
         .agg(F.min("origin").alias("origin"), F.bool_or(F.isnull("origin")).alias("is_stored"))
         .where("NOT is_stored")
-        .select("origin.envelope_id", "origin.source", "record.*")
+        .select("origin.envelope_id", "origin.source", *values)
     )
     if not new.isEmpty():
         target.append(new, f"merge-{uuid4().hex}")

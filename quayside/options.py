@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 
 DEFAULT_POLL_SECONDS = 30
 DEFAULT_GAP_SECONDS = 10
@@ -13,7 +13,7 @@ class InvalidOptions(ValueError):
     """The settings cannot describe a working job."""
 
 
-class InputFormat(str, Enum):
+class InputFormat(StrEnum):
     """How files reach the job."""
 
     FOLDER = "folder"
@@ -22,7 +22,7 @@ class InputFormat(str, Enum):
     LINES = "lines"
 
 
-class FileIdentity(str, Enum):
+class FileIdentity(StrEnum):
     """What makes a file the same as one seen before: its name less the extension, or its whole path."""
 
     STEM = "stem"
@@ -49,6 +49,8 @@ class IngestOptions:
         quarantine_table: The table listing damaged files; by default named after the dead letters.
         shared_claims: Set when several jobs use ``claim_dir`` at the same time.
         released_only: Process only the files whose claims have been released, and no new ones.
+        hidden_files: In a landing folder, also read names that begin with ``_`` or ``.``, which by
+            convention are markers and unfinished uploads.
     """
 
     input_path: str
@@ -66,6 +68,7 @@ class IngestOptions:
     quarantine_table: str | None = None
     shared_claims: bool = False
     released_only: bool = False
+    hidden_files: bool = False
 
     def __post_init__(self) -> None:
         for name in ("input_path", "claim_dir", "target_table", "dead_letter_table", "delimiter"):

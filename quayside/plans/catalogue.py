@@ -1,9 +1,10 @@
-"""Finding plans by name."""
+"""Finding plans, and the SQL that restates some of them, by name."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +26,9 @@ def all_plans() -> dict[str, Plan]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
+
+
+def sql_statements() -> dict[str, str]:
+    """DuckDB SQL over the dataset's tables that gives the same rows as the plan of the same name."""
+    files = (resources.files(plans) / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}

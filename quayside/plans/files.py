@@ -42,7 +42,7 @@ def file_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open every compressed upload and report its size, checksum and lines, or its damage."""
-    return inspect_packed(read(spark, data_dir, "packed_files"))
+    return inspect_packed(read_spread(spark, data_dir, "packed_files"))
 
 
 def csv_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """A Spark session tuned for the jobs of this package. Results do not depend on these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -9,14 +11,28 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Batches are cached before they are written; a small batch should still give few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every micro-batch builds and compiles the same expressions again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_overriding = RLock()
+
 
 def build_session(app_name: str = "quayside", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one with ``SETTINGS`` and ``overrides``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a brief call that captures them, and then restore the session."""
+    with _overriding:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

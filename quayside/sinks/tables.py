@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Iterable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,20 +40,25 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _details(spark: SparkSession, name: str) -> dict[str, str]:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return {row.col_name: row.data_type for row in rows}
+def _describe(spark: SparkSession, name: str) -> dict:
+    """The catalog's entry for a table. Of a table that a connector manages, only the properties are known."""
+    try:
+        return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+    except AnalysisException as error:
+        if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+            raise
+        return {"table_properties": dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())}
 
 
 def open_table(spark: SparkSession, name: str) -> Table:
     """The existing table ``name``; raises ``MissingTable`` and creates nothing if there is none."""
     if not spark.catalog.tableExists(name):
         raise MissingTable(f"table {name} does not exist; create it before starting the job")
-    details = _details(spark, name)
-    if details.get("Provider", "").lower() == "parquet" and "Num Buckets" not in details:
-        return ParquetTable(spark, name)
+    entry = _describe(spark, name)
+    if entry.get("provider", "").lower() == "parquet" and "bucket_columns" not in entry:
+        return ParquetTable(spark, name, entry)
     log.warning("%s is not a plain Parquet table, so a retried batch may be appended twice", name)
-    return Table(spark, name)
+    return Table(spark, name, entry)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType) -> Table:
@@ -69,10 +75,12 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType) -> Table:
 class Table:
     """Any table that Spark can insert into. Its schema is read from the catalog and never altered."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, entry: dict | None = None):
+        entry = entry or _describe(spark, name)
         self.spark = spark
         self.name = name
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        self._partition_columns = entry.get("partition_columns", [])
+        properties = entry.get("table_properties", {})
         required = {column.lower() for column in json.loads(properties.get(REQUIRED_PROPERTY, "[]"))}
         self.schema = StructType(
             [
@@ -111,12 +119,8 @@ class ParquetTable(Table):
     without any extra column, and concurrent jobs never share a temporary folder.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
-        super().__init__(spark, name)
-        self._partition_columns = self._describe().get("partition_columns", [])
-
     def location(self) -> StorePath:
-        return StorePath(self.spark, self._describe()["location"])
+        return StorePath(self.spark, _describe(self.spark, self.name)["location"])
 
     def read_with_batch(self) -> DataFrame:
         """The rows with the name of the ``batch`` that appended them; empty for rows stored otherwise."""
@@ -144,9 +148,6 @@ class ParquetTable(Table):
     def _move_in(self, file: StorePath, destination: StorePath) -> None:
         file.move_to(destination)
 
-    def _describe(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
-
 
 class Rewrite:
     """One replacement of a table's rows: written beside the old ones, then switched to in the catalog.

@@ -4,16 +4,14 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.csv_records import scan_files
 from quayside.options import IngestOptions
-from quayside.sources.parquet import spread
 from quayside.storage.scratch import Cache
 
 
 class FileSource(ABC):
     """Delivers *arrivals*: rows with ``upload_id``, ``path``, ``uploaded_at``, ``poll_ts`` and the data.
 
-    By default that data is the whole file in ``content``. A poll is never divided between batches.
+    A poll is never divided between batches.
     """
 
     def __init__(self, spark: SparkSession, options: IngestOptions):
@@ -40,7 +38,6 @@ class FileSource(ABC):
         """The arrivals that stand for a file in the once-only rule."""
         return arrivals
 
+    @abstractmethod
     def records(self, arrivals: DataFrame, admitted: DataFrame, cache: Cache) -> DataFrame:
         """The records of the ``admitted`` uploads, each with the columns of its row there."""
-        files = spread(arrivals.select("upload_id", "content")).join(admitted, "upload_id")
-        return scan_files(files, self.options.delimiter)

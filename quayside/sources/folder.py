@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside.functions.paths import matches_glob
-from quayside.operators.csv_records import parse_headers, parse_lines
+from quayside.operators.csv_records import parse_headers, parse_lines, scan_files
 from quayside.operators.skew import look_up_by_size
 from quayside.operators.unpacking import UNPACKED, codec_of
 from quayside.options import IngestOptions
 from quayside.sinks.quarantine import unpack_or_quarantine
 from quayside.sources.base import FileSource
+from quayside.sources.hidden import FILE_SCHEMA, HiddenFiles
 from quayside.sources.parquet import WATCH_OPTIONS
 from quayside.storage.files import StorePath
 from quayside.storage.scratch import Cache
@@ -42,10 +43,10 @@ class LandingFolder(FileSource):
         self._whole_file_bytes = whole_file_bytes
 
     def stream(self) -> DataFrame:
-        return self._arrivals(self.spark.readStream)
+        return self._arrivals(lambda: self.spark.readStream)
 
     def backlog(self) -> DataFrame:
-        return self._arrivals(self.spark.read)
+        return self._arrivals(lambda: self.spark.read)
 
     def sessions_span_polls(self) -> bool:
         # After a restart or a slow batch, the next poll follows at once.
@@ -53,41 +54,42 @@ class LandingFolder(FileSource):
 
     def screen(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
         arrivals = cache(arrivals)
-        is_packed = (codec_of("path") != UNPACKED) & (F.col("size_bytes") <= self._whole_file_bytes)
-        if arrivals.where(is_packed).isEmpty():
+        is_packed = (codec_of("path") != UNPACKED) & ~F.col("is_large")
+        any_packed, any_large = arrivals.select(F.bool_or(is_packed), F.bool_or("is_large")).first()
+        if not any_large:
+            # As a constant, the flag lets Spark drop the search for large files without another pass.
+            arrivals = arrivals.withColumn("is_large", F.lit(False))
+        if not any_packed:
             return arrivals
         unpacked = unpack_or_quarantine(arrivals.where(is_packed), self.options.quarantine_name, batch, cache)
         return arrivals.where(~is_packed).unionByName(unpacked)
 
     def records(self, arrivals: DataFrame, admitted: DataFrame, cache: Cache) -> DataFrame:
-        is_large = F.col("size_bytes") > self._whole_file_bytes
-        records = super().records(arrivals.where(~is_large), admitted, cache)
-        large = arrivals.where(is_large).select("upload_id", "path").join(admitted, "upload_id")
+        whole = arrivals.where("NOT is_large").select("upload_id", "content").join(admitted, "upload_id")
+        records = scan_files(whole, self.options.delimiter)
+        large = arrivals.where("is_large").select("upload_id", "path").join(admitted, "upload_id")
         # One name per large file: a small part of the listing that Spark already holds for this poll.
         paths = [row.path for row in large.select("path").collect()]
         return records.unionByName(self._records_by_block(paths, large, cache)) if paths else records
 
-    def _arrivals(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = (
-            reader.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(**WATCH_OPTIONS, ignoreMissingFiles="true")
-            .load(self._root)
-        )
-        whole = files.where(F.col("length").between(1, self._whole_file_bytes))
-        large = files.where(F.col("length") > self._whole_file_bytes).drop("content")
-        return (
-            whole.unionByName(large, allowMissingColumns=True)
-            .select(
-                F.xxhash64("path").alias("upload_id"),
-                self._relative(F.col("path")).alias("path"),
-                F.col("modificationTime").alias("uploaded_at"),
-                self._clock().alias("poll_ts"),
-                F.col("length").alias("size_bytes"),
-                "content",
-            )
-            .where(matches_glob("path", self.options.path_glob))
-        )
+    def _arrivals(self, reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
+        listed = reader().format("binaryFile").schema(FILE_SCHEMA).options(**WATCH_OPTIONS, ignoreMissingFiles="true")
+        listed = listed.load(self._root)
+        whole = listed.where(F.col("length").between(1, self._whole_file_bytes))
+        large = listed.where(F.col("length") > self._whole_file_bytes).drop("content")
+        files = whole.unionByName(large, allowMissingColumns=True)
+        if self.options.hidden_files:
+            self.spark.dataSource.register(HiddenFiles)
+            files = files.unionByName(reader().format(HiddenFiles.name()).load(self._root))
+        return files.select(
+            F.xxhash64("path").alias("upload_id"),
+            self._relative(F.col("path")).alias("path"),
+            F.col("modificationTime").alias("uploaded_at"),
+            self._clock().alias("poll_ts"),
+            F.col("length").alias("size_bytes"),
+            F.isnull("content").alias("is_large"),
+            "content",
+        ).where(matches_glob("path", self.options.path_glob))
 
     def _records_by_block(self, paths: list[str], files: DataFrame, cache: Cache) -> DataFrame:
         literal_paths = [self._root + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

@@ -1,0 +1,69 @@
+"""Files that Spark's own sources cannot see, because their name or a folder's begins with ``_`` or ``.``."""
+
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The source travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class HiddenFiles(DataSource):
+    """The non-empty hidden files under a qualified folder, in the shape of Spark's ``binaryFile`` source."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "quayside_hidden_files"
+
+    def schema(self) -> str:
+        return FILE_SCHEMA
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _Snapshot(self.options["path"])
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _Arrivals(self.options["path"])
+
+
+class _Folder:
+    def __init__(self, location: str):
+        self._location = location.rstrip("/")
+        self._store, self._root = FileSystem.from_uri(quote(self._location, safe=":/@"))
+
+    def hidden_paths(self) -> list[str]:
+        files = self._store.get_file_info(FileSelector(self._root, recursive=True))
+        paths = (file.path.removeprefix(self._root) for file in files if file.is_file and file.size)
+        # Hadoop keeps checksums in hidden files beside those it writes.
+        return sorted(path for path in paths if ("/_" in path or "/." in path) and not path.endswith(".crc"))
+
+    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+        if partition is not None:
+            path = self._root + partition.value
+            with self._store.open_input_file(path) as file:
+                content = file.read()
+            yield self._location + partition.value, self._store.get_file_info(path).mtime, len(content), content
+
+
+class _Snapshot(_Folder, DataSourceReader):
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(path) for path in self.hidden_paths()]
+
+
+class _Arrivals(_Folder, DataSourceStreamReader):
+    """An offset is the list of hidden paths, which are the exception among a folder's files."""
+
+    def initialOffset(self) -> dict:
+        return {"paths": []}
+
+    def latestOffset(self) -> dict:
+        return {"paths": self.hidden_paths()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(path) for path in sorted(set(end["paths"]) - set(start["paths"]))]

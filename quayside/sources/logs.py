@@ -7,11 +7,11 @@ from quayside.functions.clock import poll_time
 from quayside.functions.lines import without_byte_order_mark
 from quayside.functions.paths import matches_glob
 from quayside.operators.admission import polled
-from quayside.operators.csv_records import parse_headers, parse_lines
+from quayside.operators.csv_records import parse_headers, parse_lines, scan_files
 from quayside.operators.skew import look_up_by_size
 from quayside.sinks.quarantine import unpack_or_quarantine
 from quayside.sources.base import FileSource
-from quayside.sources.parquet import follow_parquet
+from quayside.sources.parquet import follow_parquet, spread
 from quayside.storage.scratch import Cache
 
 
@@ -27,6 +27,10 @@ class UploadLog(FileSource):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return self._arrivals(reader.parquet(self.options.input_path))
 
+    def records(self, arrivals: DataFrame, admitted: DataFrame, cache: Cache) -> DataFrame:
+        files = spread(arrivals.select("upload_id", "content")).join(admitted, "upload_id")
+        return scan_files(files, self.options.delimiter)
+
     def _arrivals(self, log: DataFrame) -> DataFrame:
         return polled(log.where(matches_glob("path", self.options.path_glob)), self.options.poll_seconds)
 
@@ -35,7 +39,7 @@ class PackedUploadLog(UploadLog):
     """One row per upload, compressed as the extension of its path says."""
 
     def screen(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
-        return unpack_or_quarantine(arrivals, self.options.quarantine_name, batch, cache)
+        return unpack_or_quarantine(spread(arrivals), self.options.quarantine_name, batch, cache)
 
 
 class LineLog(UploadLog):
@@ -51,7 +55,7 @@ class LineLog(UploadLog):
         header = without_byte_order_mark(F.any_value("line")).alias("header")
         headers = self.uploads(arrivals).groupBy("upload_id").agg(header).join(admitted, "upload_id")
         headers = cache(parse_headers(headers, self.options.delimiter).drop("header"))
-        lines = arrivals.where("line_no > 1").select("upload_id", "line_no", "line")
+        lines = spread(arrivals.where("line_no > 1").select("upload_id", "line_no", "line"))
         headed = look_up_by_size(lines, headers, ["upload_id"], spread_by="line_no").where("poll_ts IS NOT NULL")
         return parse_lines(headed, self.options.delimiter)
 

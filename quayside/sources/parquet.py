@@ -8,11 +8,15 @@ from quayside.storage.files import StorePath
 # By default Spark's file stream passes over files a week older than the newest it has seen.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# Parsing this much compressed input takes about as long as scheduling a stage.
+MIN_TASK_BYTES = 128 * 2**10
+
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Hand a scan with fewer splits than there are cores to all of them. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Repartition a scan that would leave most cores idle. A large scan, or a tiny one, is left as it is."""
+    size_bytes = int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size_bytes // MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 1 and tasks >= 2 * scan.rdd.getNumPartitions() else scan
 
 
 def follow_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.session import overriding
 from quayside.storage.files import OwnedFolder, StorePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,6 +18,9 @@ Cache = Callable[[DataFrame], DataFrame]
 
 _FINISHED = ".finished"
 
+# Without this a cached batch keeps all its shuffle partitions, and a small one is written as as many files.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> OwnedFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""
@@ -47,7 +51,8 @@ def caching() -> Iterator[Cache]:
 
         def cache(rows: DataFrame) -> DataFrame:
             stack.callback(rows.unpersist)
-            return rows.persist()
+            with overriding(rows.sparkSession, _ADAPTIVE_CACHE):
+                return rows.persist()
 
         yield cache
 

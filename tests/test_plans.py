@@ -1,19 +1,39 @@
-"""Every plan against the plain-Python model, on awkward rows, on empty tables and on the sample data."""
+"""Every plan against the plain-Python model and its SQL: on awkward rows, empty tables and the sample data."""
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from quayside.plans.catalogue import all_plans
+from quayside.plans.catalogue import all_plans, sql_statements
+from tests.awkward import COLUMNS
 from tests.model import bounds, jobs, records, reports
-from tests.support import assert_same_rows, load_tables, rows_of
+from tests.support import assert_same_rows, load_tables, rows_of, tuples_of
 
 PLANS = all_plans()
+STATEMENTS = sql_statements()
 EXPECTED = {**vars(jobs), **vars(records), **vars(reports)}
 
 
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for table in COLUMNS:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return pa.table(database.sql(statement))
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_agrees_with_the_model(spark, data_dir, name):
-    rows, tables = rows_of(PLANS[name](spark, data_dir)), load_tables(data_dir)
+def test_plan(spark, data_dir, name):
+    result = PLANS[name](spark, data_dir)
+    rows, tables = rows_of(result), load_tables(data_dir)
     if name in EXPECTED:
         assert_same_rows(rows, EXPECTED[name](tables))
     else:
         getattr(bounds, name)(tables, rows)
+    if name in STATEMENTS:
+        restated = run_sql(STATEMENTS[name], data_dir)
+        assert restated.column_names == result.columns
+        assert_same_rows(rows, tuples_of(restated))
+
+
+def test_every_statement_has_its_plan():
+    assert set(STATEMENTS) <= set(PLANS)
