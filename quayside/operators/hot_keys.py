@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -11,7 +11,7 @@ from quayside.operators.barrier import computed_once
 
 # A key with the rows of one shuffle partition is drawn 64 times on average, so it cannot be missed.
 DRAWS_PER_PARTITION = 64
-MAX_DRAWS = 65_536
+MAX_DRAWS = 2**18
 HOT_DRAWS = 16
 DRAWS_PER_SLICE = 8
 
@@ -29,12 +29,9 @@ class HotKeys:
         self._rows = rows
         self._key = key
         self._place = F.struct(*order)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = min(DRAWS_PER_PARTITION * partitions, MAX_DRAWS) / max(rows.count(), 1)
-        draw = F.struct(F.xxhash64(key), F.to_json(self._place)).alias("draw")
-        drawn = rows.sample(min(share, 1.0), seed=0).select(draw).limit(MAX_DRAWS).agg(F.collect_list("draw")).first()[0]
-        self._hashes = {hashed for hashed, draws in Counter(hashed for hashed, _ in drawn).items() if draws >= HOT_DRAWS}
-        self._places = [place for hashed, place in drawn if hashed in self._hashes][::DRAWS_PER_SLICE]
+        drawn = _draw(rows, key, self._place)
+        self._hashes = {hashed for hashed, draws in Counter(draw.hashed for draw in drawn).items() if draws >= HOT_DRAWS}
+        self._places = [draw.place for draw in drawn if draw.hashed in self._hashes][::DRAWS_PER_SLICE]
 
     def apply(self, ordinary: Step, hot: Step) -> DataFrame:
         """Send the rows of hot keys through one step and all others through the other, and unite the results."""
@@ -79,3 +76,11 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], carried: Sequ
         return sliced.select(*rows.columns, F.coalesce("previous", predecessor(key, inner_slice)).alias("previous"))
 
     return hot_keys.apply(ordinary=lambda part: part.withColumn("previous", predecessor(key)), hot=by_slices)
+
+
+def _draw(rows: DataFrame, key: str, place: Column) -> list[Row]:
+    """Random rows in the order of ``place``, each as the hash of its key and its place as JSON."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(DRAWS_PER_PARTITION * partitions, MAX_DRAWS // 2) / max(rows.count(), 1)
+    drawn = rows.sample(min(share, 1.0), seed=0).select(F.xxhash64(key).alias("hashed"), place.alias("place"))
+    return drawn.orderBy("place").limit(MAX_DRAWS).withColumn("place", F.to_json("place")).collect()

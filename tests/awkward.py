@@ -60,10 +60,13 @@ def numbered_uploads(uploads):
     return [(number, path, at(seconds), content) for number, (path, seconds, content) in enumerate(uploads, start=1)]
 
 
-def write_table(path: Path, table: str, rows) -> None:
+def arrow_table(table: str, rows) -> pa.Table:
     schema = pa.schema(COLUMNS[table])
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_table(path: Path, table: str, rows) -> None:
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_dataset(folder: Path, tables: dict) -> str:

@@ -1,6 +1,8 @@
-"""Reading datasets and comparing rows."""
+"""Building inputs, reading datasets and comparing rows."""
 
+import itertools
 import os
+import re
 from collections import Counter, namedtuple
 from functools import cache
 from pathlib import Path
@@ -8,9 +10,10 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tests.awkward import COLUMNS
+from quayside.sources.parquet import follow_parquet
+from tests.awkward import COLUMNS, arrow_table, at, write_table
 
 
 def stored_dataset(name: str) -> str:
@@ -49,3 +52,45 @@ def assert_same_rows(actual, expected) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_in(result: DataFrame) -> int:
+    return len(re.findall(r"- Exchange ", physical_plan(result)))
+
+
+def frame(spark: SparkSession, table: str, rows) -> DataFrame:
+    """Rows in the layout of one of the dataset's tables."""
+    return spark.createDataFrame(arrow_table(table, rows))
+
+
+def envelope_rows(arrivals) -> list[tuple]:
+    """Envelopes from ``(payload, source, second)``, delivered as they arrive and numbered from 1."""
+    envelope = namedtuple("envelopes", COLUMNS["envelopes"])
+    return [
+        envelope(number, "feed", source, payload, at(second), at(second))
+        for number, (payload, source, second) in enumerate(arrivals, start=1)
+    ]
+
+
+class Log:
+    """A folder of Parquet files that grows by one file per ``add``."""
+
+    def __init__(self, folder: Path, table: str):
+        folder.mkdir(parents=True)
+        self.path = str(folder)
+        self._table = table
+        self._numbers = itertools.count(1)
+
+    def add(self, rows) -> None:
+        write_table(Path(self.path) / f"{next(self._numbers)}.parquet", self._table, rows)
+
+    def upload(self, *uploads) -> None:
+        """Add uploads given as ``(path, second, content)``."""
+        self.add([(next(self._numbers), path, at(second), content) for path, second, content in uploads])
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return follow_parquet(spark, self.path, frame(spark, self._table, []).schema)
+
+
+def files_under(folder) -> set[Path]:
+    return {path for path in Path(str(folder).removeprefix("file:")).rglob("*") if path.is_file()}
