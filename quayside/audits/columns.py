@@ -1,7 +1,7 @@
 """Telling from a value's text which column it belongs in.
 
 The classifier has two tiers. A value that the training rows hold goes to its *home*, the one column
-that holds it most often. Any other is judged by naive Bayes on its character trigrams.
+that holds it most often. Any other is judged by naive Bayes on its character trigrams and endings.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from quayside.operators.json_records import with_members
 from quayside.operators.skew import with_group_figures
 from quayside.storage.scratch import materialize
 
-TRIGRAM_BUCKETS = 2**15
+FEATURE_BUCKETS = 2**15
+ENDING_LENGTHS = (3, 4, 5, 6)
 FOLDS = 2
 
 # Members of dead letters that come from the job itself, not from a feed.
@@ -28,13 +29,13 @@ OWN_MEMBERS = ("source", "raw_line")
 
 
 @dataclass(frozen=True)
-class TrigramModel:
-    """Guesses the column of values never seen. Its size is fixed by ``TRIGRAM_BUCKETS``."""
+class SpellingModel:
+    """Guesses the column of values never seen. Its size is fixed by ``FEATURE_BUCKETS``."""
 
     bayes: NaiveBayesModel
 
     @classmethod
-    def fit(cls, tallies: DataFrame, column_count: int) -> TrigramModel:
+    def fit(cls, tallies: DataFrame, column_count: int) -> SpellingModel:
         """Learn from rows of a ``value`` and its ``counts`` per column. A row weighs one, however common."""
         examples = tallies.selectExpr(
             "value", "aggregate(counts, 0L, (a, b) -> a + b) AS total", "posexplode(counts) AS (label, count)"
@@ -61,7 +62,7 @@ def suggest_mapping(target_rows: DataFrame, letters: DataFrame, columns: Sequenc
         .distinct()
     )
     placed = materialize(unknown.join(tallies, "value", "left").select("field", "value", _home(F.col("counts"))))
-    model = TrigramModel.fit(tallies, len(columns))
+    model = SpellingModel.fit(tallies, len(columns))
     guessed = model.predict(placed.where("column_no IS NULL").drop("column_no"))
     votes = _vote(placed.where("column_no IS NOT NULL").unionByName(guessed), ["field"], columns)
     return votes.selectExpr("field", "value_count", "winner AS suggested", "support")
@@ -70,7 +71,7 @@ def suggest_mapping(target_rows: DataFrame, letters: DataFrame, columns: Sequenc
 def find_misplaced(target_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each source and column: the column that its values look like, judged by the other sources alone.
 
-    Homes come from the overall counts less the source's own. Trigram models are cross-fitted: each
+    Homes come from the overall counts less the source's own. Spelling models are cross-fitted: each
     source falls into one fold, and is judged by a model of the remaining folds.
     """
     tallies = materialize(tally_values(target_rows, columns, "source"))
@@ -85,7 +86,7 @@ def find_misplaced(target_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     own_fold = F.pmod(F.xxhash64("source"), F.lit(FOLDS))
 
     def guess(fold: int) -> DataFrame:
-        model = TrigramModel.fit(tallies.where(own_fold != fold), len(columns))
+        model = SpellingModel.fit(tallies.where(own_fold != fold), len(columns))
         return model.predict(placed.where(F.isnull("column_no") & (own_fold == fold)).drop("column_no"))
 
     guessed = run_together(target_rows.sparkSession, [partial(guess, fold) for fold in range(FOLDS)])
@@ -111,9 +112,10 @@ def _home(counts: Column) -> Column:
 
 
 def _with_features(values: DataFrame) -> DataFrame:
-    trigrams = F.expr("array_distinct(regexp_extract_all('^^' || value || '$$', '(?s)(?=(...)).', 1))")
-    hashing = HashingTF(inputCol="trigrams", outputCol="features", numFeatures=TRIGRAM_BUCKETS)
-    return hashing.transform(values.withColumn("trigrams", trigrams))
+    trigrams = "regexp_extract_all('^^' || value || '$$', '(?s)(?=(...)).', 1)"
+    endings = ", ".join(f"right(value, {length}) || '$'" for length in ENDING_LENGTHS)
+    hashing = HashingTF(inputCol="pieces", outputCol="features", numFeatures=FEATURE_BUCKETS)
+    return hashing.transform(values.withColumn("pieces", F.expr(f"array_union({trigrams}, array({endings}))")))
 
 
 def _vote(values: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:

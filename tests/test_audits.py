@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.audits.columns import TrigramModel, find_misplaced, tally_values
+from quayside.audits.columns import SpellingModel, find_misplaced, tally_values
 from quayside.audits.dead_letters import widening_plan
 from quayside.audits.sketches import SeenFilter, daily_sketches, distinct_estimates, frequent_payloads
 from quayside.operators.components import lowest_connected
@@ -61,7 +61,7 @@ def test_a_stored_filter_knows_earlier_days_in_a_fraction_of_the_space(spark, tm
     assert sum(file.stat().st_size for file in files_under(tmp_path / "1")) < 3 * 60_000
 
 
-def test_trigrams_place_most_values_that_were_held_out(spark):
+def test_spelling_places_most_values_that_were_held_out(spark):
     rows = read(spark, stored_dataset("sf0.01"), "target_rows")
     # Files with towns for surnames stay in the training data, but their labels are no truth to score against.
     towns = rows.groupBy(F.col("second").alias("first")).agg(F.expr("int(count(DISTINCT source) >= 5) AS is_town"))
@@ -69,7 +69,7 @@ def test_trigrams_place_most_values_that_were_held_out(spark):
     sound = rows.join(shares.where("share > 0.3"), "source", "left_anti")
 
     is_held_out = F.xxhash64("value") % 5 == 0
-    model = TrigramModel.fit(tally_values(rows, VALUE_COLUMNS).where(~is_held_out), len(VALUE_COLUMNS))
+    model = SpellingModel.fit(tally_values(rows, VALUE_COLUMNS).where(~is_held_out), len(VALUE_COLUMNS))
     guesses = model.predict(tally_values(sound, VALUE_COLUMNS).where(is_held_out))
     is_right = F.expr("counts[column_no] = array_max(counts)").cast("int")
     by_column = guesses.groupBy(F.expr("array_position(counts, array_max(counts))")).agg(F.avg(is_right))
