@@ -27,9 +27,7 @@ def overlapping_sources(envelopes: DataFrame, rule: OverlapRule = OverlapRule())
     resend thus yields one pair, not a thousand, and no set of holders exceeds ``max_sources``.
     """
     holders = materialize(_records_by_holders(envelopes, rule.max_sources))
-    sizes = materialize(
-        holders.selectExpr("explode(sources) AS source", "records").groupBy("source").agg(F.sum("records").alias("size"))
-    )
+    sizes = materialize(holders.withColumn("source", F.explode("sources")).groupBy("source").agg(F.sum("records")))
     pairs = (
         holders.selectExpr("*", "posexplode(sources) AS (position, source_a)")
         .selectExpr("source_a", "explode(slice(sources, position + 2, size(sources))) AS source_b", "records")
@@ -55,10 +53,9 @@ def source_families(envelopes: DataFrame, rule: OverlapRule = OverlapRule()) ->
         .join(roots.toDF("source", "root"), "source", "left")
         .selectExpr("source", "first_seen", "coalesce(root, source) AS family")
     )
-    figures = [F.count("*").alias("family_size"), F.min_by("source", F.struct("first_seen", "source")).alias("original")]
-    return with_group_figures(members, ["family"], *figures, spread_by="source").select(
-        "source", "family", "family_size", "original"
-    )
+    original = F.min_by("source", F.struct("first_seen", "source")).alias("original")
+    families = with_group_figures(members, ["family"], F.count("*").alias("family_size"), original, spread_by="source")
+    return families.select("source", "family", "family_size", "original")
 
 
 def _records_by_holders(envelopes: DataFrame, max_sources: int) -> DataFrame:

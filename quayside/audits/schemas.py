@@ -42,7 +42,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     # A weightless row per column keeps the columns of an empty table in the profile.
-    columns = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("copies"))
+    columns = rows.sparkSession.tvf.explode(F.lit(rows.columns)).selectExpr("col AS column_name", "0L AS copies")
     figures = (
         "sum(copies) AS row_count",
         "sum(IF(value IS NULL, copies, 0)) AS null_count",

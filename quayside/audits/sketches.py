@@ -49,6 +49,7 @@ def frequent_payloads(envelopes: DataFrame, one_in: int = 1_000) -> DataFrame:
         hashed.select("hash", (F.spark_partition_id() % MERGE_TASKS).alias("merge_task"))
         .groupBy("merge_task")
         .agg(sketch, F.count("*").alias("total"))
+        # Grouping by a constant gives no row for no input, where a plain aggregate would fail to combine.
         .groupBy(F.lit("all"))
         .agg(F.expr("approx_top_k_combine(sketch) AS sketch"), F.sum("total").alias("total"))
         .selectExpr(f"explode(approx_top_k_estimate(sketch, {2 * one_in}).item) AS hash", "total")
@@ -71,14 +72,16 @@ class SeenFilter:
     """
 
     words: int
-    stored: DataFrame | None = None
+    stored: DataFrame
 
     FINGERPRINTS_PER_WORD = 4
     BITS_PER_FINGERPRINT = 6
 
     @classmethod
-    def with_capacity(cls, fingerprints: int) -> SeenFilter:
-        return cls(max(math.ceil(fingerprints / cls.FINGERPRINTS_PER_WORD), 1))
+    def empty(cls, spark: SparkSession, capacity: int) -> SeenFilter:
+        """A filter for ``capacity`` fingerprints. Its last word is always stored, which tells ``load`` the size."""
+        words = max(math.ceil(capacity / cls.FINGERPRINTS_PER_WORD), 1)
+        return cls(words, spark.sql(f"SELECT {words - 1}L AS word, 0L AS bits"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SeenFilter:
@@ -87,21 +90,18 @@ class SeenFilter:
 
     def save_with(self, rows: DataFrame, path: str) -> None:
         """Store, at a new path, this filter with the fingerprints of ``rows`` added."""
-        # The last word is always stored, as it tells ``load`` the size.
-        earlier = self.stored or rows.sparkSession.range(self.words - 1, self.words).selectExpr("id AS word", "0L AS bits")
-        words = self._placed(rows).select("word", "bits").unionByName(earlier)
-        words.groupBy("word").agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("word").write.options(
-            **{"compression": "zstd", "parquet.writer.version": "v2"}
-        ).parquet(path)
+        words = self._placed(rows).select("word", "bits").unionByName(self.stored)
+        merged = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        # Sorted and delta-encoded, the word numbers take next to no room.
+        merged.sortWithinPartitions("word").write.option("parquet.writer.version", "v2").parquet(path)
 
     def flag(self, rows: DataFrame, day: str, row_id: str) -> DataFrame:
         """Add ``maybe_seen``: whether a row's fingerprint is in the filter or came on an earlier ``day``."""
         placed = salted(self._placed(rows), spread_by=row_id)
         daily = placed.groupBy("word", day).agg(F.bit_or("bits").alias("bits"), salts_used())
-        if self.stored is not None:
-            daily = daily.unionByName(self.stored, allowMissingColumns=True)
-        earlier_days = Window.partitionBy("word").orderBy(F.asc_nulls_first(day)).rowsBetween(Window.unboundedPreceding, -1)
-        known = daily.select("word", day, "salts", F.bit_or("bits").over(earlier_days).alias("known_bits"))
+        in_time = Window.partitionBy("word").orderBy(F.asc_nulls_first(day))
+        known_bits = F.bit_or("bits").over(in_time.rowsBetween(Window.unboundedPreceding, -1)).alias("known_bits")
+        known = daily.unionByName(self.stored, allowMissingColumns=True).select("word", day, "salts", known_bits)
         maybe_seen = F.expr("coalesce((known_bits & bits) = bits, false) AS maybe_seen")
         return join_salted(placed, known, ["word", day]).select(*rows.columns, maybe_seen)
 

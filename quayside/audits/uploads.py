@@ -172,9 +172,10 @@ def identical_uploads(uploads: DataFrame) -> DataFrame:
         )
     )
     original = F.min(F.struct("poll_ts", "source", "upload_id")).alias("original")
-    copies = with_group_figures(files, ["sha"], original, spread_by="upload_id").where("upload_id != original.upload_id")
+    twins = with_group_figures(files, ["sha"], original, spread_by="upload_id")
+    copies = materialize(twins.where("upload_id != original.upload_id"))
     lowest = F.min("source").alias("lowest_copy")
-    return with_group_figures(materialize(copies), ["sha", "poll_ts"], lowest, spread_by="upload_id").selectExpr(
+    return with_group_figures(copies, ["sha", "poll_ts"], lowest, spread_by="upload_id").selectExpr(
         "upload_id",
         "original.upload_id AS original_id",
         "md5 AS content_md5",

@@ -1,6 +1,6 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,11 +12,13 @@ T = TypeVar("T")
 MAX_THREADS = 8
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions in threads and return their results in order; the first failure is raised.
 
     The threads inherit the caller's job group, so stopping a query also cancels their jobs.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

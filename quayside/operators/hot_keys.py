@@ -30,7 +30,8 @@ class HotKeys:
         self._key = key
         self._place = F.struct(*order)
         drawn = _draw(rows, key, self._place)
-        self._hashes = {hashed for hashed, draws in Counter(draw.hashed for draw in drawn).items() if draws >= HOT_DRAWS}
+        draws = Counter(draw.hashed for draw in drawn)
+        self._hashes = {hashed for hashed, count in draws.items() if count >= HOT_DRAWS}
         self._places = [draw.place for draw in drawn if draw.hashed in self._hashes][::DRAWS_PER_SLICE]
 
     def apply(self, ordinary: Step, hot: Step) -> DataFrame:
@@ -51,7 +52,8 @@ class HotKeys:
         boundaries = F.sort_array(F.from_json(places, ArrayType(placed.schema["place"].dataType)))
 
         def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(boundaries, passed + step) <= F.col("place"), passed + step).otherwise(passed)
+            further = passed + step
+            return F.when(F.try_element_at(boundaries, further) <= F.col("place"), further).otherwise(passed)
 
         halving_steps = F.lit([2**bit for bit in range(len(self._places).bit_length() - 1, -1, -1)])
         number = F.coalesce(F.aggregate(halving_steps, F.lit(0), advance), F.lit(0))
@@ -71,7 +73,8 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], carried: Sequ
 
     def by_slices(hot_rows: DataFrame) -> DataFrame:
         has_next = F.lead(F.lit(True)).over(Window.partitionBy(key, "slice").orderBy(*order))
-        sliced = hot_keys.with_slice(hot_rows).withColumns({"previous": predecessor(key, "slice"), "has_next": has_next})
+        neighbours = {"previous": predecessor(key, "slice"), "has_next": has_next}
+        sliced = hot_keys.with_slice(hot_rows).withColumns(neighbours)
         inner_slice = F.when(F.col("previous").isNotNull() & F.col("has_next"), F.col("slice"))
         return sliced.select(*rows.columns, F.coalesce("previous", predecessor(key, inner_slice)).alias("previous"))
 

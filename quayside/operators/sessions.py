@@ -7,7 +7,6 @@ Sorting a fingerprint's rows in one task would not survive a payload that makes
 stream. So rows are first reduced to *spans*, one per fingerprint and gap-wide cell of time: rows of
 a cell are less than a gap apart, hence always in one session. That aggregation happens before the
 shuffle and leaves any fingerprint at most one row per cell, however many copies of it there are.
-Where every row needs its session, only the hot fingerprints go through spans and are joined back.
 """
 
 from collections.abc import Sequence
@@ -17,8 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import MICROS, floor_time, micros_between, plus_seconds
-from quayside.operators.hot_keys import HotKeys
-from quayside.operators.skew import join_salted, salted, salts_used
 from quayside.options import DEFAULT_GAP_SECONDS
 
 CELLS_PER_BLOCK = 4096
@@ -32,6 +29,10 @@ class Sessions:
     time: str = "arrival_ts"
     ties: Sequence[str] = ("source", "envelope_id")
 
+    @property
+    def order(self) -> list[str]:
+        return [self.time, *self.ties]
+
     def deduplicate(self, rows: DataFrame) -> DataFrame:
         """The first row of every session."""
         return kept_rows(self.opening(self.spans(rows, self.first_row(rows))))
@@ -45,30 +46,6 @@ class Sessions:
         end = plus_seconds(F.max("last_ts"), self.gap_seconds).alias("session_end")
         return self.label(self.spans(rows)).groupBy("fingerprint", "session_start").agg(end)
 
-    def aggregate(self, rows: DataFrame, *figures: Column, by: Sequence[str] = ()) -> DataFrame:
-        """Any aggregates of each session's rows, distinct counts included, optionally grouped further ``by``."""
-
-        def grouped(labelled: DataFrame) -> DataFrame:
-            return labelled.groupBy("fingerprint", "session_start", *by).agg(*figures)
-
-        return HotKeys(rows, "fingerprint").apply(
-            ordinary=lambda part: grouped(self._label_by_sorting(part)),
-            hot=lambda part: grouped(self._label_by_joining(part)),
-        )
-
-    def number_members(self, rows: DataFrame) -> DataFrame:
-        """Add ``session_start``, ``member_no``, ``members`` and ``kept``, the place of the first member."""
-        hot_keys = HotKeys(rows, "fingerprint", self.order)
-        columns = [*rows.columns, "session_start", "member_no", "members", "kept"]
-        return hot_keys.apply(
-            ordinary=lambda part: self._number_by_sorting(part).select(columns),
-            hot=lambda part: self._number_in_pieces(hot_keys.with_slice(part)).select(columns),
-        )
-
-    @property
-    def order(self) -> list[str]:
-        return [self.time, *self.ties]
-
     def end(self) -> Column:
         """Aggregate a session's rows to its exclusive ``session_end``."""
         return plus_seconds(F.max(self.time), self.gap_seconds).alias("session_end")
@@ -80,7 +57,7 @@ class Sessions:
 
     def spans(self, rows: DataFrame, *figures: Column) -> DataFrame:
         """One row per fingerprint and cell: ``first_ts``, ``last_ts``, ``members`` and the ``figures``."""
-        return self._with_cell(rows).groupBy("fingerprint", "cell").agg(*self._extent(), *figures)
+        return self.with_cell(rows).groupBy("fingerprint", "cell").agg(*self.extent(), *figures)
 
     def opening(self, spans: DataFrame) -> DataFrame:
         """The spans that begin a session.
@@ -119,51 +96,11 @@ class Sessions:
             .withColumnRenamed("session_start", "first_ts")
         )
 
-    def _label_by_sorting(self, rows: DataFrame) -> DataFrame:
-        return self.label(rows.withColumns({"first_ts": F.col(self.time), "last_ts": F.col(self.time)}))
-
-    def _label_by_joining(self, rows: DataFrame) -> DataFrame:
-        placed = salted(self._with_cell(rows), spread_by=self.ties[-1])
-        starts = self.label(self.spans(placed, salts_used())).select("fingerprint", "cell", "salts", "session_start")
-        return join_salted(placed, starts, ["fingerprint", "cell"])
-
-    def _number_by_sorting(self, rows: DataFrame) -> DataFrame:
-        session = Window.partitionBy("fingerprint", "session_start").orderBy(*self.order)
-        whole = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._label_by_sorting(rows).withColumns(
-            {
-                "member_no": F.row_number().over(session).cast("long"),
-                "members": F.count("*").over(whole),
-                "kept": F.first(F.struct(*self.order)).over(whole),
-            }
-        )
-
-    def _number_in_pieces(self, sliced: DataFrame) -> DataFrame:
-        """A member's number is its rank in its piece of the session plus the sizes of the pieces before.
-
-        Pieces are cut by slice as well as by cell, which splits even a burst at a single instant.
-        """
-        piece = ["fingerprint", "cell", "slice"]
-        placed = self._with_cell(sliced)
-        pieces = placed.groupBy(*piece).agg(*self._extent(), F.min(F.struct(*self.order)).alias("lowest"))
-
-        session = Window.partitionBy("fingerprint", "session_start").orderBy("cell", "slice")
-        so_far = session.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        figures = self.label(pieces).select(
-            *piece,
-            "session_start",
-            (F.sum("members").over(so_far) - F.col("members")).alias("members_before"),
-            F.sum("members").over(whole).alias("members"),
-            F.first("lowest").over(whole).alias("kept"),
-        )
-        rank = F.row_number().over(Window.partitionBy(*piece).orderBy(*self.order))
-        return placed.join(figures, piece).withColumn("member_no", F.col("members_before") + rank)
-
-    def _with_cell(self, rows: DataFrame) -> DataFrame:
+    def with_cell(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("cell", floor_time(self.time, self.gap_seconds))
 
-    def _extent(self) -> list[Column]:
+    def extent(self) -> list[Column]:
+        """Aggregate rows to the ``first_ts``, ``last_ts`` and ``members`` of a span."""
         return [F.min(self.time).alias("first_ts"), F.max(self.time).alias("last_ts"), F.count("*").alias("members")]
 
     def _opens_session(self) -> Column:

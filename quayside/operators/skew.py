@@ -23,10 +23,10 @@ def salts_used() -> Column:
     return F.collect_set("salt").alias("salts")
 
 
-def join_salted(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_salted(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``salted`` rows to one row of ``figures`` per key, which must carry ``salts_used``."""
     repeated = figures.withColumn("salt", F.explode("salts")).drop("salts")
-    return rows.join(repeated, [*keys, "salt"]).drop("salt")
+    return rows.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, spread_by: str) -> DataFrame:
@@ -38,7 +38,7 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, s
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left join to a ``table`` with one row per key, too large to broadcast, where a key may be hot."""
     rows = salted(rows, spread_by)
-    return join_salted(rows, rows.groupBy(*keys).agg(salts_used()).join(table, list(keys), "left"), keys)
+    return join_salted(rows, rows.groupBy(*keys).agg(salts_used()).join(table, list(keys)), keys, how="left")
 
 
 def look_up_by_size(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

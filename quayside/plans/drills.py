@@ -1,6 +1,6 @@
 """Recovery drills: break the writes on purpose, to see on real storage that no row is lost or doubled."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,9 @@ from quayside.plans.dataset import read
 from quayside.plans.workspace import Workspace, stored_file_keys
 from quayside.sinks.failsafe import FailSafeSink
 from quayside.sinks.retry import RetryPolicy
-from quayside.sinks.tables import ParquetTable
+from quayside.sinks.tables import Move, ParquetTable
 from quayside.sources.replay import Replay
 from quayside.storage.claims import ClaimLedger
-from quayside.storage.files import StorePath
 from quayside.streaming.ingest import IngestJob
 
 
@@ -26,19 +25,14 @@ class PlannedCrash(RuntimeError):
 
 
 class CrashPlan:
-    """Crashes once at each named point, the given number of visits after it is first reached."""
+    """Crashes once at each of the named points."""
 
-    def __init__(self, visits_to_spare: Mapping[str, int]):
-        self._visits_to_spare = dict(visits_to_spare)
-        self.crashes: list[str] = []
+    def __init__(self, *points: str):
+        self.pending = set(points)
 
     def visit(self, point: str) -> None:
-        if point not in self._visits_to_spare:
-            return
-        self._visits_to_spare[point] -= 1
-        if self._visits_to_spare[point] < 0:
-            del self._visits_to_spare[point]
-            self.crashes.append(point)
+        if point in self.pending:
+            self.pending.remove(point)
             raise PlannedCrash(f"planned crash after writing the {point}")
 
 
@@ -65,15 +59,16 @@ class CrashingLedger(ClaimLedger):
 
 
 class FlakyTable(ParquetTable):
-    """Loses its connection once, in the middle of an append, after the first file has gone in."""
+    """Loses its connection once, in the middle of an append, after the first rows have gone in."""
 
     has_failed = False
 
-    def _move_in(self, file: StorePath, destination: StorePath) -> None:
-        super()._move_in(file, destination)
-        if not self.has_failed and not self.read().isEmpty():
-            self.has_failed = True
-            raise ConnectionError(f"planned loss of the connection to {self.name}")
+    def move_in(self, moves: Iterable[Move], batch: str) -> None:
+        for move in moves:
+            super().move_in([move], batch)
+            if not self.has_failed and not self.read().isEmpty():
+                self.has_failed = True
+                raise ConnectionError(f"planned loss of the connection to {self.name}")
 
 
 def catch_up_despite(spark: SparkSession, options: IngestOptions, plan: CrashPlan) -> None:
@@ -83,12 +78,12 @@ def catch_up_despite(spark: SparkSession, options: IngestOptions, plan: CrashPla
             CrashingTable(spark, options.target_table, plan, "target"),
             CrashingTable(spark, options.dead_letter_table, plan, "dead letters"),
         )
-        crashes = len(plan.crashes)
+        pending = set(plan.pending)
         try:
             IngestJob(spark, options, sink=sink, ledger=CrashingLedger(spark, options.claim_dir, plan)).catch_up()
             return
         except StreamingQueryException:
-            if len(plan.crashes) == crashes:
+            if plan.pending == pending:
                 raise
 
 
@@ -97,7 +92,7 @@ def ingest_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     sink = FailSafeSink(workspace.create_target(), workspace.create_dead_letters())
     replay = Replay.by_day(read(spark, data_dir, "landing_files"), poll_time("uploaded_at", DEFAULT_POLL_SECONDS))
-    plan = CrashPlan({"target": 0, "dead letters": 1, "claims": 2})
+    plan = CrashPlan("target", "dead letters", "claims")
     for _ in replay.release():
         catch_up_despite(spark, workspace.options(replay.path), plan)
     claims = workspace.ledger().claims().select("file_key", "file_path")

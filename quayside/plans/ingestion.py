@@ -24,6 +24,8 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = IngestJob(spark, workspace.options(replay.path))
     for _ in replay.release():
         job.catch_up()
+    # One more restart, which finds no new files and so must leave the tables as they are.
+    job.catch_up()
     return stored_outcomes(job.sink)
 
 

@@ -11,6 +11,9 @@ from quayside.plans.workspace import Workspace
 from quayside.sources.replay import Replay
 from quayside.streaming.monitor import RejectRateMonitor
 
+# The stored filter has room for half as many payloads again.
+FILTER_HEADROOM = 1.5
+
 
 def reject_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries, across a restart, and return the stored hourly rejection rates per feed."""
@@ -71,7 +74,8 @@ def frequent_payloads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def seen_before_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the records probably seen on an earlier day, and store the filter for the next day."""
     envelopes = read(spark, data_dir, "envelopes")
-    seen = sketches.SeenFilter.with_capacity(envelopes.select(F.approx_count_distinct("payload")).first()[0])
+    distinct = envelopes.select(F.approx_count_distinct("payload")).first()[0]
+    seen = sketches.SeenFilter.empty(spark, capacity=int(FILTER_HEADROOM * distinct))
     rows = with_fingerprint(envelopes).select("envelope_id", utc_day("arrival_ts").alias("arrival_day"), "fingerprint")
     seen.save_with(rows, Workspace(spark).path("seen"))
     return seen.flag(rows, day="arrival_day", row_id="envelope_id")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.audits.claims import count_side_by_side, keyed_by_source, replay_preview, with_letter_source
+from quayside.audits.claims import count_side_by_side, keyed_by_source, replay_preview
 from quayside.concurrency import run_together
 from quayside.functions.clock import poll_time
 from quayside.functions.lines import data_line_count
@@ -13,6 +13,7 @@ from quayside.maintenance.locks import take_over_locks
 from quayside.options import DEFAULT_POLL_SECONDS
 from quayside.plans.dataset import LIVE_CLAIM_DIR, live_claims, read, table_path
 from quayside.plans.workspace import INITIAL_BATCH, Workspace, by_outcome, stored_file_keys
+from quayside.sinks.dead_letters import with_stamped_source
 from quayside.sources.replay import Replay
 from quayside.streaming.ingest import IngestJob
 
@@ -37,7 +38,7 @@ def ingest_replay_all(spark: SparkSession, data_dir: str) -> DataFrame:
             state_dir=workspace.path(f"launch{run_no}"),
         )
         IngestJob(spark, options).catch_up()
-    rows = by_outcome(target.read_with_batch(), with_letter_source(dead_letters.read_with_batch()))
+    rows = by_outcome(target.read_with_batch(), with_stamped_source(dead_letters.read_with_batch()))
     return rows.select(F.regexp_extract("batch", r"^launch(\d+)", 1).cast("int").alias("run_no"), "*").drop("batch")
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.audits.claims import keyed_by_source, with_letter_source
+from quayside.audits.claims import keyed_by_source
 from quayside.options import IngestOptions, InputFormat
 from quayside.plans.dataset import TARGET_SCHEMA
-from quayside.sinks.dead_letters import DEAD_LETTER_SCHEMA
+from quayside.sinks.dead_letters import DEAD_LETTER_SCHEMA, with_stamped_source
 from quayside.sinks.failsafe import FailSafeSink
 from quayside.sinks.tables import ParquetTable, ensure_table
 from quayside.storage.claims import ClaimLedger
@@ -75,12 +75,12 @@ def by_outcome(loaded: DataFrame, dead: DataFrame) -> DataFrame:
 
 def stored_outcomes(sink: FailSafeSink) -> DataFrame:
     """Every row now in the sink's two tables, with the file it came from."""
-    return by_outcome(sink.target.read(), with_letter_source(sink.dead_letters.read()))
+    return by_outcome(sink.target.read(), with_stamped_source(sink.dead_letters.read()))
 
 
 def stored_file_keys(sink: FailSafeSink) -> dict[str, DataFrame]:
     """The ``file_key`` of every row now in the sink's two tables, by outcome."""
     return {
         "loaded": keyed_by_source(sink.target.read()),
-        "dead": keyed_by_source(with_letter_source(sink.dead_letters.read())),
+        "dead": keyed_by_source(with_stamped_source(sink.dead_letters.read())),
     }

@@ -30,6 +30,12 @@ def dead_letter_table(spark: SparkSession, name: str) -> Table:
     return ensure_table(spark, name, DEAD_LETTER_SCHEMA)
 
 
+def with_stamped_source(letters: DataFrame) -> DataFrame:
+    """Add the ``source`` of letters written from stamped records. It is their last member, so only that is parsed."""
+    last_member = F.concat(F.lit('{"source":'), F.substring_index("table_row", '"source":', -1))
+    return letters.withColumn("source", F.get_json_object(last_member, "$.source"))
+
+
 def write_dead_letters(letters: DataFrame, table: Table, batch: str) -> Rejections | None:
     """Append ``letters`` unchanged, and log their counts and one example per failure code.
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quayside.concurrency import run_together
 from quayside.storage.files import OwnedFolder, StorePath
 from quayside.storage.scratch import finished_write, write_attempt
 
@@ -21,6 +24,10 @@ REQUIRED_PROPERTY = "required_columns"
 
 _VERSIONS = "_versions"
 _BATCH_SEPARATOR = "~"
+_FILES_PER_THREAD = 32
+
+# A staged file and the folder of the table that it belongs in.
+Move = tuple[StorePath, StorePath]
 
 
 class MissingTable(LookupError):
@@ -128,12 +135,15 @@ class ParquetTable(Table):
         return self.read().withColumn("batch", batch)
 
     def append(self, rows: DataFrame, batch: str) -> bool:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch, re.ASCII):
+            raise ValueError(f"the batch name {batch!r} cannot begin a file name")
         location = self.location()
         slot = _home(location) / "_batches" / batch
         earlier = finished_write(slot)
         staged = earlier or write_attempt(self.conform(rows).write.partitionBy(self._partition_columns), slot)
-        for file, folder in _moves(staged, location, len(self._partition_columns)):
-            self._move_in(file, folder / f"{batch}{_BATCH_SEPARATOR}{file.name}")
+        moves = list(_moves(staged, location, len(self._partition_columns)))
+        shares = [moves[start : start + _FILES_PER_THREAD] for start in range(0, len(moves), _FILES_PER_THREAD)]
+        run_together(self.spark, [partial(self.move_in, share, batch) for share in shares])
         if self._partition_columns:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
@@ -145,8 +155,10 @@ class ParquetTable(Table):
             raise NotImplementedError(f"{self.name} is partitioned, so it cannot switch over in one step")
         return Rewrite(self)
 
-    def _move_in(self, file: StorePath, destination: StorePath) -> None:
-        file.move_to(destination)
+    def move_in(self, moves: Iterable[Move], batch: str) -> None:
+        """Make staged files part of the table, under names that tell their batch."""
+        for file, folder in moves:
+            file.move_to(folder / f"{batch}{_BATCH_SEPARATOR}{file.name}")
 
 
 class Rewrite:
@@ -186,8 +198,8 @@ def _home(location: StorePath) -> StorePath:
     return StorePath(location.spark, str(location).partition(f"/{_VERSIONS}/")[0])
 
 
-def _moves(staged: StorePath, folder: StorePath, depth: int) -> Iterator[tuple[StorePath, StorePath]]:
-    """Each staged file with the table folder it belongs in, ``depth`` partition levels down."""
+def _moves(staged: StorePath, folder: StorePath, depth: int) -> Iterator[Move]:
+    """The moves for the staged files, which lie ``depth`` partition levels down."""
     folder.make_folder()
     if depth == 0:
         yield from ((staged / name, folder) for name in staged.data_names())

@@ -1,7 +1,6 @@
 """The ledger of files that have been processed."""
 
-from __future__ import annotations
-
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +35,6 @@ def claims_from_locks(locks: DataFrame) -> DataFrame:
     )
 
 
-def _numbers(folder: StorePath) -> list[int]:
-    return sorted(int(name.removeprefix(_ENTRY)) for name in folder.names() if name.startswith(_ENTRY))
-
-
 def _latest(history: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*_CLAIM_DETAILS), "entry").alias("latest")
     return history.groupBy("file_key").agg(latest).select("file_key", "latest.*")
@@ -66,10 +61,11 @@ class ClaimLedger:
 
     def unclaimed(self, files: DataFrame) -> DataFrame:
         """The rows of ``files`` whose ``file_key`` is not held."""
-        if not _numbers(self._root):
+        folders = self._live_folders()
+        if not folders:
             return files
         # A poll is small beside the ledger, so the ledger is narrowed to its keys before any shuffle.
-        concerned = self._history().join(files, "file_key", "left_semi")
+        concerned = self._read(folders).join(files, "file_key", "left_semi")
         held = concerned.groupBy("file_key").agg(F.max_by("held", "entry").alias("held")).where("held")
         return files.join(held, "file_key", "left_anti")
 
@@ -119,7 +115,7 @@ class ClaimLedger:
             return
         snapshot = OwnedFolder.under(self._snapshots)
         _latest(self._read(folders)).write.parquet(str(snapshot))
-        if not snapshot.move_if_absent(self._snapshots / f"{_ENTRY}{max(folders)}"):
+        if not snapshot.move_if_absent(self._snapshot(max(folders))):
             snapshot.discard()
 
     def _history(self) -> DataFrame:
@@ -134,14 +130,19 @@ class ClaimLedger:
 
     def _live_folders(self) -> dict[int, StorePath]:
         """The newest snapshot and the entries after it, by number."""
-        folded = max(_numbers(self._snapshots), default=0)
-        folders = {number: self._entry(number) for number in _numbers(self._root) if number > folded}
-        if folded:
-            folders[folded] = self._snapshots / f"{_ENTRY}{folded}"
+        folders = {}
+        for number in range(self._next_number() - 1, 0, -1):
+            if self._snapshot(number).exists():
+                return {**folders, number: self._snapshot(number)}
+            folders[number] = self._entry(number)
         return folders
 
     def _next_number(self) -> int:
-        return max(_numbers(self._root), default=0) + 1
+        """Entries are numbered without gaps, so their end is found without listing years of them."""
+        free = 1
+        while self._entry(free).exists():
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=lambda number: not self._entry(number).exists())
 
     def _try_publish(self, draft: StorePath, batch: str, number: int) -> bool:
         # The two markers let a restarted job find out whether, and where, its rename went through.
@@ -150,11 +151,14 @@ class ClaimLedger:
         return draft.move_if_absent(self._entry(number))
 
     def _entry_of(self, batch: str) -> StorePath | None:
-        tried = map(self._entry, _numbers(self._slot(batch)))
+        tried = (self._root / name for name in self._slot(batch).names() if name.startswith(_ENTRY))
         return next((entry for entry in tried if (entry / f"_by-{batch}").exists()), None)
 
     def _entry(self, number: int) -> StorePath:
         return self._root / f"{_ENTRY}{number}"
 
+    def _snapshot(self, number: int) -> StorePath:
+        return self._snapshots / f"{_ENTRY}{number}"
+
     def _slot(self, batch: str) -> StorePath:
         return self._root / "_drafts" / batch

@@ -54,13 +54,16 @@ class CarryOver:
         self._folder = folder
         self._saved: deque[OwnedFolder] = deque()
 
-    def last_step(self, before: float = float("inf")) -> int | None:
-        steps = sorted((step for step in map(int, self._folder.data_names()) if step < before), reverse=True)
+    def before(self, step: int) -> DataFrame | None:
+        """The rows saved last before ``step``; None if there are none."""
+        saved = (finished_write(self._slot(earlier)) for earlier in range(step - 1, -1, -1))
+        folder = next(filter(None, saved), None)
+        return folder and folder.spark.read.parquet(str(folder))
+
+    def last_step(self) -> int | None:
+        steps = sorted(map(int, self._folder.data_names()), reverse=True)
         return next((step for step in steps if finished_write(self._slot(step))), None)
 
-    def read(self, step: int) -> DataFrame:
-        return self._folder.spark.read.parquet(str(finished_write(self._slot(step))))
-
     def save(self, step: int, rows: DataFrame) -> None:
         """Store the rows after ``step``, and discard own folders that not even a retry can need."""
         if not finished_write(self._slot(step)):

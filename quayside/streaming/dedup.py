@@ -37,10 +37,8 @@ class RecentFingerprints:
         """The rows that begin a session. Suppressed rows are remembered too, as they prolong theirs."""
         sessions = self._sessions
         seen = rows.withColumn("is_new", F.lit(True))
-        previous = self._store.last_step(before=step)
-        if previous is not None:
-            recent = self._store.read(previous).withColumnRenamed("last_ts", sessions.time)
-            seen = seen.unionByName(recent, allowMissingColumns=True)
+        if (recent := self._store.before(step)) is not None:
+            seen = seen.unionByName(recent.withColumnRenamed("last_ts", sessions.time), allowMissingColumns=True)
         spans = cache(sessions.spans(seen, sessions.first_row(seen)))
         still_recent = F.col("last_ts") > _before_newest(spans, sessions.gap_seconds)
         self._store.save(step, spans.where(still_recent).select("fingerprint", "last_ts"))
@@ -101,8 +99,7 @@ class EventTimeDedup(StreamJob):
         # Batches take the even steps, which leaves room for a ``close`` after any of them.
         step, batch = 2 * batch_id, self.state.batch_name(batch_id)
         sessions = self._sessions
-        previous = self._open.last_step(before=step)
-        carried = None if previous is None else self._open.read(previous)
+        carried = self._open.before(step)
         is_late = F.coalesce(F.col(sessions.time) < self._watermark(carried), F.lit(False))
         spans = sessions.spans(rows.where(~is_late), sessions.first_row(rows)).drop("cell")
 
@@ -121,7 +118,7 @@ class EventTimeDedup(StreamJob):
         step = self._open.last_step()
         if step is None or step % 2:
             return
-        remaining = self._open.read(step)
+        remaining = self._open.before(step + 1)
         self._kept(kept_rows(remaining, "members"), self.state.batch_name(f"{step // 2}-close"))
         self._open.save(step + 1, remaining.limit(0))
 

@@ -114,10 +114,10 @@ LANDING_FILES = [
     ("d/d1/chain-1.csv", 210, b"first.second\na.b\n"),
     ("d/d1/chain-2.csv", 216, b"first.second\na.b\nc.d\n"),
     ("d/d1/chain-3.csv", 226, b"first.second\na.b\n"),
-    ("top", DAY - 1, "first,fifth\n\U0001f600 ,é\x0b\x1f\n".encode()),
+    ("top", DAY - 1, "first,fifth\n\U0001f600\u2028,e\u0301\x0b\x1f\n".encode()),
     ("e/d2/a b+c%20d (1).v2.csv", DAY + 5, PEOPLE),
     ("e/d2/[x]{y}*.csv", DAY + 6, b"first\nglob signs\n"),
-    ("e/d2/deep/Ａ.csv", DAY + 60, b"first\nlowest by code point\n"),
+    ("e/d2/deep/\uff21.csv", DAY + 60, b"first\nlowest by code point\n"),
     ("e/d2/deep/\U0001f600.csv", DAY + 60, b"first\nlowest by code point\n"),
     ("a/d1/people.csv", DAY + 70, b"first,second\nnew,version\nnew,version\nbad\n"),
     ("a/d3/people.csv", 2 * DAY + 1, b""),
@@ -147,7 +147,7 @@ PACKED_FILES = [
 ]
 
 BULK_FILES = {
-    (1, "x/big.csv", 5): {7: "a,b", 1: "﻿first,second", 2: "a,b", 3: None, 4: "short", 5: "short", 9: "first,second"},
+    (1, "x/big.csv", 5): {7: "a,b", 1: "\ufefffirst,second", 2: "a,b", 3: None, 4: "short", 5: "short", 9: "first,second"},
     (2, "y/big.txt", 6): {1: "first", 2: "the name is taken"},
     (3, "x/also.csv", 7): {1: "first,second", 2: "a,b", 3: "c,d,e", 0: "before,header"},
     (4, "a/late.csv", 8): {2: "no", 3: "header"},
@@ -167,10 +167,10 @@ PAYLOADS = [
     '{"first":"x","second":"b","first":"a"}',
     '{"Source":"own"}',
     '{"first":"a","First":"b","x":"1","X":"2"}',
-    '{"Zeta":null,"":"1"," first":"2","RÉGION":"3","\U0001f600":"4","Ａ":"5"}',
+    '{"Zeta":null,"":"1"," first":"2","RÉGION":"3","\U0001f600":"4","\uff21":"5"}',
     '{"first":1.50,"second":-0,"third":1E+3}',
     '{"first":true,"second":{"a": [1.0, null, "x 1.0"], "b": {}},"third":[ ]}',
-    '{"fifth":"\\u001f\\b\\/\\"\\\\\\ud83d\\ude00 \x7f","sixth":12345678901234567890123}',
+    '{"fifth":"\\u001f\\b\\/\\"\\\\\\ud83d\\ude00\u2028\x7f","sixth":12345678901234567890123}',
     '{"first":"\\",\\"second\\":\\"1"}',
     "{}",
     *("", " ", "null", "[]", '[{"first":"a"}]', '"text"', "12", "a,b,c", "{'first':'a'}", '{first:"a"}'),
@@ -185,8 +185,8 @@ def _envelopes():
     chain = '{"first":"chain"}'
     rows += [(None, f"chain-{second % 3}.csv", chain, second, second + 1) for second in (100, 108, 116, 126, 126, 135)]
     rows += [("c", "edge.csv", '{"first":"edge"}', second, second) for second in (200, 209.999999, 219.999999)]
-    rows += [("c", source, '{"first":"tie"}', 300, 290) for source in ("\U0001f600", "Ａ", "Ａ")]
-    rows += [("c", "hour.csv", f'{{"first":"hour {i}"}}', second, second) for i, second in enumerate([3590, 3595, 3599, 3620])]
+    rows += [("c", source, '{"first":"tie"}', 300, 290) for source in ("\U0001f600", "\uff21", "\uff21")]
+    rows += [("c", "hour.csv", f'{{"first":"at {second}"}}', second, second) for second in (3590, 3595, 3599, 3620)]
     rows += [("c", "long.csv", '{"first":"long"}', 7000 + 9 * i, 7000 + 11 * i) for i in range(40)]
     rows += [("d", "night.csv", '{"first":"night"}', DAY + second, DAY + second) for second in (-12, -3, 4, 13, 30)]
     rows += [("d", "late.csv", '{"first":"night"}', DAY + second, DAY + 500) for second in (-4, -3, -2)]
@@ -239,7 +239,7 @@ TABLES = {
         ("latin.csv", "a", "b", None),
         ("export.csv", " Bo ", "\tLima", ""),
         ("export.csv", "é", "  ", None),
-        ("export.csv", "é", "Lima", "Peru"),
+        ("export.csv", "e\u0301", "Lima", "Peru"),
         ("swapped.csv", "Oslo", "Ada", "Peru"),
         ("swapped.csv", "Lima", "\U0001f600" * 7, "Norway"),
         ("", "n/a", "n/a", "n/a"),

@@ -54,7 +54,7 @@ def ingest_resume(tables):
 
 def ingest_large_files(tables):
     def parse(lines):
-        header = lines[1] and lines[1].removeprefix("﻿")
+        header = lines[1] and lines[1].removeprefix("\ufeff")
         return [rules.parse_line(header, number, line, line) for number, line in lines.items() if number > 1]
 
     files = grouped(tables.bulk_lines, lambda row: row.file_id)
@@ -172,7 +172,8 @@ def file_once(tables):
 
 def file_replay(tables):
     locks, ways = rules.locks_in(tables.file_claims), {None: "next_poll", False: "relaunch", True: "new_claim_dir"}
-    return [(key, u.upload_id, u.path, len(u.content), ways[locks.get(key)]) for key, u in admit(tables.landing_files).items()]
+    for key, upload in admit(tables.landing_files).items():
+        yield key, upload.upload_id, upload.path, len(upload.content), ways[locks.get(key)]
 
 
 def file_watch(tables):

@@ -78,14 +78,18 @@ def _is_lasting(attempt):
 
 
 def _row_text(attempt):
-    return to_json({field["name"]: field["value"] for field in attempt.row_fields if field and field["name"] is not None})
+    named = [field for field in attempt.row_fields if field and field["name"] is not None]
+    return to_json({field["name"]: field["value"] for field in named})
+
+
+def _error_text(error):
+    return ":".join((error or {}).get(part) or "" for part in ("reason", "location", "message"))
 
 
 def dead_letter_sink(tables):
     for attempts in grouped(filter(_is_lasting, tables.insert_errors), lambda row: row.insert_id).values():
         first = min(attempts, key=lambda row: row.attempt)
-        errors = [":".join((error or {}).get(part) or "" for part in ("reason", "location", "message")) for error in first.errors]
-        yield _row_text(first), "; ".join(errors)
+        yield _row_text(first), "; ".join(map(_error_text, first.errors))
 
 
 def retry_transient_inserts(tables):
@@ -123,7 +127,8 @@ def first_deliveries(tables):
 
 
 def session_dedup(tables):
-    return [(e.envelope_id, e.source, e.arrival_ts, e.payload, md5(e.payload)) for e, *_ in payload_sessions(tables.envelopes)]
+    for first, *_ in payload_sessions(tables.envelopes):
+        yield first.envelope_id, first.source, first.arrival_ts, first.payload, md5(first.payload)
 
 
 def session_dedup_excluding_fields(tables):
@@ -159,7 +164,10 @@ def session_dedup_stream(tables):
 
 
 def session_dedup_on_delivery(tables):
-    sessions = rules.sessions_of(tables.envelopes, lambda e: e.payload, lambda e: (e.delivered_at, e.source, e.envelope_id))
+    def by_delivery(envelope):
+        return envelope.delivered_at, envelope.source, envelope.envelope_id
+
+    sessions = rules.sessions_of(tables.envelopes, lambda envelope: envelope.payload, by_delivery)
     return [(first.envelope_id, first.source, first.delivered_at, md5(first.payload)) for first, *_ in sessions]
 
 

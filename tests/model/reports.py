@@ -135,7 +135,10 @@ def target_column_profile(tables):
 
 def schema_compatibility(tables):
     for table, schema in rules.schemas_in(tables.table_schemas).items():
-        verdicts = [(e.feed, rules.route_envelope(e, *schema).failure_reason or "ok", e.source) for e in tables.envelopes]
+        verdicts = [
+            (envelope.feed, rules.route_envelope(envelope, *schema).failure_reason or "ok", envelope.source)
+            for envelope in tables.envelopes
+        ]
         for group, found in grouped(verdicts, lambda verdict: verdict[:2]).items():
             yield table, *group, len(found), len(set(found))
 

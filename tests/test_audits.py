@@ -52,7 +52,7 @@ def test_a_stored_filter_knows_earlier_days_in_a_fraction_of_the_space(spark, tm
         rows = spark.range(number * 20_000, number * 20_000 + 40_000)
         return rows.selectExpr("id", f"{number} AS day", "md5(string(id)) AS fingerprint")
 
-    SeenFilter.with_capacity(60_000).save_with(day(0), str(tmp_path / "0"))
+    SeenFilter.empty(spark, capacity=60_000).save_with(day(0), str(tmp_path / "0"))
     SeenFilter.load(spark, str(tmp_path / "0")).save_with(day(1), str(tmp_path / "1"))
     flagged = SeenFilter.load(spark, str(tmp_path / "1")).flag(day(2), day="day", row_id="id")
     shares = dict(flagged.groupBy(F.col("id") < 60_000).agg(F.avg(F.col("maybe_seen").cast("int"))).collect())

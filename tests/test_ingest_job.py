@@ -75,19 +75,21 @@ def test_suppressed_records_prolong_a_session_across_restarts(spark, workspace,
 
 @pytest.mark.parametrize("settings", [{}, {"gap_seconds": 3600}, {"shared_claims": True}])
 def test_crashes_after_every_write_of_one_batch_lose_and_double_nothing(spark, workspace, sink, log, settings):
-    log.upload(("a.csv", 1, awkward.PEOPLE))
-    plan = CrashPlan({"target": 0, "dead letters": 0, "claims": 0})
+    log.upload(("earlier.csv", 1, b"first\nx\n"))
+    catch_up_despite(spark, workspace.options(log.path, **settings), CrashPlan())
+    log.upload(("a.csv", 99, awkward.PEOPLE), ("earlier.csv", 99, b"first\ny\n"))
+    plan = CrashPlan("target", "dead letters", "claims")
     catch_up_despite(spark, workspace.options(log.path, **settings), plan)
-    assert plan.crashes == ["target", "dead letters", "claims"]
-    assert_same_rows(loaded(sink), [("a.csv", "Ada"), ("a.csv", "Bo")])
+    assert not plan.pending
+    assert_same_rows(loaded(sink), [("earlier.csv", "x"), ("a.csv", "Ada"), ("a.csv", "Bo")])
     assert sink.dead_letters.read().count() == 2
-    assert workspace.ledger().claims().count() == 1
+    assert workspace.ledger().claims().count() == 2
 
 
 def test_a_backfill_claims_only_after_writing_and_is_finished_by_the_next(spark, workspace, sink, log):
     options = workspace.options(log.path)
     log.upload(("a.csv", 1, b"first\nx\n"), ("b.csv", 9999, b"first\nx\n"))
-    failing = CrashingTable(spark, options.dead_letter_table, CrashPlan({"dead letters": 0}), "dead letters")
+    failing = CrashingTable(spark, options.dead_letter_table, CrashPlan("dead letters"), "dead letters")
     with pytest.raises(PlannedCrash):
         IngestJob(spark, options, sink=FailSafeSink(sink.target, failing)).backfill()
     assert workspace.ledger().claims().isEmpty()

@@ -83,7 +83,7 @@ def test_compressed_files_are_read_and_damaged_ones_quarantined(spark, make_job,
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
-def test_reading_by_blocks_gives_what_reading_whole_files_does(make_job, landing, awkward_dir, monkeypatch, broadcast_bytes):
+def test_reading_by_blocks_changes_no_row(make_job, landing, awkward_dir, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     tables = load_tables(awkward_dir)
     for upload in sorted(tables.landing_files, key=lambda upload: (upload.uploaded_at, upload.upload_id)):

@@ -40,7 +40,8 @@ def test_a_second_merge_writes_nothing(spark, target):
 
 def test_a_reload_loses_nothing_when_it_fails_and_changes_nothing_when_repeated(spark, workspace, target):
     dead_letters = workspace.create_dead_letters()
-    files = [("x/a.csv", 1, b"first,second\nnew,row\nshort\n"), ("b.csv", 1, b"fifth\nx\n"), ("c.csv", 1, b"fifth\nx\n")]
+    refused = b"fifth\nx\n"
+    files = [("x/a.csv", 1, b"first,second\nnew,row\nshort\n"), ("b.csv", 1, refused), ("c.csv", 1, refused)]
     uploads = frame(spark, "landing_files", numbered_uploads(files))
     with failing_switch(), pytest.raises(ConnectionError):
         reload_sources(uploads, target, dead_letters)

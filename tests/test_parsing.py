@@ -11,21 +11,22 @@ from quayside.functions.lines import line_count
 from quayside.functions.paths import matches_glob
 from quayside.operators.csv_records import scan_files, with_payload
 from quayside.operators.json_records import with_members, with_string_member
+from tests.awkward import BOM
 from tests.model import rules
 from tests.support import assert_same_rows, rows_of
 
 # One example is a whole batch of inputs, because each costs a Spark job.
 in_batches = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
-CSV_PIECES = [b"a", b"B", b",", b",", b"\n", b"\r", b'"', b"\\", b"\x01", b" ", b"\xef\xbb\xbf", b"\xc3", b"\xa9", b"\xf0\x9f"]
+CSV_PIECES = [b"a", b"B", b",", b",", b"\n", b"\r", b'"', b"\\", b"\x01", b" ", BOM, b"\xc3", b"\xa9", b"\xf0\x9f"]
 JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"', "\\", " ", "\n", '"a"', "0", "-", ".", "e", "null", "'", "\x00"]
 
 json_scalars = st.sampled_from(["null", "true", "0", "-0.0", "1.50", "2E-3", '""', '"7"', '"é\\n"', '"\\u0041\\""'])
 
 
 def json_objects(values):
-    members = st.lists(st.tuples(st.sampled_from(['"a"', '"A"', '"source"', '"1"']), values), max_size=3, unique_by=lambda m: m[0])
-    return members.map(lambda pairs: "{" + ",".join(f"{name}:{value}" for name, value in pairs) + "}")
+    objects = st.dictionaries(st.sampled_from(['"a"', '"A"', '"source"', '"1"']), values, max_size=3)
+    return objects.map(lambda members: "{" + ",".join(f"{name}:{value}" for name, value in members.items()) + "}")
 
 
 json_values = st.recursive(
@@ -79,13 +80,13 @@ def test_the_fingerprint_is_the_md5_of_the_payload(spark):
 @given(st.lists(st.lists(st.sampled_from(CSV_PIECES), max_size=25).map(b"".join), min_size=40, max_size=40))
 def test_any_bytes_are_scanned_as_the_model_does(spark, contents):
     files = spark.createDataFrame(list(enumerate(contents)), "file int, content binary")
-    records = with_payload(scan_files(files)).selectExpr("file", "line_no", "coalesce(payload, raw_line)", "failure_reason")
+    records = with_payload(scan_files(files))
     expected = [
         (file, line.number, line.text if line.failure else rules.to_json(line.members), line.failure)
         for file, content in enumerate(contents)
         for line in rules.parse_file(content)
     ]
-    assert_same_rows(records, expected)
+    assert_same_rows(records.selectExpr("file", "line_no", "coalesce(payload, raw_line)", "failure_reason"), expected)
     assert_same_rows(files.select("file", line_count("content")), enumerate(len(rules.lines_of(c)) for c in contents))
 
 

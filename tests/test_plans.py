@@ -4,6 +4,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from quayside.operators import skew
 from quayside.plans.catalogue import all_plans, sql_statements
 from tests.awkward import COLUMNS
 from tests.model import bounds, jobs, records, reports
@@ -35,5 +36,11 @@ def test_plan(spark, data_dir, name):
         assert_same_rows(rows, tuples_of(restated))
 
 
+@pytest.mark.parametrize("name", ["ingest_large_files", "reload_changed_files"])
+def test_plan_when_its_lookup_is_too_large_to_broadcast(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(PLANS[name](spark, awkward_dir), EXPECTED[name](load_tables(awkward_dir)))
+
+
 def test_every_statement_has_its_plan():
     assert set(STATEMENTS) <= set(PLANS)

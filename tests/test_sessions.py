@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.hot_keys import HotKeys, with_previous
 from quayside.operators.json_records import with_fingerprint
+from quayside.operators.session_rows import aggregate_sessions, number_members
 from quayside.operators.sessions import CELLS_PER_BLOCK, Sessions
 from tests.awkward import START
 from tests.model import rules
@@ -50,17 +51,20 @@ def test_sessions_continue_across_blocks_of_time(spark, block):
 @pytest.mark.parametrize("gap", [1, 10, 45])
 def test_every_operator_agrees_with_sorting(rows, envelopes, gap):
     sessions, expected = Sessions(gap), rules.payload_sessions(envelopes, gap)
-    assert_same_rows(sessions.deduplicate(rows).select("envelope_id"), [(s[0].envelope_id,) for s in expected])
+    kept = [(session[0].envelope_id, len(session)) for session in expected]
+    assert_same_rows(sessions.deduplicate(rows).select("envelope_id"), [row[:1] for row in kept])
+    assert_same_rows(sessions.deduplicate_counting(rows).select("envelope_id", "members"), kept)
     assert_same_rows(
-        sessions.deduplicate_counting(rows).select("envelope_id", "members"), [(s[0].envelope_id, len(s)) for s in expected]
+        aggregate_sessions(rows, sessions, F.count_distinct("source")).drop("fingerprint"),
+        [(session[0].arrival_ts, len({member.source for member in session})) for session in expected],
     )
     assert_same_rows(
-        sessions.aggregate(rows, F.count_distinct("source")),
-        [(rules.md5(s[0].payload), s[0].arrival_ts, len({member.source for member in s})) for s in expected],
-    )
-    assert_same_rows(
-        sessions.number_members(rows).select("envelope_id", "member_no", "members", F.col("kept.envelope_id").alias("id")),
-        [(member.envelope_id, number, len(s), s[0].envelope_id) for s in expected for number, member in enumerate(s, 1)],
+        number_members(rows, sessions).selectExpr("envelope_id", "member_no", "members", "kept.envelope_id AS kept"),
+        [
+            (member.envelope_id, number, len(session), session[0].envelope_id)
+            for session in expected
+            for number, member in enumerate(session, start=1)
+        ],
     )
 
 

@@ -22,6 +22,10 @@ def numbers(workspace):
     return workspace.create_table("numbers", "id bigint")
 
 
+def failing_rows(spark):
+    return spark.range(8, numPartitions=4).selectExpr("IF(id = 7, raise_error('bad row'), id) AS id")
+
+
 def test_an_append_goes_by_name_and_leaves_the_schema_alone(spark, workspace):
     table = workspace.create_table("wide", text_schema(["b", "A", "odd `name`.x"]))
     schema = table.read().schema
@@ -59,9 +63,20 @@ def test_an_append_that_broke_off_is_completed(spark, numbers):
     assert_same_rows(numbers.read(), rows)
 
 
+def test_a_batch_of_many_files_is_moved_in_whole(spark, numbers):
+    numbers.append(spark.range(70, numPartitions=70), "one")
+    assert_same_rows(numbers.read(), spark.range(70))
+
+
+@pytest.mark.parametrize("batch", ["", "_hidden", "../outside", "a~b"])
+def test_a_batch_name_must_suit_a_file(spark, numbers, batch):
+    with pytest.raises(ValueError, match="batch name"):
+        numbers.append(spark.range(1), batch)
+
+
 def test_a_write_that_fails_while_computing_leaves_no_rows(spark, numbers):
     with pytest.raises(Exception, match="bad row"):
-        numbers.append(spark.range(8, numPartitions=4).selectExpr("IF(id = 7, raise_error('bad row'), id) AS id"), "one")
+        numbers.append(failing_rows(spark), "one")
     assert numbers.read().isEmpty()
     numbers.append(spark.range(8), "one")
     assert numbers.read().count() == 8
@@ -70,7 +85,7 @@ def test_a_write_that_fails_while_computing_leaves_no_rows(spark, numbers):
 def test_a_rewrite_that_fails_or_is_overtaken_loses_no_rows(spark, numbers):
     numbers.append(spark.range(3), "one")
     with pytest.raises(Exception, match="bad row"):
-        numbers.rewrite().commit(spark.range(3).selectExpr("IF(id = 2, raise_error('bad row'), id) AS id"))
+        numbers.rewrite().commit(failing_rows(spark))
     rewrite = numbers.rewrite()
     numbers.append(spark.range(3, 4), "two")
     with pytest.raises(TableChanged):
@@ -92,12 +107,15 @@ def test_other_kinds_of_table_can_be_appended_to(spark, workspace, layout, copie
 
 def test_values_that_a_typed_column_cannot_hold_are_dead_lettered(spark, workspace):
     table = workspace.create_table("typed", "amount int NOT NULL, day date")
-    rows = spark.createDataFrame([("1", "2025-03-03"), ("2", None), ("x", "y"), (None, "y")], "Amount string, day string")
+    rows = spark.createDataFrame([("1", "2025-03-03"), ("2", None), ("x", "y"), (None, "y")], ["Amount", "day"])
     write_formatted(rows, lambda rows: rows, table.name, workspace.table_name("dead"), batch="one")
     assert_same_rows(table.read(), [(1, date(2025, 3, 3)), (2, None)])
     assert_same_rows(
         workspace.table("dead").read(),
-        [('{"Amount":"x","day":"y"}', "invalid_value:amount,day"), ('{"Amount":null,"day":"y"}', "missing_required:amount")],
+        [
+            ('{"Amount":"x","day":"y"}', "invalid_value:amount,day"),
+            ('{"Amount":null,"day":"y"}', "missing_required:amount"),
+        ],
     )
 
 
