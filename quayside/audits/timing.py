@@ -11,7 +11,6 @@ from quayside.operators.json_records import with_fingerprint
 from quayside.operators.sessions import Sessions
 from quayside.options import DEFAULT_GAP_SECONDS
 
-CANDIDATE_GAPS = (1, 5, 10, 30, 60, 300, 3_600, 86_400)
 REPEAT_PERCENTILES = (50, 75, 90, 95, 99)
 DELAY_PERCENTILES = (50, 90, 99)
 
@@ -19,47 +18,6 @@ DELAY_PERCENTILES = (50, 90, 99)
 QUANTILE_ACCURACY = 2_000
 
 
-def gap_sweep(envelopes: DataFrame, gaps: Sequence[int] = CANDIDATE_GAPS) -> DataFrame:
-    """What duplicate removal would do with each gap, all from one pass.
-
-    Spans formed for the smallest gap never straddle a session of a larger one. Along them run two
-    counters, of members and of changes of source; a session's figures are the counters' growth
-    between its first span and its last.
-    """
-    spans = Sessions(min(gaps)).spans(
-        with_fingerprint(envelopes), F.min("source").alias("source"), F.expr("min(source) != max(source) AS is_mixed")
-    )
-    in_time = Window.partitionBy("fingerprint").orderBy("cell")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stepped = spans.withColumns(
-        {
-            "quiet_before": micros_between(F.lag("last_ts").over(in_time), "first_ts"),
-            "quiet_after": micros_between("last_ts", F.lead("first_ts").over(in_time)),
-            "previous_source": F.lag("source").over(in_time),
-        }
-    ).withColumns(
-        {
-            "members_so_far": F.sum("members").over(so_far),
-            "changes_so_far": F.expr("count_if(is_mixed OR source != previous_source)").over(so_far),
-        }
-    )
-    counters = F.expr("struct(members_so_far - members AS members, changes_so_far - int(is_mixed) AS changes)")
-    at_start, figures = {}, []
-    for gap in gaps:
-        opens, closes = (f"coalesce({quiet} >= {gap * MICROS}, true)" for quiet in ("quiet_before", "quiet_after"))
-        at_start[f"start_{gap}"] = F.last(F.when(F.expr(opens), counters), ignorenulls=True).over(so_far)
-        figures.append(
-            F.expr(f"""struct(
-                {gap} AS gap_seconds,
-                count_if({opens}) AS kept,
-                coalesce(sum(members), 0) - count_if({opens}) AS removed,
-                count_if({closes} AND changes_so_far > start_{gap}.changes) AS cross_file_sessions,
-                coalesce(max(members_so_far - start_{gap}.members), 0) AS largest_session)
-            """)
-        )
-    return stepped.withColumns(at_start).agg(F.array(*figures).alias("gaps")).select(F.inline("gaps"))
-
-
 def peak_open_sessions(envelopes: DataFrame, sessions: Sessions = Sessions()) -> DataFrame:
     """Per UTC hour in which sessions start: how many do, and when the most are open at once.
 

@@ -33,7 +33,8 @@ _PARSE_OBJECT = f"""
             '{_TAG} array<map<string, string>>, broken_{_TAG} string',
             map('columnNameOfCorruptRecord', 'broken_{_TAG}',
                 'allowSingleQuotes', 'false',
-                'allowNonNumericNumbers', 'false'))),
+                'allowNonNumericNumbers', 'false',
+                'maxStringLen', '{2**31 - 1}'))),
         parsed -> CASE
             WHEN parsed.broken_{_TAG} IS NULL
                 AND size(parsed.{_TAG}) = 2

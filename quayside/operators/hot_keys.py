@@ -60,11 +60,16 @@ class HotKeys:
         return computed_once(placed, "place").select(*rows.columns, number.alias("slice"))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks for the rows of hot keys. These compress so well that Spark would give them too few."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """Add ``previous``: the ``carried`` columns of the row before in the group, null for its first row.
 
     Most rows of a hot key find their predecessor within their slice. Only the first and the last row
-    of each slice meet in a window over the whole group.
+    of each slice give it up, and so meet in one window for the whole group.
     """
     hot_keys = HotKeys(rows, key, order)
 
@@ -73,17 +78,20 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], carried: Sequ
 
     def by_slices(hot_rows: DataFrame) -> DataFrame:
         has_next = F.lead(F.lit(True)).over(Window.partitionBy(key, "slice").orderBy(*order))
-        neighbours = {"previous": predecessor(key, "slice"), "has_next": has_next}
-        sliced = hot_keys.with_slice(hot_rows).withColumns(neighbours)
-        inner_slice = F.when(F.col("previous").isNotNull() & F.col("has_next"), F.col("slice"))
-        return sliced.select(*rows.columns, F.coalesce("previous", predecessor(key, inner_slice)).alias("previous"))
+        return (
+            hot_keys.with_slice(hot_rows)
+            .repartition(shuffle_partitions(rows), key, "slice")
+            .withColumns({"previous": predecessor(key, "slice"), "has_next": has_next})
+            .withColumn("slice", F.when(F.col("previous").isNotNull() & F.col("has_next"), F.col("slice")))
+            .repartition(shuffle_partitions(rows), key, "slice")
+            .select(*rows.columns, F.coalesce("previous", predecessor(key, "slice")).alias("previous"))
+        )
 
     return hot_keys.apply(ordinary=lambda part: part.withColumn("previous", predecessor(key)), hot=by_slices)
 
 
 def _draw(rows: DataFrame, key: str, place: Column) -> list[Row]:
     """Random rows in the order of ``place``, each as the hash of its key and its place as JSON."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(DRAWS_PER_PARTITION * partitions, MAX_DRAWS // 2) / max(rows.count(), 1)
+    share = min(DRAWS_PER_PARTITION * shuffle_partitions(rows), MAX_DRAWS // 2) / max(rows.count(), 1)
     drawn = rows.sample(min(share, 1.0), seed=0).select(F.xxhash64(key).alias("hashed"), place.alias("place"))
     return drawn.orderBy("place").limit(MAX_DRAWS).withColumn("place", F.to_json("place")).collect()

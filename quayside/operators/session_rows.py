@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.hot_keys import HotKeys
+from quayside.operators.hot_keys import HotKeys, shuffle_partitions
 from quayside.operators.sessions import Sessions
 from quayside.operators.skew import join_salted, salted, salts_used
 
@@ -76,4 +76,5 @@ def _number_in_pieces(sliced: DataFrame, sessions: Sessions) -> DataFrame:
         F.first("lowest").over(whole).alias("kept"),
     )
     rank = F.row_number().over(Window.partitionBy(*piece).orderBy(*sessions.order))
-    return placed.join(figures, piece).withColumn("member_no", F.col("members_before") + rank)
+    joined = placed.repartition(shuffle_partitions(sliced), *piece).join(figures, piece)
+    return joined.withColumn("member_no", F.col("members_before") + rank)

@@ -77,6 +77,8 @@ class IngestOptions:
         for name in ("poll_seconds", "gap_seconds"):
             if getattr(self, name) < 1:
                 raise InvalidOptions(f"{name} must be at least 1, not {getattr(self, name)}")
+        if self.input_format == InputFormat.FOLDER and re.search(r"[*?\[{]", self.input_path):
+            raise InvalidOptions("input_path must be a plain folder; give the pattern as path_glob")
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.job_name):
             raise InvalidOptions(f"job_name {self.job_name!r} cannot be used in file names")
 

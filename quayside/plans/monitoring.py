@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.audits import overlap, schemas, sketches, timing
+from quayside.audits import gap_sweep, overlap, schemas, sketches, timing
 from quayside.functions.clock import utc_day
 from quayside.operators.json_records import with_fingerprint
 from quayside.plans.dataset import TARGET_SCHEMA, described_tables, read, read_spread
@@ -32,7 +32,7 @@ def schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each candidate session gap would remove."""
-    return timing.gap_sweep(read(spark, data_dir, "envelopes"))
+    return gap_sweep.sweep_gaps(read(spark, data_dir, "envelopes"))
 
 
 def open_session_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from quayside.sources.parquet import WATCH_OPTIONS
 from quayside.storage.files import StorePath
 from quayside.storage.scratch import Cache
 
-WHOLE_FILE_BYTES = 32 * 2**20
+WHOLE_FILE_BYTES = 8 * 2**20
 
 
 class LandingFolder(FileSource):

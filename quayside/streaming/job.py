@@ -4,9 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.options import DEFAULT_POLL_SECONDS
+from quayside.session import overriding
 from quayside.storage.progress import JobState
 
 # Receives rows and the name of their batch; ``Table.append`` is one. It must be safe to repeat.
@@ -30,20 +31,22 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Write the results of one micro-batch."""
 
+    def settings(self) -> dict[str, str]:
+        """Spark settings that apply to this query alone."""
+        return {}
+
     def start(self) -> StreamingQuery:
         """Run as an endless service that polls at the job's interval."""
-        return self._writer().trigger(processingTime=f"{self._poll_seconds} seconds").start()
+        return self._start(processingTime=f"{self._poll_seconds} seconds")
 
     def catch_up(self) -> list[str]:
         """Start from the stored state, process what has arrived since, and stop. Returns the batches' names."""
-        query = self._writer().trigger(availableNow=True).start()
+        query = self._start(availableNow=True)
         query.awaitTermination()
         return [self.state.batch_name(done.batchId) for done in query.recentProgress if "addBatch" in done.durationMs]
 
-    def _writer(self) -> DataStreamWriter:
-        return (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.state.checkpoint)
-            .foreachBatch(self.process)
-        )
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        rows = self.stream()
+        writer = rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self.process)
+        with overriding(rows.sparkSession, self.settings()):
+            return writer.start(checkpointLocation=self.state.checkpoint)

@@ -17,6 +17,9 @@ FIGURES_SCHEMA = (
     "feed string, hour_start timestamp, records bigint, rejected bigint, reject_rate double, top_reason string"
 )
 
+# Only partial counts are shuffled, and every state partition costs files in every batch.
+STATE_PARTITIONS = 8
+
 
 def verdict_counts(envelopes: DataFrame, target: StructType) -> DataFrame:
     """Count a stream or table of envelopes by feed, UTC hour of arrival and failure reason."""
@@ -51,6 +54,9 @@ class RejectRateMonitor(StreamJob):
         self._versions: deque[OwnedFolder] = deque()
         self.figures = ensure_table(envelopes.sparkSession, figures_table, StructType.fromDDL(FIGURES_SCHEMA))
 
+    def settings(self) -> dict[str, str]:
+        return {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+
     def stream(self) -> DataFrame:
         return self._counts
 

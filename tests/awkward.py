@@ -147,7 +147,7 @@ PACKED_FILES = [
 ]
 
 BULK_FILES = {
-    (1, "x/big.csv", 5): {7: "a,b", 1: "\ufefffirst,second", 2: "a,b", 3: None, 4: "short", 5: "short", 9: "first,second"},
+    (1, "x/big.csv", 5): {7: "a,b", 1: "\ufefffirst,second", 2: "a,b", 3: None, 4: "x", 5: "x", 9: "first,second"},
     (2, "y/big.txt", 6): {1: "first", 2: "the name is taken"},
     (3, "x/also.csv", 7): {1: "first,second", 2: "a,b", 3: "c,d,e", 0: "before,header"},
     (4, "a/late.csv", 8): {2: "no", 3: "header"},

@@ -30,10 +30,13 @@ def loaded(sink):
     return sink.target.read().select("source", "first")
 
 
-@pytest.mark.parametrize("setting", [{"poll_seconds": 0}, {"gap_seconds": -1}, {"delimiter": ""}, {"job_name": "../x"}])
-def test_bad_options_are_refused(setting):
-    with pytest.raises(InvalidOptions):
-        IngestOptions("input", "claims", "target", "dead", **setting)
+@pytest.mark.parametrize(
+    ("name", "value"),
+    [("poll_seconds", 0), ("gap_seconds", -1), ("delimiter", ""), ("job_name", "../x"), ("input_path", "landing/*")],
+)
+def test_bad_options_are_refused(name, value):
+    with pytest.raises(InvalidOptions, match=name):
+        dataclasses.replace(IngestOptions("landing", "claims", "target", "dead"), **{name: value})
 
 
 def test_without_its_target_the_job_creates_nothing(spark, workspace, log):

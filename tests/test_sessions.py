@@ -2,16 +2,19 @@
 
 import random
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.audits.gap_sweep import sweep_gaps
+from quayside.audits.timing import peak_open_sessions
 from quayside.operators.hot_keys import HotKeys, with_previous
 from quayside.operators.json_records import with_fingerprint
 from quayside.operators.session_rows import aggregate_sessions, number_members
 from quayside.operators.sessions import CELLS_PER_BLOCK, Sessions
 from tests.awkward import START
-from tests.model import rules
+from tests.model import reports, rules
 from tests.support import assert_same_rows, envelope_rows, frame
 
 
@@ -68,6 +71,19 @@ def test_every_operator_agrees_with_sorting(rows, envelopes, gap):
     )
 
 
+@pytest.mark.parametrize(
+    ("audit", "model"), [(sweep_gaps, reports.dedup_gap_sweep), (peak_open_sessions, reports.open_session_peak)]
+)
+def test_session_audits_follow_hot_sessions_across_minutes_and_hours(rows, envelopes, audit, model):
+    assert_same_rows(audit(rows), model(SimpleNamespace(envelopes=envelopes)))
+
+
+def test_a_change_of_source_at_the_turn_of_the_hour_is_noticed(spark):
+    envelopes = envelope_rows([("hot", "a", 3599.9)] * 50 + [("hot", "b", 3600)] * 50 + [("hot", "b", 20_000)] * 50)
+    expected = reports.dedup_gap_sweep(SimpleNamespace(envelopes=envelopes))
+    assert_same_rows(sweep_gaps(frame(spark, "envelopes", envelopes)), expected)
+
+
 def test_deduplicating_again_changes_nothing(rows):
     once = Sessions().deduplicate(rows)
     assert_same_rows(Sessions().deduplicate(once.repartition(7)), once)
