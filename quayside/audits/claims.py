@@ -53,7 +53,10 @@ def replay_preview(claims: DataFrame, uploads: DataFrame) -> DataFrame:
         first_per_key(polled(uploads), "size_bytes")
         .join(claims.select("file_key", "held"), "file_key", "left")
         .selectExpr(
-            *("file_key", "upload_id", "path AS file_path", "size_bytes"),
+            "file_key",
+            "upload_id",
+            "path AS file_path",
+            "size_bytes",
             "CASE WHEN held THEN 'new_claim_dir' WHEN NOT held THEN 'relaunch' ELSE 'next_poll' END AS admitted_by",
         )
     )

@@ -58,7 +58,10 @@ def load_report(uploads: DataFrame, target: StructType) -> DataFrame:
             "upload_id",
             "source",
             "CASE WHEN size_bytes = 0 THEN 'empty' WHEN poll_ts IS NULL THEN 'skipped' ELSE 'admitted' END AS status",
-            *("data_lines", "loaded", "unparsed", "rejected"),
+            "data_lines",
+            "loaded",
+            "unparsed",
+            "rejected",
             "IF(poll_ts IS NULL, 0, data_lines - loaded - unparsed - rejected) AS duplicates",
         )
     )

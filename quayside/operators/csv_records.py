@@ -94,11 +94,9 @@ def keyed_by_content(records: DataFrame) -> DataFrame:
     A failed line is keyed by its place instead of its content, so that it merges with nothing but a
     second delivery of the very same line.
     """
-    place = "concat_ws(':', line_no, upload_id, unix_micros(poll_ts))"
-    return with_payload(records).selectExpr(
-        f"coalesce(fingerprint, {place}) AS fingerprint",
-        *("poll_ts", "source", "upload_id", "names", "vals", "raw_line", "failure_reason"),
-    )
+    key = F.expr("coalesce(fingerprint, concat_ws(':', line_no, upload_id, unix_micros(poll_ts))) AS fingerprint")
+    columns = ["poll_ts", "source", "upload_id", "names", "vals", "raw_line", "failure_reason"]
+    return with_payload(records).select(key, *columns)
 
 
 def first_per_poll(keyed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.storage.files import OwnedFolder, StorePath
+from quayside.storage.files import Generations, OwnedFolder, StorePath
 from quayside.storage.scratch import finished_write, read_folder, write_attempt
 
 CLAIM_SCHEMA = "file_key string, file_path string, upload_id bigint, claimed_at timestamp, job string, held boolean"
@@ -44,13 +44,14 @@ class ClaimLedger:
     """Claims as numbered Parquet folders, one per batch, so checking a poll against them is a join.
 
     A file's latest entry decides whether it is held. An entry is drafted out of sight and appears
-    by one rename; nothing in the ledger is ever changed or removed.
+    by one rename, and is never changed or removed.
     """
 
     def __init__(self, spark: SparkSession, claim_dir: str):
         self._spark = spark
         self._root = StorePath(spark, claim_dir)
         self._snapshots = self._root / "_snapshots"
+        self._own_snapshots = Generations()
 
     def claims(self) -> DataFrame:
         """The latest state of every file that was ever claimed."""
@@ -113,10 +114,12 @@ class ClaimLedger:
         folders = self._live_folders()
         if len(folders) <= max(after_entries, 1):
             return
-        snapshot = OwnedFolder.under(self._snapshots)
-        _latest(self._read(folders)).write.parquet(str(snapshot))
-        if not snapshot.move_if_absent(self._snapshot(max(folders))):
-            snapshot.discard()
+        draft, snapshot = OwnedFolder.under(self._snapshots), self._snapshot(max(folders))
+        _latest(self._read(folders)).write.parquet(str(draft))
+        if draft.move_if_absent(snapshot):
+            self._own_snapshots.add(OwnedFolder(self._spark, str(snapshot)))
+        else:
+            draft.discard()
 
     def _history(self) -> DataFrame:
         return self._read(self._live_folders())

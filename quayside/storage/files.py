@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -86,12 +87,25 @@ class StorePath:
 
 @dataclass(frozen=True)
 class OwnedFolder(StorePath):
-    """A folder under a fresh random name. Only such folders, made by this process, are ever removed."""
+    """A folder that this process made. No other is ever removed."""
 
     @classmethod
     def under(cls, parent: StorePath, prefix: str = "") -> OwnedFolder:
+        """A place in ``parent`` under a fresh random name."""
         return cls(parent.spark, str(parent / f"{prefix}{uuid4().hex}"))
 
     def discard(self) -> None:
         store, path = self._resolve()
         store.delete(path, True)
+
+
+class Generations:
+    """Folders of which each supersedes the one before. The last two stay, for retries and running queries."""
+
+    def __init__(self) -> None:
+        self._folders: deque[OwnedFolder] = deque()
+
+    def add(self, folder: OwnedFolder) -> None:
+        self._folders.append(folder)
+        if len(self._folders) > 2:
+            self._folders.popleft().discard()

@@ -1,28 +1,23 @@
 """What a streaming job keeps about itself between batches and across restarts."""
 
-from collections import deque
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.storage.files import OwnedFolder, StorePath
+from quayside.storage.files import Generations, StorePath
 from quayside.storage.scratch import finished_write, write_attempt
 
 _RUN_MARKER = "run-"
 
 
 class JobState:
-    """A job's state folder: Spark's checkpoint, and a run name that lives exactly as long."""
+    """A job's checkpoint folder. The job's own files lie inside it, so none can outlive Spark's batch numbers."""
 
     def __init__(self, spark: SparkSession, state_dir: str, job_name: str):
         self.folder = StorePath(spark, state_dir)
         self.job_name = job_name
 
-    @property
-    def checkpoint(self) -> str:
-        return str(self.folder / "checkpoint")
-
     @cached_property
     def run_name(self) -> str:
         """The same after a restart and new after a fresh launch, whose batch numbers begin again."""
@@ -52,7 +47,7 @@ class CarryOver:
 
     def __init__(self, folder: StorePath):
         self._folder = folder
-        self._saved: deque[OwnedFolder] = deque()
+        self._saved = Generations()
 
     def before(self, step: int) -> DataFrame | None:
         """The rows saved last before ``step``; None if there are none."""
@@ -65,11 +60,9 @@ class CarryOver:
         return next((step for step in steps if finished_write(self._slot(step))), None)
 
     def save(self, step: int, rows: DataFrame) -> None:
-        """Store the rows after ``step``, and discard own folders that not even a retry can need."""
+        """Store the rows after ``step``, unless an earlier attempt has."""
         if not finished_write(self._slot(step)):
-            self._saved.append(write_attempt(rows.write, self._slot(step)))
-        if len(self._saved) > 2:
-            self._saved.popleft().discard()
+            self._saved.add(write_attempt(rows.write, self._slot(step)))
 
     def _slot(self, step: int) -> StorePath:
         return self._folder / str(step)

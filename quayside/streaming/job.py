@@ -49,4 +49,4 @@ class StreamJob(ABC):
         rows = self.stream()
         writer = rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self.process)
         with overriding(rows.sparkSession, self.settings()):
-            return writer.start(checkpointLocation=self.state.checkpoint)
+            return writer.start(checkpointLocation=str(self.state.folder))

@@ -1,7 +1,5 @@
 """Hourly rejection rates per feed, kept up to date from the record stream."""
 
-from collections import deque
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +7,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.clock import HOUR, floor_time
 from quayside.operators.routing import route_envelopes
 from quayside.sinks.tables import ensure_table
-from quayside.storage.files import OwnedFolder
+from quayside.storage.files import Generations
 from quayside.storage.progress import JobState
 from quayside.streaming.job import StreamJob
 
@@ -51,7 +49,7 @@ class RejectRateMonitor(StreamJob):
     def __init__(self, envelopes: DataFrame, target: StructType, state: JobState, figures_table: str):
         super().__init__(state)
         self._counts = verdict_counts(envelopes, target)
-        self._versions: deque[OwnedFolder] = deque()
+        self._versions = Generations()
         self.figures = ensure_table(envelopes.sparkSession, figures_table, StructType.fromDDL(FIGURES_SCHEMA))
 
     def settings(self) -> dict[str, str]:
@@ -61,7 +59,4 @@ class RejectRateMonitor(StreamJob):
         return self._counts
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._versions.append(self.figures.rewrite().commit(hourly_figures(rows)))
-        # The version before the current one stays for queries that are still reading it.
-        if len(self._versions) > 2:
-            self._versions.popleft().discard()
+        self._versions.add(self.figures.rewrite().commit(hourly_figures(rows)))

@@ -1,5 +1,8 @@
 """Every plan against the plain-Python model and its SQL: on awkward rows, empty tables and the sample data."""
 
+import re
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -42,5 +45,10 @@ def test_plan_when_its_lookup_is_too_large_to_broadcast(spark, awkward_dir, name
     assert_same_rows(PLANS[name](spark, awkward_dir), EXPECTED[name](load_tables(awkward_dir)))
 
 
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", guide)) == sorted(PLANS)
+
+
 def test_every_statement_has_its_plan():
     assert set(STATEMENTS) <= set(PLANS)
