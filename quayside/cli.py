@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from quayside.options import FileIdentity, IngestOptions, InputFormat, InvalidOptions
 from quayside.plans.catalogue import all_plans
 from quayside.session import build_session
+from quayside.sinks.dead_letters import DEAD_LETTER_SCHEMA
+from quayside.sinks.quarantine import QUARANTINE_SCHEMA
 from quayside.sinks.tables import MissingTable
 from quayside.storage.claims import ClaimLedger
+from quayside.storage.files import StorePath
 from quayside.streaming.ingest import IngestJob
 
 REFUSED = 2
@@ -70,7 +73,21 @@ def _list_plans(_: argparse.Namespace) -> None:
 def _job(arguments: argparse.Namespace) -> IngestJob:
     given = {field.name: getattr(arguments, field.name) for field in dataclasses.fields(IngestOptions)}
     options = IngestOptions(**{name: value for name, value in given.items() if value is not None})
-    return IngestJob(build_session(f"quayside-{options.job_name}"), options)
+    spark = build_session(f"quayside-{options.job_name}")
+    if arguments.tables_dir:
+        _register_folders(StorePath(spark, arguments.tables_dir), options)
+    return IngestJob(spark, options)
+
+
+def _register_folders(tables_dir: StorePath, options: IngestOptions) -> None:
+    """Make the job's tables known to a catalog that forgets them between sessions."""
+    spark, target = tables_dir.spark, tables_dir / options.target_table
+    if not target.data_names():
+        raise MissingTable(f"{target} holds no Parquet file to take the target's columns from")
+    spark.catalog.createTable(options.target_table, target.qualified(), "parquet")
+    for name, schema in (options.dead_letter_table, DEAD_LETTER_SCHEMA), (options.quarantine_name, QUARANTINE_SCHEMA):
+        (tables_dir / name).make_folder()
+        spark.catalog.createTable(name, (tables_dir / name).qualified(), "parquet", schema)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,6 +121,7 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     add("--claim-dir", required=True, help="the ledger of processed files; a new one replays everything")
     add("--target-table", required=True, help="the existing table for accepted rows")
     add("--dead-letter-table", required=True, help="the table for rejected rows, created if needed")
+    add("--tables-dir", help="without a metastore: where the tables lie, as Parquet folders of their names")
     add("--input-format", type=InputFormat, choices=list(InputFormat), help="default: folder")
     add("--path-glob", help="a pattern for the whole relative path; default: **")
     add("--poll-seconds", type=int, help=f"default: {IngestOptions.poll_seconds}")

@@ -77,7 +77,11 @@ class Sessions:
         )
 
     def label(self, spans: DataFrame) -> DataFrame:
-        """Add ``session_start`` to spans of any length, which may overlap."""
+        """Add ``session_start`` to spans of any length, which may overlap.
+
+        A fingerprint's spans meet in one task. They are bounded by time, not by volume: 8,640 a day
+        at the default gap.
+        """
         in_time = Window.partitionBy("fingerprint").orderBy("first_ts", "last_ts")
         before = in_time.rowsBetween(Window.unboundedPreceding, -1)
         start = F.max(F.when(self._opens_session(), F.col("first_ts"))).over(in_time)

@@ -7,12 +7,19 @@ from quayside.operators.unpacking import unpack
 from quayside.sinks.tables import Table, ensure_table
 from quayside.storage.scratch import Cache
 
-QUARANTINE_SCHEMA = "upload_id bigint, path string, uploaded_at timestamp, size_bytes bigint, codec string"
+QUARANTINE_SCHEMA = (
+    StructType()
+    .add("upload_id", "long")
+    .add("path", "string")
+    .add("uploaded_at", "timestamp")
+    .add("size_bytes", "long")
+    .add("codec", "string")
+)
 
 
 def quarantine_table(spark: SparkSession, name: str) -> Table:
     """The table that lists damaged files, created on first use."""
-    return ensure_table(spark, name, StructType.fromDDL(QUARANTINE_SCHEMA))
+    return ensure_table(spark, name, QUARANTINE_SCHEMA)
 
 
 def unpack_or_quarantine(uploads: DataFrame, table_name: str, batch: str, cache: Cache) -> DataFrame:

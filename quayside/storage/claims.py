@@ -16,6 +16,9 @@ COMPACT_AFTER_ENTRIES = 24
 _CLAIM_DETAILS = ("file_path", "upload_id", "claimed_at", "job", "held")
 _ENTRY = "entry="
 
+# The loser of a race lies for a moment inside the winner's folder, where readers must not see it.
+_HIDDEN = "_"
+
 
 def claims_for(uploads: DataFrame, job_name: str) -> DataFrame:
     """The claims that a job lays on uploads, one per ``file_key``, dated by the poll that found them."""
@@ -98,7 +101,7 @@ class ClaimLedger:
         """
         while not self.is_published(batch):
             number = self._next_number()
-            attempt = OwnedFolder.under(self._slot(batch))
+            attempt = OwnedFolder.under(self._slot(batch), _HIDDEN)
             self.unclaimed(claims).write.parquet(str(attempt))
             if not self._try_publish(attempt, batch, number):
                 attempt.discard()
@@ -114,7 +117,7 @@ class ClaimLedger:
         folders = self._live_folders()
         if len(folders) <= max(after_entries, 1):
             return
-        draft, snapshot = OwnedFolder.under(self._snapshots), self._snapshot(max(folders))
+        draft, snapshot = OwnedFolder.under(self._snapshots, _HIDDEN), self._snapshot(max(folders))
         _latest(self._read(folders)).write.parquet(str(draft))
         if draft.move_if_absent(snapshot):
             self._own_snapshots.add(OwnedFolder(self._spark, str(snapshot)))

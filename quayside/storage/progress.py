@@ -45,15 +45,16 @@ class CarryOver:
     A step reads only what earlier steps saved, so a retry never meets its own rows.
     """
 
-    def __init__(self, folder: StorePath):
+    def __init__(self, folder: StorePath, schema: str | None = None):
         self._folder = folder
+        self._schema = schema
         self._saved = Generations()
 
     def before(self, step: int) -> DataFrame | None:
         """The rows saved last before ``step``; None if there are none."""
         saved = (finished_write(self._slot(earlier)) for earlier in range(step - 1, -1, -1))
         folder = next(filter(None, saved), None)
-        return folder and folder.spark.read.parquet(str(folder))
+        return folder and folder.spark.read.load(str(folder), "parquet", self._schema)
 
     def last_step(self) -> int | None:
         steps = sorted(map(int, self._folder.data_names()), reverse=True)

@@ -11,38 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
-from quayside.functions.clock import MICROS
 from quayside.operators.json_records import parse_payloads, stamp_source, with_fingerprint
 from quayside.operators.sessions import Sessions, kept_rows
 from quayside.sinks.failsafe import FailSafeSink
 from quayside.storage.progress import CarryOver, JobState
-from quayside.storage.scratch import Cache, caching
+from quayside.storage.scratch import caching
 from quayside.streaming.job import Output, StreamJob
-
-
-def _before_newest(spans: DataFrame, seconds: int) -> Column:
-    """The time ``seconds`` before the newest ``last_ts`` as a literal, null if there is none."""
-    newest = spans.select(F.expr("max(unix_micros(last_ts))")).first()[0]
-    return F.timestamp_micros(F.lit(newest).cast("long") - seconds * MICROS)
-
-
-class RecentFingerprints:
-    """Remembers from batch to batch when each fingerprint was last seen, until it has been quiet for the gap."""
-
-    def __init__(self, state: JobState, sessions: Sessions):
-        self._store = CarryOver(state.folder / "recent")
-        self._sessions = sessions
-
-    def pass_new(self, rows: DataFrame, step: int, cache: Cache) -> DataFrame:
-        """The rows that begin a session. Suppressed rows are remembered too, as they prolong theirs."""
-        sessions = self._sessions
-        seen = rows.withColumn("is_new", F.lit(True))
-        if (recent := self._store.before(step)) is not None:
-            seen = seen.unionByName(recent.withColumnRenamed("last_ts", sessions.time), allowMissingColumns=True)
-        spans = cache(sessions.spans(seen, sessions.first_row(seen)))
-        still_recent = F.col("last_ts") > _before_newest(spans, sessions.gap_seconds)
-        self._store.save(step, spans.where(still_recent).select("fingerprint", "last_ts"))
-        return kept_rows(sessions.opening(spans)).where("is_new").drop("is_new")
+from quayside.streaming.recent import Period, RecentFingerprints
 
 
 class DeliveryDedup(StreamJob):
@@ -57,14 +32,16 @@ class DeliveryDedup(StreamJob):
         super().__init__(state)
         self._envelopes = envelopes
         self._passed = passed
+        self._time = sessions.time
         self._recent = RecentFingerprints(state, sessions)
 
     def stream(self) -> DataFrame:
         return self._envelopes
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        with caching() as cache:
-            self._passed(self._recent.pass_new(rows, batch_id, cache), self.state.batch_name(batch_id))
+        if period := Period.of(rows, self._time):
+            with caching() as cache:
+                self._passed(self._recent.pass_new(rows, period, batch_id, cache), self.state.batch_name(batch_id))
 
 
 class EventTimeDedup(StreamJob):
@@ -124,9 +101,9 @@ class EventTimeDedup(StreamJob):
 
     def _watermark(self, sessions: DataFrame | None, less_seconds: int = 0) -> Column:
         """The newest session is never closed, so the carried sessions always know the watermark."""
-        if sessions is None or self._lateness_seconds is None:
+        if sessions is None or self._lateness_seconds is None or not (period := Period.of(sessions, "last_ts")):
             return F.lit(None).cast("timestamp")
-        return _before_newest(sessions, self._lateness_seconds + less_seconds)
+        return period.before_end(self._lateness_seconds + less_seconds)
 
 
 def envelope_ingest(

@@ -18,8 +18,8 @@ from quayside.sources.logs import LineLog, PackedUploadLog, UploadLog
 from quayside.storage.claims import ClaimLedger, claims_for
 from quayside.storage.progress import JobState
 from quayside.storage.scratch import caching
-from quayside.streaming.dedup import RecentFingerprints
 from quayside.streaming.job import StreamJob
+from quayside.streaming.recent import Period, RecentFingerprints
 
 SOURCES = {
     InputFormat.FOLDER: LandingFolder,
@@ -78,13 +78,13 @@ class IngestJob(StreamJob):
         with caching() as cache:
             arrivals = self.source.screen(arrivals, batch, cache)
             claims = self._admit(self.source.uploads(arrivals), batch)
-            if claims.isEmpty():
+            if not (polls := Period.of(claims, "claimed_at")):
                 return
             admitted = claims.select(
                 "upload_id", file_name("file_path").alias("source"), F.col("claimed_at").alias("poll_ts")
             )
             records = keyed_by_content(self.source.records(arrivals, admitted, cache))
-            survivors = first_per_poll(records) if step is None else self._recent.pass_new(records, step, cache)
+            survivors = first_per_poll(records) if step is None else self._recent.pass_new(records, polls, step, cache)
             self.sink.write(stamp_source(survivors), batch)
         self.ledger.publish(batch)
         self.ledger.compact()

@@ -21,6 +21,18 @@ def test_backfill_release_and_catch_up(workspace, tmp_path):
     assert_same_rows(target.read(), [("a.csv", "1", "2", None)] * 2 + [("b.csv", "3", None, None)])
 
 
+def test_parquet_folders_can_stand_in_for_catalog_tables(spark, workspace, tmp_path):
+    (tmp_path / "a.csv").write_text("first;second\n1;2\n3\n")
+    tables_dir = workspace.path("folders")
+    command = ["backfill", *job_arguments(workspace, tmp_path), "--tables-dir", tables_dir]
+    target, dead_letters = (f"{tables_dir}/{workspace.table_name(name)}" for name in ("target", "dead"))
+    assert main(command) == REFUSED
+    spark.createDataFrame([], "source string, first string, second string").write.parquet(target)
+    assert main(command) == 0
+    assert_same_rows(spark.read.parquet(target), [("a.csv", "1", "2")])
+    assert_same_rows(spark.read.parquet(dead_letters), [('{"raw_line":"3","source":"a.csv"}', "short_row")])
+
+
 def test_a_refusal_is_reported_in_one_line(workspace, tmp_path, capsys):
     assert main(["watch", *job_arguments(workspace, tmp_path)]) == REFUSED
     assert "does not exist" in capsys.readouterr().err

@@ -1,6 +1,7 @@
 """Every plan against the plain-Python model and its SQL: on awkward rows, empty tables and the sample data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -25,17 +26,29 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+@pytest.fixture(scope="session")
+def results(request, spark, data_dir):
+    """The columns and rows of each selected plan. They are run side by side, as one alone leaves most cores idle."""
+
+    def run(name):
+        result = PLANS[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.originalname == "test_plan"}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in PLANS if name in selected}
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_plan(spark, data_dir, name):
-    result = PLANS[name](spark, data_dir)
-    rows, tables = rows_of(result), load_tables(data_dir)
+def test_plan(results, data_dir, name):
+    (columns, rows), tables = results[name].result(), load_tables(data_dir)
     if name in EXPECTED:
         assert_same_rows(rows, EXPECTED[name](tables))
     else:
         getattr(bounds, name)(tables, rows)
     if name in STATEMENTS:
         restated = run_sql(STATEMENTS[name], data_dir)
-        assert restated.column_names == result.columns
+        assert restated.column_names == columns
         assert_same_rows(rows, tuples_of(restated))
 
 
