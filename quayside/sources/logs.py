@@ -47,6 +47,11 @@ class LineLog(UploadLog):
 
     schema = "file_id bigint, line_no bigint, path string, uploaded_at timestamp, line string"
 
+    def screen(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
+        # Admission and parsing both need the first lines; one pass over the batch finds them.
+        cache(self.uploads(arrivals))
+        return arrivals
+
     def uploads(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where((F.col("line_no") == 1) & matches_glob("path", self.options.path_glob))
 

@@ -17,7 +17,7 @@ from quayside.sources.folder import LandingFolder
 from quayside.sources.logs import LineLog, PackedUploadLog, UploadLog
 from quayside.storage.claims import ClaimLedger, claims_for
 from quayside.storage.progress import JobState
-from quayside.storage.scratch import caching
+from quayside.storage.scratch import Cache, caching
 from quayside.streaming.job import StreamJob
 from quayside.streaming.recent import Period, RecentFingerprints
 
@@ -77,7 +77,7 @@ class IngestJob(StreamJob):
         """Process one batch. ``step`` is its place in the stream, if sessions reach from poll to poll."""
         with caching() as cache:
             arrivals = self.source.screen(arrivals, batch, cache)
-            claims = self._admit(self.source.uploads(arrivals), batch)
+            claims = self._admit(self.source.uploads(arrivals), batch, cache)
             if not (polls := Period.of(claims, "claimed_at")):
                 return
             admitted = claims.select(
@@ -89,8 +89,9 @@ class IngestJob(StreamJob):
         self.ledger.publish(batch)
         self.ledger.compact()
 
-    def _admit(self, uploads: DataFrame, batch: str) -> DataFrame:
-        wanted = claims_for(first_per_key(uploads, identity=self.options.file_identity), self.options.job_name)
+    def _admit(self, uploads: DataFrame, batch: str, cache: Cache) -> DataFrame:
+        # The ledger looks at the candidates more than once, which must not read the files again.
+        wanted = cache(claims_for(first_per_key(uploads, identity=self.options.file_identity), self.options.job_name))
         if self.options.released_only:
             wanted = wanted.join(self.ledger.released(), "file_key", "left_semi")
         if self.options.shared_claims:
