@@ -1,15 +1,14 @@
 """Order-dependent work on groups of which a few may be too large for one task."""
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quayside.operators.barrier import computed_once
 
-# A key with the rows of one shuffle partition is drawn 64 times on average, so it cannot be missed.
+# A key with the rows of one shuffle partition is drawn 64 times on average, so it is all but sure to be found.
 DRAWS_PER_PARTITION = 64
 MAX_DRAWS = 2**18
 HOT_DRAWS = 16
@@ -29,17 +28,16 @@ class HotKeys:
         self._rows = rows
         self._key = key
         self._place = F.struct(*order)
-        drawn = _draw(rows, key, self._place)
-        draws = Counter(draw.hashed for draw in drawn)
-        self._hashes = {hashed for hashed, count in draws.items() if count >= HOT_DRAWS}
-        self._places = [draw.place for draw in drawn if draw.hashed in self._hashes][::DRAWS_PER_SLICE]
+        hot = _find_hot(rows, key, self._place).collect()
+        self._hashes = sorted(found.hashed for found in hot)
+        self._places = [place for found in hot for place in found.places]
 
     def apply(self, ordinary: Step, hot: Step) -> DataFrame:
         """Send the rows of hot keys through one step and all others through the other, and unite the results."""
         if not self._hashes:
             return ordinary(self._rows)
         rows = computed_once(self._rows, self._key)
-        is_hot = F.expr(f"xxhash64({self._key}) IN ({', '.join(f'{hashed}L' for hashed in sorted(self._hashes))})")
+        is_hot = F.expr(f"xxhash64({self._key}) IN ({', '.join(f'{hashed}L' for hashed in self._hashes)})")
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
@@ -90,8 +88,15 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], carried: Sequ
     return hot_keys.apply(ordinary=lambda part: part.withColumn("previous", predecessor(key)), hot=by_slices)
 
 
-def _draw(rows: DataFrame, key: str, place: Column) -> list[Row]:
-    """Random rows in the order of ``place``, each as the hash of its key and its place as JSON."""
+def _find_hot(rows: DataFrame, key: str, place: Column) -> DataFrame:
+    """One row per hot key, with its hash and, as JSON, evenly spaced ``places`` of its rows."""
     share = min(DRAWS_PER_PARTITION * shuffle_partitions(rows), MAX_DRAWS // 2) / max(rows.count(), 1)
-    drawn = rows.sample(min(share, 1.0), seed=0).select(F.xxhash64(key).alias("hashed"), place.alias("place"))
-    return drawn.orderBy("place").limit(MAX_DRAWS).withColumn("place", F.to_json("place")).collect()
+    spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, i: i % DRAWS_PER_SLICE == 0)
+    return (
+        rows.sample(min(share, 1.0), seed=0)
+        .limit(MAX_DRAWS)
+        .groupBy(F.xxhash64(key).alias("hashed"))
+        .agg(F.count("*").alias("draws"), spaced.alias("places"))
+        .where(F.col("draws") >= HOT_DRAWS)
+        .selectExpr("hashed", "transform(places, place -> to_json(place)) AS places")
+    )

@@ -70,6 +70,7 @@ def test_one_batch_per_poll_gives_the_same_tables(spark, workspace, sink, log, a
 
 def test_suppressed_records_prolong_a_session_across_restarts(spark, workspace, sink, log):
     for second in (100, 108, 116, 126):
+        # The stray byte is made up for the test: a failed line must never merge with another.
         log.upload((f"{second}.csv", second, b"first\nx\n\xff"))
         IngestJob(spark, workspace.options(log.path, poll_seconds=2), sink=sink).catch_up()
     assert_same_rows(loaded(sink), [("100.csv", "x"), ("126.csv", "x")])
