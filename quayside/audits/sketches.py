@@ -85,6 +85,7 @@ class SeenFilter:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SeenFilter:
+        """The filter that ``save_with`` stored at ``path``."""
         stored = spark.read.parquet(path)
         return cls(stored.select(F.max("word")).first()[0] + 1, stored)
 

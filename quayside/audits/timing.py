@@ -24,17 +24,8 @@ def peak_open_sessions(envelopes: DataFrame, sessions: Sessions = Sessions()) ->
     A session is cut at every minute it lasts into, where it opens anew. Each minute can then be
     swept on its own, and no running total has to pass through all of time.
     """
-    minute = MINUTE * MICROS
-    bounds = sessions.bounds(with_fingerprint(envelopes)).selectExpr(
-        "unix_micros(session_start) AS opens", "unix_micros(session_end) AS closes"
-    )
     changes = (
-        bounds.selectExpr("*", f"explode(sequence(opens - pmod(opens, {minute}), closes - 1, {minute})) AS minute")
-        .selectExpr(
-            "minute",
-            "stack(2, greatest(opens, minute), 1, opens >= minute, closes, -1, false) AS (instant, change, starts)",
-        )
-        .where(f"instant < minute + {minute}")
+        _changes_by_minute(sessions.spans(with_fingerprint(envelopes)), sessions.gap_seconds)
         .groupBy("minute", "instant")
         .agg(F.sum("change").alias("change"), F.count_if("starts").alias("started"))
     )
@@ -50,6 +41,27 @@ def peak_open_sessions(envelopes: DataFrame, sessions: Sessions = Sessions()) ->
     )
 
 
+def _changes_by_minute(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The instants, in microseconds, at which a session opens (+1) or closes (-1) within each minute.
+
+    A span goes to every minute that it keeps its session open in, and there meets its neighbours.
+    """
+    minute = MINUTE * MICROS
+    in_minute = Window.partitionBy("fingerprint", "minute").orderBy("since")
+    since, until = F.unix_micros("first_ts"), F.unix_micros("last_ts") + gap_seconds * MICROS
+    changes = """stack(2,
+        greatest(since, minute), int(opens), opens AND since >= minute,
+        until, -int(closes), false) AS (instant, change, starts)"""
+    return (
+        spans.withColumns({"since": since, "until": until})
+        .withColumn("minute", F.expr(f"explode(sequence(since - pmod(since, {minute}), until - 1, {minute}))"))
+        .withColumn("opens", F.coalesce(F.lag("until").over(in_minute) <= F.col("since"), F.lit(True)))
+        .withColumn("closes", F.coalesce(F.lead("since").over(in_minute) >= F.col("until"), F.lit(True)))
+        .selectExpr("minute", changes)
+        .where(f"change != 0 AND instant < minute + {minute}")
+    )
+
+
 def repeat_intervals(envelopes: DataFrame, percentiles: Sequence[int] = REPEAT_PERCENTILES) -> DataFrame:
     """Per feed, estimated percentiles of the time from a payload's previous arrival to its repeat."""
     arrivals = with_fingerprint(envelopes).select("fingerprint", "feed", "arrival_ts", "envelope_id")

@@ -29,6 +29,7 @@ def split_lines(text: str) -> Column:
 
 
 def without_byte_order_mark(text: Column) -> Column:
+    """Drop one leading UTF-8 byte-order mark. The rest need not be valid UTF-8."""
     raw = text.cast("binary")
     unmarked = F.substr(raw, F.lit(len(codecs.BOM_UTF8) + 1))
     return F.when(F.startswith(raw, F.lit(codecs.BOM_UTF8)), unmarked).otherwise(raw).cast("string")

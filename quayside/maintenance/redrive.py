@@ -22,6 +22,7 @@ class ColumnRepair:
     rename: Mapping[str, str] = field(default_factory=dict)
 
     def apply(self, records: DataFrame) -> DataFrame:
+        """The records with their names repaired and in lower case."""
         folded = records.withColumn("names", F.expr("transform(names, name -> lower(name))"))
         kept = drop_members(folded, [name.lower() for name in self.drop])
         return kept.withColumn("names", F.transform("names", self._new_name))

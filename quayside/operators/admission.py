@@ -16,6 +16,7 @@ def polled(uploads: DataFrame, poll_seconds: int = DEFAULT_POLL_SECONDS) -> Data
 
 
 def with_file_key(uploads: DataFrame, identity: FileIdentity = FileIdentity.STEM) -> DataFrame:
+    """Add the ``file_key`` under which each upload is claimed."""
     return uploads.withColumn("file_key", F.col("path") if identity == FileIdentity.PATH else stem(file_name("path")))
 
 

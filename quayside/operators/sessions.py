@@ -31,6 +31,7 @@ class Sessions:
 
     @property
     def order(self) -> list[str]:
+        """The columns that rank a session's members."""
         return [self.time, *self.ties]
 
     def deduplicate(self, rows: DataFrame) -> DataFrame:
@@ -41,11 +42,6 @@ class Sessions:
         """The first row of every session, with the number of its ``members``."""
         return kept_rows(self.merge(self.spans(rows, self.first_row(rows))), "members")
 
-    def bounds(self, rows: DataFrame) -> DataFrame:
-        """One row per session, with its ``session_start`` and its exclusive ``session_end``."""
-        end = plus_seconds(F.max("last_ts"), self.gap_seconds).alias("session_end")
-        return self.label(self.spans(rows)).groupBy("fingerprint", "session_start").agg(end)
-
     def end(self) -> Column:
         """Aggregate a session's rows to its exclusive ``session_end``."""
         return plus_seconds(F.max(self.time), self.gap_seconds).alias("session_end")
@@ -101,6 +97,7 @@ class Sessions:
         )
 
     def with_cell(self, rows: DataFrame) -> DataFrame:
+        """Add the start of the gap-wide ``cell`` of time that each row falls in."""
         return rows.withColumn("cell", floor_time(self.time, self.gap_seconds))
 
     def extent(self) -> list[Column]:

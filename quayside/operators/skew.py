@@ -20,6 +20,7 @@ def salted(rows: DataFrame, spread_by: str) -> DataFrame:
 
 
 def salts_used() -> Column:
+    """Aggregate to a group's ``salts``, of which there are at most ``SALTS``."""
     return F.collect_set("salt").alias("salts")
 
 

@@ -25,6 +25,8 @@ REPORT_SCHEMA = "job_name string, status string, files bigint, loaded bigint, de
 
 
 class JobReport(NamedTuple):
+    """A job's admitted files and what became of their data lines. A refused job has none."""
+
     job_name: str
     status: str
     files: int = 0

@@ -37,6 +37,8 @@ class CrashPlan:
 
 
 class CrashingTable(ParquetTable):
+    """Visits a point of the crash plan after each append."""
+
     def __init__(self, spark: SparkSession, name: str, plan: CrashPlan, point: str):
         super().__init__(spark, name)
         self._plan = plan
@@ -49,6 +51,8 @@ class CrashingTable(ParquetTable):
 
 
 class CrashingLedger(ClaimLedger):
+    """Visits the point "claims" of the crash plan once the claims bind, before the batch counts as done."""
+
     def __init__(self, spark: SparkSession, claim_dir: str, plan: CrashPlan):
         super().__init__(spark, claim_dir)
         self._plan = plan

@@ -37,6 +37,7 @@ class Workspace:
         return ParquetTable(self.spark, self.table_name(name))
 
     def create_table(self, name: str, schema: StructType | str, rows: DataFrame | None = None) -> ParquetTable:
+        """Create a table, holding ``rows`` as its ``INITIAL_BATCH`` if any are given."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         table = ensure_table(self.spark, self.table_name(name), schema)
         if rows is not None:

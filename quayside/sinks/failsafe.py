@@ -18,6 +18,8 @@ Formatter = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class FailSafeSink:
+    """A target table, the table for what it refuses, and how writes to them are retried."""
+
     target: Table
     dead_letters: Table
     retry: RetryPolicy = RetryPolicy()

@@ -48,6 +48,7 @@ class RetryPolicy:
     first_pause_seconds: float = 1.0
 
     def run(self, action: Callable[[], T]) -> T:
+        """Return the action's result, or raise its last failure."""
         for failures in range(self.attempts - 1):
             try:
                 return action()

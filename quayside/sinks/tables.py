@@ -39,6 +39,7 @@ class TableChanged(RuntimeError):
 
 
 def text_schema(names: Iterable[str], required: Iterable[str] = ()) -> StructType:
+    """A schema of string columns, all optional but the ``required`` ones."""
     required = set(required)
     return StructType([StructField(name, StringType(), name not in required) for name in names])
 
@@ -97,6 +98,7 @@ class Table:
         )
 
     def read(self) -> DataFrame:
+        """The rows as they are now, whichever session wrote them."""
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 

@@ -61,6 +61,7 @@ class ClaimLedger:
         return _latest(self._history())
 
     def released(self) -> DataFrame:
+        """The claims that no longer bind."""
         return self.claims().where("NOT held")
 
     def unclaimed(self, files: DataFrame) -> DataFrame:

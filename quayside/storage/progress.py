@@ -57,6 +57,7 @@ class CarryOver:
         return folder and folder.spark.read.load(str(folder), "parquet", self._schema)
 
     def last_step(self) -> int | None:
+        """The newest step that was saved in full, if any."""
         steps = sorted(map(int, self._folder.data_names()), reverse=True)
         return next((step for step in steps if finished_write(self._slot(step))), None)
 

@@ -26,6 +26,7 @@ def verdict_counts(envelopes: DataFrame, target: StructType) -> DataFrame:
 
 
 def hourly_figures(counts: DataFrame) -> DataFrame:
+    """From ``verdict_counts``: per feed and hour, the share rejected and the most frequent reason."""
     is_rejected = F.col("failure_reason").isNotNull()
     rejected = F.sum(F.when(is_rejected, F.col("records")).otherwise(0))
     most_frequent = F.when(is_rejected, F.struct(-F.col("records"), "failure_reason"))
