@@ -5,6 +5,7 @@ import os
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside import IngestJob
@@ -82,6 +83,27 @@ def test_compressed_files_are_read_and_damaged_ones_quarantined(spark, make_job,
     assert_same_rows(job.ledger.claims().select("file_key"), [("a.csv",), ("c",)])
 
 
+def test_a_backfill_picks_up_a_file_that_was_repaired_in_place(make_job, landing):
+    job, packed = make_job(), gzip.compress(b"first\nrepaired\n")
+    place(landing, "a.csv.gz", packed[:-4])
+    job.catch_up()
+    place(landing, "a.csv.gz", packed)
+    job.backfill()
+    assert_same_rows(loaded(job), [("a.csv.gz", "repaired")])
+
+
+def test_a_large_damaged_file_holds_up_its_batch_until_it_is_repaired(make_job, landing):
+    job, packed = make_job({"whole_file_bytes": 20}), gzip.compress(b"first\nrepaired\n")
+    place(landing, "a.csv.gz", packed[:-12])
+    place(landing, "b.csv", b"first\nplain\n")
+    with pytest.raises(StreamingQueryException, match="a.csv.gz"):
+        job.catch_up()
+    assert loaded(job).isEmpty()
+    place(landing, "a.csv.gz", packed)
+    job.catch_up()
+    assert_same_rows(loaded(job), [("a.csv.gz", "repaired"), ("b.csv", "plain")])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
 def test_reading_by_blocks_changes_no_row(make_job, landing, awkward_dir, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
