@@ -10,7 +10,7 @@ from quayside.options import FileIdentity, InvalidOptions
 from quayside.plans.drills import CrashingTable, CrashPlan, PlannedCrash, catch_up_despite
 from quayside.plans.workspace import stored_outcomes
 from quayside.sinks.failsafe import FailSafeSink
-from quayside.sinks.tables import MissingTable
+from quayside.sinks.tables import MissingTable, ParquetTable
 from tests import awkward
 from tests.model import jobs, rules
 from tests.support import Log, assert_same_rows, files_under, load_tables
@@ -90,6 +90,20 @@ def test_crashes_after_every_write_of_one_batch_lose_and_double_nothing(spark, w
     assert workspace.ledger().claims().count() == 2
 
 
+def test_a_batch_is_recomputed_when_its_executor_is_lost_between_the_writes(spark, workspace, sink, awkward_dir):
+    class TableOnLostExecutor(ParquetTable):
+        def append(self, rows, batch):
+            environment = spark.sparkContext._jsc.sc().env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().removeRdd(cached)
+            return super().append(rows, batch)
+
+    losing = FailSafeSink(sink.target, TableOnLostExecutor(spark, sink.dead_letters.name))
+    IngestJob(spark, workspace.options(f"{awkward_dir}/landing_files.parquet"), sink=losing).catch_up()
+    assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(load_tables(awkward_dir)))
+
+
 def test_a_backfill_claims_only_after_writing_and_is_finished_by_the_next(spark, workspace, sink, log):
     options = workspace.options(log.path)
     log.upload(("a.csv", 1, b"first\nx\n"), ("b.csv", 9999, b"first\nx\n"))
