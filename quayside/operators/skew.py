@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_SPLIT_KEYS = 2**16
+MIN_LANE_ROWS = 128
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -48,3 +50,19 @@ def look_up_by_size(rows: DataFrame, table: DataFrame, keys: Sequence[str], spre
     if table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
     return look_up(rows, table, keys, spread_by)
+
+
+def join_counted(
+    rows: DataFrame, table: DataFrame, key: str, count: str, total: int, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a ``table`` whose column ``count`` tells how many of the at most ``total`` rows have each key.
+
+    A key with more than its share of the rows is joined in several lanes. Only those keys are
+    broadcast, and there cannot be more than ``MAX_SPLIT_KEYS`` of them.
+    """
+    lanes = F.ceil(F.col(count) / max(MIN_LANE_ROWS, total / MAX_SPLIT_KEYS))
+    split = table.select(key, lanes.alias("lanes")).where("lanes > 1").distinct()
+    rows = rows.join(F.broadcast(split), key, "left")
+    rows = rows.withColumn("lane", F.expr(f"pmod(hash({spread_by}), coalesce(lanes, 1))")).drop("lanes")
+    table = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return rows.join(table, [key, "lane"], how).drop("lane")

@@ -98,6 +98,11 @@ class OwnedFolder(StorePath):
         store, path = self._resolve()
         store.delete(path, True)
 
+    def discard_at_exit(self) -> None:
+        """Have the folder, which must exist, removed when the application ends."""
+        store, path = self._resolve()
+        store.deleteOnExit(path)
+
 
 class Generations:
     """Folders of which each supersedes the one before. The last two stay, for retries and running queries."""

@@ -3,8 +3,9 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,9 @@ Cache = Callable[[DataFrame], DataFrame]
 
 _FINISHED = ".finished"
 
+# Without this a finished write's shuffle files stay until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Without this a cached batch keeps all its shuffle partitions, and a small one is written as as many files.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -38,12 +42,46 @@ def read_folder(folder: StorePath, schema: StructType | str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder. This cuts the lineage and gives Spark their size."""
+    """Compute ``rows`` once into the shared folder. This cuts the lineage and gives Spark their size.
+
+    The files last as long as the application.
+    """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(str(folder))
+    folder.discard_at_exit()
     return read_folder(folder, rows.schema)
 
 
+class Scratch:
+    """The intermediate tables of one job, in the shared folder. They are removed when the block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, OwnedFolder] = {}
+
+    def __enter__(self) -> Self:
+        self._freed_before = self._spark.conf.get(_FREE_SHUFFLES)
+        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.conf.set(_FREE_SHUFFLES, self._freed_before)
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Like ``materialize``, with ``options`` for the Parquet writer."""
+        folder = scratch_folder(self._spark)
+        rows.write.options(**options or {}).parquet(str(folder))
+        stored = read_folder(folder, rows.schema)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+
 @contextmanager
 def caching() -> Iterator[Cache]:
     """Yield a function that caches a DataFrame until the block ends. Lost blocks are recomputed."""
