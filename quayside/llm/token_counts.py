@@ -101,7 +101,7 @@ def count_tokens(
 
 def _gap_at_safe_cuts(encoder: _Encoder) -> int | None:
     """How to cut at a lone space: 1 to drop it, as the encoder adds its own, 0 to keep it, None not to cut."""
-    if any(" " in spelling.strip(" ") for spelling in encoder.spellings()):
+    if any(re.search(r"\S ", spelling) for spelling in encoder.spellings()):
         return None
     (whole,) = encoder.encode([_PROBE])
     for gap in (0, 1):
