@@ -9,6 +9,7 @@ IDENTITY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 # An identity takes about 100 bytes in a broadcast table.
 MAX_BROADCAST_IDENTITIES = 500_000
+MAX_LABELS = 128
 
 
 def text_of(documents: DataFrame) -> Column:
@@ -72,11 +73,14 @@ def keep_leaders(documents: DataFrame, members: DataFrame) -> DataFrame:
     return kept.union(whole.groupBy("identity").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, balanced: bool = False
+) -> DataFrame:
     """A repeatable sample of whole documents, as ``doc_id``, ``text`` and ``label``, within both bounds.
 
     ``labels`` holds ``doc_id`` and an integer ``label``. Rows with a null in either are ignored, and
-    of several labels for one document the highest counts.
+    of several labels for one document the highest counts. A ``balanced`` sample has about equally many
+    of each label, as far as there are enough.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna()
     sizes = documents.select(
@@ -84,11 +88,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int,
         identity_of(documents).alias("identity"),
         F.coalesce(F.octet_length(documents["text"]), F.lit(0)).alias("n_bytes"),
     )
+    draw = F.shiftrightunsigned(F.xxhash64("identity"), 1).cast("double")
+    if balanced:
+        counts = dict(known.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+        if len(counts) > MAX_LABELS:
+            raise ValueError(f"there may be at most {MAX_LABELS} different labels")
+        draw *= F.coalesce(*(F.when(F.col("label") == label, count) for label, count in counts.items()), F.lit(1))
     drawn = (
         sizes.join(known, "doc_id")
         .groupBy("doc_id", "identity", "n_bytes")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("identity"), "identity")
+        .orderBy(draw, "identity")
         .limit(max_documents)
     )
     chosen, room = [], max_bytes

@@ -33,20 +33,20 @@ def grade_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarra
 
 
 def fit_ordinal(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Return weights and thresholds, for ``ranks`` that take every value from 0 to their maximum.
+    """Return weights and thresholds, for ``ranks`` and columns that take every value from 0 to their maximum.
 
     Newton steps on one coordinate at a time. Each pass lets in the features whose gradient outweighs
     the penalty most, so nearly all of a large vocabulary is never touched.
     """
-    rows, columns, values = (array[np.argsort(features.columns, kind="stable")] for array in features)
-    starts = offsets_of(np.bincount(columns))
+    rows, values, starts = _by_column(features)
     weights, scores = np.zeros(len(starts) - 1), np.zeros(len(ranks))
     at_most = np.cumsum(np.bincount(ranks))[:-1] / max(1, len(ranks))
     edges = np.concatenate([[-np.inf], np.log(at_most / (1 - at_most)), [np.inf]])
     for _ in range(_PASSES):
         slopes, curvatures = _derivatives(scores, ranks, edges)
-        excess = np.abs(np.bincount(columns, values * slopes[rows])) - penalty
-        gains = np.where(weights == 0, excess, 0) / np.sqrt(np.bincount(columns, values**2 * curvatures[rows]) + 1)
+        excess = np.abs(np.add.reduceat(slopes.astype(values.dtype)[rows] * values, starts[:-1])) - penalty
+        stiffness = np.add.reduceat(curvatures.astype(values.dtype)[rows] * values * values, starts[:-1])
+        gains = np.where(weights == 0, excess, 0) / np.sqrt(stiffness + 1)
         entering = np.argsort(-gains, kind="stable")[: min(_ENTERING_PER_PASS, np.count_nonzero(gains > 0))]
         active, before = np.concatenate([entering, np.flatnonzero(weights)]), weights.copy()
         for _ in range(_SWEEPS_PER_PASS):
@@ -62,6 +62,13 @@ def fit_ordinal(features: SparseRows, ranks: np.ndarray, penalty: float) -> tupl
     return weights, edges[1:-1]
 
 
+def _by_column(features: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows and values in the order of their columns, and where each column starts."""
+    starts = offsets_of(np.bincount(features.columns))
+    order = np.argsort(features.columns, kind="stable")
+    return features.rows[order], features.values[order], starts
+
+
 def _derivatives(scores: np.ndarray, ranks: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slope and the curvature of each row's loss in its score."""
     below, above = sigmoid(edges[ranks] - scores), sigmoid(edges[ranks + 1] - scores)

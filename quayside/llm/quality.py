@@ -58,7 +58,8 @@ class QualityModel:
         table = sample.select("doc_id", F.xxhash64("text").alias("tie"), "label", features).toArrow()
         table = table.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
         lists = table["features"].combine_chunks()
-        bags = Bags(lists.flatten().to_numpy().reshape(-1, _N_FEATURES), lists.value_lengths().to_numpy() // _N_FEATURES)
+        sizes = lists.value_lengths().to_numpy() // _N_FEATURES
+        bags = Bags(lists.flatten().to_numpy().reshape(-1, _N_FEATURES), sizes)
         return cls(GatedAttention.fit(bags, table["label"].to_numpy() > 0, steps, seed))
 
     def score(self, documents: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import labelled_sample, text_of
 from quayside.llm.ordinal import SparseRows, fit_ordinal, grade_probabilities
-from quayside.llm.words import Words, find, map_texts, offsets_of, run_numbers
+from quayside.llm.words import Words, distinct, find, map_texts, offsets_of, run_numbers
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,14 @@ class ToxicityModel:
 
         ``labels`` holds ``doc_id`` and ``label``: 0 for harmless, and higher integers for worse. Null labels
         are ignored. If all labels are equal, every text gets that grade, and without any it gets 0.
+        Where there are more, all grades are drawn equally often, as rare ones would otherwise be poorly
+        learnt. Severities then assume that they are equally common.
         """
-        sample = labelled_sample(documents, labels, max_documents, max_bytes)
-        counted = map_texts(F.col("text"), _word_counts, "array<struct<word: long, count: long>>").alias("counted")
-        table = sample.select("doc_id", F.xxhash64("text").alias("tie"), "label", counted).toArrow()
-        table = table.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
-        if not table.num_rows:
-            return cls(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), np.zeros(1, np.int32))
-        counts = table["counted"].combine_chunks()
-        hashes, tallies = (field.to_numpy() for field in counts.flatten().flatten())
-        words, columns = np.unique(hashes.view(np.uint64), return_inverse=True)
-        grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
-        features = SparseRows(run_numbers(counts.value_lengths().to_numpy()), columns, np.log1p(tallies))
+        sample = labelled_sample(documents, labels, max_documents, max_bytes, balanced=True)
+        words, features, labels = _fetch_features(sample)
+        if not len(labels):
+            return cls(words, np.zeros(0), np.zeros(0), np.zeros(1, np.int32))
+        grades, ranks = np.unique(labels, return_inverse=True)
         weights, thresholds = fit_ordinal(features, ranks, penalty)
         return cls(words[weights != 0], weights[weights != 0], thresholds, grades)
 
@@ -82,6 +79,21 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(fields, ["severity", "grade"])
 
 
+def _fetch_features(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The sample's sorted words, its features and its labels, in narrow types and in a repeatable order."""
+    counted = map_texts(F.col("text"), _word_counts, "array<struct<word: long, count: int>>").alias("counted")
+    table = sample.select("doc_id", F.xxhash64("text").alias("tie"), "label", counted).toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
+    hashes, counts = (field.to_numpy() for field in pc.list_flatten(table["counted"]).flatten())
+    words = distinct(hashes.view(np.uint64))
+    rows = np.repeat(np.arange(table.num_rows, dtype=np.int32), pc.list_value_length(table["counted"]).to_numpy())
+    columns = np.searchsorted(words, hashes.view(np.uint64)).astype(np.int32)
+    features, labels = SparseRows(rows, columns, np.log1p(counts, dtype=np.float32)), table["label"].to_numpy()
+    del table, hashes, counts
+    pa.default_memory_pool().release_unused()
+    return words, features, labels
+
+
 def _count(words: Words, column_of_word: np.ndarray) -> SparseRows:
     """How often each text has the words of each column. Words whose column is -1 are left out."""
     columns = column_of_word[words.codes]
@@ -92,5 +104,6 @@ def _count(words: Words, column_of_word: np.ndarray) -> SparseRows:
 def _word_counts(texts: pa.Array) -> pa.Array:
     words = Words.alphanumeric(texts)
     rows, codes, counts = _count(words, np.arange(len(words.vocabulary)))
-    cells = pa.StructArray.from_arrays([words.vocabulary_hashes()[codes].view(np.int64), counts], ["word", "count"])
+    fields = [words.vocabulary_hashes()[codes].view(np.int64), counts.astype(np.int32)]
+    cells = pa.StructArray.from_arrays(fields, ["word", "count"])
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32), cells)

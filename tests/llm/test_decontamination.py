@@ -48,7 +48,8 @@ def test_items_are_found_at_any_place_and_in_any_spelling(spark, monkeypatch, ru
     monkeypatch.setattr(decontamination, "MAX_INDEX_WORDS", index_words)
     pick = random.Random(8)
     texts = [prose(pick, n_words) for n_words in [6, 300, *range(15, 65, 2)]]
-    items = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (90, None), (91, "one")], "item_id int, text string")
+    odd_items = [(0, texts[0]), (90, None), (91, "one")]
+    items = spark.createDataFrame([*enumerate(texts), *odd_items], "item_id int, text string")
     rows, planted = odd_rows() + [(n, prose(pick, 200)) for n in range(1000, 1100)], []
     for place in range(140):
         item = place % len(texts)
@@ -63,11 +64,11 @@ def test_items_are_found_at_any_place_and_in_any_spelling(spark, monkeypatch, ru
 def test_questions_and_answers_are_verified_apart(spark):
     pick = random.Random(9)
     long, short, answer = prose(pick, 30), prose(pick, 8), prose(pick, 2)
-    items = [("long", long, answer), ("short", short, answer), (None, None, "an answer that stands all alone")]
+    items = [("long", long, answer), ("short", short, answer), (None, None, "an answer that stands alone")]
     items = spark.createDataFrame(items, "item_id string, question string, answer string")
     reworded = " ".join("changed" if place == 15 else word for place, word in enumerate(long.split()))
     pairs_only = " gap ".join(" ".join(long.split()[place : place + 2]) for place in range(29))
-    leaking = [(1, f"{short}? {answer}"), (2, long), (2, long), (None, reworded), (3, "An answer that stands all alone")]
+    leaking = [(1, f"{short}? {answer}"), (2, long), (2, long), (None, reworded), (3, "An answer that stands alone")]
     clean = [(4, short), (5, answer), (6, pairs_only), (7, f"{short} {prose(pick, 999)} {answer}"), (None, None)]
     corpus = documents(spark, leaking + clean)
 

@@ -27,7 +27,7 @@ def test_licences_are_found_inside_other_text_and_in_any_layout(spark):
         f"{filler}. Licensed under CC BY-NC 4.0. {filler}": ["CC-BY-NC-4.0"],
         f"/*\n{header}\n */\n{filler}": ["Apache-2.0"],
         f"{filler}\n\n{wording.MIT.replace('AUTHORS OR COPYRIGHT HOLDERS', 'X CONSORTIUM')}": ["MIT"],
-        "Copyright 2001 Nobody, all rights reserved\nSPDX-License-Identifier: ISC": ["ISC", wording.ALL_RIGHTS_RESERVED],
+        "Copyright 2001 Me, all rights reserved\nSPDX-License-Identifier: ISC": ["ISC", wording.ALL_RIGHTS_RESERVED],
         "The pub is licensed, and all tables are reserved under the rights of the MIT alumni.": [],
     }
     scanned = scan_licenses(documents(spark, enumerate(cases)))
@@ -55,5 +55,6 @@ def test_pruning_loses_no_match(spark, min_dice):
 
 @pytest.mark.parametrize("templates", [None, []])
 def test_odd_rows_have_no_licence(spark, templates):
-    assert_same_rows(scan_licenses(documents(spark, odd_rows()), templates), [(n, None, None, []) for n, _ in odd_rows()])
+    scanned = scan_licenses(documents(spark, odd_rows()), templates)
+    assert_same_rows(scanned, [(n, None, None, []) for n, _ in odd_rows()])
     assert scan_licenses(documents(spark, []), templates).collect() == []
