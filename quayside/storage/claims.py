@@ -1,12 +1,11 @@
 """The ledger of files that have been processed."""
 
-from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.storage.files import Generations, OwnedFolder, StorePath
+from quayside.storage.files import Generations, OwnedFolder, StorePath, first_missing
 from quayside.storage.scratch import finished_write, read_folder, write_attempt
 
 CLAIM_SCHEMA = "file_key string, file_path string, upload_id bigint, claimed_at timestamp, job string, held boolean"
@@ -15,15 +14,13 @@ COMPACT_AFTER_ENTRIES = 24
 
 _CLAIM_DETAILS = ("file_path", "upload_id", "claimed_at", "job", "held")
 _ENTRY = "entry="
-
-# The loser of a race lies for a moment inside the winner's folder, where readers must not see it.
-_HIDDEN = "_"
+_DRAFTS = "batches"
 
 
 def claims_for(uploads: DataFrame, job_name: str) -> DataFrame:
     """The claims that a job lays on uploads, one per ``file_key``, dated by the poll that found them."""
     return uploads.selectExpr(
-        "file_key", "path AS file_path", "upload_id", "poll_ts AS claimed_at", "true AS held"
+        "file_key", "path AS file_path", "upload_id", "poll_ts AS claimed_at", "true AS held", "size_bytes"
     ).withColumn("job", F.lit(job_name))
 
 
@@ -44,16 +41,17 @@ def _latest(history: DataFrame) -> DataFrame:
 
 
 class ClaimLedger:
-    """Claims as numbered Parquet folders, one per batch, so checking a poll against them is a join.
+    """Claims as Parquet folders, one per batch, so checking a poll against them is a join.
 
-    A file's latest entry decides whether it is held. An entry is drafted out of sight and appears
-    by one rename, and is never changed or removed.
+    A batch's claims are drafted where no reader looks. They bind once a numbered *entry*, a small
+    file that names their folder, has been created. Creating one object if it is absent is all that
+    the storage must do atomically. A file's latest entry decides whether it is held, and no entry
+    is ever changed or removed.
     """
 
-    def __init__(self, spark: SparkSession, claim_dir: str):
+    def __init__(self, spark: SparkSession, claim_dir: str | StorePath):
         self._spark = spark
-        self._root = StorePath(spark, claim_dir)
-        self._snapshots = self._root / "_snapshots"
+        self._root = StorePath(spark, claim_dir) if isinstance(claim_dir, str) else claim_dir
         self._own_snapshots = Generations()
 
     def claims(self) -> DataFrame:
@@ -74,6 +72,14 @@ class ClaimLedger:
         held = concerned.groupBy("file_key").agg(F.max_by("held", "entry").alias("held")).where("held")
         return files.join(held, "file_key", "left_anti")
 
+    def next_number(self) -> int:
+        """The number that the next entry will get."""
+        return first_missing(self._entry, start=1)
+
+    def is_drafted(self, batch: str) -> bool:
+        """Whether an attempt at the batch has fixed its claims."""
+        return self.is_published(batch) or finished_write(self._slot(batch)) is not None
+
     def is_published(self, batch: str) -> bool:
         return self._entry_of(batch) is not None
 
@@ -86,7 +92,7 @@ class ClaimLedger:
     def publish(self, batch: str) -> None:
         """Make the drafted claims of a batch bind."""
         while not self.is_published(batch):
-            self._try_publish(finished_write(self._slot(batch)), batch, self._next_number())
+            self._try_publish(finished_write(self._slot(batch)), batch, self.next_number())
 
     def record(self, claims: DataFrame, batch: str) -> DataFrame:
         """Draft and publish in one step, and return the stored rows."""
@@ -101,8 +107,8 @@ class ClaimLedger:
         number first, the check is repeated, so no file is ever won twice.
         """
         while not self.is_published(batch):
-            number = self._next_number()
-            attempt = OwnedFolder.under(self._slot(batch), _HIDDEN)
+            number = self.next_number()
+            attempt = OwnedFolder.under(self._slot(batch))
             self.unclaimed(claims).write.parquet(str(attempt))
             if not self._try_publish(attempt, batch, number):
                 attempt.discard()
@@ -116,14 +122,8 @@ class ClaimLedger:
     def compact(self, after_entries: int = COMPACT_AFTER_ENTRIES) -> None:
         """Fold the ledger into one snapshot once it takes more than ``after_entries`` folders to read."""
         folders = self._live_folders()
-        if len(folders) <= max(after_entries, 1):
-            return
-        draft, snapshot = OwnedFolder.under(self._snapshots, _HIDDEN), self._snapshot(max(folders))
-        _latest(self._read(folders)).write.parquet(str(draft))
-        if draft.move_if_absent(snapshot):
-            self._own_snapshots.add(OwnedFolder(self._spark, str(snapshot)))
-        else:
-            draft.discard()
+        if len(folders) > max(after_entries, 1):
+            self._own_snapshots.add(write_attempt(_latest(self._read(folders)).write, self._snapshot(max(folders))))
 
     def _history(self) -> DataFrame:
         return self._read(self._live_folders())
@@ -131,41 +131,35 @@ class ClaimLedger:
     def _read(self, folders: dict[int, StorePath]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], f"{CLAIM_SCHEMA}, entry bigint")
-        entry = F.regexp_extract("_metadata.file_path", rf"{_ENTRY}(\d+)/[^/]*$", 1).cast("long")
+        numbers = F.map_from_arrays(F.lit([folder.name for folder in folders.values()]), F.lit(list(folders)))
         claims = self._spark.read.schema(CLAIM_SCHEMA).parquet(*map(str, folders.values()))
-        return claims.withColumn("entry", entry)
+        return claims.withColumn("entry", numbers[F.expr("split_part(_metadata.file_path, '/', -2)")])
 
     def _live_folders(self) -> dict[int, StorePath]:
         """The newest snapshot and the entries after it, by number."""
         folders = {}
-        for number in range(self._next_number() - 1, 0, -1):
-            if self._snapshot(number).exists():
-                return {**folders, number: self._snapshot(number)}
-            folders[number] = self._entry(number)
+        for number in range(self.next_number() - 1, 0, -1):
+            if snapshot := finished_write(self._snapshot(number)):
+                return {**folders, number: snapshot}
+            folders[number] = self._root / self._entry(number).read_text()
         return folders
 
-    def _next_number(self) -> int:
-        """Entries are numbered without gaps, so their end is found without listing years of them."""
-        free = 1
-        while self._entry(free).exists():
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=lambda number: not self._entry(number).exists())
-
     def _try_publish(self, draft: StorePath, batch: str, number: int) -> bool:
-        # The two markers let a restarted job find out whether, and where, its rename went through.
-        (draft / f"_by-{batch}").touch()
+        # This marker tells a restarted job which entries might be its own.
         (self._slot(batch) / f"{_ENTRY}{number}").touch()
-        return draft.move_if_absent(self._entry(number))
+        pointer = f"{_DRAFTS}/{batch}/{draft.name}"
+        return self._entry(number).create_once(pointer) == pointer
 
     def _entry_of(self, batch: str) -> StorePath | None:
         tried = (self._root / name for name in self._slot(batch).names() if name.startswith(_ENTRY))
-        return next((entry for entry in tried if (entry / f"_by-{batch}").exists()), None)
+        pointers = (entry.read_text() for entry in tried if entry.exists())
+        return next((self._root / pointer for pointer in pointers if pointer.startswith(f"{_DRAFTS}/{batch}/")), None)
 
     def _entry(self, number: int) -> StorePath:
         return self._root / f"{_ENTRY}{number}"
 
     def _snapshot(self, number: int) -> StorePath:
-        return self._snapshots / f"{_ENTRY}{number}"
+        return self._root / "snapshots" / str(number)
 
     def _slot(self, batch: str) -> StorePath:
-        return self._root / "_drafts" / batch
+        return self._root / _DRAFTS / batch

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems that show a file while it is being written, but rename it in one step and never over another.
+_RENAMING_SCHEMES = ("hdfs", "webhdfs", "swebhdfs", "viewfs", "abfs", "abfss")
+
 
 @dataclass(frozen=True)
 class StorePath:
@@ -40,17 +47,26 @@ class StorePath:
         store, path = self._resolve()
         return store.isFile(path)
 
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
+        store, path = self._resolve()
+        return store.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         store, path = self._resolve()
-        if not store.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in store.listStatus(path))
+        return sorted(self._last_parts(store.listStatus(path), 1)) if store.exists(path) else []
 
     def data_names(self) -> list[str]:
         """The names in this folder that Spark does not treat as hidden."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths under this folder that match a Hadoop pattern."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+        store, path = (StorePath(self.spark, folder) / pattern)._resolve()
+        return self._last_parts(store.globStatus(path), pattern.count("/") + 1)
+
     def make_folder(self) -> None:
         store, path = self._resolve()
         store.mkdirs(path)
@@ -60,25 +76,70 @@ class StorePath:
         store, path = self._resolve()
         store.create(path, True).close()
 
+    def read_text(self) -> str:
+        store, path = self._resolve()
+        stream = store.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_once(self, text: str) -> str:
+        """Create this small file unless it exists, and return what it then holds.
+
+        It appears whole or not at all, and of several racers exactly one writes it.
+        """
+        try:
+            self._create_whole(text.encode())
+        except Py4JJavaError:
+            if not self.exists():
+                raise
+        return self.read_text()
+
     def move_to(self, destination: StorePath) -> None:
         store, path = self._resolve()
         if not store.rename(path, destination._hadoop_path()):
             raise OSError(f"could not move {self} to {destination}")
 
-    def move_if_absent(self, destination: StorePath) -> bool:
-        """Rename this folder to ``destination`` unless that is taken; of several racers, one wins."""
-        if destination.exists():
-            return False
-        self.move_to(destination)
-        # Hadoop moves a folder *into* a destination that appeared in the meantime.
-        nested = destination / self.name
-        if not nested.exists():
-            return True
-        nested.move_to(self)
-        return False
+    def merge_into(self, destination: StorePath) -> None:
+        """Have Hadoop's output committer move what is left in this folder into another."""
+        destination.make_folder()
+        settings = self._java("org.apache.hadoop.conf.Configuration")(self.spark._jsc.hadoopConfiguration())
+        settings.set("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        attempt = self._java("org.apache.hadoop.mapreduce.TaskAttemptID")()
+        task = self._java("org.apache.hadoop.mapreduce.task.TaskAttemptContextImpl")(settings, attempt)
+        committer = self._java("org.apache.hadoop.mapreduce.lib.output.FileOutputCommitter")
+        committer(destination._hadoop_path(), task).commitTask(task, self._hadoop_path())
+
+    def _create_whole(self, content: bytes) -> None:
+        store, path = self._resolve()
+        scheme = store.getUri().getScheme()
+        if scheme != "file" and scheme not in _RENAMING_SCHEMES:
+            _write_new(store, path, content)
+            return
+        store = store.getRawFileSystem() if scheme == "file" else store
+        draft = path.suffix(f".{uuid4().hex}")
+        _write_new(store, draft, content)
+        try:
+            if scheme == "file":
+                # A local rename would replace a rival's file, which a link never does.
+                self._java("java.nio.file.Files").createLink(*(store.pathToFile(end).toPath() for end in (path, draft)))
+            else:
+                store.rename(draft, path)
+        finally:
+            store.delete(draft, False)
+
+    def _last_parts(self, statuses: JavaObject, count: int) -> list[str]:
+        """The paths cross over from the JVM as one text, as a call for each would take far longer."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return ["/".join(path.split("/")[-count:]) for path in joined.split("\0") if path]
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
 
     def _hadoop_path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
+        return self._java("org.apache.hadoop.fs.Path")(self.location)
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self._hadoop_path()
@@ -94,6 +155,9 @@ class OwnedFolder(StorePath):
         """A place in ``parent`` under a fresh random name."""
         return cls(parent.spark, str(parent / f"{prefix}{uuid4().hex}"))
 
+    def inner(self, name: str) -> OwnedFolder:
+        return OwnedFolder(self.spark, str(self / name))
+
     def discard(self) -> None:
         store, path = self._resolve()
         store.delete(path, True)
@@ -114,3 +178,17 @@ class Generations:
         self._folders.append(folder)
         if len(self._folders) > 2:
             self._folders.popleft().discard()
+
+
+def first_missing(numbered: Callable[[int], StorePath], start: int = 0) -> int:
+    """The end of files that are numbered without gaps from ``start``, found without listing years of them."""
+    count = 1
+    while numbered(start + count - 1).exists():
+        count *= 2
+    return start + bisect_left(range(count - 1), True, lo=count // 2, key=lambda n: not numbered(start + n).exists())
+
+
+def _write_new(store: JavaObject, path: JavaObject, content: bytes) -> None:
+    stream = store.create(path, False)
+    stream.write(content)
+    stream.close()

@@ -1,11 +1,14 @@
 """What a streaming job keeps about itself between batches and across restarts."""
 
+import json
 from functools import cached_property
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from quayside.storage.files import Generations, StorePath
+from quayside.storage.files import Generations, OwnedFolder, StorePath, first_missing
 from quayside.storage.scratch import finished_write, write_attempt
 
 _RUN_MARKER = "run-"
@@ -34,6 +37,10 @@ class JobState:
     def is_done(self, batch: str) -> bool:
         return (self.folder / "done" / batch).exists()
 
+    def first_undone(self, series: str) -> int:
+        """The lowest number whose batch ``<series>-<number>`` is not marked done, counting from 1."""
+        return first_missing(lambda number: self.folder / "done" / self.batch_name(f"{series}-{number}"), start=1)
+
     def mark_done(self, batch: str) -> None:
         """Record the end of a batch that ran outside the stream, and so outside its checkpoint."""
         (self.folder / "done" / batch).touch()
@@ -68,3 +75,52 @@ class CarryOver:
 
     def _slot(self, step: int) -> StorePath:
         return self._folder / str(step)
+
+
+class Journal:
+    """Small values, numbered from 0 without gaps. The first that is put under a number stands, so retries agree."""
+
+    def __init__(self, folder: StorePath):
+        self._folder = folder
+
+    def __len__(self) -> int:
+        return first_missing(self._file)
+
+    def get(self, number: int, default: Any = None) -> Any:
+        return json.loads(self._file(number).read_text()) if self._file(number).exists() else default
+
+    def put(self, number: int, value: Any) -> Any:
+        """Returns the value that stands."""
+        return json.loads(self._file(number).create_once(json.dumps(value)))
+
+    def _file(self, number: int) -> StorePath:
+        return self._folder / str(number)
+
+
+class HeldRows:
+    """Rows that the batches of a stream put aside for later. Each batch adds a folder, and none is rewritten."""
+
+    def __init__(self, folder: StorePath):
+        self._folder = folder
+        self._own: dict[int, OwnedFolder] = {}
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows, unless an earlier attempt has."""
+        if not finished_write(self._slot(batch_id)):
+            self._own[batch_id] = write_attempt(rows.write, self._slot(batch_id))
+
+    def end(self) -> int:
+        """The id of the next batch, if every batch so far has added rows."""
+        return first_missing(self._slot)
+
+    def of(self, batch_ids: range, schema: StructType) -> DataFrame:
+        folders = [str(finished_write(self._slot(batch_id))) for batch_id in batch_ids]
+        return self._folder.spark.read.schema(schema).parquet(*folders)
+
+    def release_before(self, end: int) -> None:
+        """Remove what this process stored for earlier batches, which no retry may need any more."""
+        for batch_id in [batch_id for batch_id in self._own if batch_id < end]:
+            self._own.pop(batch_id).discard()
+
+    def _slot(self, batch_id: int) -> StorePath:
+        return self._folder / str(batch_id)

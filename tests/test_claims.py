@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
 from quayside.maintenance.locks import fold_locks, take_over_locks
+from quayside.plans.drills import CrashPlan, ObjectStorePath, PlannedCrash
 from quayside.storage.claims import ClaimLedger
 from quayside.storage.files import StorePath
 from tests import awkward
@@ -44,18 +45,24 @@ def test_racing_jobs_win_each_file_exactly_once(spark, ledger, claims):
     assert [keys_of(ledger.contend(claims(keys), keys)) for keys in wanted] == [keys_of(rows) for rows in won]
 
 
-def test_the_loser_of_a_rename_gets_its_folder_back(spark, tmp_path, monkeypatch):
-    root = StorePath(spark, str(tmp_path))
-    (root / "draft" / "mine").touch()
-    move_to = StorePath.move_to
+def test_of_racers_that_create_one_file_exactly_one_wins(spark, tmp_path):
+    marker = StorePath(spark, str(tmp_path)) / "marker"
+    standing = run_together(spark, [partial(marker.create_once, name) for name in "abcdefgh"])
+    assert set(standing) == {marker.read_text()} == {marker.create_once("late")}
+    assert [file.name for file in tmp_path.iterdir()] == ["marker"]
 
-    def move_after_a_rival(folder, destination):
-        (root / "entry" / "theirs").touch()
-        move_to(folder, destination)
 
-    monkeypatch.setattr(StorePath, "move_to", move_after_a_rival)
-    assert not (root / "draft").move_if_absent(root / "entry")
-    assert ((root / "draft").names(), (root / "entry").names()) == (["mine"], ["theirs"])
+@pytest.mark.parametrize(("point", "rival_wins", "restart_wins"), [("draft", "bc", "a"), ("entry", "c", "ab")])
+def test_a_half_recorded_claim_neither_grants_nor_blocks(spark, claims, tmp_path, point, rival_wins, restart_wins):
+    def restarted(*crashes):
+        return ClaimLedger(spark, ObjectStorePath(spark, str(tmp_path), CrashPlan(*crashes)))
+
+    with pytest.raises(PlannedCrash):
+        restarted(point).contend(claims("ab"), "mine")
+    assert keys_of(restarted().contend(claims("bc"), "rival")) == list(rival_wins)
+    restarted().compact(after_entries=1)
+    assert keys_of(restarted().contend(claims("ab"), "mine")) == list(restart_wins)
+    assert keys_of(restarted().claims()) == list("abc")
 
 
 def test_compaction_keeps_every_state_and_the_old_entries(ledger, claims, tmp_path):
