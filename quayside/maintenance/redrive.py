@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.json_records import drop_members, parse_payloads
 from quayside.operators.routing import route
-from quayside.sinks.dead_letters import DEAD_LETTER_COLUMNS
 from quayside.sinks.tables import ParquetTable, Table
 from quayside.storage.scratch import finished_write, read_folder, write_attempt
 
@@ -44,7 +43,7 @@ def redrive(dead_letters: ParquetTable, target: Table, repair: ColumnRepair) ->
     that same redrive, so nothing is loaded twice; letters that arrived in between wait for the next.
     """
     rewrite = dead_letters.rewrite()
-    letters = rewrite.stored.select(*DEAD_LETTER_COLUMNS, F.col("_metadata.file_name").alias("file"))
+    letters = rewrite.stored.select("*", F.col("_metadata.file_path").alias("file"))
     verdicts = with_recovered_row(letters, repair, target.schema)
 
     slot = rewrite.slot("redrive")
@@ -56,4 +55,4 @@ def redrive(dead_letters: ParquetTable, target: Table, repair: ColumnRepair) ->
     remaining = verdicts.where("row IS NULL").drop("row")
     if earlier:
         remaining = remaining.unionByName(letters.join(verdicts.select("file").distinct(), "file", "left_anti"))
-    rewrite.commit(remaining)
+    rewrite.commit(remaining, changed=verdicts.where("row IS NOT NULL"))

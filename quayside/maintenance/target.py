@@ -1,7 +1,7 @@
 """Corrections to the target table: dropping replayed copies, reloading files and merging in new records."""
 
 from dataclasses import dataclass
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from quayside.functions.paths import file_name
 from quayside.operators.csv_records import keyed_by_content, scan_files
 from quayside.operators.json_records import stamp_source
 from quayside.operators.routing import accepted, rejected, route, route_envelopes
-from quayside.operators.skew import look_up_by_size
+from quayside.operators.skew import broadcast_if_few, look_up_by_size
 from quayside.sinks.dead_letters import write_dead_letters
 from quayside.sinks.tables import ParquetTable, Table
+from quayside.storage.claims import ClaimLedger
 from quayside.storage.scratch import caching, materialize
 
 
@@ -21,7 +22,7 @@ def remove_copies(target: ParquetTable) -> DataFrame:
     rewrite = target.rewrite()
     rows = rewrite.stored.selectExpr("struct(*) AS row")
     counted = materialize(rows.groupBy("row").agg((F.count("*") - 1).alias("removed")))
-    rewrite.commit(counted.select("row.*"))
+    rewrite.commit(counted.select("row.*"), changed=counted.where("removed > 0").select("row.*"))
     return counted.select("row.*", "removed")
 
 
@@ -62,25 +63,34 @@ class Reload:
 def reload_sources(uploads: DataFrame, target: ParquetTable, dead_letters: Table) -> Reload:
     """Replace the rows of each stored source with the distinct records of its newest upload.
 
-    A source keeps its rows if it has no upload or the newest has nothing loadable. The table changes
-    in one step at the end, and reloading the same uploads again adds no dead letters.
+    A source keeps its rows if it has no upload or the newest has nothing loadable. The table remembers
+    the uploads that it was reloaded from and skips them, so none is dead-lettered twice. Only the
+    partitions that lose or gain rows are written. An interrupted reload is finished by the next.
     """
+    ledger = ClaimLedger(target.spark, target.home / "_reloads")
+    batch = f"reload-{uuid5(NAMESPACE_URL, str(target.home)).hex[:12]}-{ledger.next_number()}"
+    is_resumed = ledger.is_drafted(batch)
     rewrite = target.rewrite()
-    newest = materialize(
+    newest = (
         uploads.where(F.octet_length("content") > 0)
         .groupBy(file_name("path").alias("source"))
         .agg(F.max(F.struct("uploaded_at", "upload_id")).alias("newest"))
         .join(rewrite.stored.select("source").distinct(), "source", "left_semi")
-        .selectExpr("source", "newest.upload_id", "newest.uploaded_at AS poll_ts")
+        .selectExpr("source", "newest.upload_id", "newest.uploaded_at AS poll_ts", "true AS held")
+        .withColumn("file_key", F.expr("concat_ws(':', upload_id, unix_micros(poll_ts), source)"))
     )
-    digest = newest.select(F.expr("hex(coalesce(bit_xor(xxhash64(upload_id, poll_ts)), 0))")).first()[0]
-    records = keyed_by_content(scan_files(uploads.select("upload_id", "content").join(newest, "upload_id")))
-    distinct = stamp_source(records.dropDuplicates(["fingerprint", "upload_id"]))
-
     with caching() as cache:
+        changed = ledger.draft(ledger.unclaimed(cache(newest)), batch).select("source", "upload_id", "poll_ts")
+        files = uploads.select("upload_id", "content").join(broadcast_if_few(changed, changed.count()), "upload_id")
+        distinct = stamp_source(keyed_by_content(scan_files(files)).dropDuplicates(["fingerprint", "upload_id"]))
         routed = cache(route(distinct, target.schema).select("row", "table_row", "failure_reason"))
-        write_dead_letters(rejected(routed), dead_letters, f"reload-{digest}")
+        write_dead_letters(rejected(routed), dead_letters, batch)
         reload = Reload(materialize(accepted(routed).select("source").distinct()))
-        untouched = reload.mark(rewrite.stored).where("NOT reloaded").drop("reloaded")
-        rewrite.commit(untouched.unionByName(accepted(routed)))
+        marked = reload.mark(rewrite.stored)
+        staying, going = (marked.where(state).drop("reloaded") for state in ("NOT reloaded", "reloaded"))
+        rewrite.commit(staying.unionByName(accepted(routed)), changed=going.unionByName(accepted(routed)))
+    ledger.publish(batch)
+    ledger.compact()
+    if is_resumed:
+        return Reload(reload.sources.union(reload_sources(uploads, target, dead_letters).sources).distinct())
     return reload

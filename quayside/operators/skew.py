@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_ROWS = 250_000
 MAX_SPLIT_KEYS = 2**16
 MIN_LANE_ROWS = 128
 
@@ -52,6 +53,11 @@ def look_up_by_size(rows: DataFrame, table: DataFrame, keys: Sequence[str], spre
     return look_up(rows, table, keys, spread_by)
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have narrow ``rows`` broadcast in a join if their ``count`` is small, so that the other side stays in place."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def join_counted(
     rows: DataFrame, table: DataFrame, key: str, count: str, total: int, spread_by: str, how: str = "inner"
 ) -> DataFrame:

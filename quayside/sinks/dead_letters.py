@@ -25,9 +25,9 @@ class Rejections:
     by_code: dict[str, int]
 
 
-def dead_letter_table(spark: SparkSession, name: str) -> Table:
+def dead_letter_table(spark: SparkSession, name: str, at_least_once: bool = False) -> Table:
     """The dead-letter table, created with its two required text columns on first use."""
-    return ensure_table(spark, name, DEAD_LETTER_SCHEMA)
+    return ensure_table(spark, name, DEAD_LETTER_SCHEMA, at_least_once=at_least_once)
 
 
 def with_stamped_source(letters: DataFrame) -> DataFrame:

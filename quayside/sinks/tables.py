@@ -3,37 +3,41 @@
 from __future__ import annotations
 
 import json
-import logging
 import re
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Sequence
+from functools import cached_property, partial
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.concurrency import run_together
+from quayside.functions.schemas import named, quoted, required_paths, with_constraints, without_constraints
 from quayside.storage.files import OwnedFolder, StorePath
+from quayside.storage.progress import Journal
 from quayside.storage.scratch import finished_write, write_attempt
 
-log = logging.getLogger(__name__)
-
-# Spark drops NOT NULL from Parquet tables, so they name their required columns in this property.
+# Spark drops NOT NULL from Parquet tables, so they name the paths of their required fields in this property.
 REQUIRED_PROPERTY = "required_columns"
 
 _VERSIONS = "_versions"
 _BATCH_SEPARATOR = "~"
-_FILES_PER_THREAD = 32
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A staged file and the folder of the table that it belongs in.
-Move = tuple[StorePath, StorePath]
+# The values of the partition columns, as text. A table without any has the one partition ``()``.
+Partition = tuple[str | None, ...]
 
 
 class MissingTable(LookupError):
     """A table that must exist beforehand does not."""
 
 
+class UnsafeTable(ValueError):
+    """A retried batch could be appended twice to a table of this kind."""
+
+
 class TableChanged(RuntimeError):
     """Rows were appended to a table while it was being rewritten."""
 
@@ -44,10 +48,6 @@ def text_schema(names: Iterable[str], required: Iterable[str] = ()) -> StructTyp
     return StructType([StructField(name, StringType(), name not in required) for name in names])
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _describe(spark: SparkSession, name: str) -> dict:
     """The catalog's entry for a table. Of a table that a connector manages, only the properties are known."""
     try:
@@ -58,44 +58,49 @@ def _describe(spark: SparkSession, name: str) -> dict:
         return {"table_properties": dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())}
 
 
-def open_table(spark: SparkSession, name: str) -> Table:
-    """The existing table ``name``; raises ``MissingTable`` and creates nothing if there is none."""
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
+
+
+def open_table(spark: SparkSession, name: str, at_least_once: bool = False) -> Table:
+    """The existing table ``name``; raises ``MissingTable`` and creates nothing if there is none.
+
+    Only plain Parquet tables take each batch exactly once. Others raise ``UnsafeTable`` without ``at_least_once``.
+    """
     if not spark.catalog.tableExists(name):
         raise MissingTable(f"table {name} does not exist; create it before starting the job")
     entry = _describe(spark, name)
     if entry.get("provider", "").lower() == "parquet" and "bucket_columns" not in entry:
         return ParquetTable(spark, name, entry)
-    log.warning("%s is not a plain Parquet table, so a retried batch may be appended twice", name)
+    if not at_least_once:
+        raise UnsafeTable(f"{name} is not a plain Parquet table; set at_least_once to accept that retries repeat rows")
     return Table(spark, name, entry)
 
 
-def ensure_table(spark: SparkSession, name: str, schema: StructType) -> Table:
+def ensure_table(
+    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = (), at_least_once: bool = False
+) -> Table:
     """The table ``name``, created as an empty Parquet table if it does not exist."""
-    required = json.dumps([field.name for field in schema if not field.nullable])
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {layout} "
         f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = :required)",
-        args={"required": required},
+        args={"required": json.dumps(list(required_paths(schema)))},
     )
-    return open_table(spark, name)
+    return open_table(spark, name, at_least_once)
 
 
 class Table:
-    """Any table that Spark can insert into. Its schema is read from the catalog and never altered."""
+    """Any table that Spark can insert into. Its schema, with all constraints, is the catalog's and is never altered."""
 
     def __init__(self, spark: SparkSession, name: str, entry: dict | None = None):
         entry = entry or _describe(spark, name)
         self.spark = spark
         self.name = name
-        self._partition_columns = entry.get("partition_columns", [])
+        self.partition_columns = entry.get("partition_columns", [])
         properties = entry.get("table_properties", {})
-        required = {column.lower() for column in json.loads(properties.get(REQUIRED_PROPERTY, "[]"))}
-        self.schema = StructType(
-            [
-                StructField(field.name, field.dataType, field.nullable and field.name.lower() not in required)
-                for field in spark.table(name).schema
-            ]
-        )
+        required = {path.lower() for path in json.loads(properties.get(REQUIRED_PROPERTY, "[]"))}
+        self.schema = with_constraints(spark.table(name).schema, required)
 
     def read(self) -> DataFrame:
         """The rows as they are now, whichever session wrote them."""
@@ -113,10 +118,10 @@ class Table:
         columns = []
         for field in self.schema:
             name = given.get(field.name.lower())
-            value = F.lit(None) if name is None else _column(name)
+            value = F.lit(None) if name is None else named(name)
             if not field.nullable:
                 value = F.coalesce(value, F.raise_error(f"{self.name} requires a value for {field.name}"))
-            columns.append(value.cast(field.dataType).alias(field.name))
+            columns.append(value.cast(without_constraints(field.dataType)).alias(field.name))
         return rows.select(columns)
 
 
@@ -125,11 +130,17 @@ class ParquetTable(Table):
 
     A batch is first written in full to a hidden folder of the table; its files are then moved in.
     Repeating the append moves only the files that are left, so retries and redeliveries are harmless
-    without any extra column, and concurrent jobs never share a temporary folder.
+    without any extra column, and concurrent jobs never share a temporary folder. Only the batch's
+    own partitions are looked at, in the catalog and in storage.
     """
 
-    def location(self) -> StorePath:
-        return StorePath(self.spark, _describe(self.spark, self.name)["location"])
+    def location(self, partition: Partition = ()) -> StorePath:
+        return StorePath(self.spark, _describe(self.spark, f"{self.name} {self.clause(partition)}")["location"])
+
+    @cached_property
+    def home(self) -> StorePath:
+        """The table's original folder, which holds the record of its batches and all later versions."""
+        return StorePath(self.spark, str(self.location()).partition(f"/{_VERSIONS}/")[0])
 
     def read_with_batch(self) -> DataFrame:
         """The rows with the name of the ``batch`` that appended them; empty for rows stored otherwise."""
@@ -139,28 +150,94 @@ class ParquetTable(Table):
     def append(self, rows: DataFrame, batch: str) -> bool:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch, re.ASCII):
             raise ValueError(f"the batch name {batch!r} cannot begin a file name")
-        location = self.location()
-        slot = _home(location) / "_batches" / batch
+        slot = self.home / "_batches" / batch
         earlier = finished_write(slot)
-        staged = earlier or write_attempt(self.conform(rows).write.partitionBy(self._partition_columns), slot)
-        moves = list(_moves(staged, location, len(self._partition_columns)))
-        shares = [moves[start : start + _FILES_PER_THREAD] for start in range(0, len(moves), _FILES_PER_THREAD)]
-        run_together(self.spark, [partial(self.move_in, share, batch) for share in shares])
-        if self._partition_columns:
-            self.spark.catalog.recoverPartitions(self.name)
+        staged = earlier or write_attempt(self.writer(rows, f"{batch}{_BATCH_SEPARATOR}"), slot)
+        folders = self.partitions_in(staged)
+        Switches(self).finish()
+        run_together(self.spark, [partial(self.move_in, staged / name, part) for part, name in folders.items()])
         self.spark.catalog.refreshTable(self.name)
         return earlier is None
 
-    def rewrite(self) -> Rewrite:
-        """Begin replacing the table's rows."""
-        if self._partition_columns:
-            raise NotImplementedError(f"{self.name} is partitioned, so it cannot switch over in one step")
-        return Rewrite(self)
+    def rewrite(self, partitions: Sequence[Partition] | None = None) -> Rewrite:
+        """Begin replacing the rows of these partitions, or of any."""
+        return Rewrite(self, partitions)
+
+    def move_in(self, staged: StorePath, partition: Partition) -> None:
+        """Make the files of a staged folder part of the table."""
+        # Adding a partition that exists would, in some catalogs, set it back to its first folder.
+        if partition and not self.spark.sql(f"SHOW PARTITIONS {self.name} {self.clause(partition)}").collect():
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {self.clause(partition)}")
+        staged.merge_into(self.location(partition))
+
+    def writer(self, rows: DataFrame, file_prefix: str = "") -> DataFrameWriter:
+        """A writer of files in the table's layout."""
+        naming = {
+            "mapreduce.output.basename": f"{file_prefix}part",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        }
+        return self.conform(rows).write.options(**naming).partitionBy(self.partition_columns)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that these rows belong in. Like the catalog's own list of them, it is fetched."""
+        return [tuple(json.loads(key)) for (key,) in rows.select(self._partition_key()).distinct().collect()]
+
+    def partitions_in(self, written: StorePath) -> dict[Partition, str]:
+        """The relative folder of each partition under a folder that ``writer`` wrote."""
+        if not self.partition_columns:
+            return {(): ""}
+        folders = {}
+        for folder in written.glob("/".join(["*=*"] * len(self.partition_columns))):
+            values = [level.partition("=")[2] for level in folder.split("/")]
+            folders[tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)] = folder
+        return folders
+
+    def is_in(self, partitions: Sequence[Partition]) -> Column:
+        """Whether a row belongs in one of these partitions. Spark reads no other when it filters by this."""
+        listed = F.from_json(F.lit(json.dumps(partitions)), "array<array<string>>")
+        return F.array_contains(listed, self._partition_values())
+
+    def clause(self, partition: Partition) -> str:
+        values = [f"{quoted(name)} = {_literal(value)}" for name, value in zip(self.partition_columns, partition)]
+        return f"PARTITION ({', '.join(values)})" if values else ""
+
+    def _partition_key(self) -> Column:
+        return F.to_json(self._partition_values())
+
+    def _partition_values(self) -> Column:
+        # An empty text is stored in the partition of nulls.
+        values = [F.nullif(named(name).cast("string"), F.lit("")) for name in self.partition_columns]
+        return F.array(*values).cast("array<string>")
+
+
+class Switches:
+    """The record of a table's rewrites: each entry lists partitions and the folders that they move to.
+
+    The catalog moves one partition at a time. An entry is made only when all its folders are complete,
+    so if the switch is interrupted, whoever next changes the table finishes it.
+    """
 
-    def move_in(self, moves: Iterable[Move], batch: str) -> None:
-        """Make staged files part of the table, under names that tell their batch."""
-        for file, folder in moves:
-            file.move_to(folder / f"{batch}{_BATCH_SEPARATOR}{file.name}")
+    def __init__(self, table: ParquetTable):
+        self._table = table
+        self.folder = table.home / _VERSIONS
+        self.entries = Journal(self.folder / "switches")
+
+    def finish(self) -> int:
+        """Complete the last switch if need be, and return the number of switches."""
+        count = len(self.entries)
+        if count and not (done := self.folder / "switched" / str(count - 1)).exists():
+            for partition, folder in self.entries.get(count - 1):
+                self.move(tuple(partition), self.folder / folder)
+            done.touch()
+            self._table.spark.catalog.refreshTable(self._table.name)
+        return count
+
+    def move(self, partition: Partition, folder: StorePath) -> None:
+        table, location = self._table, _literal(str(folder).rstrip("/"))
+        folder.make_folder()
+        if partition:
+            table.spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS {table.clause(partition)} LOCATION {location}")
+        table.spark.sql(f"ALTER TABLE {table.name} {table.clause(partition)} SET LOCATION {location}")
 
 
 class Rewrite:
@@ -169,43 +246,51 @@ class Rewrite:
     Until that switch the table is untouched, so a failure loses nothing. Old versions stay on disk.
     """
 
-    def __init__(self, table: ParquetTable):
+    def __init__(self, table: ParquetTable, partitions: Sequence[Partition] | None = None):
         self._table = table
-        self._location = table.location()
-        self._files = self._location.data_names()
-        self.stored = table.read()
+        self._partitions = partitions
+        self._switches = Switches(table)
+        self._number = self._switches.finish()
+        self.stored = self._read()
+        self._state = self._file_digest()
 
     def slot(self, purpose: str) -> StorePath:
         """A hidden folder for results that a second attempt at the same rewrite must find again."""
-        return self._location / f"_{purpose}"
+        return self._switches.folder / f"{purpose}-{self._number}"
+
+    def commit(self, rows: DataFrame, changed: DataFrame | None = None) -> dict[Partition, OwnedFolder]:
+        """Put ``rows`` in the place of the ``stored`` ones and return their folders; refuses if the table has changed.
 
-    def commit(self, rows: DataFrame) -> OwnedFolder:
-        """Make ``rows`` the whole table and return their folder; refuses if the table has changed."""
+        Given the ``changed`` rows, which are those that go and those that come, only their partitions
+        are read and written. The files of all others stay as they are.
+        """
         table = self._table
-        version = OwnedFolder.under(_home(self._location) / _VERSIONS)
+        touched = self._partitions if changed is None else table.partitions_of(changed)
+        if touched is not None:
+            rows = rows.where(table.is_in(touched))
+        version = OwnedFolder.under(self._switches.folder)
         try:
-            table.conform(rows).write.parquet(str(version))
-            if table.location() != self._location or self._location.data_names() != self._files:
+            table.writer(rows).parquet(str(version))
+            folders = table.partitions_in(version) if touched != [] else {}
+            for partition in table.partitions_of(self.stored) if touched is None else touched:
+                folders.setdefault(partition, f"emptied-{len(folders)}")
+            entry = [[list(partition), f"{version.name}/{folder}"] for partition, folder in folders.items()]
+            if self._file_digest() != self._state:
                 raise TableChanged(f"{table.name} changed during the rewrite; pause its writers and run again")
         except Exception:
             version.discard()
             raise
-        table.spark.sql(f"ALTER TABLE {table.name} SET LOCATION :location", args={"location": str(version)})
-        table.spark.catalog.refreshTable(table.name)
-        return version
-
-
-def _home(location: StorePath) -> StorePath:
-    """The table's original folder, which holds the record of its batches and all later versions."""
-    return StorePath(location.spark, str(location).partition(f"/{_VERSIONS}/")[0])
+        if self._switches.entries.put(self._number, entry) != entry:
+            version.discard()
+            raise TableChanged(f"{table.name} was rewritten by another job meanwhile; run again")
+        self._switches.finish()
+        return {partition: version.inner(folder) for partition, folder in folders.items()}
 
+    def _read(self) -> DataFrame:
+        table = self._table
+        return table.read() if self._partitions is None else table.read().where(table.is_in(self._partitions))
 
-def _moves(staged: StorePath, folder: StorePath, depth: int) -> Iterator[Move]:
-    """The moves for the staged files, which lie ``depth`` partition levels down."""
-    folder.make_folder()
-    if depth == 0:
-        yield from ((staged / name, folder) for name in staged.data_names())
-        return
-    for name in staged.names():
-        if "=" in name:
-            yield from _moves(staged / name, folder / name, depth - 1)
+    def _file_digest(self) -> int | None:
+        """Sums up which files the rows lie in, without fetching their names or reading a column."""
+        files = self._read().select("_metadata.file_path").distinct()
+        return files.select(F.bit_xor(F.xxhash64("file_path"))).first()[0]

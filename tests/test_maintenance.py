@@ -5,7 +5,10 @@ from unittest.mock import patch
 import pytest
 
 from quayside.maintenance.redrive import ColumnRepair, redrive
+from quayside.maintenance.retract import retract_files
 from quayside.maintenance.target import merge_new_records, reload_sources, remove_copies
+from quayside.plans.dataset import TARGET_SCHEMA
+from quayside.sinks.dead_letters import DEAD_LETTER_SCHEMA
 from quayside.sinks.tables import Rewrite
 from tests.awkward import numbered_uploads
 from tests.support import assert_same_rows, envelope_rows, files_under, frame
@@ -13,9 +16,17 @@ from tests.support import assert_same_rows, envelope_rows, files_under, frame
 STORED = [("a.csv", "old", None, None), ("a.csv", "old", None, None), ("b.csv", "old", "", None)]
 
 
-@pytest.fixture
-def target(spark, workspace):
-    return workspace.create_target(frame(spark, "target_rows", STORED))
+@pytest.fixture(params=[[], ["source"]], ids=["whole", "partitioned"])
+def target(request, spark, workspace):
+    return workspace.create_table("target", TARGET_SCHEMA, frame(spark, "target_rows", STORED), request.param)
+
+
+def stored(target):
+    return target.read().select(TARGET_SCHEMA.names)
+
+
+def files_of(table, condition):
+    return set(table.read().where(condition).select("_metadata.file_path").collect())
 
 
 def failing_switch():
@@ -25,7 +36,7 @@ def failing_switch():
 def test_a_second_cleanup_removes_nothing(target):
     assert_same_rows(remove_copies(target).select("removed"), [(1,), (0,)])
     assert_same_rows(remove_copies(target).select("removed"), [(0,), (0,)])
-    assert_same_rows(target.read(), set(STORED))
+    assert_same_rows(stored(target), set(STORED))
 
 
 def test_a_second_merge_writes_nothing(spark, target):
@@ -35,7 +46,7 @@ def test_a_second_merge_writes_nothing(spark, target):
     files = files_under(target.location())
     assert merge_new_records(envelopes, target).isEmpty()
     assert files_under(target.location()) == files
-    assert_same_rows(target.read(), [*STORED, ("e", "new", None, None)])
+    assert_same_rows(stored(target), [*STORED, ("e", "new", None, None)])
 
 
 def test_a_reload_loses_nothing_when_it_fails_and_changes_nothing_when_repeated(spark, workspace, target):
@@ -45,19 +56,49 @@ def test_a_reload_loses_nothing_when_it_fails_and_changes_nothing_when_repeated(
     uploads = frame(spark, "landing_files", numbered_uploads(files))
     with failing_switch(), pytest.raises(ConnectionError):
         reload_sources(uploads, target, dead_letters)
-    assert_same_rows(target.read(), STORED)
+    assert_same_rows(stored(target), STORED)
     for _ in range(2):
         reload_sources(uploads, target, dead_letters)
-        assert_same_rows(target.read(), [("a.csv", "new", "row", None), STORED[-1]])
+        assert_same_rows(stored(target), [("a.csv", "new", "row", None), STORED[-1]])
         assert_same_rows(dead_letters.read().select("failure_reason"), [("short_row",), ("unknown_field:fifth",)])
 
 
-def test_a_redrive_stopped_halfway_loads_nothing_twice_and_keeps_newer_letters(spark, workspace):
+def test_a_reload_skips_unchanged_files_and_leaves_their_partitions_alone(spark, workspace, target):
+    dead_letters = workspace.create_dead_letters()
+    files = [("a.csv", 1, b"first,second\nnew,row\nshort\n"), ("b.csv", 2, b"first\nnewer\n")]
+    reload_sources(frame(spark, "landing_files", numbered_uploads(files[:1])), target, dead_letters)
+    before = files_of(target, "source = 'a.csv'")
+    reload = reload_sources(frame(spark, "landing_files", numbered_uploads(files)), target, dead_letters)
+    assert_same_rows(reload.sources, [("b.csv",)])
+    assert_same_rows(stored(target), [("a.csv", "new", "row", None), ("b.csv", "newer", None, None)])
+    assert dead_letters.read().count() == 1
+    assert not target.partition_columns or files_of(target, "source = 'a.csv'") == before
+
+
+def test_a_retraction_is_finished_by_a_rerun_and_then_changes_nothing(spark, workspace, target):
+    letters = [('{"source":"a.txt"}', "short_row"), ('{"source":"A.csv"}', "short_row"), ("a.csv", "free text")]
+    dead_letters, files = workspace.create_dead_letters(frame(spark, "dead_letters", letters)), []
+    released = spark.sql("SELECT 'a' AS file_key")
+    with failing_switch(), pytest.raises(ConnectionError):
+        retract_files(released, target, dead_letters)
+    assert_same_rows(stored(target), STORED)
+    untouched = files_of(target, "source = 'b.csv'")
+    for _ in range(2):
+        retract_files(released, target, dead_letters)
+        assert_same_rows(stored(target), STORED[2:])
+        assert_same_rows(dead_letters.read(), letters[1:])
+        files.append(files_of(target, "true"))
+    assert files[0] == files[1] and (not target.partition_columns or files[0] == untouched)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["failure_reason"]])
+def test_a_redrive_stopped_halfway_loads_nothing_twice_and_keeps_newer_letters(spark, workspace, partition_by):
     def letters(*texts):
         return frame(spark, "dead_letters", [(text, "reason") for text in texts])
 
     target, repair = workspace.create_target(), ColumnRepair(rename={"Name": "first"})
-    dead_letters = workspace.create_dead_letters(letters('{"name":"a"}', '{"name":"a"}', '{"other":"b"}'))
+    waiting = letters('{"name":"a"}', '{"name":"a"}', '{"other":"b"}')
+    dead_letters = workspace.create_table("dead", DEAD_LETTER_SCHEMA, waiting, partition_by)
     with failing_switch(), pytest.raises(ConnectionError):
         redrive(dead_letters, target, repair)
     dead_letters.append(letters('{"NAME":"c"}'), "meanwhile")
