@@ -4,20 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quayside.functions.conversions import JSON_OPTIONS
 from quayside.functions.members import object_text, value_of
 from quayside.operators.barrier import computed_once
+from quayside.operators.fitting import FITTING_CODES, fitted, misfit_reason
 from quayside.operators.json_records import parse_payloads, stamp_source
 
 # Every reason begins with one of these codes; a record gets the first that applies.
-FAILURE_CODES = (
-    "invalid_utf8",
-    "short_row",
-    "invalid_json",
-    "duplicate_field",
-    "unknown_field",
-    "missing_required",
-    "invalid_value",
-)
+FAILURE_CODES = ("invalid_utf8", "short_row", "invalid_json", *FITTING_CODES)
 
 _REPEATED = "filter(folded, (name, i) -> array_position(folded, name) <= i)"
 _UNKNOWN = "array_except(folded, known_names)"
@@ -56,16 +50,29 @@ def route(records: DataFrame, schema: StructType) -> DataFrame:
     """Judge records against a table's schema, matching names without regard to case.
 
     An accepted record gets ``row``, a struct of the table's columns. A refused one gets a
-    ``failure_reason`` and ``table_row``, its JSON text.
+    ``failure_reason`` and ``table_row``, its JSON text. Text for columns of other types is
+    converted strictly; see ``quayside.functions.conversions``.
     """
-    required = [field for field in schema if not field.nullable]
-    judged = judge(records, column_names(schema.fields), column_names(required))
-    judged = computed_once(_judge_types(judged, schema), "failure_reason")
+    judged = judge(records, column_names(schema.fields), column_names([]))
+    given = StructType([StructField(field.name, StringType()) for field in schema])
+    row = F.struct(*[value_of("folded", "vals", field.name.lower()).alias(field.name) for field in schema])
+    if given != schema:
+        judged, row = judged.withColumn("texts", row), fitted(F.col("texts"), given, schema)
+        reason = F.coalesce("failure_reason", misfit_reason(F.col("texts"), given, schema))
+        judged = computed_once(judged, "texts").withColumn("failure_reason", reason)
+    judged = computed_once(judged, "failure_reason")
 
-    row = F.struct(*[_value(field).try_cast(field.dataType).alias(field.name) for field in schema])
     text = F.coalesce(object_text("names", "vals"), F.expr("to_json(map('raw_line', raw_line, 'source', source))"))
-    is_accepted = F.isnull("failure_reason")
-    return judged.withColumns({"row": F.when(is_accepted, row), "table_row": F.when(~is_accepted, text)})
+    return _with_outcome(judged, row, text).drop("texts")
+
+
+def route_rows(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``route``, for the columns of any DataFrame. Values keep their types; only refused rows become JSON."""
+    given = F.col("given")
+    judged = rows.select(F.struct("*").alias("given"))
+    judged = judged.withColumn("failure_reason", misfit_reason(given, rows.schema, schema))
+    judged = computed_once(judged, "failure_reason")
+    return _with_outcome(judged, fitted(given, rows.schema, schema), F.to_json(given, JSON_OPTIONS)).drop("given")
 
 
 def route_envelopes(envelopes: DataFrame, schema: StructType) -> DataFrame:
@@ -83,29 +90,6 @@ def rejected(routed: DataFrame, *carried: str) -> DataFrame:
     return routed.where("failure_reason IS NOT NULL").select(*carried, "table_row", "failure_reason")
 
 
-def as_records(rows: DataFrame) -> DataFrame:
-    """Treat the columns of any DataFrame as the members of records."""
-    plain = rows.toDF(*[f"member_{i}" for i in range(len(rows.columns))])
-    return plain.select(
-        F.lit(rows.columns).alias("names"),
-        F.array(*[F.col(name).cast("string") for name in plain.columns]).alias("vals"),
-        *[F.lit(None).cast("string").alias(name) for name in ("source", "raw_line", "failure_reason")],
-    )
-
-
-def _value(field: StructField) -> Column:
-    return value_of("folded", "vals", field.name.lower())
-
-
-def _judge_types(judged: DataFrame, schema: StructType) -> DataFrame:
-    """Refuse as ``invalid_value`` the text that a column of another type cannot hold."""
-    checks = [
-        F.when(_value(field).isNotNull() & _value(field).try_cast(field.dataType).isNull(), field.name.lower())
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    ]
-    if not checks:
-        return judged
-    invalid = F.sort_array(F.array_compact(F.array(*checks)))
-    reason = F.when(F.size(invalid) > 0, F.concat(F.lit("invalid_value:"), F.array_join(invalid, ",")))
-    return judged.withColumn("failure_reason", F.coalesce("failure_reason", reason))
+def _with_outcome(judged: DataFrame, row: Column, text: Column) -> DataFrame:
+    is_accepted = F.isnull("failure_reason")
+    return judged.withColumns({"row": F.when(is_accepted, row), "table_row": F.when(~is_accepted, text)})

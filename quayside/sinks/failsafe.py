@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.routing import accepted, as_records, rejected, route
+from quayside.operators.routing import accepted, rejected, route, route_rows
 from quayside.sinks.dead_letters import dead_letter_table, write_dead_letters
 from quayside.sinks.retry import RetryPolicy
 from quayside.sinks.tables import Table, open_table
@@ -25,24 +25,41 @@ class FailSafeSink:
     retry: RetryPolicy = RetryPolicy()
 
     @classmethod
-    def open(cls, spark: SparkSession, target_table: str, dead_letters_table: str) -> FailSafeSink:
+    def open(
+        cls, spark: SparkSession, target_table: str, dead_letters_table: str, at_least_once: bool = False
+    ) -> FailSafeSink:
         """Raises ``MissingTable``, before anything is created, if the target does not exist."""
-        return cls(open_table(spark, target_table), dead_letter_table(spark, dead_letters_table))
+        target = open_table(spark, target_table, at_least_once)
+        return cls(target, dead_letter_table(spark, dead_letters_table, at_least_once))
 
     def write(self, records: DataFrame, batch: str) -> None:
         """Judge the records once against the target's own schema, and append to both tables."""
+        self._append(route(records, self.target.schema), batch)
+
+    def write_rows(self, rows: DataFrame, batch: str) -> None:
+        """Like ``write``, for typed columns, which are matched to the target's by name."""
+        self._append(route_rows(rows, self.target.schema), batch)
+
+    def _append(self, routed: DataFrame, batch: str) -> None:
         with caching() as cache:
-            routed = cache(route(records, self.target.schema).select("row", "table_row", "failure_reason"))
+            routed = cache(routed.select("row", "table_row", "failure_reason"))
             self.retry.run(lambda: self.target.append(accepted(routed), batch))
             self.retry.run(lambda: write_dead_letters(rejected(routed), self.dead_letters, batch))
 
 
 def write_formatted(
-    rows: DataFrame, formatter: Formatter, target_table: str, dead_letters_table: str, batch: str
+    rows: DataFrame,
+    formatter: Formatter,
+    target_table: str,
+    dead_letters_table: str,
+    batch: str,
+    at_least_once: bool = False,
 ) -> None:
     """Write rows of any kind. The columns that ``formatter`` returns are matched to the target's by name.
 
-    ``batch`` names this write; repeating a name, as a retried ``foreachBatch`` does, adds nothing.
+    They keep their types, lists and structs included. A row that lacks a required field or has a value
+    that does not fit, at any depth, is dead-lettered. ``batch`` names this write; repeating a name, as
+    a retried ``foreachBatch`` does, adds nothing.
     """
-    sink = FailSafeSink.open(rows.sparkSession, target_table, dead_letters_table)
-    sink.write(as_records(formatter(rows)), batch)
+    sink = FailSafeSink.open(rows.sparkSession, target_table, dead_letters_table, at_least_once)
+    sink.write_rows(formatter(rows), batch)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.operators.routing import as_records
 from quayside.sinks.failsafe import FailSafeSink, Formatter
 from quayside.storage.progress import JobState
 from quayside.streaming.job import StreamJob
@@ -13,11 +12,11 @@ class FormattedWrite(StreamJob):
 
     def __init__(self, rows: DataFrame, formatter: Formatter, state: JobState, sink: FailSafeSink):
         super().__init__(state)
-        self._records = as_records(formatter(rows))
+        self._rows = formatter(rows)
         self._sink = sink
 
     def stream(self) -> DataFrame:
-        return self._records
+        return self._rows
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._sink.write(rows, self.state.batch_name(batch_id))
+        self._sink.write_rows(rows, self.state.batch_name(batch_id))

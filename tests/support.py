@@ -41,9 +41,14 @@ def load_tables(data_dir: str) -> SimpleNamespace:
 def assert_same_rows(actual, expected) -> None:
     """Compare as multisets: order is free, repeats count."""
 
+    def frozen(value):
+        if isinstance(value, dict):
+            return frozen(list(value.items()))
+        return tuple(map(frozen, value)) if isinstance(value, list | tuple) else value
+
     def tally(rows):
         rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
-        return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
+        return Counter(map(frozen, rows))
 
     actual, expected = tally(actual), tally(expected)
     surplus, missing = list((actual - expected).items()), list((expected - actual).items())
@@ -82,7 +87,10 @@ class Log:
         self._numbers = itertools.count(1)
 
     def add(self, rows) -> None:
-        write_table(Path(self.path) / f"{next(self._numbers)}.parquet", self._table, rows)
+        number = next(self._numbers)
+        write_table(Path(self.path) / f"{number}.parquet", self._table, rows)
+        # Streams take files in the order of their times.
+        os.utime(Path(self.path) / f"{number}.parquet", (at(number).timestamp(),) * 2)
 
     def upload(self, *uploads) -> None:
         """Add uploads given as ``(path, second, content)``."""

@@ -1,18 +1,22 @@
 """Tables, the fail-safe sink and retries."""
 
 from datetime import date
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
 
+from quayside.operators.routing import route_rows
 from quayside.plans.drills import FlakyTable
+from quayside.session import overriding
 from quayside.sinks.dead_letters import dead_letter_table, write_dead_letters
 from quayside.sinks.failsafe import write_formatted
 from quayside.sinks.retry import RetryPolicy, is_transient
-from quayside.sinks.tables import MissingTable, TableChanged, open_table, text_schema
+from quayside.sinks.tables import MissingTable, Switches, TableChanged, UnsafeTable, open_table, text_schema
 from quayside.storage.files import StorePath
-from tests.support import assert_same_rows
+from tests.awkward import START
+from tests.support import assert_same_rows, rows_of
 
 NO_PAUSE = RetryPolicy(attempts=3, first_pause_seconds=0)
 
@@ -93,16 +97,82 @@ def test_a_rewrite_that_fails_or_is_overtaken_loses_no_rows(spark, numbers):
     assert_same_rows(numbers.read(), spark.range(4))
 
 
+@pytest.mark.parametrize("layout", ["orc", "parquet CLUSTERED BY (id) INTO 2 BUCKETS"])
+def test_tables_in_which_a_retry_would_double_rows_need_consent(spark, workspace, layout):
+    spark.sql(f"CREATE TABLE {workspace.table_name('other')} (id bigint) USING {layout}")
+    with pytest.raises(UnsafeTable, match="at_least_once"):
+        open_table(spark, workspace.table_name("other"))
+    table = open_table(spark, workspace.table_name("other"), at_least_once=True)
+    table.append(spark.range(3), "one")
+    assert_same_rows(table.read(), spark.range(3))
+
+
+def test_an_append_registers_only_its_own_partitions_wherever_they_lie(spark, workspace):
+    schema = "id bigint, part string, day date"
+    table = workspace.create_table("parted", schema, partition_by=["part", "day"])
+    parts = ["a/b c", None, "it's {x} ${y} \\ %41=é"]
+    rows = [(number, part, date(2025, 3, 3) if number else None) for number, part in enumerate(parts)]
+    spark.range(1).write.parquet(f"{table.location()}/part=stray/day=2025-01-01")
+    for _ in range(2):
+        table.append(spark.createDataFrame(rows, schema).select("day", "part", "id"), "one")
+    assert_same_rows(table.read(), rows)
+    rewrite = table.rewrite()
+    rewrite.commit(rewrite.stored.where("id > 0"))
+    table.append(spark.createDataFrame(rows, schema), "two")
+    assert_same_rows(table.read(), rows[1:] + rows)
+
+
+def test_a_switch_that_broke_off_between_partitions_is_finished_by_the_next_change(spark, workspace):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS part")
+    table, move = workspace.create_table("parted", rows.schema, rows, ["part"]), Switches.move
+
+    def move_and_fail(switches, *where):
+        move(switches, *where)
+        raise ConnectionError
+
+    with patch.object(Switches, "move", move_and_fail), pytest.raises(ConnectionError):
+        table.rewrite().commit(rows.where("id > 1"))
+    table.append(rows.withColumn("id", rows.id + 10), "later")
+    assert_same_rows(table.read().select("id"), [(number,) for number in (2, 3, 10, 11, 12, 13)])
+
+
+def test_typed_values_arrive_unchanged_in_a_zone_with_a_repeated_hour(spark, workspace):
+    columns = "at timestamp, tags array<string>, place struct<x: int, y: map<string, int>>"
+    table = workspace.create_table("typed", columns)
+    rows = spark.sql("""
+        SELECT timestamp(at) AS at, array('a', NULL) AS tags, (1 AS x, map('k', 2) AS y) AS place
+        FROM VALUES '2025-10-26T00:30:00Z', '2025-10-26T01:30:00Z' AS times(at)
+    """)
+    with overriding(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        write_formatted(rows, lambda rows: rows, table.name, workspace.table_name("dead"), batch="one")
+    assert_same_rows(table.read(), rows)
+
+
 @pytest.mark.parametrize(
-    ("layout", "copies"),
-    [("parquet PARTITIONED BY (part)", 1), ("orc", 2), ("parquet CLUSTERED BY (id) INTO 2 BUCKETS", 2)],
+    ("wanted", "value", "outcome"),
+    [
+        ("varchar(3)", "'äöü'", "äöü"),
+        ("varchar(3)", "'abc '", "invalid_value:a"),
+        ("int", "2.0", 2),
+        ("int", "2.5D", "invalid_value:a"),
+        ("tinyint", "300", "invalid_value:a"),
+        ("float", "1e300D", "invalid_value:a"),
+        ("string", "timestamp'2025-03-03 01:00:00+01:00'", "2025-03-03T00:00:00.000000Z"),
+        ("string", "array(1, NULL)", "[1,null]"),
+        ("timestamp", "date'2025-03-03'", START),
+        ("array<int>", "'[1]'", "invalid_value:a"),
+        ("array<bigint>", "array(' 1', '', NULL)", [1, None, None]),
+        ("struct<x: int NOT NULL>", "NULL", None),
+        ("struct<x: int, y: int, z: int>", "(2 AS Y, 1 AS x)", {"x": 1, "y": 2, "z": None}),
+        ("struct<x: int>", "(1 AS x, 2 AS y)", "unknown_field:a.y"),
+        ("struct<x: int>", "(1 AS x, 2 AS X)", "duplicate_field:a.x"),
+        ("array<struct<x: int NOT NULL>>", "array(NULL, named_struct('x', int(NULL)))", "missing_required:a.x"),
+        ("map<string, array<varchar(1)>>", "map('k', array('a', 'bb'))", "invalid_value:a"),
+    ],
 )
-def test_other_kinds_of_table_can_be_appended_to(spark, workspace, layout, copies):
-    spark.sql(f"CREATE TABLE {workspace.table_name('other')} (id bigint, part string) USING {layout}")
-    table, rows = open_table(spark, workspace.table_name("other")), [(1, "a/b c"), (2, None), (3, "a/b c")]
-    for _ in range(2):
-        table.append(spark.createDataFrame(rows, "id bigint, part string").select("part", "id"), "one")
-    assert_same_rows(table.read(), rows * copies)
+def test_values_are_converted_only_if_they_fit(spark, wanted, value, outcome):
+    routed = route_rows(spark.sql(f"SELECT {value} AS a"), StructType.fromDDL(f"a {wanted}"))
+    assert (routed.first().failure_reason or rows_of(routed.select("row.a"))[0][0]) == outcome
 
 
 def test_values_that_a_typed_column_cannot_hold_are_dead_lettered(spark, workspace):
