@@ -3,9 +3,11 @@
 Arrays rather than maps keep the order of members and can be compared, grouped and sorted.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.unusual_json import is_unusual, parse_unusual
+
 # Nearly all records are compact objects of strings without escapes. Cutting them apart is twice as fast as parsing.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_STRING}:{_PLAIN_STRING}(?:,{_PLAIN_STRING}:{_PLAIN_STRING})*+\}}\z"
@@ -26,20 +28,29 @@ _STANDARD_JSON = {
 }
 
 
-def parse_object(text: str) -> Column:
-    """``struct(names, vals)`` of a text that is exactly one standard JSON object, else null.
+def with_parsed_object(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``parsed``: ``struct(names, vals)`` of a text that is exactly one standard JSON object, else null.
 
-    Members keep their order, repeats included. Strings are decoded and null stays null; numbers,
-    booleans and nested values become their compact JSON text, with numbers spelled as given.
+    Members keep their order. Strings are decoded and null stays null; numbers, booleans and nested
+    values become their compact JSON text, with numbers spelled as given.
     """
-    is_plain, opens_object = F.col(text).rlike(_PLAIN_OBJECT), F.col(text).rlike(r"\A\s*\{")
-    return F.when(is_plain, _parse_plain(text)).when(opens_object, _parse_any(text))
+    way = (
+        F.when(F.col(text).rlike(_PLAIN_OBJECT), "plain")
+        .when(~F.col(text).rlike(r"\A\s*\{"), "none")
+        .when(is_unusual(text), "unusual")
+        .otherwise("any")
+    )
+    rows, way = rows.withColumn("parsed_by", way), F.col("parsed_by")
+    unusual = parse_unusual(F.when(way == "unusual", F.make_valid_utf8(text)))
+    parsed = F.when(way == "plain", _parse_plain(text)).when(way == "any", _parse_any(text)).otherwise(unusual)
+    return rows.withColumn("parsed", parsed).drop("parsed_by")
 
 
 def has_string_member(text: str, name: str) -> Column:
-    """For a JSON object that has the member ``name``: whether its value is a JSON string."""
-    member = F.from_json(text, f"`{name}` variant").getField(name)
-    return F.col(text).rlike(_PLAIN_OBJECT) | (F.schema_of_variant(member) == "STRING")
+    """After ``with_parsed_object``, for an object that has the member ``name``: whether its value is a JSON string."""
+    member = F.from_json(text, f"`{name}` variant", _STANDARD_JSON).getField(name)
+    is_string = F.col(text).rlike(_PLAIN_OBJECT) | (F.schema_of_variant(member) == "STRING")
+    return F.coalesce(F.array_contains("parsed.string_names", name), is_string)
 
 
 def last_values(names: str, vals: str) -> Column:
@@ -63,7 +74,7 @@ def object_text(names: Column | str, vals: Column | str) -> Column:
 
 
 def _members(names: Column, vals: Column) -> Column:
-    return F.struct(names.alias("names"), vals.alias("vals"))
+    return F.struct(names.alias("names"), vals.alias("vals"), F.lit(None).cast("array<string>").alias("string_names"))
 
 
 def _parse_plain(text: str) -> Column:

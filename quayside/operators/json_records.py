@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.members import has_string_member, last_values, object_text, parse_object, value_of
+from quayside.functions.members import has_string_member, last_values, object_text, value_of, with_parsed_object
 from quayside.operators.barrier import computed_once
 
 _VALUES_BUT_SOURCE = "IF(array_contains(names, 'source'), filter(vals, (val, i) -> names[i] != 'source'), vals)"
@@ -16,19 +16,16 @@ def with_members(rows: DataFrame, text: str) -> DataFrame:
 
     A repeated name keeps its first position and its last value.
     """
-    parsed = computed_once(rows.withColumn("parsed", parse_object(text)), "parsed")
-    return parsed.withColumns(
-        {"names": F.array_distinct("parsed.names"), "vals": last_values("parsed.names", "parsed.vals")}
-    ).drop("parsed")
+    return _with_parsed_members(rows, text).drop("parsed")
 
 
 def with_string_member(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``: that member of the JSON object in ``text`` if it is a string, else null."""
     return (
-        with_members(rows, text)
+        _with_parsed_members(rows, text)
         .withColumn(name, value_of("names", "vals", name))
         .withColumn(name, F.when(F.col(name).isNotNull() & has_string_member(text, name), F.col(name)))
-        .drop("names", "vals")
+        .drop("parsed", "names", "vals")
         .transform(computed_once, name)
     )
 
@@ -73,3 +70,9 @@ def with_fingerprint(envelopes: DataFrame, excluding: Sequence[str] = ()) -> Dat
     remaining = drop_members(with_members(envelopes, "payload"), excluding)
     fingerprint = F.md5(F.coalesce(object_text("names", "vals"), "payload"))
     return remaining.select(*envelopes.columns, fingerprint.alias("fingerprint"))
+
+
+def _with_parsed_members(rows: DataFrame, text: str) -> DataFrame:
+    return computed_once(with_parsed_object(rows, text), "parsed").withColumns(
+        {"names": F.array_distinct("parsed.names"), "vals": last_values("parsed.names", "parsed.vals")}
+    )
