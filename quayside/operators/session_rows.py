@@ -2,10 +2,9 @@
 
 An ordinary fingerprint has few rows, so they are simply sorted together, in one shuffle. The
 sessions of hot fingerprints are found from their spans and joined back to the rows in many tasks.
+Telling the two apart reads the rows several times, so pass a stored, narrow table.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +15,11 @@ from quayside.operators.skew import join_salted, salted, salts_used
 _SESSION = ("fingerprint", "session_start")
 
 
-def aggregate_sessions(rows: DataFrame, sessions: Sessions, *figures: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Any aggregates of each session's rows, distinct counts included, optionally grouped further ``by``."""
+def aggregate_sessions(rows: DataFrame, sessions: Sessions, *figures: Column) -> DataFrame:
+    """Any aggregates of each session's rows, distinct counts included."""
     return HotKeys(rows, "fingerprint").apply(
-        ordinary=lambda part: _label_by_sorting(part, sessions).groupBy(*_SESSION, *by).agg(*figures),
-        hot=lambda part: _label_by_joining(part, sessions).groupBy(*_SESSION, *by).agg(*figures),
+        ordinary=lambda part: _label_by_sorting(part, sessions).groupBy(*_SESSION).agg(*figures),
+        hot=lambda part: _label_by_joining(part, sessions).groupBy(*_SESSION).agg(*figures),
     )
 
 
@@ -35,7 +34,7 @@ def number_members(rows: DataFrame, sessions: Sessions) -> DataFrame:
 
 
 def _label_by_sorting(rows: DataFrame, sessions: Sessions) -> DataFrame:
-    return sessions.label(rows.withColumns(dict.fromkeys(["first_ts", "last_ts"], F.col(sessions.time))))
+    return sessions.label_within(rows.withColumns(dict.fromkeys(["first_ts", "last_ts"], F.col(sessions.time))))
 
 
 def _label_by_joining(rows: DataFrame, sessions: Sessions) -> DataFrame:

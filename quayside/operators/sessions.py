@@ -7,6 +7,7 @@ Sorting a fingerprint's rows in one task would not survive a payload that makes
 stream. So rows are first reduced to *spans*, one per fingerprint and gap-wide cell of time: rows of
 a cell are less than a gap apart, hence always in one session. That aggregation happens before the
 shuffle and leaves any fingerprint at most one row per cell, however many copies of it there are.
+Spans are then sorted within *blocks* of time, so no task's share grows with the history either.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import MICROS, floor_time, micros_between, plus_seconds
+from quayside.operators.barrier import computed_once
 from quayside.options import DEFAULT_GAP_SECONDS
 
 CELLS_PER_BLOCK = 4096
@@ -42,9 +44,22 @@ class Sessions:
         """The first row of every session, with the number of its ``members``."""
         return kept_rows(self.merge(self.spans(rows, self.first_row(rows))), "members")
 
-    def end(self) -> Column:
-        """Aggregate a session's rows to its exclusive ``session_end``."""
-        return plus_seconds(F.max(self.time), self.gap_seconds).alias("session_end")
+    def by_source(self, rows: DataFrame) -> DataFrame:
+        """A row per session and ``source``, with its ``first_ts``, ``last_ts`` and ``members``, from one scan."""
+        spans = self.with_cell(rows).groupBy("fingerprint", "cell", "source").agg(*self.extent())
+        return self.label(spans).groupBy("fingerprint", "session_start", "source").agg(*_joint_extent())
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """A row per session, with its exclusive ``session_end`` and its numbers of ``members`` and ``sources``."""
+        return (
+            self.by_source(rows)
+            .groupBy("fingerprint", "session_start")
+            .agg(
+                plus_seconds(F.max("last_ts"), self.gap_seconds).alias("session_end"),
+                F.sum("members").alias("members"),
+                F.count("source").alias("sources"),
+            )
+        )
 
     def first_row(self, rows: DataFrame) -> Column:
         """Aggregate to ``kept``: the earliest row, as a struct that compares in the order of precedence."""
@@ -55,46 +70,68 @@ class Sessions:
         """One row per fingerprint and cell: ``first_ts``, ``last_ts``, ``members`` and the ``figures``."""
         return self.with_cell(rows).groupBy("fingerprint", "cell").agg(*self.extent(), *figures)
 
-    def opening(self, spans: DataFrame) -> DataFrame:
-        """The spans that begin a session.
+    def opening(self, spans: DataFrame, repeated_cells: bool = False) -> DataFrame:
+        """The spans that begin a session. With ``repeated_cells``, a cell may have several that carry ``kept``.
 
-        Only the neighbouring cell can prevent that, so time is cut into independent blocks, each
-        of which also gets a copy of the last cell before it.
+        Only the neighbouring cell can prevent that, so blocks are independent once each has a copy
+        of the last cell before it.
         """
-        block_seconds = CELLS_PER_BLOCK * self.gap_seconds
-        own_block = floor_time("cell", block_seconds)
-        next_cells_block = floor_time(plus_seconds("cell", self.gap_seconds), block_seconds)
-        in_block = Window.partitionBy("fingerprint", "block").orderBy("cell")
+        own_block, next_cells_block = self._block("cell"), self._block(plus_seconds("cell", self.gap_seconds))
+        in_block = Window.partitionBy("fingerprint", "block").orderBy("kept" if repeated_cells else "cell")
         return (
             spans.withColumn("block", F.explode(F.array_distinct(F.array(own_block, next_cells_block))))
-            .withColumn("seen_until", F.lag("last_ts").over(in_block))
+            .withColumn("seen_until", F.max("last_ts").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
             .where((F.col("block") == own_block) & self._opens_session())
             .drop("block", "seen_until")
         )
 
-    def label(self, spans: DataFrame) -> DataFrame:
-        """Add ``session_start`` to spans of any length, which may overlap.
-
-        A fingerprint's spans meet in one task. They are bounded by time, not by volume: 8,640 a day
-        at the default gap.
-        """
-        in_time = Window.partitionBy("fingerprint").orderBy("first_ts", "last_ts")
+    def label_within(self, spans: DataFrame, *keys: str, ties: Sequence[str] = ()) -> DataFrame:
+        """Add ``session_start`` to spans of any length, sorting those of one fingerprint and ``keys`` in one task."""
+        in_time = Window.partitionBy("fingerprint", *keys).orderBy("first_ts", "last_ts", *ties)
         before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-        start = F.max(F.when(self._opens_session(), F.col("first_ts"))).over(in_time)
+        start = F.max(F.when(self._opens_session(), F.col("first_ts")))
         return (
             spans.withColumn("seen_until", F.max("last_ts").over(before))
-            .withColumn("session_start", start)
+            .withColumn("session_start", start.over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
             .drop("seen_until")
         )
 
+    def label(self, spans: DataFrame) -> DataFrame:
+        """Add ``session_start`` to spans that each lie within a cell, however many a fingerprint has.
+
+        Blocks are labelled apart. Only the sessions at their edges, two rows a block, then meet to be joined up.
+        """
+        # Sorting by every column makes both uses below need the same shuffle, so that Spark runs it once.
+        others = [name for name in spans.columns if name not in ("fingerprint", "first_ts", "last_ts")]
+        local = self.label_within(spans.withColumn("block", self._block("first_ts")), "block", ties=others)
+        edges = (
+            local.where(self._touches_edge())
+            .groupBy("fingerprint", "block", F.col("session_start").alias("first_ts"))
+            .agg(F.max("last_ts").alias("last_ts"))
+        )
+        continued = (
+            computed_once(self.label_within(edges), "fingerprint", "block", "first_ts")
+            .where("session_start < first_ts")
+            .selectExpr("fingerprint", "block", "struct(first_ts AS seeming, session_start AS actual) AS start")
+        )
+        start = F.expr("IF(session_start = start.seeming, start.actual, session_start)")
+        joined = local.join(continued, ["fingerprint", "block"], "left")
+        return joined.withColumn("session_start", start).drop("block", "start")
+
     def merge(self, spans: DataFrame) -> DataFrame:
-        """Merge spans that carry ``kept`` into whole sessions, which can be merged again later."""
-        return (
-            self.label(spans)
-            .groupBy("fingerprint", "session_start")
-            .agg(F.max("last_ts").alias("last_ts"), F.sum("members").alias("members"), F.min("kept").alias("kept"))
-            .withColumnRenamed("session_start", "first_ts")
+        """Merge spans of any length that carry ``kept`` into whole sessions, which can be merged again later.
+
+        A span takes part in every block that it touches, and counts its members in the first.
+        """
+        first, last = (F.unix_seconds(self._block(end)) for end in ("first_ts", "last_ts"))
+        placed = (
+            spans.withColumn("block", F.explode(F.sequence(first, last, F.lit(self._block_seconds))))
+            .withColumn("members", F.when(F.col("block") == first, F.col("members")).otherwise(0))
+            .withColumn("block", F.timestamp_seconds("block"))
         )
+        local = self._merge_within_blocks(placed)
+        apart = local.withColumn("block", F.when(~self._touches_edge(), F.col("block")))
+        return self._merge_within_blocks(apart).drop("block")
 
     def with_cell(self, rows: DataFrame) -> DataFrame:
         """Add the start of the gap-wide ``cell`` of time that each row falls in."""
@@ -104,10 +141,31 @@ class Sessions:
         """Aggregate rows to the ``first_ts``, ``last_ts`` and ``members`` of a span."""
         return [F.min(self.time).alias("first_ts"), F.max(self.time).alias("last_ts"), F.count("*").alias("members")]
 
+    @property
+    def _block_seconds(self) -> int:
+        return CELLS_PER_BLOCK * self.gap_seconds
+
+    def _block(self, time: Column | str) -> Column:
+        return floor_time(time, self._block_seconds)
+
+    def _touches_edge(self) -> Column:
+        """Whether a span reaches into the first or the last cell of its ``block``, or beyond."""
+        last_cell = plus_seconds("block", self._block_seconds - self.gap_seconds)
+        return (F.col("first_ts") < plus_seconds("block", self.gap_seconds)) | (F.col("last_ts") >= last_cell)
+
+    def _merge_within_blocks(self, spans: DataFrame) -> DataFrame:
+        sessions = self.label_within(spans, "block").groupBy("fingerprint", "block", "session_start")
+        return sessions.agg(*_joint_extent(), F.min("kept").alias("kept")).drop("session_start")
+
     def _opens_session(self) -> Column:
         return F.isnull("seen_until") | (micros_between("seen_until", "first_ts") >= self.gap_seconds * MICROS)
 
 
+def _joint_extent() -> list[Column]:
+    """Aggregate spans to the ``first_ts``, ``last_ts`` and ``members`` of them all."""
+    return [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("members").alias("members")]
+
+
 def kept_rows(spans: DataFrame, *figures: str) -> DataFrame:
     """The row that each span or session kept, with any of its own ``figures``."""
     return spans.select("fingerprint", "kept.*", *figures)

@@ -51,16 +51,20 @@ def test_sessions_continue_across_blocks_of_time(spark, block):
     assert surviving_seconds(spark, [edge - 13, edge - 4, edge + 5, edge + 15]) == [edge - 13, edge + 15]
 
 
-@pytest.mark.parametrize("gap", [1, 10, 45])
-def test_every_operator_agrees_with_sorting(rows, envelopes, gap):
+@pytest.mark.parametrize(("gap", "block_cells"), [(1, CELLS_PER_BLOCK), (10, 5), (45, 1)])
+def test_every_operator_agrees_with_sorting(rows, envelopes, gap, block_cells, monkeypatch):
+    monkeypatch.setattr("quayside.operators.sessions.CELLS_PER_BLOCK", block_cells)
     sessions, expected = Sessions(gap), rules.payload_sessions(envelopes, gap)
     kept = [(session[0].envelope_id, len(session)) for session in expected]
     assert_same_rows(sessions.deduplicate(rows).select("envelope_id"), [row[:1] for row in kept])
     assert_same_rows(sessions.deduplicate_counting(rows).select("envelope_id", "members"), kept)
-    assert_same_rows(
-        aggregate_sessions(rows, sessions, F.count_distinct("source")).drop("fingerprint"),
-        [(session[0].arrival_ts, len({member.source for member in session})) for session in expected],
-    )
+    sources = [(session[0].arrival_ts, len({member.source for member in session})) for session in expected]
+    assert_same_rows(aggregate_sessions(rows, sessions, F.count_distinct("source")).drop("fingerprint"), sources)
+    assert_same_rows(sessions.summarise(rows).select("session_start", "sources"), sources)
+    halves = [rows.where(f"envelope_id % 2 = {half}") for half in (0, 1)]
+    first, second = (sessions.spans(half, sessions.first_row(rows)).drop("cell") for half in halves)
+    merged_twice = sessions.merge(sessions.merge(first).unionByName(second))
+    assert_same_rows(merged_twice.select("kept.envelope_id", "members"), kept)
     assert_same_rows(
         number_members(rows, sessions).selectExpr("envelope_id", "member_no", "members", "kept.envelope_id AS kept"),
         [
