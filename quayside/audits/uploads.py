@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.lines import data_line_count, first_line, line_count
+from quayside.functions.lines import data_line_count, first_line
 from quayside.functions.paths import file_name, top_folder
 from quayside.operators.admission import first_per_key, first_upload, polled, with_file_key
 from quayside.operators.barrier import computed_once
@@ -12,8 +12,8 @@ from quayside.operators.csv_records import first_per_poll, keyed_by_content, par
 from quayside.operators.hot_keys import with_previous
 from quayside.operators.json_records import stamp_source
 from quayside.operators.routing import route
-from quayside.operators.skew import look_up, with_group_figures
-from quayside.operators.unpacking import unpack
+from quayside.operators.skew import broadcast_if_few, look_up, with_group_figures
+from quayside.operators.unpacking import codec_of, measure_files
 from quayside.storage.scratch import materialize
 
 # Delimiters that feeds use by mistake for the comma, in order of preference.
@@ -22,13 +22,9 @@ OTHER_DELIMITERS = (";", "|", "\t")
 
 def inspect_packed(uploads: DataFrame) -> DataFrame:
     """Unpack every upload and report its size, checksum and lines, or that it is damaged."""
-    return unpack(uploads.select("upload_id", "path", "content")).select(
-        "upload_id",
-        "codec",
-        F.isnull("content").alias("damaged"),
-        F.octet_length("content").cast("long").alias("raw_bytes"),
-        F.md5("content").alias("raw_md5"),
-        line_count("content").alias("line_count"),
+    files = uploads.select("upload_id", codec_of("path").alias("codec"), "content")
+    return measure_files(files).selectExpr(
+        "upload_id", "codec", "raw_bytes IS NULL AS damaged", "raw_bytes", "raw_md5", "line_count"
     )
 
 
@@ -37,7 +33,8 @@ def load_report(uploads: DataFrame, target: StructType) -> DataFrame:
     admitted = materialize(
         first_per_key(polled(uploads)).select("upload_id", file_name("path").alias("source"), "poll_ts")
     )
-    records = scan_files(uploads.select("upload_id", "content").join(admitted, "upload_id"))
+    contents = uploads.select("upload_id", "content")
+    records = scan_files(contents.join(broadcast_if_few(admitted, admitted.count()), "upload_id"))
     routed = route(stamp_source(first_per_poll(keyed_by_content(records))), target)
     survivors = routed.groupBy("upload_id").agg(
         F.expr("count_if(failure_reason IS NULL) AS loaded"),

@@ -7,12 +7,15 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from quayside.audits.landing import landing_status
+from quayside.maintenance.retract import retract_files
 from quayside.options import FileIdentity, IngestOptions, InputFormat, InvalidOptions
 from quayside.plans.catalogue import all_plans
 from quayside.session import build_session
 from quayside.sinks.dead_letters import DEAD_LETTER_SCHEMA
 from quayside.sinks.quarantine import QUARANTINE_SCHEMA
-from quayside.sinks.tables import MissingTable
+from quayside.sinks.tables import MissingTable, UnsafeTable
+from quayside.sources.folder import LandingFolder
 from quayside.storage.claims import ClaimLedger
 from quayside.storage.files import StorePath
 from quayside.streaming.ingest import IngestJob
@@ -27,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("quayside").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (InvalidOptions, MissingTable) as refusal:
+    except (InvalidOptions, MissingTable, UnsafeTable) as refusal:
         print(f"quayside: {refusal}", file=sys.stderr)
         return REFUSED
     return 0
@@ -43,13 +46,34 @@ def _catch_up(arguments: argparse.Namespace) -> None:
     _job(arguments).catch_up()
 
 
+def _close(arguments: argparse.Namespace) -> None:
+    """Like catch-up, for a log whose newest poll is known to be whole and need not wait for a later run."""
+    _job(arguments).close()
+
+
+def _status(arguments: argparse.Namespace) -> None:
+    """Count the files of a landing folder that are admitted, claimed, pending, empty, damaged or unmatched."""
+    job = _job(arguments)
+    if not isinstance(job.source, LandingFolder):
+        raise InvalidOptions("status needs the input_format 'folder'")
+    landing_status(job.source, job.ledger).groupBy("status").count().orderBy("status").show()
+
+
+def _retract(arguments: argparse.Namespace) -> None:
+    """Take the rows of all released files out of both tables, so that reading them again doubles nothing."""
+    if arguments.file_identity == FileIdentity.PATH or arguments.at_least_once or arguments.tables_dir:
+        raise InvalidOptions("retract needs plain Parquet tables in a metastore, and the file_identity 'stem'")
+    job = _job(arguments)
+    retract_files(job.ledger.released(), job.sink.target, job.sink.dead_letters)
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     """Ingest all unclaimed files in one batch, removing duplicates across all of them."""
     _job(arguments).backfill()
 
 
 def _release(arguments: argparse.Namespace) -> None:
-    """Release claims, so that the next fresh launch reads those files again."""
+    """Release claims, so that a folder's next poll, or a fresh launch on a log, reads those files again."""
     spark = build_session()
     files = spark.createDataFrame([(key,) for key in arguments.file_keys], "file_key string")
     ClaimLedger(spark, arguments.claim_dir).release(files)
@@ -99,8 +123,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for name, run in {"watch": _watch, "catch-up": _catch_up, "backfill": _backfill}.items():
-        _add_job_options(add(name, run))
+    for run in (_watch, _catch_up, _close, _backfill, _status, _retract):
+        _add_job_options(add(run.__name__.lstrip("_").replace("_", "-"), run))
 
     release = add("release", _release)
     release.add_argument("--claim-dir", required=True)
@@ -117,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
-    add("--input-path", required=True, help="the landing folder, or a Parquet log of uploads or lines")
+    add("--input-path", required=True, help="the landing folder, a glob over it, or a Parquet log of uploads or lines")
     add("--claim-dir", required=True, help="the ledger of processed files; a new one replays everything")
     add("--target-table", required=True, help="the existing table for accepted rows")
     add("--dead-letter-table", required=True, help="the table for rejected rows, created if needed")
@@ -133,4 +157,6 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     add("--quarantine-table", help="the table that lists damaged files, created if needed")
     add("--shared-claims", action="store_true", help="other jobs use the claim directory at the same time")
     add("--released-only", action="store_true", help="read only files whose claims were released")
-    add("--hidden-files", action="store_true", help="also read files and folders whose names begin with _ or .")
+    add("--skip-hidden", action="store_true", help="leave out files and folders whose names begin with _ or .")
+    add("--max-batch-bytes", type=int, help="how much of a Parquet log one batch takes; default: 16 GB")
+    add("--at-least-once", action="store_true", help="accept tables in which a retry may repeat rows")

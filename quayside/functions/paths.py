@@ -23,6 +23,14 @@ def top_folder(path: Column | str) -> Column:
     return F.regexp_extract(path, r"\A([^/]*)/", 1)
 
 
+def may_hold_matches(folder: Column | str, depth: int, glob: str) -> Column:
+    """Whether a folder that lies ``depth`` levels down can hold paths that match."""
+    levels = glob.split("/")
+    if any("**" in level for level in levels[:depth]):
+        return F.lit(True)
+    return matches_glob(folder, "/".join(levels[:depth])) & F.lit(len(levels) > depth)
+
+
 def matches_glob(path: Column | str, glob: str) -> Column:
     """Whether the whole path matches: ``**`` is anything, while ``*`` and ``?`` stay within one folder."""
     pattern = "".join(_WILDCARDS.get(token) or re.escape(token) for token in re.findall(r"(?s)\*\*|.", glob))

@@ -83,6 +83,11 @@ def scan_files(files: DataFrame, delimiter: str = DEFAULT_DELIMITER) -> DataFram
     return parse_lines(lines, delimiter)
 
 
+def scan_pieces(pieces: DataFrame, delimiter: str = DEFAULT_DELIMITER) -> DataFrame:
+    """Like ``scan_files``, for what ``cut_into_pieces`` returns. ``line_no`` rises within a file, but has gaps."""
+    return scan_files(pieces, delimiter).withColumn("line_no", F.expr("line_no + piece_start")).drop("piece_start")
+
+
 def with_payload(records: DataFrame) -> DataFrame:
     """Add each record's JSON ``payload`` and its MD5 ``fingerprint``; both are null for a failed line."""
     return records.withColumn("payload", object_text("names", "vals")).withColumn("fingerprint", F.md5("payload"))

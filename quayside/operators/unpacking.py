@@ -1,23 +1,33 @@
-"""Decompressing files that are held as values, and telling the damaged ones.
+"""Reading plain and compressed files of any size in bounded memory, and telling the damaged ones.
 
 Spark decompresses only while it reads from storage, and then either fails the job on a damaged file
-or silently keeps its beginning. So this is the one step of the package that runs in Python workers.
+or silently keeps its beginning. So Python workers do it, and hand pieces of text to the JVM to parse.
+A file is a row with a ``codec`` and either its ``content`` or its ``path`` under some ``folder``.
 """
 
 import bz2
+import hashlib
+import re
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CODECS_BY_EXTENSION = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".zst": "zstd"}
 UNPACKED = "none"
-OUTPUT_BATCH_BYTES = 32 * 2**20
+PIECE_BYTES = 2**20
+OUTPUT_BATCH_BYTES = 16 * 2**20
 
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS + 16),
@@ -25,51 +35,175 @@ _DECOMPRESSORS = {
     "deflate": zlib.decompressobj,
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
+# At the highest ratio that its format allows, this much input unpacks to 16 MB. Bzip2 limits its output itself.
+_STEP_BYTES = {"gzip": 2**14, "bzip2": 2**14, "deflate": 2**14, "zstd": 2**9}
+
+_LINE_END = re.compile(rb"\r\n|\r|\n")
+_PEEK_BYTES = 2**16
 
 # The worker functions travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Reader = Callable[[pa.NativeFile, dict[str, Any]], Iterable[tuple]]
+
+
+class DamagedFile(ValueError):
+    """A file is cut short, corrupt or not in the format that its name says."""
+
 
 def codec_of(path: str) -> Column:
     """The codec that the ending of a path stands for, case-sensitively."""
-    codecs = [F.when(F.col(path).endswith(ending), codec) for ending, codec in CODECS_BY_EXTENSION.items()]
-    return F.coalesce(*codecs, F.lit(UNPACKED))
+    endings = [F.when(F.col(path).endswith(ending), codec) for ending, codec in CODECS_BY_EXTENSION.items()]
+    return F.coalesce(*endings, F.lit(UNPACKED))
+
+
+def open_folder(location: str) -> tuple[FileSystem, str]:
+    """The file system of a qualified Hadoop location as Python workers reach it, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location.rstrip("/")), safe=":/@"))
+
 
+def measure_files(files: DataFrame, folder: str | None = None) -> DataFrame:
+    """Read each file to its end, and add ``raw_bytes``, ``raw_md5`` and ``line_count``; all null if it is damaged."""
+    return _read_files(files, folder, _measure, "raw_bytes long, raw_md5 string, line_count long")
 
-def unpack(files: DataFrame) -> DataFrame:
-    """Add the ``codec`` of each ``path`` and unpack its ``content``, which becomes null if damaged."""
-    packed = files.withColumn("codec", codec_of("path"))
-    return packed.mapInArrow(_unpack_batches, packed.schema.toNullable())
 
+def cut_into_pieces(files: DataFrame, folder: str | None = None) -> DataFrame:
+    """Rows whose ``content`` is a file's header and about ``PIECE_BYTES`` of its lines from ``piece_start`` on.
 
-def unpack_bytes(content: bytes, codec: str) -> bytes | None:
-    """All concatenated members of a file; None if it is cut short, corrupt or in another format."""
+    A row of a plain file may have a ``block_start`` and a ``block_end``, and then stands for just the
+    lines that begin in that range. Fails on a damaged file.
+    """
+    return _read_files(files, folder, partial(_pieces, PIECE_BYTES), "piece_start long, content binary")
+
+
+def unpacked_chunks(file: pa.NativeFile, codec: str, chunk_bytes: int = PIECE_BYTES) -> Iterator[bytes]:
+    """The bytes of all concatenated members of a file. Raises ``DamagedFile`` once it meets damage."""
+    stored = iter(partial(file.read, min(chunk_bytes, file.size())), b"")
     if codec == UNPACKED:
-        return content
-    members = []
-    while content:
-        decompressor = _DECOMPRESSORS[codec]()
-        try:
-            members.append(decompressor.decompress(content))
-        except (OSError, zlib.error, zstandard.ZstdError):
-            return None
-        if not decompressor.eof:
-            return None
-        # Gzip files may be padded with zeros.
-        content = decompressor.unused_data.lstrip(b"\0") if codec == "gzip" else decompressor.unused_data
-    return b"".join(members)
-
-
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from stored
+        return
+    step, member, has_ended = _STEP_BYTES[codec], None, False
+    try:
+        for data in (chunk[start : start + step] for chunk in stored for start in range(0, len(chunk), step)):
+            # Gzip files may be padded with zeros.
+            while data := data.lstrip(b"\0") if has_ended and codec == "gzip" else data:
+                member = _DECOMPRESSORS[codec]() if member is None or has_ended else member
+                yield from _inflate(member, data, chunk_bytes)
+                has_ended = member.eof
+                data = member.unused_data if has_ended else b""
+    except (zlib.error, zstandard.ZstdError) as error:
+        raise DamagedFile(str(error)) from error
+    if member is not None and not has_ended:
+        raise DamagedFile("the file is cut short")
+
+
+def _inflate(member: Any, data: bytes, chunk_bytes: int) -> Iterator[bytes]:
+    if not isinstance(member, bz2.BZ2Decompressor):
+        text = member.decompress(data)
+        yield from (text[start : start + chunk_bytes] for start in range(0, len(text), chunk_bytes))
+        return
+    try:
+        yield member.decompress(data, chunk_bytes)
+        while not member.eof and not member.needs_input:
+            yield member.decompress(b"", chunk_bytes)
+    except OSError as error:
+        raise DamagedFile(str(error)) from error
+
+
+def _measure(file: pa.NativeFile, row: dict[str, Any]) -> list[tuple]:
+    size, digest, line_ends, last = 0, hashlib.md5(), 0, b"\n"
+    try:
+        for chunk in filter(None, unpacked_chunks(file, row["codec"])):
+            size += len(chunk)
+            digest.update(chunk)
+            line_ends += chunk.count(b"\n") + chunk.count(b"\r") - (last + chunk).count(b"\r\n")
+            last = chunk[-1:]
+    except DamagedFile:
+        return [(None, None, None)]
+    return [(size, digest.hexdigest(), line_ends + (last not in b"\r\n"))]
+
+
+def _pieces(piece_bytes: int, file: pa.NativeFile, row: dict[str, Any]) -> Iterator[tuple[int, bytes]]:
+    start, header = 0, None
+    if row.get("block_start") or row.get("block_end"):
+        start, end = _line_start(file, row["block_start"]), _line_start(file, row["block_end"] or file.size())
+        header = file.read_at(_line_start(file, 1), 0).rstrip(b"\r\n") if start else None
+        file = file.get_stream(start, end - start)
+        chunks = iter(partial(file.read, piece_bytes), b"")
+    else:
+        chunks = unpacked_chunks(file, row["codec"], piece_bytes)
+    for lines in _whole_lines(chunks, piece_bytes):
+        size = len(lines)
+        if header is None:
+            header, lines = (*_LINE_END.split(lines, maxsplit=1), b"")[:2]
+        if lines:
+            yield start, header + b"\n" + lines
+        start += size
+
+
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """The first position from ``position`` on at which a line begins, or else the end of the file."""
+    if position == 0:
+        return 0
+    for start in range(position - 1, file.size(), _PEEK_BYTES):
+        ending = _LINE_END.search(file.read_at(_PEEK_BYTES + 1, start))
+        if ending and ending.start() < _PEEK_BYTES:
+            return start + ending.end()
+    return file.size()
+
+
+def _whole_lines(chunks: Iterable[bytes], piece_bytes: int) -> Iterator[bytes]:
+    """The same bytes, cut only at the ends of lines. A CR at the end of a chunk may yet be followed by LF."""
+    pending, searched = bytearray(), 0
+    for chunk in chunks:
+        pending += chunk
+        if len(pending) >= piece_bytes:
+            if end := max(pending.rfind(b"\n", searched), pending.rfind(b"\r", searched, -1)) + 1:
+                yield bytes(pending[:end])
+                del pending[:end]
+            searched = max(0, len(pending) - 1)
+    if pending:
+        yield bytes(pending)
+
+
+def _read_files(files: DataFrame, folder: str | None, reader: Reader, added: str) -> DataFrame:
+    """Repeat each row, less its ``content``, for every tuple that ``reader`` makes. Vanished files give none."""
+    new = StructType.fromDDL(added)
+    carried, new_types = files.drop("content").schema, to_arrow_schema(new).types
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_folder(folder) if folder else (None, None)
+
+        def results(batch: pa.RecordBatch) -> Iterator[tuple]:
+            wanted = [name for name in ("path", "codec", "block_start", "block_end") if name in carried.names]
+            for place, row in enumerate(batch.select(wanted).to_pylist()):
+                try:
+                    if folder:
+                        file = store.open_input_file(f"{root}/{row['path']}")
+                    else:
+                        file = pa.BufferReader(batch["content"][place].as_buffer())
+                except FileNotFoundError:
+                    continue
+                with file:
+                    yield from ((place, *values) for values in reader(file, row))
+
+        for batch in batches:
+            for rows in _bounded_lists(results(batch)):
+                places, *columns = zip(*rows, strict=True)
+                repeated = batch.select(carried.names).take(list(places)).columns
+                yield pa.record_batch([*repeated, *map(pa.array, columns, new_types)], carried.names + new.names)
+
+    return files.mapInArrow(read, StructType([*carried, *new]).toNullable())
+
+
+def _bounded_lists(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     """Unpacked files are many times larger, so they are handed back in batches of bounded size."""
-    for batch in batches:
-        position = batch.schema.get_field_index("content")
-        field = batch.schema.field(position).with_nullable(True)
-        start, size, unpacked = 0, 0, []
-        for content, codec in zip(batch["content"], batch["codec"]):
-            unpacked.append(unpack_bytes(content.as_py(), codec.as_py()))
-            size += len(unpacked[-1] or b"")
-            end = start + len(unpacked)
-            if size >= OUTPUT_BATCH_BYTES or end == batch.num_rows:
-                yield batch[start:end].set_column(position, field, pa.array(unpacked, field.type))
-                start, size, unpacked = end, 0, []
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sys.getsizeof(row[-1])
+        if size >= OUTPUT_BATCH_BYTES:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered

@@ -7,6 +7,8 @@ from enum import StrEnum
 DEFAULT_POLL_SECONDS = 30
 DEFAULT_GAP_SECONDS = 10
 DEFAULT_DELIMITER = ","
+DEFAULT_BATCH_BYTES = 16 * 2**30
+ANY_PATH = "**"
 
 
 class InvalidOptions(ValueError):
@@ -34,7 +36,7 @@ class IngestOptions:
     """Settings shared by the live job and the backfill. They are validated on construction.
 
     Attributes:
-        input_path: The landing folder, or the Parquet log of uploads or lines.
+        input_path: The landing folder, a glob such as ``landing/*/*.csv``, or a Parquet log of uploads or lines.
         claim_dir: The ledger of files already processed. A new one replays everything.
         target_table: The existing catalog table that receives accepted rows.
         dead_letter_table: The table for rejected rows, created if needed.
@@ -49,8 +51,10 @@ class IngestOptions:
         quarantine_table: The table listing damaged files; by default named after the dead letters.
         shared_claims: Set when several jobs use ``claim_dir`` at the same time.
         released_only: Process only the files whose claims have been released, and no new ones.
-        hidden_files: In a landing folder, also read names that begin with ``_`` or ``.``, which by
-            convention are markers and unfinished uploads.
+        skip_hidden: In a landing folder, leave out files and folders whose names begin with ``_`` or ``.``.
+            Their number is logged.
+        max_batch_bytes: A backlog in a Parquet log is worked off in batches of at most this much input.
+        at_least_once: Accept tables that are not plain Parquet, in which a retry may repeat rows.
     """
 
     input_path: str
@@ -58,7 +62,7 @@ class IngestOptions:
     target_table: str
     dead_letter_table: str
     input_format: InputFormat = InputFormat.FOLDER
-    path_glob: str = "**"
+    path_glob: str = ANY_PATH
     poll_seconds: int = DEFAULT_POLL_SECONDS
     gap_seconds: int = DEFAULT_GAP_SECONDS
     delimiter: str = DEFAULT_DELIMITER
@@ -68,20 +72,30 @@ class IngestOptions:
     quarantine_table: str | None = None
     shared_claims: bool = False
     released_only: bool = False
-    hidden_files: bool = False
+    skip_hidden: bool = False
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES
+    at_least_once: bool = False
 
     def __post_init__(self) -> None:
         for name in ("input_path", "claim_dir", "target_table", "dead_letter_table", "delimiter"):
             if not getattr(self, name):
                 raise InvalidOptions(f"{name} must not be empty")
-        for name in ("poll_seconds", "gap_seconds"):
+        for name in ("poll_seconds", "gap_seconds", "max_batch_bytes"):
             if getattr(self, name) < 1:
                 raise InvalidOptions(f"{name} must be at least 1, not {getattr(self, name)}")
-        if self.input_format == InputFormat.FOLDER and re.search(r"[*?\[{]", self.input_path):
-            raise InvalidOptions("input_path must be a plain folder; give the pattern as path_glob")
+        if self.input_format == InputFormat.FOLDER and self.path_glob not in (ANY_PATH, self.folder_and_glob[1]):
+            raise InvalidOptions("give the pattern in input_path or as path_glob, not in both")
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.job_name):
             raise InvalidOptions(f"job_name {self.job_name!r} cannot be used in file names")
 
+    @property
+    def folder_and_glob(self) -> tuple[str, str]:
+        """The folder to watch, which ends before the first wildcard, and the pattern for the paths within it."""
+        wildcard = re.search(r"[^/]*[*?]", self.input_path)
+        if wildcard is None:
+            return self.input_path, self.path_glob
+        return self.input_path[: wildcard.start()] or ".", self.input_path[wildcard.start() :]
+
     @property
     def state_location(self) -> str:
         return self.state_dir or f"{self.claim_dir}/_jobs/{self.job_name}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.operators.unpacking import unpack
+from quayside.operators.unpacking import measure_files
 from quayside.sinks.tables import Table, ensure_table
 from quayside.storage.scratch import Cache
 
@@ -22,8 +22,10 @@ def quarantine_table(spark: SparkSession, name: str) -> Table:
     return ensure_table(spark, name, QUARANTINE_SCHEMA)
 
 
-def unpack_or_quarantine(uploads: DataFrame, table_name: str, batch: str, cache: Cache) -> DataFrame:
-    """Return the uploads unpacked, less the damaged ones, which are listed in the quarantine table."""
-    unpacked = cache(unpack(uploads))
-    quarantine_table(uploads.sparkSession, table_name).append(unpacked.where("content IS NULL"), batch)
-    return unpacked.where("content IS NOT NULL").drop("codec")
+def quarantine_damaged(
+    files: DataFrame, table_name: str, batch: str, cache: Cache, folder: str | None = None
+) -> DataFrame:
+    """Read the files through, list the damaged ones in the quarantine table, and return the others without content."""
+    measured = cache(measure_files(files, folder).drop("raw_md5", "line_count"))
+    quarantine_table(files.sparkSession, table_name).append(measured.where("raw_bytes IS NULL"), batch)
+    return measured.where("raw_bytes IS NOT NULL").drop("raw_bytes")

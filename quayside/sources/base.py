@@ -9,19 +9,12 @@ from quayside.storage.scratch import Cache
 
 
 class FileSource(ABC):
-    """Delivers *arrivals*: rows with ``upload_id``, ``path``, ``uploaded_at``, ``poll_ts`` and the data.
-
-    A poll is never divided between batches.
-    """
+    """Delivers *arrivals*: rows with ``upload_id``, ``path``, ``uploaded_at``, ``poll_ts`` and perhaps the data."""
 
     def __init__(self, spark: SparkSession, options: IngestOptions):
         self.spark = spark
         self.options = options
 
-    @abstractmethod
-    def stream(self) -> DataFrame:
-        """The arrivals as they come."""
-
     @abstractmethod
     def backlog(self) -> DataFrame:
         """All arrivals so far."""
@@ -30,14 +23,10 @@ class FileSource(ABC):
         """Whether two polls can be less than the gap apart."""
         return self.options.gap_seconds > self.options.poll_seconds
 
-    def screen(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
-        """Set aside the arrivals that must not even be claimed, and return the others."""
-        return arrivals
-
-    def uploads(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that stand for a file in the once-only rule."""
+    def candidates(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
+        """The arrivals that stand for a file in the once-only rule. Damaged files are set aside here."""
         return arrivals
 
     @abstractmethod
-    def records(self, arrivals: DataFrame, admitted: DataFrame, cache: Cache) -> DataFrame:
-        """The records of the ``admitted`` uploads, each with the columns of its row there."""
+    def records(self, arrivals: DataFrame, admitted: DataFrame, count: int, cache: Cache) -> DataFrame:
+        """The records of the ``count`` ``admitted`` uploads, each with the columns of its row there."""

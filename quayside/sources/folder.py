@@ -1,33 +1,34 @@
 """Real files in a landing folder."""
 
-import re
+import logging
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from quayside.functions.paths import matches_glob
-from quayside.operators.csv_records import parse_headers, parse_lines, scan_files
-from quayside.operators.skew import look_up_by_size
-from quayside.operators.unpacking import UNPACKED, codec_of
+from quayside.operators.csv_records import scan_pieces
+from quayside.operators.unpacking import UNPACKED, codec_of, cut_into_pieces
 from quayside.options import IngestOptions
-from quayside.sinks.quarantine import unpack_or_quarantine
+from quayside.sinks.quarantine import quarantine_damaged, quarantine_table
 from quayside.sources.base import FileSource
-from quayside.sources.hidden import FILE_SCHEMA, HiddenFiles
-from quayside.sources.parquet import WATCH_OPTIONS
+from quayside.sources.listing import list_files
 from quayside.storage.files import StorePath
 from quayside.storage.scratch import Cache
 
-WHOLE_FILE_BYTES = 8 * 2**20
+log = logging.getLogger(__name__)
+
+BLOCK_BYTES = 8 * 2**20
+TASK_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading this much.
+OPEN_COST_BYTES = 2**18
 
 
 class LandingFolder(FileSource):
-    """Watches a folder and its subfolders. A file's poll time is the ``clock`` of the batch that finds it.
+    """A folder and its subfolders. A file's poll time is the ``clock`` of the poll that admits it.
 
-    Files up to ``whole_file_bytes`` are read as one value, which needs no join. Larger ones arrive
-    without content and are read in parallel blocks once admitted, so no file has to fit in a worker.
-    Either kind is decompressed according to its extension.
+    Arrivals are only a listing, so a file that is unmatched or claimed is never opened. Plain files
+    are read in parallel blocks and compressed ones as streams, all in pieces of bounded size.
     """
 
     def __init__(
@@ -35,82 +36,53 @@ class LandingFolder(FileSource):
         spark: SparkSession,
         options: IngestOptions,
         clock: Callable[[], Column] = F.current_timestamp,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        block_bytes: int = BLOCK_BYTES,
     ):
         super().__init__(spark, options)
-        self._root = StorePath(spark, options.input_path).qualified().rstrip("/") + "/"
+        folder, self.glob = options.folder_and_glob
+        self.folder = StorePath(spark, folder).qualified()
         self._clock = clock
-        self._whole_file_bytes = whole_file_bytes
-
-    def stream(self) -> DataFrame:
-        return self._arrivals(lambda: self.spark.readStream)
+        self._block_bytes = block_bytes
 
     def backlog(self) -> DataFrame:
-        return self._arrivals(lambda: self.spark.read)
+        """The matching files that are there now, but for empty ones and those known to be damaged as they are."""
+        files = list_files(self.spark, self.folder, self.glob).where("size_bytes > 0")
+        files = files.withColumnRenamed("modified_at", "uploaded_at")
+        if self.options.skip_hidden:
+            is_hidden = F.col("path").rlike("(^|/)[_.]")
+            log.info("leaving out %d hidden files under %s", files.where(is_hidden).count(), self.folder)
+            files = files.where(~is_hidden)
+        if self.spark.catalog.tableExists(self.options.quarantine_name):
+            known = quarantine_table(self.spark, self.options.quarantine_name).read()
+            files = files.join(known, ["path", "size_bytes", "uploaded_at"], "left_anti")
+        return files.withColumns({"upload_id": F.xxhash64("path"), "poll_ts": self._clock(), "codec": codec_of("path")})
 
     def sessions_span_polls(self) -> bool:
         # After a restart or a slow batch, the next poll follows at once.
         return True
 
-    def screen(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
-        arrivals = cache(arrivals)
-        is_packed = (codec_of("path") != UNPACKED) & ~F.col("is_large")
-        any_packed, any_large = arrivals.select(F.bool_or(is_packed), F.bool_or("is_large")).first()
-        if not any_large:
-            # As a constant, the flag lets Spark drop the search for large files without another pass.
-            arrivals = arrivals.withColumn("is_large", F.lit(False))
-        if not any_packed:
+    def candidates(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
+        is_plain = F.col("codec") == UNPACKED
+        if not (tasks := self._tasks_for(arrivals.where(~is_plain))):
             return arrivals
-        unpacked = unpack_or_quarantine(arrivals.where(is_packed), self.options.quarantine_name, batch, cache)
-        return arrivals.where(~is_packed).unionByName(unpacked)
-
-    def records(self, arrivals: DataFrame, admitted: DataFrame, cache: Cache) -> DataFrame:
-        whole = arrivals.where("NOT is_large").select("upload_id", "content").join(admitted, "upload_id")
-        records = scan_files(whole, self.options.delimiter)
-        large = arrivals.where("is_large").select("upload_id", "path").join(admitted, "upload_id")
-        # One name per large file: a small part of the listing that Spark already holds for this poll.
-        paths = [row.path for row in large.select("path").collect()]
-        return records.unionByName(self._records_by_block(paths, large, cache)) if paths else records
-
-    def _arrivals(self, reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
-        listed = reader().format("binaryFile").schema(FILE_SCHEMA).options(**WATCH_OPTIONS, ignoreMissingFiles="true")
-        listed = listed.load(self._root)
-        whole = listed.where(F.col("length").between(1, self._whole_file_bytes))
-        large = listed.where(F.col("length") > self._whole_file_bytes).drop("content")
-        files = whole.unionByName(large, allowMissingColumns=True)
-        if self.options.hidden_files:
-            self.spark.dataSource.register(HiddenFiles)
-            files = files.unionByName(reader().format(HiddenFiles.name()).load(self._root))
-        return files.select(
-            F.xxhash64("path").alias("upload_id"),
-            self._relative(F.col("path")).alias("path"),
-            F.col("modificationTime").alias("uploaded_at"),
-            self._clock().alias("poll_ts"),
-            F.col("length").alias("size_bytes"),
-            F.isnull("content").alias("is_large"),
-            "content",
-        ).where(matches_glob("path", self.options.path_glob))
-
-    def _records_by_block(self, paths: list[str], files: DataFrame, cache: Cache) -> DataFrame:
-        literal_paths = [self._root + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        # The ids rise within a block, and the cache makes both uses below see the same ones.
-        lines = cache(
-            self.spark.read.text(literal_paths).select(
-                self._relative(location).alias("path"),
-                (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-                F.monotonically_increasing_id().alias("line_no"),
-                F.col("value").alias("line"),
-            )
-        )
-        first_lines = (
-            lines.where("in_first_block")
-            .groupBy("path")
-            .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
+        packed = arrivals.where(~is_plain).repartition(tasks, "path")
+        sound = quarantine_damaged(packed, self.options.quarantine_name, batch, cache, self.folder)
+        return arrivals.where(is_plain).unionByName(sound)
+
+    def records(self, arrivals: DataFrame, admitted: DataFrame, count: int, cache: Cache) -> DataFrame:
+        # The last block is open-ended, and a compressed file is one block.
+        last_start = f"IF(codec = '{UNPACKED}', size_bytes - 1, 0)"
+        next_start = f"block_start + {self._block_bytes}"
+        blocks = (
+            admitted.withColumn("codec", codec_of("path"))
+            .withColumn("block_start", F.expr(f"explode(sequence(0L, {last_start}, {self._block_bytes}L))"))
+            .withColumn("block_end", F.expr(f"IF({next_start} <= {last_start}, {next_start}, NULL)"))
+            .repartition(self._tasks_for(admitted), "path", "block_start")
         )
-        headers = cache(parse_headers(first_lines.join(files, "path"), self.options.delimiter))
-        headed = look_up_by_size(lines, headers, ["path"], spread_by="line_no").where("line_no != header_no")
-        return parse_lines(headed.drop("path", "in_first_block", "header_no", "header"), self.options.delimiter)
+        return scan_pieces(cut_into_pieces(blocks, self.folder), self.options.delimiter)
 
-    def _relative(self, location: Column) -> Column:
-        return F.substr(location, F.lit(len(self._root) + 1))
+    def _tasks_for(self, files: DataFrame) -> int:
+        """Rows that merely name files are small, so Spark cannot tell by itself how much work they are."""
+        work = files.select(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(math.ceil(work / TASK_BYTES), min(cores, math.ceil(work / self._block_bytes)))

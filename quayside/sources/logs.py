@@ -7,11 +7,13 @@ from quayside.functions.clock import poll_time
 from quayside.functions.lines import without_byte_order_mark
 from quayside.functions.paths import matches_glob
 from quayside.operators.admission import polled
-from quayside.operators.csv_records import parse_headers, parse_lines, scan_files
-from quayside.operators.skew import look_up_by_size
-from quayside.sinks.quarantine import unpack_or_quarantine
+from quayside.operators.csv_records import parse_headers, parse_lines, scan_files, scan_pieces
+from quayside.operators.skew import broadcast_if_few, look_up_by_size
+from quayside.operators.unpacking import codec_of, cut_into_pieces
+from quayside.sinks.quarantine import quarantine_damaged
 from quayside.sources.base import FileSource
 from quayside.sources.parquet import follow_parquet, spread
+from quayside.storage.files import StorePath
 from quayside.storage.scratch import Cache
 
 
@@ -21,15 +23,25 @@ class UploadLog(FileSource):
     schema = "upload_id bigint, path string, uploaded_at timestamp, content binary"
 
     def stream(self) -> DataFrame:
-        return self._arrivals(follow_parquet(self.spark, self.options.input_path, self.schema))
+        """The arrivals as they come."""
+        options = self.options
+        return self._arrivals(follow_parquet(self.spark, options.input_path, self.schema, options.max_batch_bytes))
+
+    def fits_one_batch(self) -> bool:
+        log = StorePath(self.spark, self.options.input_path)
+        return log.exists() and log.size_bytes() <= self.options.max_batch_bytes
 
     def backlog(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return self._arrivals(reader.parquet(self.options.input_path))
 
-    def records(self, arrivals: DataFrame, admitted: DataFrame, cache: Cache) -> DataFrame:
-        files = spread(arrivals.select("upload_id", "content")).join(admitted, "upload_id")
-        return scan_files(files, self.options.delimiter)
+    def records(self, arrivals: DataFrame, admitted: DataFrame, count: int, cache: Cache) -> DataFrame:
+        return scan_files(self._contents(arrivals, admitted, count), self.options.delimiter)
+
+    def _contents(self, arrivals: DataFrame, admitted: DataFrame, count: int) -> DataFrame:
+        """The list of admitted files goes to their bytes, which so need no shuffle."""
+        listed = broadcast_if_few(admitted.select("upload_id", "source", "poll_ts"), count)
+        return spread(arrivals.select("upload_id", "content")).join(listed, "upload_id")
 
     def _arrivals(self, log: DataFrame) -> DataFrame:
         return polled(log.where(matches_glob("path", self.options.path_glob)), self.options.poll_seconds)
@@ -38,8 +50,13 @@ class UploadLog(FileSource):
 class PackedUploadLog(UploadLog):
     """One row per upload, compressed as the extension of its path says."""
 
-    def screen(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
-        return unpack_or_quarantine(spread(arrivals), self.options.quarantine_name, batch, cache)
+    def candidates(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
+        files = spread(arrivals).withColumn("codec", codec_of("path"))
+        return quarantine_damaged(files, self.options.quarantine_name, batch, cache)
+
+    def records(self, arrivals: DataFrame, admitted: DataFrame, count: int, cache: Cache) -> DataFrame:
+        files = self._contents(arrivals, admitted, count).withColumn("codec", codec_of("source"))
+        return scan_pieces(cut_into_pieces(files), self.options.delimiter)
 
 
 class LineLog(UploadLog):
@@ -47,23 +64,22 @@ class LineLog(UploadLog):
 
     schema = "file_id bigint, line_no bigint, path string, uploaded_at timestamp, line string"
 
-    def screen(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
+    def candidates(self, arrivals: DataFrame, batch: str, cache: Cache) -> DataFrame:
         # Admission and parsing both need the first lines; one pass over the batch finds them.
-        cache(self.uploads(arrivals))
-        return arrivals
+        return cache(self._first_lines(arrivals)).withColumn("size_bytes", F.lit(None).cast("long"))
 
-    def uploads(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where((F.col("line_no") == 1) & matches_glob("path", self.options.path_glob))
-
-    def records(self, arrivals: DataFrame, admitted: DataFrame, cache: Cache) -> DataFrame:
+    def records(self, arrivals: DataFrame, admitted: DataFrame, count: int, cache: Cache) -> DataFrame:
         """Bring each header to its lines wherever they lie; a file is never gathered in one place."""
         header = without_byte_order_mark(F.any_value("line")).alias("header")
-        headers = self.uploads(arrivals).groupBy("upload_id").agg(header).join(admitted, "upload_id")
-        headers = cache(parse_headers(headers, self.options.delimiter).drop("header"))
+        headers = self._first_lines(arrivals).groupBy("upload_id").agg(header).join(admitted, "upload_id")
+        headers = cache(parse_headers(headers, self.options.delimiter).drop("header", "path", "size_bytes"))
         lines = spread(arrivals.where("line_no > 1").select("upload_id", "line_no", "line"))
         headed = look_up_by_size(lines, headers, ["upload_id"], spread_by="line_no").where("poll_ts IS NOT NULL")
         return parse_lines(headed, self.options.delimiter)
 
+    def _first_lines(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where((F.col("line_no") == 1) & matches_glob("path", self.options.path_glob))
+
     def _arrivals(self, log: DataFrame) -> DataFrame:
         poll_ts = poll_time("uploaded_at", self.options.poll_seconds)
         return log.withColumnRenamed("file_id", "upload_id").withColumn("poll_ts", poll_ts)

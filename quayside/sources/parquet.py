@@ -1,8 +1,9 @@
-"""Parquet tables, read whole or followed as a stream."""
+"""Parquet tables, read whole or followed as a stream of bounded batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.options import DEFAULT_BATCH_BYTES
 from quayside.storage.files import StorePath
 
 # By default Spark's file stream passes over files a week older than the newest it has seen.
@@ -19,10 +20,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks > 1 and tasks >= 2 * scan.rdd.getNumPartitions() else scan
 
 
-def follow_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that are at ``path`` or come to be there, as a stream."""
+def follow_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that are at ``path`` or come to be there, as a stream of bounded batches."""
     if StorePath(spark, path).is_file():
         # The file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(path)
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS, maxBytesPerTrigger=max_batch_bytes).parquet(path)

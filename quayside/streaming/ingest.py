@@ -1,12 +1,11 @@
 """The ingestion job: admit each file once, read it by its header, deduplicate, load or dead-letter."""
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.paths import file_name
-from quayside.operators.admission import first_per_key
+from quayside.operators.admission import first_per_key, with_file_key
 from quayside.operators.csv_records import first_per_poll, keyed_by_content
 from quayside.operators.json_records import stamp_source
 from quayside.operators.sessions import Sessions
@@ -18,7 +17,7 @@ from quayside.sources.logs import LineLog, PackedUploadLog, UploadLog
 from quayside.storage.claims import ClaimLedger, claims_for
 from quayside.storage.progress import JobState
 from quayside.storage.scratch import Cache, caching
-from quayside.streaming.job import StreamJob
+from quayside.streaming.polls import FolderPolls, LogPolls
 from quayside.streaming.recent import Period, RecentFingerprints
 
 SOURCES = {
@@ -29,8 +28,8 @@ SOURCES = {
 }
 
 
-class IngestJob(StreamJob):
-    """Loads arriving CSV files into a table. Run it with ``start``, ``catch_up`` or ``backfill``.
+class IngestJob:
+    """Loads arriving CSV files into a table. Run it with ``start``, ``catch_up``, ``close`` or ``backfill``.
 
     A batch fixes its list of files, appends to the target, appends to the dead letters and only then
     claims the files. Every one of these steps is safe to repeat, so a crash between any two neither
@@ -49,51 +48,80 @@ class IngestJob(StreamJob):
         sink: FailSafeSink | None = None,
         ledger: ClaimLedger | None = None,
     ):
-        super().__init__(JobState(spark, options.state_location, options.job_name), options.poll_seconds)
         self.options = options
-        self.sink = sink or FailSafeSink.open(spark, options.target_table, options.dead_letter_table)
-        self.source = source or SOURCES[options.input_format](spark, options)
+        self.state = JobState(spark, options.state_location, options.job_name)
+        tables = options.target_table, options.dead_letter_table
+        self.sink = sink or FailSafeSink.open(spark, *tables, at_least_once=options.at_least_once)
+        self.source = source = source or SOURCES[options.input_format](spark, options)
         self.ledger = ledger or ClaimLedger(spark, options.claim_dir)
         sessions = Sessions(options.gap_seconds, time="poll_ts", ties=["source"])
         self._recent = RecentFingerprints(self.state, sessions)
+        pace = self.state, options.poll_seconds
+        if isinstance(source, LandingFolder):
+            self._handle = self._ingest_listed
+            self._polls = FolderPolls(source.backlog, self._handle, self.ledger.is_drafted, *pace)
+        else:
+            self._handle = self._ingest
+            self._polls = LogPolls(source.stream, self._handle, *pace, source.fits_one_batch)
+
+    def start(self) -> StreamingQuery:
+        """Run as an endless service that polls at the job's interval."""
+        return self._polls.start()
 
-    def stream(self) -> DataFrame:
-        return self.source.stream()
+    def catch_up(self) -> list[str]:
+        """Process what has arrived since the last run, and return the batches' names.
+
+        The newest poll of a log may still be growing, and waits for a later run.
+        """
+        return self._polls.catch_up()
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._ingest(rows, self.state.batch_name(batch_id), batch_id if self.source.sessions_span_polls() else None)
+    def close(self) -> list[str]:
+        """Like ``catch_up``, for an input whose newest poll is known to be whole."""
+        return self._polls.close()
 
     def backfill(self) -> None:
         """Load all unclaimed files as one batch job, as if a single poll had found them.
 
         Calling it again after a failure finishes that backfill instead of beginning another.
         """
-        names = (self.state.batch_name(f"backfill-{number}") for number in itertools.count(1))
-        batch = next(name for name in names if not self.state.is_done(name))
-        self._ingest(self.source.backlog().withColumn("poll_ts", F.current_timestamp()), batch, step=None)
+        batch = self.state.batch_name(f"backfill-{self.state.first_undone('backfill')}")
+        self._handle(self.source.backlog().withColumn("poll_ts", F.current_timestamp()), batch, None)
         self.state.mark_done(batch)
 
+    def _ingest_listed(self, listing: DataFrame, batch: str, step: int | None) -> bool:
+        """Narrow a folder's listing by the claims before any file is opened. Returns whether there was work."""
+        with caching() as cache:
+            files = with_file_key(listing, self.options.file_identity)
+            files = cache(self._only_wanted(self.ledger.unclaimed(cache(files))))
+            if files.isEmpty() and not self.ledger.is_drafted(batch):
+                return False
+            self._ingest(files, batch, step)
+        return True
+
     def _ingest(self, arrivals: DataFrame, batch: str, step: int | None) -> None:
-        """Process one batch. ``step`` is its place in the stream, if sessions reach from poll to poll."""
+        """Process one batch. ``step`` is its place among the polls; a backfill has none."""
         with caching() as cache:
-            arrivals = self.source.screen(arrivals, batch, cache)
-            claims = self._admit(self.source.uploads(arrivals), batch, cache)
+            claims = self._admit(self.source.candidates(arrivals, batch, cache), batch, cache)
             if not (polls := Period.of(claims, "claimed_at")):
                 return
-            admitted = claims.select(
-                "upload_id", file_name("file_path").alias("source"), F.col("claimed_at").alias("poll_ts")
-            )
-            records = keyed_by_content(self.source.records(arrivals, admitted, cache))
-            survivors = first_per_poll(records) if step is None else self._recent.pass_new(records, polls, step, cache)
+            admitted = claims.selectExpr("upload_id", "file_path AS path", "size_bytes", "claimed_at AS poll_ts")
+            admitted = admitted.withColumn("source", file_name("path"))
+            records = keyed_by_content(self.source.records(arrivals, admitted, polls.rows, cache))
+            if step is not None and self.source.sessions_span_polls():
+                survivors = self._recent.pass_new(records, polls, step, cache)
+            else:
+                survivors = first_per_poll(records)
             self.sink.write(stamp_source(survivors), batch)
         self.ledger.publish(batch)
         self.ledger.compact()
 
     def _admit(self, uploads: DataFrame, batch: str, cache: Cache) -> DataFrame:
         # The ledger looks at the candidates more than once, which must not read the files again.
-        wanted = cache(claims_for(first_per_key(uploads, identity=self.options.file_identity), self.options.job_name))
-        if self.options.released_only:
-            wanted = wanted.join(self.ledger.released(), "file_key", "left_semi")
+        firsts = first_per_key(uploads, "size_bytes", identity=self.options.file_identity)
+        wanted = self._only_wanted(cache(claims_for(firsts, self.options.job_name)))
         if self.options.shared_claims:
             return self.ledger.contend(wanted, batch)
         return self.ledger.draft(self.ledger.unclaimed(wanted), batch)
+
+    def _only_wanted(self, files: DataFrame) -> DataFrame:
+        return files.join(self.ledger.released(), "file_key", "left_semi") if self.options.released_only else files

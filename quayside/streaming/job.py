@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.options import DEFAULT_POLL_SECONDS
-from quayside.session import overriding
 from quayside.storage.progress import JobState
 
 # Receives rows and the name of their batch; ``Table.append`` is one. It must be safe to repeat.
@@ -17,8 +16,6 @@ Output = Callable[[DataFrame, str], object]
 class StreamJob(ABC):
     """A checkpointed query that hands each micro-batch to ``process``, which must be safe to repeat."""
 
-    output_mode = "append"
-
     def __init__(self, state: JobState, poll_seconds: int = DEFAULT_POLL_SECONDS):
         self.state = state
         self._poll_seconds = poll_seconds
@@ -31,10 +28,6 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Write the results of one micro-batch."""
 
-    def settings(self) -> dict[str, str]:
-        """Spark settings that apply to this query alone."""
-        return {}
-
     def start(self) -> StreamingQuery:
         """Run as an endless service that polls at the job's interval."""
         return self._start(processingTime=f"{self._poll_seconds} seconds")
@@ -45,8 +38,14 @@ class StreamJob(ABC):
         query.awaitTermination()
         return [self.state.batch_name(done.batchId) for done in query.recentProgress if "addBatch" in done.durationMs]
 
+    def has_interrupted_batch(self) -> bool:
+        """Whether the checkpoint has a batch that was planned but is not complete."""
+        planned, complete = (
+            max(map(int, filter(str.isdigit, (self.state.folder / log).names())), default=-1)
+            for log in ("offsets", "commits")
+        )
+        return planned > complete
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        rows = self.stream()
-        writer = rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self.process)
-        with overriding(rows.sparkSession, self.settings()):
-            return writer.start(checkpointLocation=str(self.state.folder))
+        writer = self.stream().writeStream.trigger(**trigger).foreachBatch(self.process)
+        return writer.start(checkpointLocation=str(self.state.folder))

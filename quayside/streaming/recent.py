@@ -15,16 +15,17 @@ from quayside.storage.scratch import Cache
 
 @dataclass(frozen=True)
 class Period:
-    """The earliest and the newest time of a batch."""
+    """The earliest and the newest time of a batch, and its number of rows."""
 
     start_micros: int
     end_micros: int
+    rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> Period | None:
         """None if there are no rows."""
-        start, end = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        return None if start is None else cls(start, end)
+        start, end, count = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.count("*")).first()
+        return None if start is None else cls(start, end, count)
 
     def before_start(self, seconds: int) -> Column:
         return F.timestamp_micros(F.lit(self.start_micros - seconds * MICROS))

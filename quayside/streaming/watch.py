@@ -1,59 +1,52 @@
 """The two halves of the file source as jobs of their own: announcing paths and admitting names."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.functions.paths import matches_glob
-from quayside.operators.admission import first_per_key, first_upload
+from quayside.operators.admission import first_per_key
+from quayside.options import FileIdentity
 from quayside.storage.claims import ClaimLedger, claims_for
 from quayside.storage.progress import JobState
-from quayside.streaming.job import Output, StreamJob
+from quayside.streaming.job import Output
+from quayside.streaming.polls import LogPolls
 
 
-class PathWatch(StreamJob):
-    """Announces each path that matches a glob once, with its ``poll_ts`` and ``size_bytes``.
+class FileGate(LogPolls):
+    """Passes on the claim of each file once, across polls, restarts and earlier runs.
 
-    The announced paths live in Spark's state store. ``uploads`` is a stream as ``polled`` returns it.
+    ``uploads`` is a stream as ``polled`` returns it.
     """
 
-    output_mode = "update"
-
-    def __init__(self, uploads: DataFrame, glob: str, state: JobState, announced: Output):
-        super().__init__(state)
-        self._uploads = uploads.where(matches_glob("path", glob))
-        self._announced = announced
-
-    def stream(self) -> DataFrame:
-        # A path is updated by every later upload as well, but only in its first batch has it one batch time.
-        return (
-            self._uploads.withColumn("batch_time", F.current_timestamp())
-            .groupBy("path")
-            .agg(first_upload("size_bytes").alias("upload"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .select("path", "upload.poll_ts", "upload.size_bytes")
-        )
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        if not self._announced(rows, self.state.batch_name(batch_id)):
-            # The output had this batch already, but the state advances only when it is computed.
-            rows.count()
-
-
-class FileGate(StreamJob):
-    """Passes on the claim of each file name once, across polls, restarts and earlier runs."""
-
-    def __init__(self, uploads: DataFrame, ledger: ClaimLedger, state: JobState, admitted: Output):
-        super().__init__(state)
-        self._uploads = uploads
+    def __init__(
+        self,
+        uploads: DataFrame,
+        ledger: ClaimLedger,
+        state: JobState,
+        admitted: Output,
+        identity: FileIdentity = FileIdentity.STEM,
+    ):
+        listed = uploads.select("upload_id", "path", "uploaded_at", "poll_ts", "size_bytes")
+        super().__init__(lambda: listed, self._admit, state)
         self._ledger = ledger
         self._admitted = admitted
+        self._identity = identity
 
-    def stream(self) -> DataFrame:
-        return self._uploads.select("upload_id", "path", "uploaded_at", "poll_ts")
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch = self.state.batch_name(batch_id)
-        wanted = claims_for(first_per_key(rows), self.state.job_name)
+    def _admit(self, uploads: DataFrame, batch: str, step: int) -> None:
+        wanted = claims_for(first_per_key(uploads, "size_bytes", identity=self._identity), self.state.job_name)
         self._admitted(self._ledger.draft(self._ledger.unclaimed(wanted), batch), batch)
         self._ledger.publish(batch)
         self._ledger.compact()
+
+
+class PathWatch(FileGate):
+    """Announces each path that matches a glob once, with its ``poll_ts`` and ``size_bytes``.
+
+    The announced paths lie in a ledger of the job's own, so memory does not grow with them.
+    """
+
+    def __init__(self, uploads: DataFrame, glob: str, state: JobState, announced: Output):
+        def announce(claims: DataFrame, batch: str) -> None:
+            announced(claims.selectExpr("file_path AS path", "claimed_at AS poll_ts", "size_bytes"), batch)
+
+        ledger = ClaimLedger(uploads.sparkSession, state.folder / "announced")
+        super().__init__(uploads.where(matches_glob("path", glob)), ledger, state, announce, FileIdentity.PATH)

@@ -2,14 +2,18 @@
 
 import bz2
 import gzip
+import json
 import zlib
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import zstandard
 
+from tests.model.jobs import Upload
+
 START = datetime(2025, 3, 3, tzinfo=UTC)
 DAY = 86_400
 BOM = b"\xef\xbb\xbf"
@@ -28,6 +32,7 @@ COLUMNS = {
         "arrival_ts": TIME,
         "delivered_at": TIME,
     },
+    "typed_envelopes": {"envelope_id": LONG, "source": TEXT, "payload": TEXT},
     "file_claims": {"lock_name": TEXT, "claim_dir": TEXT, "claimed_at": TIME, "held": pa.bool_()},
     "target_rows": dict.fromkeys(["source", "first", "second", "third"], TEXT),
     "dead_letters": {"table_row": TEXT, "failure_reason": TEXT},
@@ -125,6 +130,17 @@ LANDING_FILES = [
     ("g/d3/again.csv", 2 * DAY + 99, PEOPLE),
 ]
 
+# In the first poll, each upload but the first overturns what the earlier ones would have decided.
+OVERTURNING = [
+    ("x/y/b.csv", 1, b"first\nhigher path\n"),
+    ("x/x/b.csv", 2, b"first\nolder version\n"),
+    ("x/x/b.csv", 3, b"first\nshared\nown\n"),
+    ("x/x/a.csv", 4, b"first\nshared\n"),
+    ("x/x/a.csv", 40, b"first\nclaimed\n"),
+    ("x/x/c.csv", 41, b"first\nshared\n"),
+]
+CUT_POLLS = SimpleNamespace(landing_files=[Upload(*row) for row in numbered_uploads(OVERTURNING)], file_claims=[])
+
 PACKED_FILES = [
     ("p/a.csv.gz", 1, gzip.compress(PEOPLE)[:-9]),
     ("p/a.csv.bz2", 2, bz2.compress(PEOPLE)),
@@ -199,6 +215,26 @@ def _envelopes():
     return [(1000 - i, *row[:3], at(row[3]), at(row[4])) for i, row in enumerate(rows)]
 
 
+def _typed_envelopes():
+    numbers = ["+07", " -0 ", "1.005", "-1.005", "5E-3", "1e999", "1e-999999999", ".5", "5.", "1\n", "NaN", "٣", "1d"]
+    numbers += ["9999999999.994", "9999999999.995", str(2**31), str(-(2**31)), str(2**63 - 1), str(2**63)]
+    numbers += ["", " ", None]
+    clock = ["T02:30:00", " 02:30:00.5Z", "T23:59:59.123456-05:30", "T24:00:00", "T00:00:60", "T10:15", "t10:15:00", ""]
+    values = {
+        **dict.fromkeys(["order_no", "quantity", "price", "weight", "buyer"], numbers),
+        "paid": ["TRUE", " false", True, "yes", "1", "t", "falſe", ""],
+        "ordered_on": ["2024-02-29", "2025-02-29", "2025-3-4", "1500-01-01", "0000-01-01", "2025-03-04\t", " ", None],
+        "sent_at": [day + time for day in ("2025-03-30", "1969-12-31", "2025-02-30") for time in clock],
+        "Price": [1.5, [1]],
+        "other": ["x"],
+    }
+    order = {"order_no": 1, "ordered_on": "2025-03-03"}
+    payloads = [json.dumps({**order, name: value}) for name, tried in values.items() for value in tried]
+    payloads += ["{}", '{"order_no":"x","weight":"y"}', '{"order_no":"x","ordered_on":"y","paid":0}']
+    payloads += ['{"paid":1,"PAID":2}']
+    return [(number, "orders.json", payload) for number, payload in enumerate([*payloads, payloads[0], "{"])]
+
+
 def _bulk_lines():
     rows = [
         (file_id, number, path, at(seconds), line)
@@ -219,6 +255,7 @@ TABLES = {
     "packed_files": numbered_uploads(PACKED_FILES),
     "bulk_lines": _bulk_lines(),
     "envelopes": _envelopes(),
+    "typed_envelopes": _typed_envelopes(),
     "file_claims": [
         ("people-copy.lock", "main", at(-9), True),
         ("people.lock", "main", at(-9), False),
@@ -269,6 +306,7 @@ TABLES = {
         *[_attempt(2, 1, [("first", "a")], None)] * 2,
         _attempt(2, 4, [None, ("first", '"\n')], []),
         _attempt(3, 1, [], [(None, None, None), ("Invalid", "", ""), None]),
+        *[_attempt(length, 1, [], [("timeout", None, "\U0001f600" * length)]) for length in (32, 33)],
         _attempt(4, 2, [], [None, ("notImplemented", None, None)]),
         _attempt(5, 2, [], [None, ("notImplemented", None, None)]),
     ],

@@ -2,18 +2,23 @@
 
 import dataclasses
 import logging
+import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quayside import IngestJob, IngestOptions
+from quayside.concurrency import run_together
 from quayside.options import FileIdentity, InvalidOptions
-from quayside.plans.drills import CrashingTable, CrashPlan, PlannedCrash, catch_up_despite
+from quayside.plans.drills import CrashingTable, CrashPlan, ObjectStorePath, PlannedCrash, catch_up_despite
 from quayside.plans.workspace import stored_outcomes
+from quayside.session import overriding
 from quayside.sinks.failsafe import FailSafeSink
 from quayside.sinks.tables import MissingTable, ParquetTable
+from quayside.storage.claims import ClaimLedger
 from tests import awkward
 from tests.model import jobs, rules
-from tests.support import Log, assert_same_rows, files_under, load_tables
+from tests.support import Log, assert_same_rows, files_under, load_tables, physical_plan
 
 
 @pytest.fixture
@@ -32,7 +37,7 @@ def loaded(sink):
 
 @pytest.mark.parametrize(
     ("name", "value"),
-    [("poll_seconds", 0), ("gap_seconds", -1), ("delimiter", ""), ("job_name", "../x"), ("input_path", "landing/*")],
+    [("poll_seconds", 0), ("gap_seconds", -1), ("delimiter", ""), ("job_name", "../x"), ("max_batch_bytes", 0)],
 )
 def test_bad_options_are_refused(name, value):
     with pytest.raises(InvalidOptions, match=name):
@@ -51,12 +56,12 @@ def test_without_its_target_the_job_creates_nothing(spark, workspace, log):
 def test_rejections_are_logged_and_a_restart_writes_nothing(spark, workspace, sink, log, caplog):
     log.upload(("a.csv", 1, b"first\nx\n"), ("b.csv", 1, b"fifth\ny\n"))
     with caplog.at_level(logging.WARNING):
-        assert len(IngestJob(spark, workspace.options(log.path)).catch_up()) == 1
+        assert len(IngestJob(spark, workspace.options(log.path)).close()) == 1
     assert 'unknown_field:fifth {"fifth":"y","source":"b.csv"}' in caplog.text
 
     before = files_under(workspace.path("tables"))
-    assert IngestJob(spark, workspace.options(log.path)).catch_up() == []
-    IngestJob(spark, workspace.options(log.path, job_name="fresh")).catch_up()
+    assert IngestJob(spark, workspace.options(log.path)).close() == []
+    IngestJob(spark, workspace.options(log.path, job_name="fresh")).close()
     assert files_under(workspace.path("tables")) == before
 
 
@@ -64,15 +69,77 @@ def test_one_batch_per_poll_gives_the_same_tables(spark, workspace, sink, log, a
     tables = load_tables(awkward_dir)
     for _, uploads in sorted(rules.grouped(tables.landing_files, rules.poll_of).items()):
         log.add(uploads)
-        IngestJob(spark, workspace.options(log.path), sink=sink).catch_up()
+        IngestJob(spark, workspace.options(log.path), sink=sink).close()
     assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(tables))
 
 
+def test_a_backlog_in_batches_of_one_upload_gives_the_same_tables(spark, workspace, sink, log):
+    for upload in awkward.CUT_POLLS.landing_files:
+        log.add([upload])
+    batches = IngestJob(spark, workspace.options(log.path, max_batch_bytes=1)).close()
+    assert len(batches) == len(awkward.CUT_POLLS.landing_files) + 1
+    assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(awkward.CUT_POLLS))
+
+
+def test_a_held_poll_survives_restarts_and_a_close_that_fails(spark, workspace, sink, log):
+    options = workspace.options(log.path)
+    for name in "ba":
+        log.upload((f"{name}.csv", 1, b"first\nx\n"))
+        IngestJob(spark, options).catch_up()
+        assert loaded(sink).isEmpty()
+    failing = CrashingTable(spark, options.target_table, CrashPlan("target"), "target")
+    with pytest.raises(PlannedCrash):
+        IngestJob(spark, options, sink=FailSafeSink(failing, sink.dead_letters)).close()
+    log.upload(("a.csv", 99, b"first\ny\n"), ("c.csv", 99, b"first\nx\n"))
+    IngestJob(spark, options).close()
+    assert_same_rows(loaded(sink), [("a.csv", "x"), ("c.csv", "x")])
+
+
+def test_the_endless_service_writes_the_last_poll_once_the_log_is_quiet(spark, workspace, sink, log):
+    log.upload(("a.csv", 1, b"first\nx\n"))
+    job = IngestJob(spark, workspace.options(log.path, poll_seconds=1, gap_seconds=1))
+    service, deadline = job.start(), time.monotonic() + 120
+    try:
+        while job.ledger.next_number() == 1 and time.monotonic() < deadline:
+            service.awaitTermination(0.2)
+    finally:
+        service.stop()
+    assert_same_rows(loaded(sink), [("a.csv", "x")])
+
+
+def test_the_bytes_of_uploads_are_not_shuffled(spark, workspace, sink, log):
+    class InspectingSink(FailSafeSink):
+        def write(self, records, batch):
+            plans.append(physical_plan(records))
+
+    plans = []
+    log.upload(("a.csv", 1, b"first\nx\n"))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        IngestJob(spark, workspace.options(log.path), sink=InspectingSink(sink.target, sink.dead_letters)).backfill()
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning(upload_id" not in plans[0]
+
+
+@pytest.mark.parametrize("shared_claims", [False, True])
+def test_crashes_and_races_are_harmless_without_an_atomic_rename(spark, workspace, sink, log, shared_claims):
+    def run(name, plan):
+        options = workspace.options(log.path, job_name=name, shared_claims=shared_claims)
+        ledger = ClaimLedger(spark, ObjectStorePath(spark, options.claim_dir, plan))
+        for _ in range(len(plan.pending)):
+            with pytest.raises(StreamingQueryException, match="planned crash"):
+                IngestJob(spark, options, ledger=ledger).close()
+        IngestJob(spark, options, ledger=ledger).close()
+
+    log.add(awkward.CUT_POLLS.landing_files)
+    runs = [lambda: run("a", CrashPlan("draft", "entry")), lambda: run("b", CrashPlan())]
+    run_together(spark, runs if shared_claims else runs[:1])
+    assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(awkward.CUT_POLLS))
+
+
 def test_suppressed_records_prolong_a_session_across_restarts(spark, workspace, sink, log):
     for second in (100, 108, 116, 126):
         # The stray byte is made up for the test: a failed line must never merge with another.
         log.upload((f"{second}.csv", second, b"first\nx\n\xff"))
-        IngestJob(spark, workspace.options(log.path, poll_seconds=2), sink=sink).catch_up()
+        IngestJob(spark, workspace.options(log.path, poll_seconds=2), sink=sink).close()
     assert_same_rows(loaded(sink), [("100.csv", "x"), ("126.csv", "x")])
     assert sink.dead_letters.read().count() == 4
 
@@ -100,7 +167,7 @@ def test_a_batch_is_recomputed_when_its_executor_is_lost_between_the_writes(spar
             return super().append(rows, batch)
 
     losing = FailSafeSink(sink.target, TableOnLostExecutor(spark, sink.dead_letters.name))
-    IngestJob(spark, workspace.options(f"{awkward_dir}/landing_files.parquet"), sink=losing).catch_up()
+    IngestJob(spark, workspace.options(f"{awkward_dir}/landing_files.parquet"), sink=losing).close()
     assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(load_tables(awkward_dir)))
 
 
@@ -116,17 +183,17 @@ def test_a_backfill_claims_only_after_writing_and_is_finished_by_the_next(spark,
     IngestJob(spark, options).backfill()
     assert_same_rows(loaded(sink), [("a.csv", "x")])
     IngestJob(spark, options).backfill()
-    IngestJob(spark, options).catch_up()
+    IngestJob(spark, options).close()
     assert_same_rows(loaded(sink), [("a.csv", "x"), ("c.csv", "y")])
 
 
 def test_a_released_file_is_read_again_and_claimed_again(spark, workspace, sink, log):
     options = workspace.options(log.path)
     log.upload(("a.csv", 1, b"first\nx\n"), ("b.csv", 1, b"first\ny\n"))
-    IngestJob(spark, options).catch_up()
+    IngestJob(spark, options).close()
     workspace.ledger().release(spark.createDataFrame([("a",), ("unknown",)], "file_key string"))
     log.upload(("new.csv", 99, b"first\nz\n"))
-    IngestJob(spark, dataclasses.replace(options, job_name="replay", released_only=True)).catch_up()
+    IngestJob(spark, dataclasses.replace(options, job_name="replay", released_only=True)).close()
     assert_same_rows(loaded(sink), [("a.csv", "x"), ("a.csv", "x"), ("b.csv", "y")])
     claims = workspace.ledger().claims().select("file_key", "job", "held")
     assert_same_rows(claims, [("a", "replay", True), ("b", "ingest", True)])
@@ -134,5 +201,5 @@ def test_a_released_file_is_read_again_and_claimed_again(spark, workspace, sink,
 
 def test_identity_by_path_keeps_equal_names_apart(spark, workspace, sink, log):
     log.upload(("x/a.csv", 1, b"first\n1\n"), ("y/a.csv", 1, b"first\n2\n"), ("x/a.csv", 99, b"first\n3\n"))
-    IngestJob(spark, workspace.options(log.path, file_identity=FileIdentity.PATH)).catch_up()
+    IngestJob(spark, workspace.options(log.path, file_identity=FileIdentity.PATH)).close()
     assert_same_rows(loaded(sink), [("a.csv", "1"), ("a.csv", "2")])

@@ -1,21 +1,37 @@
 """The job on real files. The damaged ones are made up for the tests."""
 
+import bz2
 import gzip
+import logging
 import os
+import random
 import time
+import tracemalloc
+import zlib
+from functools import partial
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
+import zstandard
 from pyspark.sql import functions as F
 
 from quayside import IngestJob
-from quayside.operators import skew
-from quayside.options import InputFormat
+from quayside.audits.landing import landing_status
+from quayside.operators import unpacking
+from quayside.options import InputFormat, InvalidOptions
+from quayside.plans.drills import CrashPlan, catch_up_despite
 from quayside.plans.workspace import stored_outcomes
 from quayside.sinks.quarantine import quarantine_table
 from quayside.sources.folder import LandingFolder
 from tests.model import jobs
-from tests.support import assert_same_rows, load_tables
+from tests.support import assert_same_rows, files_under, load_tables
+
+PACKERS = {
+    ".gz": partial(gzip.compress, compresslevel=1),
+    ".bz2": partial(bz2.compress, compresslevel=1),
+    ".deflate": partial(zlib.compress, level=1),
+    ".zst": zstandard.compress,
+}
 
 
 @pytest.fixture
@@ -29,8 +45,8 @@ def landing(tmp_path):
 def make_job(spark, workspace, landing):
     workspace.create_target()
 
-    def make(source_settings=None, **settings):
-        options = workspace.options(str(landing), input_format=InputFormat.FOLDER, **settings)
+    def make(source_settings=None, glob="", **settings):
+        options = workspace.options(f"{landing}/{glob}", input_format=InputFormat.FOLDER, **settings)
         return IngestJob(spark, options, source=LandingFolder(spark, options, **source_settings or {}))
 
     return make
@@ -92,53 +108,113 @@ def test_a_backfill_picks_up_a_file_that_was_repaired_in_place(make_job, landing
     assert_same_rows(loaded(job), [("a.csv.gz", "repaired")])
 
 
-def test_a_large_damaged_file_holds_up_its_batch_until_it_is_repaired(make_job, landing):
-    job, packed = make_job({"whole_file_bytes": 20}), gzip.compress(b"first\nrepaired\n")
-    place(landing, "a.csv.gz", packed[:-12])
-    place(landing, "b.csv", b"first\nplain\n")
-    with pytest.raises(StreamingQueryException, match="a.csv.gz"):
-        job.catch_up()
-    assert loaded(job).isEmpty()
-    place(landing, "a.csv.gz", packed)
+def test_damaged_files_of_every_codec_and_size_are_quarantined_once_while_others_load(spark, make_job, landing):
+    damaged = []
+    for extension, pack in PACKERS.items():
+        place(landing, f"sound{extension}.csv{extension}", pack(f"first\n{extension}\n".encode()))
+        for size in (100, 9 * 2**20):
+            damaged.append((f"cut-{size}{extension}",))
+            place(landing, *damaged[-1], pack(random.randbytes(size))[:-9])
+    job = make_job()
+    assert len(job.catch_up()) == 1 and job.catch_up() == []
+    assert_same_rows(loaded(job).select("first"), [(extension,) for extension in PACKERS])
+    assert_same_rows(quarantine_table(spark, job.options.quarantine_name).read().select("path"), damaged)
+
+
+def test_paths_that_were_empty_or_damaged_are_looked_at_again(make_job, landing):
+    job, packed = make_job(glob="*.csv*"), gzip.compress(b"first\nrepaired\n")
+    for path, content in {"a.csv": b"", "b.csv.gz": packed[:-4], "c.txt": b"first\nc\n"}.items():
+        place(landing, path, content)
+    job.catch_up()
+    place(landing, "a.csv2", b"first\nhigher path\n")
+    expected = {"a.csv": "empty", "a.csv2": "pending", "b.csv.gz": "damaged", "c.txt": "unmatched"}
+    assert_same_rows(landing_status(job.source, job.ledger).select("path", "status"), expected.items())
+
+    place(landing, "a.csv", b"first\nfilled\n")
+    place(landing, "b.csv.gz", packed)
+    job.catch_up()
+    assert_same_rows(loaded(job), [("a.csv", "filled"), ("b.csv.gz", "repaired")])
+    expected |= {"a.csv": "admitted", "a.csv2": "claimed", "b.csv.gz": "admitted"}
+    assert_same_rows(landing_status(job.source, job.ledger).select("path", "status"), expected.items())
+
+
+def test_claimed_and_unmatched_files_are_never_opened(make_job, landing, monkeypatch):
+    place(landing, "x/old.gz", gzip.compress(b"first\nold\n"))
+    make_job().catch_up()
+    for path in ("x/new.csv", "x/old.csv", "y/elsewhere.gz", "x/too/deep.gz"):
+        place(landing, path, b"first\nnew\n")
+    opened, read_files = [], unpacking._read_files
+
+    def read_and_note(files, *how):
+        opened.extend(row.path for row in files.collect())
+        return read_files(files, *how)
+
+    monkeypatch.setattr(unpacking, "_read_files", read_and_note)
+    job = make_job(glob="x*/*", job_name="fresh")
     job.catch_up()
-    assert_same_rows(loaded(job), [("a.csv.gz", "repaired"), ("b.csv", "plain")])
+    state = files_under(job.options.claim_dir)
+    assert job.catch_up() == [] and files_under(job.options.claim_dir) == state
+    assert opened == ["x/new.csv"]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
-def test_reading_by_blocks_changes_no_row(make_job, landing, awkward_dir, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_a_pattern_is_given_in_one_place(make_job):
+    with pytest.raises(InvalidOptions, match="not in both"):
+        make_job(glob="*/*", path_glob="*.csv")
+
+
+@pytest.mark.parametrize("extension", PACKERS)
+def test_a_highly_compressed_file_is_unpacked_in_bounded_memory(extension):
+    size, codec = 160 * 2**20, unpacking.CODECS_BY_EXTENSION[extension]
+    packed = pa.BufferReader(PACKERS[extension](b"\n" * size))
+    tracemalloc.start()
+    try:
+        lines = sum(len(piece) - 1 for _, piece in unpacking._pieces(unpacking.PIECE_BYTES, packed, {"codec": codec}))
+        assert lines == size - 1 and tracemalloc.get_traced_memory()[1] < size / 4
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("shared_claims", [False, True])
+def test_a_poll_is_finished_after_a_crash_at_any_write(spark, make_job, landing, shared_claims):
+    place(landing, "a.csv", b"first,second\nx,y\nx,y\nshort\n")
+    job, plan = make_job(shared_claims=shared_claims), CrashPlan("target", "dead letters", "claims")
+    catch_up_despite(spark, job.options, plan)
+    assert not plan.pending and job.catch_up() == []
+    assert_same_rows(stored_outcomes(job.sink).select("outcome"), [("loaded",), ("dead",)])
+
+
+def test_reading_by_blocks_changes_no_row(make_job, landing, awkward_dir):
     tables = load_tables(awkward_dir)
     for upload in sorted(tables.landing_files, key=lambda upload: (upload.uploaded_at, upload.upload_id)):
         if upload.content:
             place(landing, upload.path, upload.content)
-    job = make_job({"whole_file_bytes": 10})
+    job = make_job({"block_bytes": 10})
     job.backfill()
     assert_same_rows(stored_outcomes(job.sink), jobs.ingest_backfill(tables))
 
 
-def test_a_large_file_is_read_in_many_blocks_under_its_one_header(spark, make_job, landing):
-    values = [f"value {number}" for number in range(3000)] + ["first"]
+def test_a_large_file_is_read_in_many_blocks_under_its_one_header(make_job, landing):
+    values = [f"välue {number}" for number in range(3000)] + ["first"]
     place(landing, "large.csv", "\r\n".join(["first", *values]).encode())
-    place(landing, "packed.csv.gz", gzip.compress(b"first\n" + b"packed\n" * 9999))
-    job = make_job({"whole_file_bytes": 50})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    try:
-        job.catch_up()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    place(landing, "packed.csv.gz", gzip.compress(b"first\n" + b"packed\n" * 400_000))
+    job = make_job({"block_bytes": 333})
+    job.catch_up()
     assert_same_rows(loaded(job), [("packed.csv.gz", "packed"), *(("large.csv", value) for value in values)])
 
 
 @pytest.mark.parametrize("run", [IngestJob.catch_up, IngestJob.backfill])
-def test_hidden_names_are_read_only_on_request(make_job, landing, run):
-    for path in ("a.csv", "_b.csv", ".c/d.csv"):
+def test_hidden_names_are_left_out_only_on_request(make_job, landing, run, caplog):
+    paths = {"a.csv": "a.csv", "_b.csv": "_b.csv", "d.csv": ".c/d.csv", ".e.crc": ".e.crc"}
+    for path in paths.values():
         place(landing, path, f"first\n{path}\n".encode())
     place(landing, "_SUCCESS", b"")
-    job = make_job()
-    run(job)
+    job = make_job(skip_hidden=True)
+    with caplog.at_level(logging.INFO, "quayside"):
+        run(job)
+    assert "leaving out 3 hidden files" in caplog.text
     assert_same_rows(loaded(job), [("a.csv", "a.csv")])
-    run(make_job(hidden_files=True, job_name="all"))
-    assert_same_rows(loaded(job), [("a.csv", "a.csv"), ("_b.csv", "_b.csv"), ("d.csv", ".c/d.csv")])
+    run(make_job())
+    assert_same_rows(loaded(job), paths.items())
 
 
 def test_the_endless_service_picks_up_files_as_they_come(make_job, landing):

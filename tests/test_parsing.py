@@ -1,6 +1,8 @@
 """CSV and JSON parsing, by example and against the model on generated input. All corrupted text is made up."""
 
+import gzip
 import json
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.lines import line_count
 from quayside.functions.paths import matches_glob
-from quayside.operators.csv_records import scan_files, with_payload
+from quayside.functions.unusual_json import is_unusual
+from quayside.operators import unpacking
+from quayside.operators.csv_records import scan_files, scan_pieces, with_payload
 from quayside.operators.json_records import with_members, with_string_member
-from tests.awkward import BOM
+from tests.awkward import BOM, PAYLOADS
 from tests.model import rules
 from tests.support import assert_same_rows, rows_of
 
@@ -90,14 +94,36 @@ def test_any_bytes_are_scanned_as_the_model_does(spark, contents):
     assert_same_rows(files.select("file", line_count("content")), enumerate(len(rules.lines_of(c)) for c in contents))
 
 
+@settings(in_batches, max_examples=5)
+@given(st.lists(st.lists(st.sampled_from(CSV_PIECES), max_size=25).map(b"".join), min_size=90), st.integers(1, 7))
+def test_cutting_files_into_blocks_and_pieces_changes_no_record(spark, contents, size):
+    rows = [(file, gzip.compress(content), "gzip", None, None) for file, content in enumerate(contents)]
+    for file, content in enumerate(contents, start=len(contents)):
+        rows += [(file, content, "none", start, start + size) for start in range(0, len(content), size)]
+    files = spark.createDataFrame(rows, "file int, content binary, codec string, block_start long, block_end long")
+    with patch.object(unpacking, "PIECE_BYTES", size):
+        records = with_payload(scan_pieces(unpacking.cut_into_pieces(files)))
+    found = sorted(rows_of(records.selectExpr("file", "line_no", "coalesce(payload, raw_line)")))
+    assert len({row[:2] for row in found}) == len(found)
+    assert [(file, text) for file, _, text in found] == [
+        (file, line.text if line.failure else rules.to_json(line.members))
+        for file, content in enumerate(contents * 2)
+        for line in rules.parse_file(content)
+    ]
+
+
+@pytest.mark.parametrize("test", [is_unusual, lambda _: F.lit(True)], ids=["usual", "all unusual"])
 @in_batches
 @given(st.lists(damaged_json(), min_size=40, max_size=40))
-def test_any_text_is_parsed_as_the_model_does(spark, texts):
+def test_any_text_is_parsed_as_the_model_does(spark, test, texts):
+    texts = [*texts, *PAYLOADS]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    for text, names, vals in rows_of(with_members(rows, "text")):
+    with patch("quayside.functions.members.is_unusual", test):
+        parsed, sources = with_members(rows, "text"), with_string_member(rows, "text", "source")
+    for text, names, vals in rows_of(parsed):
         members = rules.members_of(text)
         assert (names, vals) == ((None, None) if members is None else (list(members), list(members.values())))
-    assert_same_rows(with_string_member(rows, "text", "source"), [(text, rules.source_in(text)) for text in texts])
+    assert_same_rows(sources, [(text, rules.source_in(text)) for text in texts])
 
 
 def test_very_long_and_very_wide_objects_are_parsed_whole(spark):
@@ -107,6 +133,17 @@ def test_very_long_and_very_wide_objects_are_parsed_whole(spark):
     assert all(dict(zip(names, vals)) == json.loads(text) for text, names, vals in parsed)
 
 
+@pytest.mark.parametrize("colon", [":", ": "])
+def test_long_names_deep_nesting_and_nested_emoji_are_parsed_and_only_they_leave_the_jvm(spark, colon):
+    cases = [("n" * length, '"v"', "v") for length in (48_000, 75_000)]
+    cases += [("a", nested := "[" * depth + "1.0" + "]" * depth, nested) for depth in (980, 1_200, 100_000)]
+    cases += [("a", f'[ "{emoji}"]', '["\U0001f600"]') for emoji in ("\U0001f600", "\\ud83d\\uDE00")]
+    cases += [("a", '"\U0001f600"', "\U0001f600"), ("a", '["é"]', '["é"]')]
+    rows = spark.createDataFrame([(f'{{"{name}"{colon}{value}}}',) for name, value, _ in cases], "text string")
+    assert rows_of(with_members(rows, "text").drop("text")) == [([name], [value]) for name, _, value in cases]
+    assert [int(sent) for (sent,) in rows_of(rows.select(is_unusual("text")))] == [0, 1, 0, 1, 1, 1, 1, 0, 0]
+
+
 @pytest.mark.parametrize("glob", ["*", "**", "*/*.csv", "**.csv", "a/?.csv", "a/***", "[a]/b.csv", "a+/b?csv", ""])
 def test_globs_match_whole_paths(spark, glob):
     paths = ["a", "a/b.csv", "a/b.CSV", "a/b/c.csv", "a/bb.csv", "[a]/b.csv", "a+/b.csv", "a/\n.csv", "a/b.csv\n"]
