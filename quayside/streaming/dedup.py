@@ -9,12 +9,14 @@ Their input is a stream of envelopes with a ``fingerprint`` column, which says w
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.concurrency import run_together
 from quayside.operators.json_records import parse_payloads, stamp_source, with_fingerprint
 from quayside.operators.sessions import Sessions, kept_rows
+from quayside.options import InvalidOptions
 from quayside.sinks.failsafe import FailSafeSink
-from quayside.storage.progress import CarryOver, JobState
+from quayside.storage.progress import CarryOver, HeldRows, JobState, Journal
 from quayside.storage.scratch import caching
 from quayside.streaming.job import Output, StreamJob
 from quayside.streaming.recent import Period, RecentFingerprints
@@ -48,8 +50,7 @@ class EventTimeDedup(StreamJob):
     """Emits the first envelope of each session, with its ``members``, once nothing can join it any more.
 
     A batch's watermark is the newest time of all earlier batches less ``lateness_seconds``. Rows
-    before it join no session and go to ``late``. With a lateness of None no row is ever late, and
-    all sessions wait for ``close``.
+    before it join no session and go to ``late``.
     """
 
     def __init__(
@@ -59,7 +60,7 @@ class EventTimeDedup(StreamJob):
         kept: Output,
         late: Output,
         sessions: Sessions = Sessions(),
-        lateness_seconds: int | None = 0,
+        lateness_seconds: int = 0,
     ):
         super().__init__(state)
         self._envelopes = envelopes
@@ -101,22 +102,65 @@ class EventTimeDedup(StreamJob):
 
     def _watermark(self, sessions: DataFrame | None, less_seconds: int = 0) -> Column:
         """The newest session is never closed, so the carried sessions always know the watermark."""
-        if sessions is None or self._lateness_seconds is None or not (period := Period.of(sessions, "last_ts")):
+        if sessions is None or not (period := Period.of(sessions, "last_ts")):
             return F.lit(None).cast("timestamp")
         return period.before_end(self._lateness_seconds + less_seconds)
 
 
+class AnyOrderDedup(StreamJob):
+    """Finds the exact sessions of a stream that comes in any order, and emits them when it is closed.
+
+    Each batch only appends its spans. They are merged once, by ``close``.
+    """
+
+    def __init__(self, envelopes: DataFrame, state: JobState, kept: Output, sessions: Sessions = Sessions()):
+        super().__init__(state)
+        self._envelopes = envelopes
+        self._kept = kept
+        self._sessions = sessions
+        self._spans = HeldRows(state.folder / "spans")
+        self._closes = Journal(state.folder / "closes")
+
+    def stream(self) -> DataFrame:
+        return self._envelopes
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self._spans.add(batch_id, self._spans_of(rows))
+
+    def start(self) -> StreamingQuery:
+        raise InvalidOptions("an endless job would never write anything without a bound on lateness_seconds")
+
+    def close(self) -> None:
+        """Emit the sessions of all batches since the last close. Call it once the job has caught up."""
+        if self.has_interrupted_batch():
+            self.catch_up()
+        count = len(self._closes)
+        # The last close may have been interrupted, and must then cover the same batches again.
+        for number in range(max(0, count - 1), count + 1):
+            batch_ids = range(self._closes.get(number - 1, 0), self._closes.put(number, self._spans.end()))
+            batch = self.state.batch_name(f"close-{number}")
+            if batch_ids and not self.state.is_done(batch):
+                spans = self._spans.of(batch_ids, self._spans_of(self._envelopes).schema)
+                self._kept(kept_rows(self._sessions.opening(spans, repeated_cells=len(batch_ids) > 1)), batch)
+                self.state.mark_done(batch)
+                self._spans.release_before(batch_ids.stop)
+
+    def _spans_of(self, rows: DataFrame) -> DataFrame:
+        return self._sessions.spans(rows, self._sessions.first_row(rows)).drop("members")
+
+
 def envelope_ingest(
     envelopes: DataFrame,
     state: JobState,
     sink: FailSafeSink,
     sessions: Sessions = Sessions(),
     lateness_seconds: int | None = None,
-) -> EventTimeDedup:
+) -> AnyOrderDedup | EventTimeDedup:
     """The job that deduplicates a stream of JSON records, stamps them and loads or dead-letters them.
 
-    No row is dropped for lateness. By default the order of the stream is of no account; a bound on
-    lateness lets sessions be written early, and rows beyond it are deduplicated among themselves.
+    No row is dropped for lateness. By default the order of the stream is of no account, and all is
+    written by ``close``. An endless job needs a bound on lateness, which lets sessions be written
+    early; rows beyond it are deduplicated only among themselves.
     """
 
     def write(rows: DataFrame, batch: str) -> None:
@@ -127,4 +171,6 @@ def envelope_ingest(
             write(sessions.deduplicate(rows), batch)
 
     needed = envelopes.select(*dict.fromkeys(["payload", "source", sessions.time, *sessions.ties]))
+    if lateness_seconds is None:
+        return AnyOrderDedup(with_fingerprint(needed), state, write, sessions)
     return EventTimeDedup(with_fingerprint(needed), state, write, write_late, sessions, lateness_seconds)

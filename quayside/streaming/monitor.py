@@ -1,36 +1,38 @@
 """Hourly rejection rates per feed, kept up to date from the record stream."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.clock import HOUR, floor_time
+from quayside.functions.clock import HOUR, floor_time, utc_day
 from quayside.operators.routing import route_envelopes
 from quayside.sinks.tables import ensure_table
 from quayside.storage.files import Generations
 from quayside.storage.progress import JobState
+from quayside.storage.scratch import caching
 from quayside.streaming.job import StreamJob
 
-FIGURES_SCHEMA = (
-    "feed string, hour_start timestamp, records bigint, rejected bigint, reject_rate double, top_reason string"
-)
-
-# Only partial counts are shuffled, and every state partition costs files in every batch.
-STATE_PARTITIONS = 8
+COUNTS_SCHEMA = "feed string, hour_start timestamp, failure_reason string, records bigint, day date"
+FIGURES_SCHEMA = """
+    feed string, hour_start timestamp, records bigint, rejected bigint, reject_rate double, top_reason string, day date
+"""
 
 
 def verdict_counts(envelopes: DataFrame, target: StructType) -> DataFrame:
-    """Count a stream or table of envelopes by feed, UTC hour of arrival and failure reason."""
+    """Count envelopes by feed, UTC hour of arrival and failure reason."""
     hour = floor_time("arrival_ts", HOUR).alias("hour_start")
     return route_envelopes(envelopes, target).groupBy("feed", hour, "failure_reason").agg(F.count("*").alias("records"))
 
 
 def hourly_figures(counts: DataFrame) -> DataFrame:
-    """From ``verdict_counts``: per feed and hour, the share rejected and the most frequent reason."""
+    """From any number of ``verdict_counts``: per feed and hour, the share rejected and the most frequent reason."""
     is_rejected = F.col("failure_reason").isNotNull()
     rejected = F.sum(F.when(is_rejected, F.col("records")).otherwise(0))
     most_frequent = F.when(is_rejected, F.struct(-F.col("records"), "failure_reason"))
-    return counts.groupBy("feed", "hour_start").agg(
+    totals = counts.groupBy("feed", "hour_start", "failure_reason").agg(F.sum("records").alias("records"))
+    return totals.groupBy("feed", "hour_start").agg(
         F.sum("records").alias("records"),
         rejected.alias("rejected"),
         (rejected / F.sum("records")).alias("reject_rate"),
@@ -41,23 +43,29 @@ def hourly_figures(counts: DataFrame) -> DataFrame:
 class RejectRateMonitor(StreamJob):
     """Keeps a table of hourly figures current. There is no watermark: a late row counts in its own hour.
 
-    The running counts live in Spark's state store and grow with feeds and hours, not with records.
-    Each batch replaces the table with the figures so far, so a repeated batch counts nothing twice.
+    Each batch appends its counts to ``<figures_table>_counts``, exactly once. Both tables are
+    partitioned by UTC ``day``, and only the days with an hour that the batch touched are summed and
+    replaced, so a batch costs the same however long the history is.
     """
 
-    output_mode = "complete"
-
     def __init__(self, envelopes: DataFrame, target: StructType, state: JobState, figures_table: str):
         super().__init__(state)
-        self._counts = verdict_counts(envelopes, target)
-        self._versions = Generations()
-        self.figures = ensure_table(envelopes.sparkSession, figures_table, StructType.fromDDL(FIGURES_SCHEMA))
-
-    def settings(self) -> dict[str, str]:
-        return {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        spark = envelopes.sparkSession
+        self._envelopes = envelopes
+        self._target = target
+        self._versions = defaultdict(Generations)
+        self._counts = ensure_table(spark, f"{figures_table}_counts", StructType.fromDDL(COUNTS_SCHEMA), ["day"])
+        self.figures = ensure_table(spark, figures_table, StructType.fromDDL(FIGURES_SCHEMA), ["day"])
 
     def stream(self) -> DataFrame:
-        return self._counts
+        return self._envelopes
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._versions.add(self.figures.rewrite().commit(hourly_figures(rows)))
+        day = utc_day("hour_start")
+        with caching() as cache:
+            counts = cache(verdict_counts(rows, self._target).withColumn("day", day))
+            self._counts.append(counts, self.state.batch_name(batch_id))
+            touched = self._counts.partitions_of(counts)
+        figures = hourly_figures(self._counts.read().where(self._counts.is_in(touched))).withColumn("day", day)
+        for partition, folder in self.figures.rewrite(touched).commit(figures).items():
+            self._versions[partition].add(folder)
