@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.sinks.tables import text_schema
-from quayside.sources.parquet import spread
+from quayside.sources.parquet import follow_parquet, spread
 from quayside.storage.claims import claims_from_locks
 
 VALUE_COLUMNS = ("first", "second", "third")
@@ -31,6 +31,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read(spark, data_dir, name))
 
 
+def follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its files, in the order in which they were delivered."""
+    return follow_parquet(spark, table_path(data_dir, name), read(spark, data_dir, name).schema)
+
+
 def live_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locks of the live job, held or released, as claims."""
     return claims_from_locks(read(spark, data_dir, "file_claims")).where(F.col("claim_dir") == LIVE_CLAIM_DIR)

@@ -55,7 +55,7 @@ def _launch(spark: SparkSession, data_dir: str, tables: Mapping[str, StructType]
         log.warning("job %s refused: %s", stored.job_name, refusal)
         return JobReport(stored.job_name, "missing_target" if isinstance(refusal, MissingTable) else "bad_options")
     take_over_locks(read(spark, data_dir, "file_claims"), stored.claim_dir, job.ledger)
-    job.catch_up()
+    job.close()
     return _report(stored.job_name, job)
 
 

@@ -1,22 +1,30 @@
 """Recovery drills: break the writes on purpose, to see on real storage that no row is lost or doubled."""
 
-from collections.abc import Iterable
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.audits.claims import count_side_by_side
+from quayside.concurrency import run_together
 from quayside.functions.clock import poll_time
+from quayside.maintenance.locks import take_over_locks
+from quayside.operators.admission import first_per_key, polled
 from quayside.operators.json_records import parse_payloads, stamp_source
 from quayside.options import DEFAULT_POLL_SECONDS, IngestOptions
-from quayside.plans.dataset import read
+from quayside.plans.dataset import LIVE_CLAIM_DIR, live_claims, read
 from quayside.plans.workspace import Workspace, stored_file_keys
 from quayside.sinks.failsafe import FailSafeSink
 from quayside.sinks.retry import RetryPolicy
-from quayside.sinks.tables import Move, ParquetTable
+from quayside.sinks.tables import ParquetTable, Partition
 from quayside.sources.replay import Replay
-from quayside.storage.claims import ClaimLedger
+from quayside.storage.claims import ClaimLedger, claims_for
+from quayside.storage.files import StorePath
+from quayside.storage.scratch import materialize
 from quayside.streaming.ingest import IngestJob
 
 
@@ -67,16 +75,43 @@ class FlakyTable(ParquetTable):
 
     has_failed = False
 
-    def move_in(self, moves: Iterable[Move], batch: str) -> None:
-        for move in moves:
-            super().move_in([move], batch)
-            if not self.has_failed and not self.read().isEmpty():
+    def move_in(self, staged: StorePath, partition: Partition) -> None:
+        for name in [] if self.has_failed else staged.data_names():
+            (staged / name).move_to(self.location(partition) / name)
+            if not self.read().isEmpty():
                 self.has_failed = True
                 raise ConnectionError(f"planned loss of the connection to {self.name}")
+        super().move_in(staged, partition)
+
+
+@dataclass(frozen=True)
+class ObjectStorePath(StorePath):
+    """Storage with only an object store's promises: one object can be created if absent, but a rename may break off.
+
+    Creating an object visits the points "draft" before it and "entry" after it in the crash plan.
+    """
+
+    plan: CrashPlan
+
+    def __truediv__(self, name: str) -> ObjectStorePath:
+        return replace(self, location=str(StorePath(self.spark, self.location) / name))
+
+    def move_to(self, destination: StorePath) -> None:
+        destination.make_folder()
+        for name in self.names()[:1]:
+            StorePath.move_to(self / name, destination / name)
+        raise ConnectionError(f"the rename of {self} broke off after its first object")
+
+    def create_once(self, text: str) -> str:
+        self.plan.visit("draft")
+        standing = super().create_once(text)
+        if standing == text:
+            self.plan.visit("entry")
+        return standing
 
 
 def catch_up_despite(spark: SparkSession, options: IngestOptions, plan: CrashPlan) -> None:
-    """Run the job until it has caught up, building it anew from stored state after each planned crash."""
+    """Run the job to the end of whole polls, building it anew from stored state after each planned crash."""
     while True:
         sink = FailSafeSink(
             CrashingTable(spark, options.target_table, plan, "target"),
@@ -84,9 +119,9 @@ def catch_up_despite(spark: SparkSession, options: IngestOptions, plan: CrashPla
         )
         pending = set(plan.pending)
         try:
-            IngestJob(spark, options, sink=sink, ledger=CrashingLedger(spark, options.claim_dir, plan)).catch_up()
+            IngestJob(spark, options, sink=sink, ledger=CrashingLedger(spark, options.claim_dir, plan)).close()
             return
-        except StreamingQueryException:
+        except (PlannedCrash, StreamingQueryException):
             if plan.pending == pending:
                 raise
 
@@ -118,3 +153,30 @@ def retry_safe_write(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_side_by_side("batch", {"loaded": target.read_with_batch(), "dead": dead_letters.read_with_batch()})
     batch_day = F.date_from_unix_date(F.replace("batch", F.lit("day")).cast("int")).alias("batch_day")
     return counts.select(batch_day, "loaded", "dead")
+
+
+def object_store_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two claimants race for all names without atomic renames, one of them crashing; tell who was granted each."""
+    workspace = Workspace(spark)
+    take_over_locks(read(spark, data_dir, "file_claims"), LIVE_CLAIM_DIR, workspace.ledger())
+    asked = materialize(first_per_key(polled(read(spark, data_dir, "landing_files")), "size_bytes"))
+
+    def ask(claimant: str, plan: CrashPlan) -> DataFrame:
+        while True:
+            ledger = ClaimLedger(spark, ObjectStorePath(spark, workspace.path("claims"), plan))
+            try:
+                granted = ledger.contend(claims_for(asked, claimant), workspace.state(claimant).batch_name(0))
+                return granted.select("file_key", F.lit(claimant).alias("claimant"))
+            except PlannedCrash:
+                continue
+
+    told = run_together(spark, [partial(ask, "a", CrashPlan("draft", "entry")), partial(ask, "b", CrashPlan())])
+    figures = F.count("*").cast("int").alias("grants"), F.min("claimant").alias("winner")
+    grants = reduce(DataFrame.union, told).groupBy("file_key").agg(*figures)
+    before = live_claims(spark, data_dir).selectExpr("file_key", "IF(held, 'held', 'released') AS state_before")
+    return (
+        before.join(asked.select("file_key"), "file_key", "full")
+        .join(workspace.ledger().claims().select("file_key", "held"), "file_key", "left")
+        .join(grants, "file_key", "left")
+        .fillna({"state_before": "absent", "held": False, "grants": 0})
+    )

@@ -8,9 +8,8 @@ from quayside.maintenance.locks import take_over_locks
 from quayside.operators.admission import polled
 from quayside.operators.barrier import computed_once
 from quayside.operators.csv_records import scan_files, with_payload
-from quayside.plans.dataset import LIVE_CLAIM_DIR, read, read_spread
+from quayside.plans.dataset import LIVE_CLAIM_DIR, follow, read, read_spread
 from quayside.plans.workspace import Workspace
-from quayside.sources.replay import Replay
 from quayside.storage.claims import CLAIM_SCHEMA
 from quayside.streaming.watch import FileGate, PathWatch
 
@@ -21,10 +20,10 @@ def file_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each path under ``WATCHED_GLOB`` once, at the first poll that sees it, across a restart."""
     workspace = Workspace(spark)
     announced = workspace.create_table("announced", "path string, poll_ts timestamp, size_bytes bigint")
-    replay = _replay_listings(spark, data_dir)
-    job = PathWatch(replay.stream(), WATCHED_GLOB, workspace.state("watch"), announced.append)
-    for _ in replay.release():
-        job.catch_up()
+    uploads = polled(follow(spark, data_dir, "landing_files"))
+    job = PathWatch(uploads, WATCHED_GLOB, workspace.state("watch"), announced.append)
+    job.catch_up()
+    job.close()
     return announced.read()
 
 
@@ -33,10 +32,10 @@ def file_once(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     take_over_locks(read(spark, data_dir, "file_claims"), LIVE_CLAIM_DIR, workspace.ledger())
     admitted = workspace.create_table("admitted", CLAIM_SCHEMA)
-    replay = _replay_listings(spark, data_dir)
-    job = FileGate(replay.stream(), workspace.ledger(), workspace.state("gate"), admitted.append)
-    for _ in replay.release():
-        job.catch_up()
+    uploads = polled(follow(spark, data_dir, "landing_files"))
+    job = FileGate(uploads, workspace.ledger(), workspace.state("gate"), admitted.append)
+    job.catch_up()
+    job.close()
     return admitted.read().selectExpr("file_key", "upload_id", "file_path", "claimed_at AS poll_ts")
 
 
@@ -66,7 +65,3 @@ def lineage_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = read_spread(spark, data_dir, "landing_files")
     return scan_files(uploads.select("upload_id", file_name("path").alias("source"), "content"))
-
-
-def _replay_listings(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_parts(polled(read(spark, data_dir, "landing_files")).drop("content"), "poll_ts")

@@ -3,28 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.clock import poll_time
 from quayside.functions.paths import file_name
 from quayside.maintenance.locks import take_over_locks
-from quayside.options import DEFAULT_POLL_SECONDS, InputFormat
-from quayside.plans.dataset import LIVE_CLAIM_DIR, read, table_path
+from quayside.options import InputFormat
+from quayside.plans.dataset import LIVE_CLAIM_DIR, follow, read, table_path
 from quayside.plans.workspace import DEAD_LETTERS, Workspace, by_outcome, stored_outcomes
 from quayside.sinks.failsafe import FailSafeSink
 from quayside.sinks.quarantine import quarantine_table
-from quayside.sources.replay import Replay
 from quayside.streaming.dedup import envelope_ingest
 from quayside.streaming.ingest import IngestJob
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the uploads through the job in poll order, restarting it on the way; return both tables."""
+    """Stream the uploads through the job, and restart it once they are loaded; return both tables."""
     workspace = Workspace(spark)
     workspace.create_target()
-    replay = Replay.in_parts(read(spark, data_dir, "landing_files"), poll_time("uploaded_at", DEFAULT_POLL_SECONDS))
-    job = IngestJob(spark, workspace.options(replay.path))
-    for _ in replay.release():
-        job.catch_up()
-    # One more restart, which finds no new files and so must leave the tables as they are.
+    job = IngestJob(spark, workspace.options(table_path(data_dir, "landing_files")))
+    job.close()
+    # The restart finds no new files and so must leave the tables as they are.
     job.catch_up()
     return stored_outcomes(job.sink)
 
@@ -34,7 +30,7 @@ def ingest_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     workspace.create_target()
     job = IngestJob(spark, workspace.options(table_path(data_dir, "landing_files")))
-    job.catch_up()
+    job.close()
     return stored_outcomes(job.sink).groupBy("source", "outcome", "failure_reason").agg(F.count("*").alias("row_count"))
 
 
@@ -54,7 +50,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     dead_letters = workspace.create_dead_letters(read(spark, data_dir, "dead_letters"))
     job = IngestJob(spark, workspace.options(table_path(data_dir, "landing_files")))
     take_over_locks(read(spark, data_dir, "file_claims"), LIVE_CLAIM_DIR, job.ledger)
-    job.catch_up()
+    job.close()
     return by_outcome(target.read(), dead_letters.read())
 
 
@@ -63,7 +59,7 @@ def ingest_large_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     workspace.create_target()
     job = IngestJob(spark, workspace.options(table_path(data_dir, "bulk_lines"), input_format=InputFormat.LINES))
-    job.catch_up()
+    job.close()
     return stored_outcomes(job.sink)
 
 
@@ -73,22 +69,17 @@ def ingest_compressed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace.create_target()
     options = workspace.options(table_path(data_dir, "packed_files"), input_format=InputFormat.PACKED_UPLOADS)
     job = IngestJob(spark, options)
-    job.catch_up()
+    job.close()
     quarantined = quarantine_table(spark, options.quarantine_name).read()
     damaged = quarantined.select(F.lit("damaged").alias("outcome"), file_name("path").alias("source"))
     return stored_outcomes(job.sink).unionByName(damaged, allowMissingColumns=True)
 
 
 def ingest_envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream JSON records through session deduplication into both tables, with a restart on the way.
-
-    They are played in arrival order, so none is late and each session is written as soon as it closes.
-    """
+    """Stream JSON records as they were delivered, and after a restart write each session's first to a table."""
     workspace = Workspace(spark)
     sink = FailSafeSink.open(spark, workspace.create_target().name, workspace.table_name(DEAD_LETTERS))
-    replay = Replay.in_parts(read(spark, data_dir, "envelopes").drop("feed", "delivered_at"), "arrival_ts")
-    job = envelope_ingest(replay.stream(), workspace.state("envelopes"), sink, lateness_seconds=0)
-    for _ in replay.release():
-        job.catch_up()
-    job.close()
+    envelopes = follow(spark, data_dir, "envelopes")
+    envelope_ingest(envelopes, workspace.state("envelopes"), sink).catch_up()
+    envelope_ingest(envelopes, workspace.state("envelopes"), sink).close()
     return stored_outcomes(sink)

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.clock import utc_day
+from quayside.functions.paths import stem
 from quayside.maintenance.locks import fold_locks
 from quayside.maintenance.redrive import ColumnRepair, redrive
+from quayside.maintenance.retract import retract_files
 from quayside.maintenance.target import merge_new_records, reload_sources, remove_copies
-from quayside.plans.dataset import read, read_spread
+from quayside.operators.skew import look_up_by_size
+from quayside.plans.dataset import live_claims, read, read_spread
 from quayside.plans.workspace import Workspace, by_outcome
 
 KNOWN_REPAIR = ColumnRepair(drop=["sent_at"], rename={"fifth": "second"})
@@ -33,6 +37,18 @@ def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload.mark(target.read())
 
 
+def retract_released_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the rows of released files out of a target partitioned by day of load, and out of the dead letters."""
+    workspace, locks = Workspace(spark), live_claims(spark, data_dir)
+    rows = read(spark, data_dir, "target_rows").withColumn("file_key", stem("source"))
+    load_days = locks.select("file_key", utc_day("claimed_at").alias("load_day"))
+    rows = look_up_by_size(rows, load_days, ["file_key"], spread_by="*").drop("file_key").hint("rebalance", "load_day")
+    target = workspace.create_table("by_day", rows.schema, rows, partition_by=["load_day"])
+    dead_letters = workspace.create_dead_letters(read_spread(spark, data_dir, "dead_letters"))
+    retract_files(locks.where("NOT held"), target, dead_letters)
+    return by_outcome(target.read().select("load_day", "source", "first", "second", "third"), dead_letters.read())
+
+
 def append_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into the target the records that it has never held; return the inserted rows."""
     target = Workspace(spark).create_target(read(spark, data_dir, "target_rows"))

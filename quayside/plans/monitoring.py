@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from quayside.audits import gap_sweep, overlap, schemas, sketches, timing
 from quayside.functions.clock import utc_day
 from quayside.operators.json_records import with_fingerprint
-from quayside.plans.dataset import TARGET_SCHEMA, described_tables, read, read_spread
+from quayside.plans.dataset import TARGET_SCHEMA, described_tables, follow, read, read_spread
 from quayside.plans.workspace import Workspace
-from quayside.sources.replay import Replay
 from quayside.streaming.monitor import RejectRateMonitor
 
 # The stored filter has room for half as many payloads again.
@@ -16,13 +15,13 @@ FILTER_HEADROOM = 1.5
 
 
 def reject_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the deliveries, across a restart, and return the stored hourly rejection rates per feed."""
+    """Follow the deliveries, restart, and return the stored hourly rejection rates per feed."""
     workspace = Workspace(spark)
-    replay = Replay.in_parts(read(spark, data_dir, "envelopes").drop("envelope_id"), "delivered_at")
-    job = RejectRateMonitor(replay.stream(), TARGET_SCHEMA, workspace.state("monitor"), workspace.table_name("rates"))
-    for _ in replay.release():
-        job.catch_up()
-    return job.figures.read()
+    envelopes = follow(spark, data_dir, "envelopes")
+    job = RejectRateMonitor(envelopes, TARGET_SCHEMA, workspace.state("monitor"), workspace.table_name("rates"))
+    job.catch_up()
+    job.catch_up()
+    return job.figures.read().drop("day")
 
 
 def schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:

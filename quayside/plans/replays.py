@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.audits.claims import count_side_by_side, keyed_by_source, replay_preview
 from quayside.concurrency import run_together
-from quayside.functions.clock import poll_time
 from quayside.functions.lines import data_line_count
 from quayside.maintenance.locks import take_over_locks
-from quayside.options import DEFAULT_POLL_SECONDS
 from quayside.plans.dataset import LIVE_CLAIM_DIR, live_claims, read, table_path
 from quayside.plans.workspace import INITIAL_BATCH, Workspace, by_outcome, stored_file_keys
 from quayside.sinks.dead_letters import with_stamped_source
-from quayside.sources.replay import Replay
 from quayside.streaming.ingest import IngestJob
 
 
@@ -37,7 +34,7 @@ def ingest_replay_all(spark: SparkSession, data_dir: str) -> DataFrame:
             claim_dir=workspace.path(claim_dir),
             state_dir=workspace.path(f"launch{run_no}"),
         )
-        IngestJob(spark, options).catch_up()
+        IngestJob(spark, options).close()
     rows = by_outcome(target.read_with_batch(), with_stamped_source(dead_letters.read_with_batch()))
     return rows.select(F.regexp_extract("batch", r"^launch(\d+)", 1).cast("int").alias("run_no"), "*").drop("batch")
 
@@ -49,7 +46,7 @@ def ingest_replay_released(spark: SparkSession, data_dir: str) -> DataFrame:
     job = IngestJob(spark, workspace.options(table_path(data_dir, "landing_files"), released_only=True))
     take_over_locks(read(spark, data_dir, "file_claims"), LIVE_CLAIM_DIR, job.ledger)
     released = job.ledger.released().select("file_key")
-    job.catch_up()
+    job.close()
 
     rows, was_there = target.read_with_batch(), F.col("batch") == INITIAL_BATCH
     places = {
@@ -70,11 +67,10 @@ def ingest_shared_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     workspace.create_target()
     uploads = read(spark, data_dir, "landing_files")
-    replay = Replay.in_parts(uploads, poll_time("uploaded_at", DEFAULT_POLL_SECONDS))
-    options = partial(workspace.options, replay.path, shared_claims=True)
+    options = partial(workspace.options, table_path(data_dir, "landing_files"), shared_claims=True)
     jobs = [IngestJob(spark, options(job_name=name)) for name in ("a", "b")]
-    for _ in replay.release():
-        run_together(spark, [job.catch_up for job in jobs])
+    run_together(spark, [job.catch_up for job in jobs])
+    run_together(spark, [job.close for job in jobs])
 
     return (
         workspace.ledger()

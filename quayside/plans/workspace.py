@@ -1,5 +1,7 @@
 """A private place for the tables, claims and progress of one run of a plan."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,10 +38,12 @@ class Workspace:
     def table(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, self.table_name(name))
 
-    def create_table(self, name: str, schema: StructType | str, rows: DataFrame | None = None) -> ParquetTable:
+    def create_table(
+        self, name: str, schema: StructType | str, rows: DataFrame | None = None, partition_by: Sequence[str] = ()
+    ) -> ParquetTable:
         """Create a table, holding ``rows`` as its ``INITIAL_BATCH`` if any are given."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        table = ensure_table(self.spark, self.table_name(name), schema)
+        table = ensure_table(self.spark, self.table_name(name), schema, partition_by)
         if rows is not None:
             table.append(rows, INITIAL_BATCH)
         return table

@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.insert_errors import refused_for_good, worth_resending
+from quayside.operators.json_records import parse_payloads, stamp_source
 from quayside.operators.routing import accepted, rejected, route_envelopes
 from quayside.plans.dataset import TARGET_SCHEMA, read, read_spread
-from quayside.plans.workspace import DEAD_LETTERS, TARGET, Workspace, by_outcome
+from quayside.plans.workspace import DEAD_LETTERS, TARGET, Workspace, by_outcome, stored_outcomes
 from quayside.sinks.dead_letters import dead_letter_table, write_dead_letters
-from quayside.sinks.failsafe import write_formatted
+from quayside.sinks.failsafe import FailSafeSink, write_formatted
 from quayside.sinks.tables import text_schema
 from quayside.sources.replay import Replay, part_by_time
 
 REORDERED_SCHEMA = text_schema(["third", "fifth", "second", "first", "source"])
 PEOPLE_COLUMNS = {"origin": "source", "surname": "first", "town": "second", "country": "third"}
 PEOPLE_SCHEMA = text_schema(PEOPLE_COLUMNS, required=["origin", "surname", "town"])
+ORDERS_SCHEMA = """
+    source string, order_no bigint NOT NULL, buyer string, quantity int, price decimal(12, 2), weight double,
+    paid boolean, ordered_on date NOT NULL, sent_at timestamp
+"""
+ARCHIVE_SCHEMA = """
+    insert_id bigint, attempt int, failed_at timestamp, row_fields array<struct<name: string, value: string>>,
+    reasons array<string>, first_error struct<reason: string NOT NULL, location: string, message: varchar(32)>
+"""
 
 
 def append_existing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +47,31 @@ def as_people(rows: DataFrame) -> DataFrame:
     return rows.select([F.nullif(F.trim(old), F.lit("")).alias(new) for new, old in PEOPLE_COLUMNS.items()])
 
 
+def typed_target_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order records into number, boolean, date and time columns, or dead-letter them; return both tables."""
+    workspace = Workspace(spark)
+    orders = workspace.create_table("orders", ORDERS_SCHEMA)
+    sink = FailSafeSink.open(spark, orders.name, workspace.table_name(DEAD_LETTERS))
+    sink.write(stamp_source(parse_payloads(read_spread(spark, data_dir, "typed_envelopes"))), batch="orders")
+    return stored_outcomes(sink)
+
+
+def nested_target_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive failed inserts with their lists and structs in a table with nested constraints; return both tables."""
+    workspace = Workspace(spark)
+    archive = workspace.create_table("archive", ARCHIVE_SCHEMA)
+    attempts = read(spark, data_dir, "insert_errors")
+    write_formatted(attempts, as_archived, archive.name, workspace.table_name(DEAD_LETTERS), batch="archive")
+    return by_outcome(archive.read(), workspace.table(DEAD_LETTERS).read())
+
+
+def as_archived(attempts: DataFrame) -> DataFrame:
+    """Keep all of an attempt's reasons, but only its first error in full."""
+    return attempts.selectExpr(
+        "insert_id", "attempt", "failed_at", "row_fields", "errors.reason AS reasons", "get(errors, 0) AS first_error"
+    )
+
+
 def dead_letter_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row text and reason text of every envelope that the target refuses."""
     return rejected(route_envelopes(read_spread(spark, data_dir, "envelopes"), TARGET_SCHEMA), "envelope_id")

@@ -18,6 +18,16 @@ def ingest_shared_claims(tables, rows):
     assert sorted(rows) == sorted(jobs.shared_claims(tables, winners))
 
 
+def object_store_claims(tables, rows):
+    locks, asked = rules.locks_in(tables.file_claims), set(rules.admit(tables.landing_files))
+    assert sorted(row[0] for row in rows) == sorted(asked | set(locks))
+    for key, state_before, held, grants, winner in rows:
+        assert state_before == {True: "held", False: "released", None: "absent"}[locks.get(key)]
+        assert held == (key in asked or locks[key])
+        assert grants == (key in asked and not locks.get(key))
+        assert winner in (("a", "b") if grants else (None,))
+
+
 def distinct_records_approx(tables, rows):
     groups = defaultdict(list)
     for e in tables.envelopes:

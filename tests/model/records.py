@@ -202,3 +202,17 @@ def append_new_records(tables):
         if values not in stored:
             first = min(copies, key=by_arrival)
             yield first.envelope_id, first.source, *values
+
+
+def retract_released_files(tables):
+    locks = {lock.lock_name: lock for lock in tables.file_claims if lock.claim_dir == "main"}
+
+    def lock_of(source):
+        return None if source is None else locks.get(f"{rules.stem_of(source)}.lock")
+
+    for row in tables.target_rows:
+        if not (lock := lock_of(row.source)) or lock.held:
+            yield "loaded", lock and lock.claimed_at.date(), *row, None, None
+    for letter in tables.dead_letters:
+        if not (lock := lock_of(rules.source_in(letter.table_row))) or lock.held:
+            yield "dead", *[None] * 5, *letter

@@ -11,12 +11,12 @@ import pytest
 from quayside.operators import skew
 from quayside.plans.catalogue import all_plans, sql_statements
 from tests.awkward import COLUMNS
-from tests.model import bounds, jobs, records, reports
+from tests.model import bounds, jobs, records, reports, typed
 from tests.support import assert_same_rows, load_tables, rows_of, tuples_of
 
 PLANS = all_plans()
 STATEMENTS = sql_statements()
-EXPECTED = {**vars(jobs), **vars(records), **vars(reports)}
+EXPECTED = {**vars(jobs), **vars(records), **vars(reports), **vars(typed)}
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -55,6 +55,7 @@ def test_plan(results, data_dir, name):
 @pytest.mark.parametrize("name", ["ingest_large_files", "reload_changed_files"])
 def test_plan_when_its_lookup_is_too_large_to_broadcast(spark, awkward_dir, name, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(PLANS[name](spark, awkward_dir), EXPECTED[name](load_tables(awkward_dir)))
 
 
