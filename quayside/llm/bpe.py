@@ -10,19 +10,20 @@ neighbours are, and after the splice every two neighbours come from one of three
 far enough from its ends for the split pattern not to have noticed them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.byte_codec import ByteCodec
+from quayside.llm.byte_codec import ByteCodec, as_lists
 from quayside.llm.documents import IDENTITY_TYPE, doc_id_in, identified_texts
 from quayside.llm.tokenizer_files import read_tokenizer_file
 from quayside.llm.words import balanced_slices, map_texts, text_batches
 
-_DECODED_IDS_AT_ONCE = 2**21
+_IDS_AT_ONCE = 2**20
 
 
 def encode(documents: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384) -> DataFrame:
@@ -33,26 +34,14 @@ def encode(documents: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384)
     has its own result, also if it is repeated or its id is null; other columns are ignored.
     """
     codec = ByteCodec(read_tokenizer_file(documents.sparkSession, tokenizer_file))
-    rows = identified_texts(documents)
-    is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    ids = map_texts(F.col("text"), codec.encode, "array<int>").alias("ids")
+    return _encode(documents, codec, leaf_chars, "ids array<int>", lambda ids: {"ids": ids})
 
-    def concatenate_leaves(leaves: pa.Table) -> pa.Table:
-        encodings = [leaf.values.to_numpy() for leaf in leaves.sort_by("leaf")["ids"]]
-        whole = pa.array([concatenate(codec, encodings)], pa.list_(pa.int32()))
-        return leaves.select(["identity", "copies"]).slice(0, 1).append_column("ids", whole)
 
-    # Grouping deals a text's leaves out to all tasks, and lets a repeated row be encoded once.
-    leaves = _leaves(rows.where(is_long), leaf_chars).groupBy("identity", "leaf", "text")
-    long = (
-        leaves.agg(F.count("*").alias("copies"))
-        .select("identity", "leaf", "copies", ids)
-        .groupBy("identity")
-        .applyInArrow(concatenate_leaves, f"identity {IDENTITY_TYPE}, copies long, ids array<int>")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    encoded = rows.where(~is_long).select("identity", ids).union(long.select("identity", "ids"))
-    return encoded.select(doc_id_in("identity").alias("doc_id"), "ids")
+def round_trip(documents: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384) -> DataFrame:
+    """The same as ``decode`` after ``encode``, but with one Python worker for each task instead of two."""
+    codec = ByteCodec(read_tokenizer_file(documents.sparkSession, tokenizer_file))
+    columns = "ids array<int>, text string"
+    return _encode(documents, codec, leaf_chars, columns, lambda ids: {"ids": ids, "text": codec.decode(ids)})
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -64,7 +53,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
-        slices = balanced_slices(ids.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS_AT_ONCE)
+        slices = balanced_slices(ids.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
         return pa.concat_arrays([codec.decode(ids[rows]) for rows in slices])
 
     return encoded.withColumn("text", spell("ids"))
@@ -78,6 +67,43 @@ def concatenate(codec: ByteCodec, encodings: Sequence[np.ndarray]) -> np.ndarray
     return _join(codec, concatenate(codec, encodings[:middle]), concatenate(codec, encodings[middle:]))
 
 
+def _encode(
+    documents: DataFrame, codec: ByteCodec, leaf_chars: int, columns: str, finish: Callable[[pa.Array], dict]
+) -> DataFrame:
+    """``doc_id`` and the ``columns`` that ``finish`` makes of each document's ids."""
+
+    def finished(ids_of: Callable[[pa.Array], pa.Array], rows: pa.Array, sizes: pa.Array) -> pa.Array:
+        parts = (finish(ids_of(rows[part])) for part in balanced_slices(sizes.to_numpy(), _IDS_AT_ONCE))
+        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
+
+    def join_trees(trees: pa.Array) -> pa.Array:
+        return as_lists([concatenate(codec, [leaf.values.to_numpy() for leaf in tree.values]) for tree in trees])
+
+    @F.arrow_udf(columns)
+    def from_texts(texts: pa.Array) -> pa.Array:
+        return finished(codec.encode, texts, pc.binary_length(texts))
+
+    @F.arrow_udf(columns)
+    def from_leaves(trees: pa.Array, sizes: pa.Array) -> pa.Array:
+        return finished(join_trees, trees, sizes)
+
+    rows = identified_texts(documents)
+    is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
+    # The first grouping deals a text's leaves out to all tasks, and lets a repeated row be encoded once.
+    long = (
+        _leaves(rows.where(is_long), leaf_chars)
+        .groupBy("identity", "leaf", "text")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("ids", map_texts(F.col("text"), codec.encode, "array<int>"))
+        .groupBy("identity", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids"))).alias("tree"), F.sum(F.size("ids")).alias("size"))
+        .select("identity", "copies", from_leaves("tree.ids", "size").alias("result"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    short = rows.where(~is_long).select("identity", from_texts("text").alias("result"))
+    return short.union(long.select(short.columns)).select(doc_id_in("identity").alias("doc_id"), "result.*")
+
+
 def _join(codec: ByteCodec, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     # A token has at least one byte, so this many reach beyond all that a cut can disturb.
     agreed = codec.context_bytes + 1

@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer, applied to whole Arrow batches."""
+"""A byte-level BPE tokenizer file, applied to whole Arrow batches."""
 
 import json
 from functools import cached_property
@@ -7,87 +7,71 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from quayside.llm.tokenizer_files import load_tokenizer
-from quayside.llm.words import balanced_slices, content_of, offsets_of
+from quayside.llm.words import content_of, offsets_of
 
-_SPACE = ord(" ")
-_CALL_BYTES = 8192
-
-# The bytes with which no white space of any script begins.
-_OPENS_A_WORD = np.ones(256, bool)
-_OPENS_A_WORD[[*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3]] = False
-
-# The split pattern looks at no more than four characters on either side of a cut.
+# The pattern by which byte-level tokenizers split a text before merging.
+_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# It looks at no more than four characters on either side of a cut.
 _PATTERN_CONTEXT_BYTES = 16
 
+# Characters so new that two libraries may disagree on whether they are letters.
+_UNSETTLED = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+_LAST_LATIN = "\u024f"
+_MOST_FAST_CHARS = 2**16
+
 
 class ByteCodec:
-    """Gives the ids and texts of the tokenizers library, but asks it once for each distinct word of a batch."""
+    """Gives the ids and texts of the tokenizers library, but has tiktoken, which is several times faster, merge.
+
+    One library merges listed pairs, and the other any pair that spells a token. They agree if ids follow
+    the order of the merges and each merged token encodes as itself. That is checked; if it does not
+    hold, and for unusual texts, the tokenizers library does the work.
+    """
 
     def __init__(self, content: bytes) -> None:
-        self.content = content
-        settings = json.loads(content)
+        settings, tokenizer = json.loads(content), load_tokenizer(content)
         if not _is_lossless(settings):
             raise ValueError("expected a byte-level BPE tokenizer that neither normalises text nor adds spaces")
-        longest_added = max((len(token["content"].encode()) for token in settings["added_tokens"]), default=0)
-        self.context_bytes = longest_added + _PATTERN_CONTEXT_BYTES
+        self._content = content
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._merges_by_rank = _merges_by_rank(settings["model"], tokenizer)
+        spellings = _spellings(settings["model"]["vocab"], self._added)
+        self._spellings = pa.array(spellings, pa.large_binary())
+        self._sizes = np.array([len(spelling) for spelling in spellings], np.int32)
+        self.opens_character = np.array([not spelling or spelling[0] & 0xC0 != 0x80 for spelling in spellings])
+        self.context_bytes = max((len(token.encode()) for token in self._added), default=0) + _PATTERN_CONTEXT_BYTES
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return load_tokenizer(self.content)
+        return load_tokenizer(self._content)
 
     @cached_property
-    def _spellings(self) -> pa.Array:
-        """The bytes of each id. The file writes unprintable bytes as the characters from U+0100 on."""
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        stand_ins = dict(enumerate(sorted(set(range(256)).difference(printable)), 0x100))
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-        spellings = {number: token.translate(stand_ins).encode("latin-1") for token, number in vocabulary.items()}
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            spellings[number] = token.content.encode()
-        return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.large_binary())
+    def _fast(self) -> Encoding:
+        numbered, added = enumerate(self._spellings.to_numpy(zero_copy_only=False)), set(self._added.values())
+        ranks = {spelling: number for number, spelling in numbered if spelling and number not in added}
+        return Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    @cached_property
-    def _sizes(self) -> np.ndarray:
-        return pc.binary_length(self._spellings).to_numpy()
-
-    @cached_property
-    def opens_character(self) -> np.ndarray:
-        """For each id, whether it begins with the first byte of a character."""
-        return np.array([not spelling or spelling[0] & 0xC0 != 0x80 for spelling in self._spellings.to_pylist()])
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        are_unsettled = pc.match_substring_regex(texts, _UNSETTLED)
+        return as_lists([*map(self._encode, texts.to_pylist(), are_unsettled.to_pylist())])
 
     def encode_one(self, text: str) -> np.ndarray:
+        return self._encode(text, is_unsettled=max(text, default="") > _LAST_LATIN)
+
+    def _encode(self, text: str, is_unsettled: bool) -> np.ndarray:
+        is_unusual = is_unsettled or len(text) > _MOST_FAST_CHARS or any(token in text for token in self._added)
+        if self._merges_by_rank and not is_unusual:
+            return self._fast.encode_to_numpy(text).view(np.int32)
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
     def spell(self, ids: np.ndarray) -> bytes:
         return content_of(self._spellings.take(ids)).tobytes()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """A space before a word always starts a token, so texts are cut there and each part is encoded alone."""
-        data, text_offsets = content_of(texts), offsets_of(pc.binary_length(texts).to_numpy())
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(0, len(data) - 1)] = (data[:-1] == _SPACE) & _OPENS_A_WORD[data[1:]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        encoded = parts.dictionary_encode()
-        ids = self._encode_parts(encoded.dictionary).take(encoded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
-
-    def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
-        """Parts that begin with a space and a word do not affect what precedes them, so many share one call."""
-        data, sizes = content_of(parts), pc.binary_length(parts).to_numpy()
-        offsets = offsets_of(sizes)
-        starts = offsets[:-1]
-        follows = (sizes > 1) & (data[starts] == _SPACE) & _OPENS_A_WORD[data[starts + (sizes > 1)]]
-        follows[[rows.start for rows in balanced_slices(sizes, _CALL_BYTES)]] = False
-        calls = np.split(data, starts[~follows])
-        ids = np.concatenate([self.encode_one(call.tobytes().decode()) for call in calls])
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._sizes[ids]), offsets).astype(np.int32), ids)
-
     def decode(self, ids: pa.Array) -> pa.Array:
         """Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -96,8 +80,30 @@ class ByteCodec:
         bounds -= np.searchsorted(np.flatnonzero(~known), bounds)
         flat = flat[known]
         data, offsets = self.spell(flat), offsets_of(self._sizes[flat])[bounds].tolist()
-        texts = [data[start:stop].decode(errors="replace") for start, stop in pairwise(offsets)]
-        return pa.array(texts, pa.string())
+        return pa.array([data[start:stop].decode(errors="replace") for start, stop in pairwise(offsets)], pa.string())
+
+
+def as_lists(encodings: list[np.ndarray]) -> pa.ListArray:
+    offsets = offsets_of([len(ids) for ids in encodings]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(encodings))
+
+
+def _spellings(vocabulary: dict[str, int], added: dict[str, int]) -> list[bytes]:
+    """The bytes of each id. The file writes unprintable bytes as the characters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    stand_ins = dict(enumerate(sorted(set(range(256)).difference(printable)), 0x100))
+    spellings = {number: token.encode() for token, number in added.items()}
+    for token in vocabulary.keys() - added.keys():
+        spellings[vocabulary[token]] = token.translate(stand_ins).encode("latin-1")
+    return [spellings.get(number, b"") for number in range(max(spellings) + 1)]
+
+
+def _merges_by_rank(model: dict, tokenizer: Tokenizer) -> bool:
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    longer = sorted((token for token in model["vocab"].keys() - added if len(token) > 1), key=model["vocab"].get)
+    tokenize = tokenizer.model.tokenize
+    return merged == longer and all(len(tokenize(token)) == 1 for token in merged)
 
 
 def _is_lossless(settings: dict) -> bool:
@@ -109,8 +115,5 @@ def _is_lossless(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in settings["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
     )

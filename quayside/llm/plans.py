@@ -38,8 +38,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    tokenizer = installed_tokenizer(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_documents(spark, data_dir), installed_tokenizer(BYTE_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

@@ -53,6 +53,12 @@ def test_a_batch_is_encoded_as_by_the_library(codec, library, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_every_character_is_split_off_as_by_the_library(codec, library):
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 37)]
+    texts = [f"{chr(point)}'s 1{chr(point)} \n{chr(point)}" for point in points]
+    assert codec.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in library.encode_batch_fast(texts)]
+
+
 def test_encodings_join_exactly_wherever_the_text_was_cut(codec, library, rows):
     pick = random.Random(5)
     for text in [text for _, text in rows if text] * 3:
