@@ -66,5 +66,5 @@ class PitmanYor:
             low, high = np.where(seated < np.log(others), (logit, high), (low, logit))
         mean = -weights * np.expm1(-self.discount * np.logaddexp(0, low)) / self.discount
         narrowing = others / (1 + (1 - self.discount) * np.exp(low))
-        trials = np.clip(np.ceil(np.maximum(mean, mean**2 / narrowing)), 1, 2**53).astype(np.int64)
-        return np.minimum(random.binomial(trials, mean / trials), others)
+        trials = np.clip(np.rint(mean**2 / narrowing), np.ceil(mean), 100 * others).astype(np.int64)
+        return np.minimum(random.binomial(trials, mean / np.maximum(trials, 1)), others)
