@@ -1,4 +1,4 @@
-"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse features, with an L1 penalty.
+"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse features, with an elastic-net penalty.
 
 One weight vector serves all grades: ``P(grade <= k) = sigmoid(thresholds[k] - weights . features)``.
 """
@@ -32,11 +32,14 @@ def grade_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarra
     return np.diff(sigmoid(thresholds - scores[:, None]), axis=1, prepend=0, append=1)
 
 
-def fit_ordinal(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(
+    features: SparseRows, ranks: np.ndarray, penalty: float, ridge: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Return weights and thresholds, for ``ranks`` and columns that take every value from 0 to their maximum.
 
     Newton steps on one coordinate at a time. Each pass lets in the features whose gradient outweighs
-    the penalty most, so nearly all of a large vocabulary is never touched.
+    the L1 ``penalty`` most, so nearly all of a large vocabulary is never touched. The L2 penalty
+    ``ridge`` makes features that could stand in for each other share their weight.
     """
     rows, values, starts = _by_column(features)
     weights, scores = np.zeros(len(starts) - 1), np.zeros(len(ranks))
@@ -53,7 +56,8 @@ def fit_ordinal(features: SparseRows, ranks: np.ndarray, penalty: float) -> tupl
             for column in active:
                 cells = slice(starts[column], starts[column + 1])
                 slopes, curvatures = _derivatives(scores[rows[cells]], ranks[rows[cells]], edges)
-                step = _step(weights[column], values[cells] @ slopes, values[cells] ** 2 @ curvatures, penalty)
+                slope = values[cells] @ slopes + ridge * weights[column]
+                step = _step(weights[column], slope, values[cells] ** 2 @ curvatures + ridge, penalty)
                 weights[column] += step
                 scores[rows[cells]] += step * values[cells]
             _move_thresholds(scores, ranks, edges)

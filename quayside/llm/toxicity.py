@@ -1,7 +1,9 @@
 """Grading toxicity by ordinal regression on the words of a text.
 
 The features are ``log(1 + count)`` for each word. They are not divided by the length of the text, so
-abuse is not diluted by what surrounds it, and the L1 penalty leaves harmless words without weight.
+abuse is not diluted by what surrounds it. For fitting they are scaled by how unevenly the word occurs
+in harmless and other texts (after Wang and Manning, 2012), so that the penalty leaves ordinary words
+without weight and spares rare, telling ones.
 The model is fitted on a bounded sample and applied where the documents are read, without a shuffle.
 """
 
@@ -19,15 +21,22 @@ from quayside.llm.documents import labelled_sample, text_of
 from quayside.llm.ordinal import SparseRows, fit_ordinal, grade_probabilities
 from quayside.llm.words import Words, distinct, find, map_texts, offsets_of, run_numbers
 
+# Every word counts as if it had also been seen in so many documents of average toxicity.
+_SMOOTHING_DOCUMENTS = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the words that matter, their weights, and the thresholds between the ``grades``."""
+    """The sorted hashes of the words that matter, their weights, and the thresholds between the ``grades``.
+
+    Severities take all grades to be equally common, however many ``examples`` of each there were.
+    """
 
     words: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
+    examples: np.ndarray
 
     @classmethod
     def fit(
@@ -35,6 +44,7 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         penalty: float = 1.0,
+        ridge: float = 5.0,
         max_documents: int = 10_000,
         max_bytes: int = 48 * 2**20,
     ) -> ToxicityModel:
@@ -42,16 +52,17 @@ class ToxicityModel:
 
         ``labels`` holds ``doc_id`` and ``label``: 0 for harmless, and higher integers for worse. Null labels
         are ignored. If all labels are equal, every text gets that grade, and without any it gets 0.
-        Where there are more, all grades are drawn equally often, as rare ones would otherwise be poorly
-        learnt. Severities then assume that they are equally common.
+        Where there are more, all grades are drawn equally often, so that rare ones are learnt too.
         """
         sample = labelled_sample(documents, labels, max_documents, max_bytes, balanced=True)
         words, features, labels = _fetch_features(sample)
         if not len(labels):
-            return cls(words, np.zeros(0), np.zeros(0), np.zeros(1, np.int32))
-        grades, ranks = np.unique(labels, return_inverse=True)
-        weights, thresholds = fit_ordinal(features, ranks, penalty)
-        return cls(words[weights != 0], weights[weights != 0], thresholds, grades)
+            return cls(words, np.zeros(0), np.zeros(0), np.zeros(1, np.int32), np.ones(1))
+        grades, ranks, examples = np.unique(labels, return_inverse=True, return_counts=True)
+        scales = _contrasts(features, ranks > 0)
+        features.values[:] *= scales[features.columns]
+        weights, thresholds = fit_ordinal(features, ranks, penalty, ridge)
+        return cls(words[weights != 0], (weights * scales)[weights != 0], thresholds, grades, examples)
 
     def assess(self, documents: DataFrame, max_severity: float = 0.5) -> DataFrame:
         """Return ``doc_id``, ``toxic``, the expected grade as ``severity``, and the likeliest ``grade``.
@@ -74,8 +85,8 @@ class ToxicityModel:
         words = Words.alphanumeric(texts)
         rows, columns, counts = _count(words, find(self.words, words.vocabulary_hashes()))
         scores = np.bincount(rows, self.weights[columns] * np.log1p(counts), len(texts))
-        probabilities = grade_probabilities(scores, self.thresholds)
-        fields = [probabilities @ self.grades.astype(float), self.grades[probabilities.argmax(axis=1)]]
+        odds = grade_probabilities(scores, self.thresholds) / self.examples
+        fields = [np.round(odds @ self.grades / odds.sum(axis=1), 9), self.grades[odds.argmax(axis=1)]]
         return pa.StructArray.from_arrays(fields, ["severity", "grade"])
 
 
@@ -94,6 +105,16 @@ def _fetch_features(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarr
     return words, features, labels
 
 
+def _contrasts(features: SparseRows, is_harmful: np.ndarray) -> np.ndarray:
+    """For each word, the squared log ratio of the shares of harmful and of harmless documents that have it."""
+    n_words, prior = features.columns.max(initial=-1) + 1, _SMOOTHING_DOCUMENTS / len(is_harmful)
+    harmful, harmless = (
+        np.bincount(features.columns[side[features.rows]], minlength=n_words) / max(1, side.sum()) + prior
+        for side in (is_harmful, ~is_harmful)
+    )
+    return np.log(harmful / harmless, dtype=np.float32) ** 2
+
+
 def _count(words: Words, column_of_word: np.ndarray) -> SparseRows:
     """How often each text has the words of each column. Words whose column is -1 are left out."""
     columns = column_of_word[words.codes]
