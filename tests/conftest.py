@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Workers must do without importing this package, as they do on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

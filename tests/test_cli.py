@@ -21,6 +21,16 @@ def test_backfill_release_and_catch_up(workspace, tmp_path):
     assert_same_rows(target.read(), [("a.csv", "1", "2", None)] * 2 + [("b.csv", "3", None, None)])
 
 
+def test_a_retracted_file_is_pending_and_then_loaded_once(workspace, tmp_path, capsys):
+    target, arguments = workspace.create_target(), job_arguments(workspace, tmp_path / "*.csv")
+    (tmp_path / "a.csv").write_text("first\n1\n")
+    assert main(["catch-up", *arguments]) == main(["release", "--claim-dir", workspace.path("claims"), "a"]) == 0
+    assert main(["retract", *arguments]) == main(["status", *arguments]) == 0
+    assert target.read().isEmpty() and "pending" in capsys.readouterr().out
+    assert main(["close", *arguments]) == 0
+    assert_same_rows(target.read(), [("a.csv", "1", None, None)])
+
+
 def test_parquet_folders_can_stand_in_for_catalog_tables(spark, workspace, tmp_path):
     (tmp_path / "a.csv").write_text("first;second\n1;2\n3\n")
     tables_dir = workspace.path("folders")

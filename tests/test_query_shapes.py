@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import look_up, with_group_figures
+from quayside.operators.skew import join_counted, look_up, with_group_figures
 from quayside.plans import deduplication, files, monitoring, records, writing
 from quayside.session import overriding
 from tests.awkward import DAY, write_dataset
@@ -67,3 +67,11 @@ def test_a_key_with_half_of_the_rows_is_joined_in_all_tasks(spark):
             tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count")).collect()
             assert max(size for _, size, _ in tasks) < 1_500
             assert {largest for _, _, largest in tasks} == {10_000}
+
+
+def test_a_key_that_is_counted_to_be_hot_is_joined_in_many_lanes(spark):
+    rows = spark.range(200_000).selectExpr("id", "IF(id % 2 = 0, -1, id % 1000) AS key")
+    with overriding(spark, SHUFFLED_JOINS):
+        joined = join_counted(rows, rows.groupBy("key").count(), "key", "count", 200_000, spread_by="id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 15_000

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from quayside.storage.files import Generations, OwnedFolder, StorePath
-from quayside.storage.progress import CarryOver, JobState
-from quayside.storage.scratch import SHARED_FOLDER_SETTING, caching, materialize, scratch_folder
+from quayside.storage.progress import CarryOver, JobState, Journal
+from quayside.storage.scratch import SHARED_FOLDER_SETTING, Scratch, caching, materialize, scratch_folder
 from tests.support import assert_same_rows
 
 
@@ -20,6 +20,23 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in stored.inputFiles())
 
 
+def test_a_jobs_scratch_tables_go_when_released_or_when_it_ends(spark):
+    with pytest.raises(ConnectionError), Scratch(spark) as scratch:
+        tables = [scratch.store(spark.range(3)), scratch.store(spark.range(3)), materialize(spark.range(3))]
+        files = [StorePath(spark, table.inputFiles()[0]) for table in tables]
+        scratch.release(tables[0])
+        assert [file.exists() for file in files] == [False, True, True]
+        raise ConnectionError
+    assert [file.exists() for file in files] == [False, False, True]
+
+
+def test_a_journal_knows_its_length_and_keeps_its_first_values(spark, tmp_path):
+    journal = Journal(StorePath(spark, str(tmp_path)))
+    for number in range(10):
+        assert len(journal) == number and journal.get(number) is None
+        assert journal.put(number, [number]) == journal.put(number, "later") == [number]
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     assert scratch_folder(session_without_shared_folder("local[2]")).name.startswith("quayside_")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
