@@ -1,9 +1,11 @@
 """Naming, selecting and sampling the rows of a corpus."""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.storage.scratch import materialize
+from quayside.storage.scratch import Scratch, materialize
 
 IDENTITY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
@@ -88,24 +90,26 @@ def labelled_sample(
         identity_of(documents).alias("identity"),
         F.coalesce(F.octet_length(documents["text"]), F.lit(0)).alias("n_bytes"),
     )
-    draw = F.shiftrightunsigned(F.xxhash64("identity"), 1).cast("double")
-    if balanced:
-        counts = dict(known.groupBy("label").count().limit(MAX_LABELS + 1).collect())
-        if len(counts) > MAX_LABELS:
-            raise ValueError(f"there may be at most {MAX_LABELS} different labels")
-        draw *= F.coalesce(*(F.when(F.col("label") == label, count) for label, count in counts.items()), F.lit(1))
-    drawn = (
-        sizes.join(known, "doc_id")
-        .groupBy("doc_id", "identity", "n_bytes")
-        .agg(F.max("label").alias("label"))
-        .orderBy(draw, "identity")
-        .limit(max_documents)
-    )
+    labelled = sizes.join(known, "doc_id").groupBy("doc_id", "identity", "n_bytes").agg(F.max("label").alias("label"))
+    with Scratch(documents.sparkSession) as scratch:
+        drawn = _draw(scratch.store(labelled), max_documents, balanced)
     chosen, room = [], max_bytes
-    for row in drawn.collect():
+    for row in drawn:
         if row.n_bytes <= room:
             room -= row.n_bytes
-            chosen.append((row.identity, row.label))
-    wanted = documents.sparkSession.createDataFrame(chosen, f"identity {IDENTITY_TYPE}, label int")
+            chosen.append(row.asDict(recursive=True))
+    listed = pa.Table.from_pylist(chosen, to_arrow_schema(labelled.select("identity", "label").schema))
+    wanted = documents.sparkSession.createDataFrame(listed)
     sample = identified_texts(documents).join(F.broadcast(wanted), "identity").dropDuplicates()
     return sample.select(doc_id_in("identity").alias("doc_id"), "text", "label")
+
+
+def _draw(labelled: DataFrame, count: int, balanced: bool) -> list[Row]:
+    """The rows that come first in an order by hash, in which each has about its rank among its peers as ``place``."""
+    by_label = dict(labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+    if len(by_label) > MAX_LABELS:
+        raise ValueError(f"there may be at most {MAX_LABELS} different labels")
+    own_label = [F.when(F.col("label") == label, size) for label, size in by_label.items() if balanced]
+    place = (F.xxhash64("identity") / 2.0**64 + 0.5) * F.coalesce(*own_label, F.lit(sum(by_label.values())))
+    # Without the filter, every task would send its own first rows.
+    return labelled.where(place < 2 * count + 100).orderBy(place, "identity").limit(count).collect()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -69,15 +70,16 @@ class QualityModel:
         or empty text is one passage without words. Each row is scored by its text alone.
         """
         fields = "struct<score: double, n_passages: long, top_passage: long, top_attention: double>"
-        scored = texts(documents).select("doc_id", map_texts(F.col("text"), self._predict, fields).alias("scored"))
-        return scored.select("doc_id", "scored.*")
-
-    def _predict(self, batch: pa.Array) -> pa.Array:
-        bags = passage_features(batch)
-        activations, starts = self.network.forward(bags), offsets_of(bags.sizes)[:-1]
-        top = np.lexsort((-activations.attention, run_numbers(bags.sizes)))[starts]
-        fields = [activations.scores, bags.sizes, top - starts, activations.attention[top].astype(float)]
-        return pa.StructArray.from_arrays(fields, ["score", "n_passages", "top_passage", "top_attention"])
+        scored = map_texts(F.col("text"), partial(_predict, self.network), fields).alias("scored")
+        return texts(documents).select("doc_id", scored).select("doc_id", "scored.*")
+
+
+def _predict(network: GatedAttention, batch: pa.Array) -> pa.Array:
+    bags = passage_features(batch)
+    activations, starts = network.forward(bags), offsets_of(bags.sizes)[:-1]
+    top = np.lexsort((-activations.attention, run_numbers(bags.sizes)))[starts]
+    fields = [activations.scores, bags.sizes, top - starts, activations.attention[top].astype(float)]
+    return pa.StructArray.from_arrays(fields, ["score", "n_passages", "top_passage", "top_attention"])
 
 
 def passage_features(batch: pa.Array) -> Bags:

@@ -9,7 +9,8 @@ The model is fitted on a bounded sample and applied where the documents are read
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,15 +80,23 @@ class ToxicityModel:
         return documents.where(self._assessment(documents)["severity"] <= max_severity)
 
     def _assessment(self, documents: DataFrame) -> Column:
-        return map_texts(text_of(documents), self._predict, "struct<severity: double, grade: int>")
-
-    def _predict(self, texts: pa.Array) -> pa.Array:
-        words = Words.alphanumeric(texts)
-        rows, columns, counts = _count(words, find(self.words, words.vocabulary_hashes()))
-        scores = np.bincount(rows, self.weights[columns] * np.log1p(counts), len(texts))
-        odds = grade_probabilities(scores, self.thresholds) / self.examples
-        fields = [np.round(odds @ self.grades / odds.sum(axis=1), 9), self.grades[odds.argmax(axis=1)]]
-        return pa.StructArray.from_arrays(fields, ["severity", "grade"])
+        return map_texts(text_of(documents), partial(_predict, *astuple(self)), "struct<severity: double, grade: int>")
+
+
+def _predict(
+    known: np.ndarray,
+    weights: np.ndarray,
+    thresholds: np.ndarray,
+    grades: np.ndarray,
+    examples: np.ndarray,
+    texts: pa.Array,
+) -> pa.Array:
+    words = Words.alphanumeric(texts)
+    rows, columns, counts = _count(words, find(known, words.vocabulary_hashes()))
+    scores = np.bincount(rows, weights[columns] * np.log1p(counts), len(texts))
+    odds = grade_probabilities(scores, thresholds) / examples
+    fields = [np.round(odds @ grades / odds.sum(axis=1), 9), grades[odds.argmax(axis=1)]]
+    return pa.StructArray.from_arrays(fields, ["severity", "grade"])
 
 
 def _fetch_features(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
