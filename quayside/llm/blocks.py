@@ -1,11 +1,16 @@
 """Rows that hold whole numpy arrays, for work with a key per word of the corpus.
 
 A Spark row per word pair costs many times the pair itself. So a task reduces a chunk of the corpus
-to its distinct keys and emits one row per shard of the key space. Spark groups those rows by shard.
-A shard's answers go back in the order of the questions, and so need no keys. However frequent a key
-is, its shard gets it once per chunk.
+to its distinct keys and emits one row, a *block*, per shard of the key space. Spark groups those
+rows by shard. A shard's answers go back in the order of the questions, and so need no keys. However
+frequent a key is, its shard gets it once per chunk.
+
+The larger the corpus, the more shards there are and the smaller the blocks, down to one key each.
+Small blocks are therefore cut and joined by Arrow, without any Python call for a single one.
 """
 
+from __future__ import annotations
+
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
@@ -14,31 +19,35 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import text_batches
+from quayside.llm.words import content_of, offsets_of, runs_of, text_batches
 from quayside.storage.scratch import Scratch
 
-SCHEMA = "kind string, shard long, origin long, arrays array<binary>, tallies map<string, long>"
-
 CHUNK_BYTES = 16 * 2**20
+MIN_COMPRESSED_KEYS = 256
 
+_SCHEMA = """
+    kind string, shard long, origin long, size long, types string, compressed boolean, arrays array<binary>,
+    tallies map<string, long>
+"""
 _ARROW_SCHEMA = pa.schema(
     {
         "kind": pa.string(),
-        "shard": pa.int64(),
-        "origin": pa.int64(),
+        **dict.fromkeys(["shard", "origin", "size"], pa.int64()),
+        "types": pa.string(),
+        "compressed": pa.bool_(),
         "arrays": pa.list_(pa.binary()),
         "tallies": pa.map_(pa.string(), pa.int64()),
     }
 )
 
-# The rows are few, large and compressed already.
+# Rows can be very large, so the writer must look at their size often.
 _PARQUET_OPTIONS = {
-    "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.block.size": str(16 * 2**20),
@@ -47,51 +56,78 @@ _PARQUET_OPTIONS = {
 }
 
 
-class Block(NamedTuple):
-    """Arrays bound for ``shard``. ``tallies`` are counts that add up over a whole table."""
+class Blocks(NamedTuple):
+    """Blocks of one kind, with their ``arrays`` end to end. ``tallies`` are counts that add up over a table."""
 
     kind: str
-    shard: int
-    origin: int
+    shards: np.ndarray
+    origins: np.ndarray
+    sizes: np.ndarray
     arrays: Sequence[np.ndarray]
-    tallies: Mapping[str, int] = {}
+    tallies: Mapping[str, int] | None = None
+
+    @classmethod
+    def one(cls, kind: str, shard: int, arrays: Sequence[np.ndarray], origin: int = 0, **tallies: int) -> Blocks:
+        """A single block, whose arrays may differ in length."""
+        return cls(kind, *np.array([[shard], [origin], [len(arrays[0])]]), arrays, tallies)
+
+    @classmethod
+    def dealt(cls, kind: str, sorted_shards: np.ndarray, origin: int, *arrays: np.ndarray) -> Blocks:
+        """A block for each shard, given the shard of every element of the arrays."""
+        starts, sizes = runs_of(sorted_shards)
+        return cls(kind, sorted_shards[starts], np.full(len(starts), origin), sizes, arrays)
 
+    def alongside(self, kind: str, *arrays: np.ndarray) -> Blocks:
+        """Other values for the same elements, in the same shards."""
+        return Blocks(kind, self.shards, self.origins, self.sizes, arrays)
 
-ByKind = Mapping[str, list[Block]]
+    def reply(self, kind: str, *arrays: np.ndarray) -> Blocks:
+        """Values for the same elements, sent back to where each came from."""
+        return Blocks(kind, self.origins, self.shards, self.sizes, arrays)
 
 
-def from_chunks(documents: DataFrame, function: Callable[[int, pa.RecordBatch], Iterable[Block]]) -> DataFrame:
+ByKind = Mapping[str, Blocks]
+
+
+def from_chunks(documents: DataFrame, function: Callable[[int, pa.RecordBatch], Iterable[Blocks]]) -> DataFrame:
     """Turn each numbered chunk of texts into blocks. Chunks follow the partitioning, so store the result."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(text_batches(batches, CHUNK_BYTES), TaskContext.get().partitionId() << 32):
-            yield as_batch(function(number, chunk))
+            yield from map(_to_rows, function(number, chunk))
+
+    return documents.mapInArrow(convert, _SCHEMA)
 
-    return documents.mapInArrow(convert, SCHEMA)
 
+def flat_map(chunks: DataFrame, function: Callable[[int, Sequence[np.ndarray]], Iterable[Blocks]]) -> DataFrame:
+    """Make new blocks from the number and the arrays of each stored chunk."""
 
-def flat_map(blocks: DataFrame, function: Callable[[Block], Iterable[Block]]) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _unpacked(batch):
-                yield as_batch(function(block))
+            for chunk in (_from_rows(batch.slice(row, 1)) for row in range(batch.num_rows)):
+                yield from map(_to_rows, function(chunk.shards[0], chunk.arrays))
 
-    return blocks.mapInArrow(convert, SCHEMA)
+    return chunks.mapInArrow(convert, _SCHEMA)
 
 
-def per_shard(function: Callable[[int, ByKind], Iterable[Block]], *tables: DataFrame) -> DataFrame:
+def per_shard(function: Callable[[int, ByKind], Iterable[Blocks]], *tables: DataFrame) -> DataFrame:
     """Make new blocks from each shard's blocks, which come by kind and in the order of their origins."""
-    return rows_per_shard(lambda shard, blocks: as_batch(function(shard, blocks)), SCHEMA, *tables)
 
+    def convert(shard: int, received: ByKind) -> pa.Table:
+        return pa.Table.from_batches(map(_to_rows, function(shard, received)), _ARROW_SCHEMA)
 
-def rows_per_shard(function: Callable[[int, ByKind], pa.RecordBatch], schema: str, *tables: DataFrame) -> DataFrame:
+    return rows_per_shard(convert, _SCHEMA, *tables)
+
+
+def rows_per_shard(function: Callable[[int, ByKind], pa.Table], schema: str, *tables: DataFrame) -> DataFrame:
     """Like ``per_shard``, for a function that returns ordinary rows."""
 
     def convert(group: pa.Table) -> pa.Table:
-        by_kind = defaultdict(list)
-        for block in sorted(_unpacked(group), key=lambda block: block.origin):
-            by_kind[block.kind].append(block)
-        return pa.Table.from_batches([function(group["shard"][0].as_py(), by_kind)])
+        order, received = pc.sort_indices(group["origin"]), {}
+        for kind in pc.unique(group["kind"]).to_pylist():
+            rows = group.take(order.filter(pc.equal(group["kind"].take(order), kind)))
+            received[kind] = _from_rows(pa.concat_batches(rows.to_batches()))
+        return function(group["shard"][0].as_py(), received)
 
     return reduce(DataFrame.union, tables).groupBy("shard").applyInArrow(convert, schema)
 
@@ -112,58 +148,63 @@ def sum_tallies(blocks: DataFrame) -> Mapping[str, int]:
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards are ranges of 64-bit hashes, so sorted hashes are sorted by shard."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
-def shard_slices(sorted_shards: np.ndarray) -> Iterator[tuple[int, slice]]:
-    starts = np.flatnonzero(np.diff(sorted_shards, prepend=-1))
-    for start, stop in pairwise([*starts.tolist(), len(sorted_shards)]):
-        yield int(sorted_shards[start]), slice(start, stop)
-
-
-def joined(blocks: Sequence[Block]) -> list[np.ndarray]:
-    """The blocks' first arrays end to end, then their second arrays, and so on."""
-    return [np.concatenate(arrays) for arrays in zip(*(block.arrays for block in blocks), strict=True)]
-
-
-def reply(kind: str, questions: Sequence[Block], *values: np.ndarray) -> Iterator[Block]:
-    """Return to each origin its part of ``values``, which line up with the ``joined`` questions."""
-    start = 0
-    for question in questions:
-        stop = start + len(question.arrays[0])
-        yield Block(kind, question.origin, question.shard, [array[start:stop] for array in values])
-        start = stop
-
-
-def as_batch(blocks: Iterable[Block]) -> pa.RecordBatch:
-    packer = zstandard.ZstdCompressor(level=3)
-    rows = [
-        block._asdict() | {"arrays": [_pack(array, packer) for array in block.arrays], "tallies": dict(block.tallies)}
-        for block in blocks
-    ]
-    return pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
-
-
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> Iterator[Block]:
-    unpacker = zstandard.ZstdDecompressor()
-    for kind, shard, origin, arrays in zip(rows["kind"], rows["shard"], rows["origin"], rows["arrays"], strict=True):
-        yield Block(kind.as_py(), shard.as_py(), origin.as_py(), [_unpack(data, unpacker) for data in arrays.as_py()])
-
-
-def _pack(array: np.ndarray, packer: zstandard.ZstdCompressor) -> bytes:
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+
+
+def _to_rows(blocks: Blocks) -> pa.RecordBatch:
+    count, width = len(blocks.shards), len(blocks.arrays)
+    arrays = [np.ascontiguousarray(array, np.int64 if array.dtype.kind == "i" else None) for array in blocks.arrays]
+    is_compressed = max(map(len, arrays)) >= MIN_COMPRESSED_KEYS * count
+    cells = pa.concat_arrays(
+        [_cut(array, offsets_of(blocks.sizes if count != 1 else [len(array)]), is_compressed) for array in arrays]
+    )
+    by_row = cells.take(np.arange(width * count).reshape(width, count).T.ravel())
+    columns = {
+        "shard": blocks.shards,
+        "origin": blocks.origins,
+        "size": blocks.sizes,
+        "arrays": pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, by_row),
+    }
+    types = "".join(array.dtype.char for array in arrays)
+    constants = {"kind": blocks.kind, "types": types, "compressed": is_compressed, "tallies": blocks.tallies}
+    for name, value in constants.items():
+        columns[name] = pa.repeat(pa.scalar(value, _ARROW_SCHEMA.field(name).type), count)
+    return pa.record_batch(columns, schema=_ARROW_SCHEMA)
+
+
+def _from_rows(rows: pa.RecordBatch) -> Blocks:
+    are_compressed, arrays = rows["compressed"].to_numpy(zero_copy_only=False), []
+    for place, dtype in enumerate(map(np.dtype, rows["types"][0].as_py())):
+        cells, parts = pc.list_element(rows["arrays"], place), []
+        for start, length in zip(*runs_of(are_compressed), strict=True):
+            if are_compressed[start]:
+                parts += [_decompress(cell.as_buffer(), dtype) for cell in cells.slice(start, length)]
+            else:
+                parts.append(content_of(cells.slice(start, length)).view(dtype))
+        arrays.append(np.concatenate(parts))
+    return Blocks(rows["kind"][0].as_py(), *(rows[name].to_numpy() for name in ("shard", "origin", "size")), arrays)
+
+
+def _cut(array: np.ndarray, offsets: np.ndarray, compress: bool) -> pa.Array:
+    if compress:
+        return pa.array([_compress(array[start:stop]) for start, stop in pairwise(offsets)], pa.binary())
+    buffers = [None, pa.py_buffer((offsets * array.itemsize).astype(np.int32)), pa.py_buffer(array.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _compress(array: np.ndarray) -> bytes:
     """Signed integers are mostly small, so they are stored in byte planes, without the planes of zeros."""
     if array.dtype.kind != "i":
-        return array.dtype.char.encode() + packer.compress(array.tobytes())
-    array = np.ascontiguousarray(array, "<i8")
-    width = max(1, (int(array.view("<u8").max(initial=0)).bit_length() + 7) // 8)
-    return str(width).encode() + packer.compress(array.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+        return zstandard.compress(array.tobytes())
+    width = max(1, (int(array.view(np.uint64).max(initial=0)).bit_length() + 7) // 8)
+    return zstandard.compress(bytes([width]) + array.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
 
 
-def _unpack(data: bytes, unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
-    layout, content = chr(data[0]), unpacker.decompress(memoryview(data)[1:])
-    if not layout.isdigit():
-        return np.frombuffer(content, layout)
-    planes = np.frombuffer(content, np.uint8).reshape(int(layout), -1)
+def _decompress(data: pa.Buffer, dtype: np.dtype) -> np.ndarray:
+    content = np.frombuffer(zstandard.decompress(data), np.uint8)
+    if dtype.kind != "i":
+        return content.view(dtype)
+    planes = content[1:].reshape(int(content[0]), -1)
     wide = np.zeros((planes.shape[1], 8), np.uint8)
     wide[:, : len(planes)] = planes.T
-    return wide.view("<i8").ravel()
+    return wide.view(dtype).ravel()

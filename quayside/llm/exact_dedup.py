@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.blocks import shard_slices
 from quayside.llm.documents import doc_id_in, identified_texts, keep_leaders, only_rows
 from quayside.llm.quotient_filter import QuotientFilter
+from quayside.llm.words import runs_of
 from quayside.operators.skew import join_counted, with_group_figures
 from quayside.storage.scratch import Scratch, materialize
 
@@ -92,10 +92,10 @@ def _repeated(fingerprints: DataFrame, bits: int, total: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [batch["fingerprint"].to_numpy() for batch in batches]
         values, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *seen]), return_counts=True)
-        filters = {
-            prefix: QuotientFilter.build(values[rows] - (prefix << filter_bits), counts[rows], filter_bits).to_bytes()
-            for prefix, rows in shard_slices(values >> filter_bits)
-        }
+        filters = {}
+        for start, length in zip(*runs_of(values >> filter_bits), strict=True):
+            prefix, rest = np.divmod(values[start : start + length], 1 << filter_bits)
+            filters[int(prefix[0])] = QuotientFilter.build(rest, counts[start : start + length], filter_bits).to_bytes()
         if filters:
             yield pa.record_batch({"prefix": list(filters), "filter": list(filters.values())})
 

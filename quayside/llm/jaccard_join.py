@@ -11,7 +11,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,16 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.blocks import (
-    Block,
+    Blocks,
     ByKind,
     flat_map,
     from_chunks,
-    joined,
+    of_kind,
     per_shard,
-    reply,
     rows_per_shard,
     shard_of,
-    shard_slices,
     store_blocks,
     sum_tallies,
 )
@@ -79,7 +77,8 @@ def _grouped(documents: DataFrame, shingle_words: int, similarity: float, scratc
     sketch = partial(_sketch, shingle_words, threshold)
     chunks = store_blocks(scratch, from_chunks(identified_texts(documents), sketch))
     totals = sum_tallies(chunks)
-    questions = flat_map(chunks, partial(_ask, max(1, math.ceil(totals["segments"] / SHARD_SEGMENTS))))
+    shards = max(1, math.ceil(totals["segments"] / SHARD_SEGMENTS))
+    questions = flat_map(of_kind(chunks, "segments"), partial(_ask, shards))
     sketched = scratch.store(rows_per_shard(_rarest, _SKETCHED, chunks, per_shard(_rate, questions)))
     scratch.release(chunks)
 
@@ -107,41 +106,39 @@ def _grouped(documents: DataFrame, shingle_words: int, similarity: float, scratc
     return grouped.select(alone.columns).union(alone)
 
 
-def _sketch(shingle_words: int, threshold: Threshold, number: int, rows: pa.RecordBatch) -> Iterator[Block]:
+def _sketch(shingle_words: int, threshold: Threshold, number: int, rows: pa.RecordBatch) -> Iterator[Blocks]:
     """A chunk's documents, and their segment keys in one run for each document and band."""
     sets = shingle_sets(rows["text"], shingle_words)
     digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(shingles) for shingles in sets), np.uint64)
     identity = [field.to_numpy(zero_copy_only=False) for field in rows["identity"].flatten()]
-    yield Block("rows", number, number, [*identity, np.array([*map(len, sets)]), digests], {"rows": len(sets)})
+    yield Blocks.one("rows", number, [*identity, np.array([*map(len, sets)]), digests], rows=len(sets))
     runs = [(row, *band) for row, shingles in enumerate(sets) for band in threshold.segments(shingles)]
     keys = np.concatenate([digests[:0], *(keys for _, keys, _ in runs)])
     figures = np.array([(row, len(keys), needed) for row, keys, needed in runs], np.int64).reshape(-1, 3)
-    yield Block("segments", number, number, [keys, *figures.T], {"segments": len(keys)})
+    yield Blocks.one("segments", number, [keys, *figures.T], segments=len(keys))
 
 
-def _ask(shards: int, block: Block) -> Iterator[Block]:
-    if block.kind == "segments":
-        keys, counts = np.unique(block.arrays[0], return_counts=True)
-        for shard, part in shard_slices(shard_of(keys, shards)):
-            yield Block("keys", shard, block.shard, [keys[part], counts[part]])
+def _ask(shards: int, number: int, segments: Sequence[np.ndarray]) -> Iterator[Blocks]:
+    keys, counts = np.unique(segments[0], return_counts=True)
+    yield Blocks.dealt("keys", shard_of(keys, shards), number, keys, counts)
 
 
-def _rate(_: int, received: ByKind) -> Iterator[Block]:
+def _rate(_: int, received: ByKind) -> Iterator[Blocks]:
     """Answer each key with the logarithm of its count in the corpus, rounded up, so that 0 means unique."""
-    keys, counts = joined(received["keys"])
+    keys, counts = received["keys"].arrays
     places = np.unique(keys, return_inverse=True)[1]
     levels = np.ceil(np.log2(np.bincount(places, counts))).astype(np.int64)
-    return reply("levels", received["keys"], levels[places])
+    yield received["keys"].reply("levels", levels[places])
 
 
-def _rarest(_: int, received: ByKind) -> pa.RecordBatch:
+def _rarest(_: int, received: ByKind) -> pa.Table:
     """A row per document, with those of its needed rarest segments that are not unique.
 
     The most common of them is its ``anchor``, which it is likely to share with its near copies.
     """
-    *identity, sizes, digests = received["rows"][0].arrays
-    keys, run_rows, run_lengths, needed = received["segments"][0].arrays
-    (levels,) = joined(received["levels"]) or [sizes[:0]]
+    *identity, sizes, digests = received["rows"].arrays
+    keys, run_rows, run_lengths, needed = received["segments"].arrays
+    levels = received["levels"].arrays[0] if len(keys) else sizes[:0]
     levels, runs = levels[np.unique(keys, return_inverse=True)[1]], run_numbers(run_lengths)
     shared = np.flatnonzero(levels)
     shared = shared[np.lexsort((keys[shared], levels[shared], runs[shared]))]
@@ -152,7 +149,7 @@ def _rarest(_: int, received: ByKind) -> pa.RecordBatch:
     anchors = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(anchors, rows, (-levels[shared] << 56) + (keys[shared] >> np.uint64(8)).view(np.int64))
     n_segments = np.bincount(rows, minlength=len(sizes))
-    return pa.record_batch(
+    return pa.table(
         {
             "identity": pa.StructArray.from_arrays(identity, ["unnamed", "doc_id", "text_hash"]),
             "n_shingles": sizes,

@@ -13,7 +13,7 @@ stays in the cluster; only sums over all restaurants are fetched.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,17 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.blocks import (
-    Block,
+    Blocks,
     ByKind,
     flat_map,
     from_chunks,
-    joined,
     of_kind,
     per_shard,
-    reply,
     rows_per_shard,
     shard_of,
-    shard_slices,
     store_blocks,
     sum_tallies,
 )
@@ -133,14 +130,16 @@ class _Chunk(NamedTuple):
         """The shard, context and dish of each distinct pair, in that order, and each token's place among them."""
         pairs, places = np.unique(np.roll(self.codes, 1) * len(self.words) + self.codes, return_inverse=True)
         contexts, dishes = (self.words[codes] for codes in np.divmod(pairs, len(self.words)))
-        owners = shard_of(extend_hash(contexts, dishes), shards)
+        # The first bits of both words choose among 64 ranges of shards, so a word is sent to an eighth of them.
+        grid = contexts >> np.uint64(61) << np.uint64(61) | dishes >> np.uint64(61) << np.uint64(58)
+        owners = shard_of(grid | extend_hash(contexts, dishes) >> np.uint64(6), shards)
         order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
         return owners[order], contexts[order], dishes[order], ranks[places]
 
 
-def _encode(number: int, rows: pa.RecordBatch) -> Iterator[Block]:
+def _encode(number: int, rows: pa.RecordBatch) -> Iterator[Blocks]:
     words = Words.between_spaces(rows["text"])
     hashes, recoded = np.unique(np.append(words.vocabulary_hashes(), _END), return_inverse=True)
     chunk = _Chunk(
@@ -151,43 +150,40 @@ def _encode(number: int, rows: pa.RecordBatch) -> Iterator[Block]:
         codes=recoded[np.insert(words.codes, words.offsets[1:], len(words.vocabulary))],
         words=hashes,
     )
-    sizes = {"tokens": len(chunk.codes), "train_tokens": int(chunk.lengths[chunk.learns].sum())}
-    yield Block("chunk", number, number, chunk, sizes)
+    train_tokens = int(chunk.lengths[chunk.learns].sum())
+    yield Blocks.one("chunk", number, chunk, tokens=len(chunk.codes), train_tokens=train_tokens)
 
 
-def _ask(shards: int, block: Block) -> Iterator[Block]:
+def _ask(shards: int, number: int, arrays: Sequence[np.ndarray]) -> Iterator[Blocks]:
     """Send a chunk's distinct words and pairs to their shards, with their counts in its training texts."""
-    chunk = _Chunk(*block.arrays)
+    chunk = _Chunk(*arrays)
     learnt = np.repeat(chunk.learns, chunk.lengths)
     counts = np.bincount(chunk.codes[learnt], minlength=len(chunk.words))
-    for shard, part in shard_slices(shard_of(chunk.words, shards)):
-        yield Block("words", shard, block.shard, [chunk.words[part], counts[part]])
+    yield Blocks.dealt("words", shard_of(chunk.words, shards), number, chunk.words, counts)
     owners, contexts, dishes, places = chunk.sharded_pairs(shards)
-    counts = np.bincount(places[learnt], minlength=len(owners))
-    for shard, part in shard_slices(owners):
-        yield Block("pairs", shard, block.shard, [contexts[part], dishes[part], counts[part]])
+    yield Blocks.dealt("pairs", owners, number, contexts, dishes, np.bincount(places[learnt], minlength=len(owners)))
 
 
-def _count(shard: int, received: ByKind) -> Iterator[Block]:
+def _count(shard: int, received: ByKind) -> Iterator[Blocks]:
     """Sum a shard's counts, and note where the answer to each chunk's question will be found."""
-    if received["words"]:
-        hashes, counts = joined(received["words"])
+    if "words" in received:
+        hashes, counts = received["words"].arrays
         words, places = np.unique(hashes, return_inverse=True)
         counts = _sums(places, counts, len(words))
-        yield Block("vocabulary", shard, shard, [words, counts], {"known": np.count_nonzero(counts)})
-        yield from _kept_here(reply("word places", received["words"], places))
-    if received["pairs"]:
-        contexts, dishes, counts = joined(received["pairs"])
+        yield Blocks.one("vocabulary", shard, [words, counts], known=int(np.count_nonzero(counts)))
+        yield received["words"].alongside("word places", places)
+    if "pairs" in received:
+        contexts, dishes, counts = received["pairs"].arrays
         pairs, places = np.unique(extend_hash(contexts, dishes), return_inverse=True)
         counts = _sums(places, counts, len(pairs))
         asked_at = np.empty(len(pairs), np.int64)
         asked_at[places] = np.arange(len(places))
         repeated = asked_at[counts > 1]
         words, codes = np.unique([contexts[repeated], dishes[repeated]], return_inverse=True)
-        yield Block("repeated", shard, shard, [words, *codes.reshape(2, -1), counts[counts > 1]])
+        yield Blocks.one("repeated", shard, [words, *codes.reshape(2, -1), counts[counts > 1]])
         # Places 0 and 1 stand for all pairs that were seen never and once.
         places = np.where(counts > 1, np.cumsum(counts > 1) + 1, counts)[places]
-        yield from _kept_here(reply("pair places", received["pairs"], places))
+        yield received["pairs"].alongside("pair places", places)
 
 
 def _sample(
@@ -211,27 +207,28 @@ def _sample(
 
 def _seat_contexts(
     sampler: Sampler, sweep: int, parent: _Parent, shards: int, shard: int, received: ByKind
-) -> Iterator[Block]:
+) -> Iterator[Blocks]:
     """Reseat a shard's repeated pairs, and tell each word how many of its customers joined a table."""
-    words, contexts, dishes, customers = received["repeated"][0].arrays
+    words, contexts, dishes, customers = received["repeated"].arrays
     tables = sampler.context.typical_tables(customers)
-    if received["weights"]:
-        pulls, masses = joined(received["weights"])
+    if "weights" in received:
+        pulls, masses = received["weights"].arrays
         weights = pulls[contexts] * parent.probabilities(sampler.parent, masses.astype(float))[dishes]
         tables = sampler.context.draw_tables(customers, weights, sampler.random(sweep, shard, 1))
-    yield Block("tables", shard, sweep, [tables])
+    yield Blocks.one("tables", shard, [tables], origin=sweep)
     as_context, as_dish = (_sums(codes, customers - tables, len(words)) for codes in (contexts, dishes))
-    for owner, part in shard_slices(shard_of(words, shards)):
-        yield Block("joiners", owner, shard, [words[part], as_context[part], as_dish[part]])
+    yield Blocks.dealt("joiners", shard_of(words, shards), shard, words, as_context, as_dish)
 
 
-def _seat_parent(sampler: Sampler, sweep: int, parent: _Parent, shard: int, received: ByKind) -> Iterator[Block]:
+def _seat_parent(sampler: Sampler, sweep: int, parent: _Parent, shard: int, received: ByKind) -> Iterator[Blocks]:
     """Reseat a shard's words in the parent, and draw the weights that the next sweep's pairs need."""
-    yield from received["tables"]
-    if not received["vocabulary"]:
+    if "tables" in received:
+        yield received["tables"]
+    if "vocabulary" not in received:
         return
-    words, counts = received["vocabulary"][0].arrays
-    asked, *joiners = joined(received["joiners"]) or (words[:0], counts[:0], counts[:0])
+    words, counts = received["vocabulary"].arrays
+    questions = received.get("joiners") or Blocks.dealt("joiners", counts[:0], shard, words[:0], counts[:0], counts[:0])
+    asked, *joiners = questions.arrays
     places = np.searchsorted(words, asked)
     as_context, as_dish = (_sums(places, values, len(words)) for values in joiners)
     customers, random = counts - as_dish, sampler.random(sweep, shard, 2)
@@ -239,39 +236,38 @@ def _seat_parent(sampler: Sampler, sweep: int, parent: _Parent, shard: int, rece
     weight = sampler.parent.draw_pull(parent.tables, sampler.random(sweep)) / parent.dishes
     tables = sampler.parent.draw_tables(customers, np.full(len(words), weight), random)
     totals = {"customers": int(customers.sum()), "tables": int(tables.sum())}
-    yield Block("seating", shard, sweep, [as_context, as_dish, tables], totals)
+    yield Blocks.one("seating", shard, [as_context, as_dish, tables], origin=sweep, **totals)
     pulls = sampler.context.draw_pull(counts - as_context, random).astype(np.float32)
     masses = random.gamma(customers - sampler.parent.discount * tables).astype(np.float32)
-    yield from reply("weights", received["joiners"], pulls[places], masses[places])
+    yield questions.reply("weights", pulls[places], masses[places])
 
 
-def _answer(sampler: Sampler, shard: int, received: ByKind) -> Iterator[Block]:
+def _answer(sampler: Sampler, _: int, received: ByKind) -> Iterator[Blocks]:
     """Tell each chunk the counts and seatings of its words, and the mean discounted counts of its pairs."""
-    figures = [block.arrays[1] for block in received["vocabulary"]]
-    figures += [array for seating in received["seating"] for array in seating.arrays]
-    for question in received["word places"]:
-        yield Block("word figures", question.origin, shard, [array[question.arrays[0]] for array in figures])
-    if received["repeated"]:
-        tables = np.mean([block.arrays[0] for block in received["tables"]], axis=0)
-        masses = received["repeated"][0].arrays[-1] - sampler.context.discount * tables
+    if asked := received.get("word places"):
+        figures = [received["vocabulary"].arrays[1]]
+        figures += [sample for array in received["seating"].arrays for sample in array.reshape(sampler.samples, -1)]
+        yield asked.reply("word figures", *(array[asked.arrays[0]] for array in figures))
+    if asked := received.get("pair places"):
+        tables = received["tables"].arrays[0].reshape(sampler.samples, -1).mean(axis=0)
+        masses = received["repeated"].arrays[-1] - sampler.context.discount * tables
         masses = np.concatenate([[0, 1 - sampler.context.discount], masses]).astype(np.float32)
-        for question in received["pair places"]:
-            yield Block("pair masses", question.origin, shard, [masses[question.arrays[0]]])
+        yield asked.reply("pair masses", masses[asked.arrays[0]])
 
 
 def _score(
     sampler: Sampler, parents: list[_Parent], shards: int, train_tokens: int, _: int, received: ByKind
-) -> pa.RecordBatch:
-    chunk = _Chunk(*received["chunk"][0].arrays)
-    counts, *seatings = joined(received["word figures"])
+) -> pa.Table:
+    chunk = _Chunk(*received["chunk"].arrays)
+    counts, *seatings = received["word figures"].arrays
     contexts, dishes = np.roll(chunk.codes, 1), chunk.codes
-    masses = joined(received["pair masses"])[0][chunk.sharded_pairs(shards)[-1]].astype(float)
+    masses = received["pair masses"].arrays[0][chunk.sharded_pairs(shards)[-1]].astype(float)
     for sample, parent in enumerate(parents):
-        as_context, as_dish, tables = seatings[3 * sample : 3 * sample + 3]
+        as_context, as_dish, tables = seatings[sample :: len(parents)]
         in_parent = parent.probabilities(sampler.parent, counts - as_dish - sampler.parent.discount * tables)
         masses += sampler.context.new_table_mass(counts - as_context)[contexts] * (in_parent / len(parents))[dishes]
     per_text = partial(np.add.reduceat, indices=offsets_of(chunk.lengths)[:-1])
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": pa.array(chunk.doc_ids, mask=chunk.unnamed),
             "held_out": ~chunk.learns,
@@ -285,7 +281,3 @@ def _score(
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)
-
-
-def _kept_here(answers: Iterator[Block]) -> Iterator[Block]:
-    return (block._replace(shard=block.origin, origin=block.shard) for block in answers)

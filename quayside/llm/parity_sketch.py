@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 from quayside.llm.blocks import shard_of
-from quayside.llm.words import Words, distinct, extend_hash, ngram_hashes, offsets_of
+from quayside.llm.words import Words, distinct, extend_hash, ngram_hashes, offsets_of, text_slices
 
 # Bits in a folded sketch for each shingle by which linked sets may differ.
 _BITS_PER_DIFFERENCE = 8
@@ -27,7 +27,8 @@ _BITS_PER_DIFFERENCE = 8
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles."""
-    return [distinct(ngram_hashes(words, shingle_words)) for words in Words.between_spaces(texts).hashes_by_text()]
+    by_text = (words for rows in text_slices(texts) for words in Words.between_spaces(texts[rows]).hashes_by_text())
+    return [distinct(ngram_hashes(words, shingle_words)) for words in by_text]
 
 
 def fold(shingles: np.ndarray, n_words: int) -> np.ndarray:
