@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 _NOT_A_TERM = r"[^\pL\pM\pN]+"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -90,6 +90,14 @@ def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = BATCH_BYTES
             yield batch[rows]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python no more than is worked on at once. Spark's default is 64 MB.
+
+    Results do not depend on it, but each worker, and the JVM outside its heap, keeps several batches' worth.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply ``function`` to a column of texts that are not null, in Arrow batches of bounded bytes."""
 
