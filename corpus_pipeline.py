@@ -2,9 +2,10 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder with
 ``documents``, ``labels`` and ``benchmark``. All but the last return some of their rows unchanged, with
-all their columns. A null text counts as empty and is clean, so the first such row reaches the end,
-where it has no tokens. Of equal, similar or repeated rows the one with the lowest id stays, and a
-null id loses to any other. An empty table stays empty.
+all their columns. A null text counts as empty and has no tokens. Of equal, similar or repeated rows
+the one with the lowest id stays, and a null id loses to any other. An empty table stays empty.
+
+The stages that hand texts to Python lower the session's size of Arrow batches, to save memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from quayside.llm.decontamination import drop_contaminated
 from quayside.llm.exact_dedup import drop_exact_duplicates
 from quayside.llm.jaccard_join import drop_near_duplicates
 from quayside.llm.tokenizer_files import installed_tokenizer
+from quayside.llm.words import limit_arrow_batches
 from quayside.plans.dataset import read
 from quayside.storage.scratch import Scratch, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the dataset's labelled documents rejects."""
+    limit_arrow_batches(spark)
     return plans.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -31,18 +34,20 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group that is linked by four fifths of its five-word shingles."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the dataset's benchmark."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, the ``ids``, and the digest of the text that they decode to."""
-    tokenizer = installed_tokenizer(plans.BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    limit_arrow_batches(spark)
+    return bpe.round_trip(docs, installed_tokenizer(plans.BYTE_TOKENIZER)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
     )
 
