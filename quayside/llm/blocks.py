@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quayside.llm.words import content_of, offsets_of, runs_of, text_batches
 from quayside.storage.scratch import Scratch
 
-CHUNK_BYTES = 16 * 2**20
+CHUNK_BYTES = 10 * 2**20
 MIN_COMPRESSED_KEYS = 256
 
 _SCHEMA = """
@@ -46,8 +46,9 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 
-# Rows can be very large, so the writer must look at their size often.
+# Large rows are compressed already, and the writer must look at their size often.
 _PARQUET_OPTIONS = {
+    "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.block.size": str(16 * 2**20),
@@ -95,6 +96,7 @@ def from_chunks(documents: DataFrame, function: Callable[[int, pa.RecordBatch],
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(text_batches(batches, CHUNK_BYTES), TaskContext.get().partitionId() << 32):
             yield from map(_to_rows, function(number, chunk))
+            _release_arrow_memory()
 
     return documents.mapInArrow(convert, _SCHEMA)
 
@@ -127,6 +129,7 @@ def rows_per_shard(function: Callable[[int, ByKind], pa.Table], schema: str, *ta
         for kind in pc.unique(group["kind"]).to_pylist():
             rows = group.take(order.filter(pc.equal(group["kind"].take(order), kind)))
             received[kind] = _from_rows(pa.concat_batches(rows.to_batches()))
+        _release_arrow_memory()
         return function(group["shard"][0].as_py(), received)
 
     return reduce(DataFrame.union, tables).groupBy("shard").applyInArrow(convert, schema)
@@ -151,6 +154,11 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
 
 
+def _release_arrow_memory() -> None:
+    """Arrow keeps what it has freed, and numpy, which works next, cannot use that."""
+    pa.default_memory_pool().release_unused()
+
+
 def _to_rows(blocks: Blocks) -> pa.RecordBatch:
     count, width = len(blocks.shards), len(blocks.arrays)
     arrays = [np.ascontiguousarray(array, np.int64 if array.dtype.kind == "i" else None) for array in blocks.arrays]

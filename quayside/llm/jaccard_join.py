@@ -34,7 +34,7 @@ from quayside.llm.blocks import (
 )
 from quayside.llm.documents import IDENTITY_TYPE, doc_id_in, identified_texts, keep_leaders, only_rows
 from quayside.llm.parity_sketch import Threshold, fold, shingle_sets
-from quayside.llm.words import find, offsets_of, ranges, run_numbers
+from quayside.llm.words import factorize, find, offsets_of, ranges, run_numbers
 from quayside.operators.components import lowest_connected
 from quayside.operators.skew import join_counted, look_up
 from quayside.storage.scratch import Scratch, materialize
@@ -126,7 +126,7 @@ def _ask(shards: int, number: int, segments: Sequence[np.ndarray]) -> Iterator[B
 def _rate(_: int, received: ByKind) -> Iterator[Blocks]:
     """Answer each key with the logarithm of its count in the corpus, rounded up, so that 0 means unique."""
     keys, counts = received["keys"].arrays
-    places = np.unique(keys, return_inverse=True)[1]
+    places = factorize(keys)[1]
     levels = np.ceil(np.log2(np.bincount(places, counts))).astype(np.int64)
     yield received["keys"].reply("levels", levels[places])
 
@@ -139,7 +139,7 @@ def _rarest(_: int, received: ByKind) -> pa.Table:
     *identity, sizes, digests = received["rows"].arrays
     keys, run_rows, run_lengths, needed = received["segments"].arrays
     levels = received["levels"].arrays[0] if len(keys) else sizes[:0]
-    levels, runs = levels[np.unique(keys, return_inverse=True)[1]], run_numbers(run_lengths)
+    levels, runs = levels[factorize(keys)[1]], run_numbers(run_lengths)
     shared = np.flatnonzero(levels)
     shared = shared[np.lexsort((keys[shared], levels[shared], runs[shared]))]
     n_shared = np.bincount(runs[shared], minlength=len(needed))
@@ -242,7 +242,7 @@ class _HostBlock:
         self.starts = offsets_of(self.sizes)
         self.width = threshold.folded_words(int(self.sizes.max(initial=0)))
         self.sketches = np.array([fold(shingles, self.width) for shingles in sets], np.uint64).reshape(-1, self.width)
-        self.shingles, self.codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True)
+        self.shingles, self.codes = factorize(np.concatenate([np.zeros(0, np.uint64), *sets]))
 
     def linked_with(self, shingles: np.ndarray, n_hosts: int) -> np.ndarray:
         """Which of the first ``n_hosts`` sets are linked with ``shingles``."""

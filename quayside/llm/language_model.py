@@ -37,7 +37,7 @@ from quayside.llm.blocks import (
 )
 from quayside.llm.documents import text_of
 from quayside.llm.seating import PitmanYor
-from quayside.llm.words import Words, extend_hash, offsets_of
+from quayside.llm.words import Words, extend_hash, factorize, mix, offsets_of
 from quayside.storage.scratch import Scratch, materialize
 
 SHARD_TOKENS = 2_000_000
@@ -127,21 +127,23 @@ class _Chunk(NamedTuple):
     words: np.ndarray
 
     def sharded_pairs(self, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The shard, context and dish of each distinct pair, in that order, and each token's place among them."""
-        pairs, places = np.unique(np.roll(self.codes, 1) * len(self.words) + self.codes, return_inverse=True)
-        contexts, dishes = (self.words[codes] for codes in np.divmod(pairs, len(self.words)))
+        """The shard and the codes of context and dish of each distinct pair, in that order, and each token's pair."""
+        pairs, places = factorize(np.roll(self.codes, 1) * len(self.words) + self.codes)
+        contexts, dishes = (pairs // len(self.words)).astype(np.int32), (pairs % len(self.words)).astype(np.int32)
+        del pairs
         # The first bits of both words choose among 64 ranges of shards, so a word is sent to an eighth of them.
-        grid = contexts >> np.uint64(61) << np.uint64(61) | dishes >> np.uint64(61) << np.uint64(58)
-        owners = shard_of(grid | extend_hash(contexts, dishes) >> np.uint64(6), shards)
-        order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
-        ranks = np.empty_like(order)
-        ranks[order] = np.arange(len(order))
+        as_context = self.words >> np.uint64(61) << np.uint64(61) | mix(self.words) >> np.uint64(6)
+        as_dish = self.words >> np.uint64(3)
+        owners = shard_of(as_context[contexts] ^ as_dish[dishes], shards).astype(np.min_scalar_type(shards))
+        order = np.argsort(owners, kind="stable")
+        ranks = np.empty(len(order), np.int32)
+        ranks[order] = np.arange(len(order), dtype=np.int32)
         return owners[order], contexts[order], dishes[order], ranks[places]
 
 
 def _encode(number: int, rows: pa.RecordBatch) -> Iterator[Blocks]:
     words = Words.between_spaces(rows["text"])
-    hashes, recoded = np.unique(np.append(words.vocabulary_hashes(), _END), return_inverse=True)
+    hashes, recoded = factorize(np.append(words.vocabulary_hashes(), _END))
     chunk = _Chunk(
         doc_ids=rows["doc_id"].fill_null(0).to_numpy(),
         unnamed=rows["doc_id"].is_null().to_numpy(zero_copy_only=False),
@@ -161,25 +163,26 @@ def _ask(shards: int, number: int, arrays: Sequence[np.ndarray]) -> Iterator[Blo
     counts = np.bincount(chunk.codes[learnt], minlength=len(chunk.words))
     yield Blocks.dealt("words", shard_of(chunk.words, shards), number, chunk.words, counts)
     owners, contexts, dishes, places = chunk.sharded_pairs(shards)
-    yield Blocks.dealt("pairs", owners, number, contexts, dishes, np.bincount(places[learnt], minlength=len(owners)))
+    counts = np.bincount(places[learnt], minlength=len(owners))
+    yield Blocks.dealt("pairs", owners, number, chunk.words[contexts], chunk.words[dishes], counts)
 
 
 def _count(shard: int, received: ByKind) -> Iterator[Blocks]:
     """Sum a shard's counts, and note where the answer to each chunk's question will be found."""
     if "words" in received:
         hashes, counts = received["words"].arrays
-        words, places = np.unique(hashes, return_inverse=True)
+        words, places = factorize(hashes)
         counts = _sums(places, counts, len(words))
         yield Blocks.one("vocabulary", shard, [words, counts], known=int(np.count_nonzero(counts)))
         yield received["words"].alongside("word places", places)
     if "pairs" in received:
         contexts, dishes, counts = received["pairs"].arrays
-        pairs, places = np.unique(extend_hash(contexts, dishes), return_inverse=True)
+        pairs, places = factorize(extend_hash(contexts, dishes))
         counts = _sums(places, counts, len(pairs))
         asked_at = np.empty(len(pairs), np.int64)
         asked_at[places] = np.arange(len(places))
         repeated = asked_at[counts > 1]
-        words, codes = np.unique([contexts[repeated], dishes[repeated]], return_inverse=True)
+        words, codes = factorize(np.concatenate([contexts[repeated], dishes[repeated]]))
         yield Blocks.one("repeated", shard, [words, *codes.reshape(2, -1), counts[counts > 1]])
         # Places 0 and 1 stand for all pairs that were seen never and once.
         places = np.where(counts > 1, np.cumsum(counts > 1) + 1, counts)[places]
@@ -260,8 +263,8 @@ def _score(
 ) -> pa.Table:
     chunk = _Chunk(*received["chunk"].arrays)
     counts, *seatings = received["word figures"].arrays
-    contexts, dishes = np.roll(chunk.codes, 1), chunk.codes
-    masses = received["pair masses"].arrays[0][chunk.sharded_pairs(shards)[-1]].astype(float)
+    contexts, dishes, pairs = chunk.sharded_pairs(shards)[1:]
+    masses = received["pair masses"].arrays[0].astype(float)
     for sample, parent in enumerate(parents):
         as_context, as_dish, tables = seatings[sample :: len(parents)]
         in_parent = parent.probabilities(sampler.parent, counts - as_dish - sampler.parent.discount * tables)
@@ -272,9 +275,9 @@ def _score(
             "doc_id": pa.array(chunk.doc_ids, mask=chunk.unnamed),
             "held_out": ~chunk.learns,
             "n_tokens": chunk.lengths,
-            "n_known": per_text(np.minimum(counts, 1)[dishes]),
-            "base_score": per_text(np.log10((counts + 1) / (train_tokens + parents[0].dishes))[dishes]),
-            "score": per_text(np.log10(masses / (sampler.context.strength + counts)[contexts])),
+            "n_known": per_text(np.minimum(counts, 1)[chunk.codes]),
+            "base_score": per_text(np.log10((counts + 1) / (train_tokens + parents[0].dishes))[chunk.codes]),
+            "score": per_text(np.log10(masses / (sampler.context.strength + counts)[contexts])[pairs]),
         }
     )
 
