@@ -105,6 +105,7 @@ def _split_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     question, answer = (items["question"], items["answer"]) if has_answers else (items["text"], F.lit(""))
     parts = [F.make_valid_utf8(F.coalesce(part.cast("string"), F.lit(""))) for part in (question, answer)]
     items = items.select("item_id", *parts).toDF("item_id", "question", "answer").distinct()
+    items = items.coalesce(items.sparkSession.sparkContext.defaultParallelism)
 
     @F.arrow_udf("struct<words: array<long>, n_question: long, sections: array<array<long>>>")
     def split(questions: pa.Array, answers: pa.Array) -> pa.Array:
