@@ -8,10 +8,15 @@
 3. Each cell is cut into tiles of bounded size, which its own and its neighbours' nodes visit. There the
    Hamming distance of the sketches discards most pairs, and the rest are verified on their sets. A tile
    returns link counts and a spanning forest, whose components are the groups.
+
+Counting the links within a family of different near copies takes work quadratic in its size. Finding
+only the groups does not: a crowded cell's guests first visit just one block of it, and the nodes that
+this connects need not meet again.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -36,14 +41,17 @@ from quayside.llm.documents import IDENTITY_TYPE, doc_id_in, identified_texts, k
 from quayside.llm.parity_sketch import Threshold, fold, shingle_sets
 from quayside.llm.words import factorize, find, offsets_of, ranges, run_numbers
 from quayside.operators.components import lowest_connected
-from quayside.operators.skew import join_counted, look_up
+from quayside.operators.skew import join_counted, look_up, with_group_figures
 from quayside.storage.scratch import Scratch, materialize
 
 SHARD_SEGMENTS = 1_000_000
 TILE_DOCUMENTS = 256
 TILE_SHINGLES = 2**20
+# A cell of more blocks is crowded. This decides only how its links are searched for, not which groups are found.
+UNCROWDED_BLOCKS = 4
 
 _SKETCHED = f"identity {IDENTITY_TYPE}, n_shingles long, set_digest binary, anchor long, segments array<long>"
+_LINKS = f"node {IDENTITY_TYPE}, other {IDENTITY_TYPE}, n_links long"
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -57,7 +65,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     row that has words are linked with each other. Shingles are compared by 64-bit hashes.
     """
     with Scratch(documents.sparkSession) as scratch:
-        grouped = materialize(_grouped(documents, shingle_words, similarity, scratch))
+        grouped = materialize(_grouped(documents, shingle_words, similarity, _Comparison.all_links, scratch))
     return grouped.select(
         doc_id_in("identity").alias("doc_id"), "n_shingles", doc_id_in("leader").alias("component_id"), "n_links"
     )
@@ -66,11 +74,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row of each group of ``near_duplicates``, that with the lowest id, unchanged."""
     with Scratch(documents.sparkSession) as scratch:
-        return keep_leaders(documents, _grouped(documents, shingle_words, similarity, scratch).where("n_links > 0"))
-
-
-def _grouped(documents: DataFrame, shingle_words: int, similarity: float, scratch: Scratch) -> DataFrame:
-    """``identity``, ``n_shingles``, ``leader`` and ``n_links`` of every row."""
+        grouped = _grouped(documents, shingle_words, similarity, _Comparison.connecting_links, scratch)
+        return keep_leaders(documents, grouped.where("n_links > 0"))
+
+
+def _grouped(
+    documents: DataFrame,
+    shingle_words: int,
+    similarity: float,
+    find_links: Callable[["_Comparison", DataFrame, DataFrame], DataFrame],
+    scratch: Scratch,
+) -> DataFrame:
+    """``identity``, ``n_shingles`` and ``leader`` of every row, and as ``n_links`` how many of its links were found."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     threshold = Threshold.from_similarity(similarity)
@@ -86,14 +101,8 @@ def _grouped(documents: DataFrame, shingle_words: int, similarity: float, scratc
     nodes = candidates.groupBy("set_digest", "anchor", "n_shingles").agg(
         F.min("identity").alias("identity"), F.count("*").alias("copies")
     )
-    nodes, neighbours = _cells(nodes, candidates, totals["segments"], scratch)
-    tiles = _tiles(documents, nodes, neighbours, totals["rows"], scratch).groupBy("host", "block", "turn")
-    links = scratch.store(
-        tiles.applyInArrow(
-            lambda tile: _verify(shingle_words, threshold, tile),
-            f"node {IDENTITY_TYPE}, other {IDENTITY_TYPE}, n_links long",
-        )
-    )
+    nodes, meetings = _cells(nodes, candidates, totals["segments"], scratch)
+    links = find_links(_Comparison(documents, totals["rows"], shingle_words, threshold, scratch), nodes, meetings)
 
     outcomes = (
         nodes.withColumnRenamed("identity", "node")
@@ -161,7 +170,7 @@ def _rarest(_: int, received: ByKind) -> pa.Table:
 
 
 def _cells(nodes: DataFrame, candidates: DataFrame, n_segments: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their ``cell``, and each ``cell`` with every lower cell, its ``host``, that shares a segment.
+    """The nodes with their ``cell``, and each ``host`` of a ``cell``: itself and every lower one that shares a segment.
 
     A cell is the anchors that have the same lowest neighbour, which keeps a large family in few cells.
     """
@@ -177,39 +186,93 @@ def _cells(nodes: DataFrame, candidates: DataFrame, n_segments: int, scratch: Sc
     in_cells = look_up(touching, merged, ["anchor"], spread_by="segment").select("segment", "cell").distinct()
     neighbours = in_cells.join(in_cells.toDF("segment", "host"), "segment").where("host < cell")
     nodes = look_up(nodes, merged, ["anchor"], spread_by="identity").withColumn("cell", F.coalesce("cell", "anchor"))
-    return scratch.store(nodes), neighbours.select("cell", "host").distinct()
-
-
-def _tiles(documents: DataFrame, nodes: DataFrame, neighbours: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
-    """Nodes with their texts, in the tile of each ``host`` cell, ``block`` of its nodes and ``turn`` of its guests."""
-    load = F.sum(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS)))
-    cells = nodes.groupBy("cell").agg(F.count("*").alias("n_nodes"), load.alias("load"))
-    visits = scratch.store(cells.withColumn("host", F.col("cell")).unionByName(cells.join(neighbours, "cell")))
-    hosts = visits.groupBy("host").agg(
-        F.ceil(F.sum(F.expr("IF(cell = host, load, 0)")) / TILE_SHINGLES).alias("blocks"),
-        F.ceil(F.sum("load") / TILE_SHINGLES).alias("turns"),
-        F.sum("n_nodes").alias("n_guests"),
-    )
-    routes = scratch.store(visits.join(hosts.where("n_guests > 1"), "host"))
-    routed = scratch.store(join_counted(nodes, routes, "cell", "n_nodes", n_rows, spread_by="identity"))
-    as_guest = "transform(sequence(0, blocks - 1), n -> (n AS block, pmod(draw, turns) AS turn, true AS is_guest))"
-    as_host = "transform(sequence(0, turns - 1), n -> (pmod(draw, blocks) AS block, n AS turn, false AS is_guest))"
-    return (
-        routed.join(identified_texts(only_rows(documents, routed)), "identity")
-        .withColumn("draw", F.xxhash64("identity"))
-        .selectExpr(
-            "host",
-            f"inline(IF(cell = host, {as_guest} || {as_host}, {as_guest}))",
-            "cell = host AS at_home",
-            "identity",
-            "copies",
-            "text",
+    nodes = scratch.store(nodes)
+    return nodes, neighbours.select("cell", "host").union(nodes.selectExpr("cell", "cell AS host")).distinct()
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """Brings the texts of cells that meet together in tiles. Links are rows of ``node``, ``other`` and ``n_links``."""
+
+    documents: DataFrame
+    n_rows: int
+    shingle_words: int
+    threshold: Threshold
+    scratch: Scratch
+
+    def all_links(self, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+        """A forest that spans every group, with each link counted once at both its ends."""
+        return self._links(nodes, self._routes(nodes, meetings))
+
+    def connecting_links(self, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+        """The same groups as ``all_links``, without counting the links within large families."""
+        routes = self._routes(nodes, meetings)
+        crowded = routes.where(F.col("blocks") > UNCROWDED_BLOCKS)
+        if crowded.isEmpty():
+            return self._links(nodes, routes)
+        first = self._links(nodes, crowded.withColumn("visited_blocks", F.lit(1)))
+        return first.union(self.all_links(*self._split_by_family(nodes, meetings, first)))
+
+    def _split_by_family(self, nodes: DataFrame, meetings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give each large family that ``links`` connect cells of its own, which meet all others but not each other."""
+        members = lowest_connected(links.select("node", "other")).toDF("identity", "family")
+        members = members.union(members.select("family", "family").distinct())
+        members = with_group_figures(members, ["family"], F.count("*").alias("n_members"), spread_by="identity")
+        members = members.where(F.col("n_members") >= TILE_DOCUMENTS).drop("n_members")
+        nodes = nodes.join(members, "identity", "left").withColumn("part", F.xxhash64("cell", "family"))
+        nodes = self.scratch.store(nodes)
+        parts = nodes.select("cell", "part", "family").distinct()
+        meetings = (
+            meetings.join(parts, "cell")
+            .join(parts.toDF("host", "host_part", "host_family"), "host")
+            .where("(cell != host OR host_part <= part) AND (family = host_family) IS NOT TRUE")
+            .selectExpr("part AS cell", "host_part AS host")
         )
-    )
+        return nodes.withColumn("cell", F.col("part")), meetings
+
+    def _routes(self, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+        """Each ``cell`` that is a ``host`` or its guest, with how many ``blocks`` and ``turns`` that host needs."""
+        load = F.sum(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS)))
+        cells = nodes.groupBy("cell").agg(F.count("*").alias("n_nodes"), load.alias("load"))
+        roles = meetings.selectExpr("host", "stack(2, cell, true, host, false) AS (cell, is_guest)").distinct()
+        visits = self.scratch.store(cells.join(roles, "cell"))
+        hosts = visits.groupBy("host").agg(
+            F.ceil(F.sum(F.expr("IF(is_guest, 0, load)")) / TILE_SHINGLES).alias("blocks"),
+            F.ceil(F.sum(F.expr("IF(is_guest, load, 0)")) / TILE_SHINGLES).alias("turns"),
+            F.expr("any(n_nodes > 1 OR cell != host)").alias("has_pairs"),
+        )
+        routes = self.scratch.store(visits.join(hosts.where("has_pairs"), "host"))
+        return routes.withColumn("visited_blocks", F.col("blocks"))
+
+    def _links(self, nodes: DataFrame, routes: DataFrame) -> DataFrame:
+        """Verify the tile of each ``host`` cell, visited ``block`` of its nodes and ``turn`` of its guests."""
+        routed = self.scratch.store(
+            join_counted(nodes, routes, "cell", "n_nodes", self.n_rows, spread_by="identity")
+            .withColumn("draw", F.xxhash64("identity"))
+            .withColumn("at_home", F.expr("cell = host AND pmod(draw, blocks) < visited_blocks"))
+            .where("is_guest OR at_home")
+        )
+        tiles = (
+            routed.join(identified_texts(only_rows(self.documents, routed.select("identity").distinct())), "identity")
+            .withColumn("stop", F.expr("explode(sequence(0, IF(is_guest, visited_blocks, turns) - 1))"))
+            .selectExpr(
+                "host",
+                "IF(is_guest, stop, pmod(draw, blocks)) AS block",
+                "IF(is_guest, pmod(draw, turns), stop) AS turn",
+                "is_guest",
+                "at_home",
+                "identity",
+                "copies",
+                "text",
+            )
+            .groupBy("host", "block", "turn")
+        )
+        verify = partial(_verify, self.shingle_words, self.threshold)
+        return self.scratch.store(tiles.applyInArrow(lambda tile: verify(tile), _LINKS))
 
 
 def _verify(shingle_words: int, threshold: Threshold, tile: pa.Table) -> pa.Table:
-    """Compare a tile's guests with its hosts. Two nodes of one cell meet twice, and count where the host is lower."""
+    """Compare a tile's guests with its hosts. Two nodes at home meet twice, and count where the host is lower."""
     identities = tile["identity"].combine_chunks()
     fields = [field.to_numpy(zero_copy_only=False) for field in identities.flatten()]
     ranks = np.unique(np.column_stack(fields), axis=0, return_inverse=True)[1].ravel()

@@ -75,6 +75,29 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(documents(spark, rows)), with_extras(rows[first] for first in firsts))
 
 
+@pytest.mark.parametrize(("shingle_words", "similarity"), [(3, 0.9), (5, 0.8)])
+def test_sparing_large_families_their_comparisons_loses_no_link(spark, rows, monkeypatch, shingle_words, similarity):
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 4)
+    monkeypatch.setattr(jaccard_join, "UNCROWDED_BLOCKS", 1)
+    firsts = {first for _, first, _ in similar_rows(rows, shingle_words, similarity)}
+    kept = drop_near_duplicates(documents(spark, rows), shingle_words, similarity)
+    assert_same_rows(kept, with_extras(rows[first] for first in firsts))
+
+
+def test_dropping_a_family_of_near_copies_moves_each_text_only_a_few_times(spark, monkeypatch):
+    parent, moved, verify = prose(random.Random(4), 200), spark.sparkContext.accumulator(0), jaccard_join._verify
+    family = [(doc_id, f"{parent} page {doc_id}") for doc_id in range(2_000)]
+
+    def counting(shingle_words, threshold, tile):
+        moved.add(len(tile))
+        return verify(shingle_words, threshold, tile)
+
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 32)
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    assert_same_rows(drop_near_duplicates(documents(spark, family)), with_extras(family[:1]))
+    assert len(family) <= moved.value < 5 * len(family)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " ")]])
 def test_without_words_nothing_is_linked(spark, rows):
     assert_same_rows(near_duplicates(documents(spark, rows)), [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
