@@ -9,15 +9,18 @@
    Hamming distance of the sketches discards most pairs, and the rest are verified on their sets. A tile
    returns link counts and a spanning forest, whose components are the groups.
 
-Counting the links within a family of different near copies takes work quadratic in its size. Finding
-only the groups does not: a crowded cell's guests first visit just one block of it, and the nodes that
-this connects need not meet again.
+Comparing all members of a family of near copies would take work quadratic in its size. So a crowded
+cell's guests first visit just one block of it, and those found to be one family do not meet again. If
+only the groups are wanted, that is all whom the visit connects. If links are counted, it is those so
+close to the block's consensus that, by the triangle inequality, any two of them are linked.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +88,7 @@ def _grouped(
     find_links: Callable[["_Comparison", DataFrame, DataFrame], DataFrame],
     scratch: Scratch,
 ) -> DataFrame:
-    """``identity``, ``n_shingles`` and ``leader`` of every row, and as ``n_links`` how many of its links were found."""
+    """``identity``, ``n_shingles`` and ``leader`` of every row, with the ``n_links`` of ``find_links``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     threshold = Threshold.from_similarity(similarity)
@@ -190,6 +193,13 @@ def _cells(nodes: DataFrame, candidates: DataFrame, n_segments: int, scratch: Sc
     return nodes, neighbours.select("cell", "host").union(nodes.selectExpr("cell", "cell AS host")).distinct()
 
 
+class _Families(NamedTuple):
+    """The ``identity`` and ``family`` of nodes that need not be compared again, and the links within families."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 @dataclass(frozen=True)
 class _Comparison:
     """Brings the texts of cells that meet together in tiles. Links are rows of ``node``, ``other`` and ``n_links``."""
@@ -202,23 +212,40 @@ class _Comparison:
 
     def all_links(self, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
         """A forest that spans every group, with each link counted once at both its ends."""
-        return self._links(nodes, self._routes(nodes, meetings))
+        return self._sparing(self._cliques, nodes, meetings)
 
     def connecting_links(self, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
-        """The same groups as ``all_links``, without counting the links within large families."""
+        """The same groups as ``all_links``, but the counts tell only whether a node has any link."""
+        return self._sparing(self._components, nodes, meetings)
+
+    def _sparing(
+        self, find_families: Callable[[DataFrame, DataFrame], _Families], nodes: DataFrame, meetings: DataFrame
+    ) -> DataFrame:
         routes = self._routes(nodes, meetings)
         crowded = routes.where(F.col("blocks") > UNCROWDED_BLOCKS)
         if crowded.isEmpty():
-            return self._links(nodes, routes)
-        first = self._links(nodes, crowded.withColumn("visited_blocks", F.lit(1)))
-        return first.union(self.all_links(*self._split_by_family(nodes, meetings, first)))
-
-    def _split_by_family(self, nodes: DataFrame, meetings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give each large family that ``links`` connect cells of its own, which meet all others but not each other."""
+            return self._per_tile(_verify, _LINKS, nodes, routes)
+        families = find_families(nodes, crowded.withColumn("visited_blocks", F.lit(1)))
+        nodes, meetings = self._split_by_family(nodes, meetings, families.members)
+        return families.links.union(self._per_tile(_verify, _LINKS, nodes, self._routes(nodes, meetings)))
+
+    def _cliques(self, nodes: DataFrame, routes: DataFrame) -> _Families:
+        central = self._per_tile(_central, f"identity {IDENTITY_TYPE}, copies long, host long", nodes, routes)
+        members = central.groupBy("identity", "copies").agg(F.min("host").alias("family"))
+        figures = F.min("identity").alias("lowest"), F.sum("copies").alias("n_rows")
+        members = self.scratch.store(with_group_figures(members, ["family"], *figures, spread_by="identity"))
+        links = members.selectExpr("identity AS node", "lowest AS other", "n_rows - copies AS n_links")
+        return _Families(members.select("identity", "family"), links)
+
+    def _components(self, nodes: DataFrame, routes: DataFrame) -> _Families:
+        links = self._per_tile(_verify, _LINKS, nodes, routes)
         members = lowest_connected(links.select("node", "other")).toDF("identity", "family")
         members = members.union(members.select("family", "family").distinct())
         members = with_group_figures(members, ["family"], F.count("*").alias("n_members"), spread_by="identity")
-        members = members.where(F.col("n_members") >= TILE_DOCUMENTS).drop("n_members")
+        return _Families(members.where(F.col("n_members") >= TILE_DOCUMENTS).drop("n_members"), links)
+
+    def _split_by_family(self, nodes: DataFrame, meetings: DataFrame, members: DataFrame) -> tuple[DataFrame, ...]:
+        """New nodes and meetings, where each family has cells of its own that meet all others but not each other."""
         nodes = nodes.join(members, "identity", "left").withColumn("part", F.xxhash64("cell", "family"))
         nodes = self.scratch.store(nodes)
         parts = nodes.select("cell", "part", "family").distinct()
@@ -244,16 +271,17 @@ class _Comparison:
         routes = self.scratch.store(visits.join(hosts.where("has_pairs"), "host"))
         return routes.withColumn("visited_blocks", F.col("blocks"))
 
-    def _links(self, nodes: DataFrame, routes: DataFrame) -> DataFrame:
-        """Verify the tile of each ``host`` cell, visited ``block`` of its nodes and ``turn`` of its guests."""
+    def _per_tile(self, compare: Callable, schema: str, nodes: DataFrame, routes: DataFrame) -> DataFrame:
+        """Work on the tile of each ``host`` cell, visited ``block`` of its nodes and ``turn`` of its guests."""
         routed = self.scratch.store(
             join_counted(nodes, routes, "cell", "n_nodes", self.n_rows, spread_by="identity")
             .withColumn("draw", F.xxhash64("identity"))
             .withColumn("at_home", F.expr("cell = host AND pmod(draw, blocks) < visited_blocks"))
             .where("is_guest OR at_home")
         )
+        texts = identified_texts(only_rows(self.documents, routed.select("identity").distinct()))
         tiles = (
-            routed.join(identified_texts(only_rows(self.documents, routed.select("identity").distinct())), "identity")
+            routed.join(texts.dropDuplicates(["identity"]), "identity")
             .withColumn("stop", F.expr("explode(sequence(0, IF(is_guest, visited_blocks, turns) - 1))"))
             .selectExpr(
                 "host",
@@ -267,8 +295,18 @@ class _Comparison:
             )
             .groupBy("host", "block", "turn")
         )
-        verify = partial(_verify, self.shingle_words, self.threshold)
-        return self.scratch.store(tiles.applyInArrow(lambda tile: verify(tile), _LINKS))
+        compare = partial(compare, self.shingle_words, self.threshold)
+        return self.scratch.store(tiles.applyInArrow(lambda tile: compare(tile), schema))
+
+
+def _central(shingle_words: int, threshold: Threshold, tile: pa.Table) -> pa.Table:
+    """The guests that differ from what most hosts have by no more than their own share of what a link allows."""
+    is_guest, sets = tile["is_guest"].to_numpy(), shingle_sets(tile["text"].combine_chunks(), shingle_words)
+    shingles, places = factorize(np.concatenate([np.zeros(0, np.uint64), *compress(sets, ~is_guest)]))
+    consensus = shingles[2 * np.bincount(places, minlength=len(shingles)) > np.count_nonzero(~is_guest)]
+    sizes, shared = np.array([(len(own), np.count_nonzero(find(consensus, own) >= 0)) for own in sets]).T
+    is_close = threshold.allows(sizes + len(consensus) - 2 * shared, sizes)
+    return tile.select(["identity", "copies", "host"]).filter(is_guest & is_close)
 
 
 def _verify(shingle_words: int, threshold: Threshold, tile: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from quayside.llm import jaccard_join
 from quayside.llm.jaccard_join import drop_near_duplicates, near_duplicates
-from quayside.llm.parity_sketch import Threshold, fold
+from quayside.llm.parity_sketch import Threshold, fold, shingle_sets
 from tests.llm.brute_force import similar_rows
 from tests.llm.corpus import WORDS, documents, odd_rows, prose, with_extras
 from tests.support import assert_same_rows
@@ -58,7 +58,9 @@ def rows():
     return odd_rows() + list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize(("shingle_words", "similarity", "tile_documents"), [(3, 0.9, 256), (5, 0.8, 16), (1, 0.5, 64)])
+@pytest.mark.parametrize(
+    ("shingle_words", "similarity", "tile_documents"), [(3, 0.9, 256), (5, 0.8, 16), (1, 0.5, 64), (3, 0.8, 6)]
+)
 def test_groups_and_link_counts_are_exact(spark, rows, monkeypatch, shingle_words, similarity, tile_documents):
     monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", tile_documents)
     monkeypatch.setattr(jaccard_join, "SHARD_SEGMENTS", 3000)
@@ -84,18 +86,28 @@ def test_sparing_large_families_their_comparisons_loses_no_link(spark, rows, mon
     assert_same_rows(kept, with_extras(rows[first] for first in firsts))
 
 
-def test_dropping_a_family_of_near_copies_moves_each_text_only_a_few_times(spark, monkeypatch):
-    parent, moved, verify = prose(random.Random(4), 200), spark.sparkContext.accumulator(0), jaccard_join._verify
+def test_a_family_of_near_copies_has_each_text_moved_only_a_few_times(spark, monkeypatch):
+    parent, moved = prose(random.Random(4), 200), spark.sparkContext.accumulator(0)
     family = [(doc_id, f"{parent} page {doc_id}") for doc_id in range(2_000)]
 
-    def counting(shingle_words, threshold, tile):
-        moved.add(len(tile))
-        return verify(shingle_words, threshold, tile)
+    def counted_sets(texts, shingle_words):
+        moved.add(len(texts))
+        return shingle_sets(texts, shingle_words)
 
     monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 32)
-    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    monkeypatch.setattr(jaccard_join, "shingle_sets", counted_sets)
     assert_same_rows(drop_near_duplicates(documents(spark, family)), with_extras(family[:1]))
-    assert len(family) <= moved.value < 5 * len(family)
+    assert len(family) < moved.value < 5 * len(family)
+    moved.value = 0
+    reported = near_duplicates(documents(spark, family)).drop("n_shingles")
+    assert_same_rows(reported, [(doc_id, 0, len(family) - 1) for doc_id, _ in family])
+    assert len(family) < moved.value < 5 * len(family)
+
+
+def test_each_repeat_of_a_row_is_one_link_of_its_near_copy(spark):
+    text = prose(random.Random(5), 100)
+    reported = near_duplicates(documents(spark, [(1, text)] * 3 + [(2, f"{text} more")])).drop("n_shingles")
+    assert_same_rows(reported, [(1, 1, 3)] * 3 + [(2, 1, 3)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " ")]])
