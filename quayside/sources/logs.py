@@ -82,4 +82,5 @@ class LineLog(UploadLog):
 
     def _arrivals(self, log: DataFrame) -> DataFrame:
         poll_ts = poll_time("uploaded_at", self.options.poll_seconds)
+        log = log.withColumn("log_part", F.col("_metadata.file_path"))
         return log.withColumnRenamed("file_id", "upload_id").withColumn("poll_ts", poll_ts)

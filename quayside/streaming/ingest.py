@@ -17,6 +17,7 @@ from quayside.sources.logs import LineLog, PackedUploadLog, UploadLog
 from quayside.storage.claims import ClaimLedger, claims_for
 from quayside.storage.progress import JobState
 from quayside.storage.scratch import Cache, caching
+from quayside.streaming.line_history import LineHistory
 from quayside.streaming.polls import FolderPolls, LogPolls
 from quayside.streaming.recent import Period, RecentFingerprints
 
@@ -56,6 +57,7 @@ class IngestJob:
         self.ledger = ledger or ClaimLedger(spark, options.claim_dir)
         sessions = Sessions(options.gap_seconds, time="poll_ts", ties=["source"])
         self._recent = RecentFingerprints(self.state, sessions)
+        self._history = LineHistory(self.state, source) if isinstance(source, LineLog) else None
         pace = self.state, options.poll_seconds
         if isinstance(source, LandingFolder):
             self._handle = self._ingest_listed
@@ -102,11 +104,14 @@ class IngestJob:
         """Process one batch. ``step`` is its place among the polls; a backfill has none."""
         with caching() as cache:
             claims = self._admit(self.source.candidates(arrivals, batch, cache), batch, cache)
-            if not (polls := Period.of(claims, "claimed_at")):
-                return
             admitted = claims.selectExpr("upload_id", "file_path AS path", "size_bytes", "claimed_at AS poll_ts")
             admitted = admitted.withColumn("source", file_name("path"))
+            arrivals, admitted, settled = self._with_earlier_lines(arrivals, admitted, step, cache)
+            if not (polls := Period.of(admitted, "poll_ts")):
+                return
             records = keyed_by_content(self.source.records(arrivals, admitted, polls.rows, cache))
+            if settled is not None:
+                records = records.join(settled, settled.columns, "left_anti")
             if step is not None and self.source.sessions_span_polls():
                 survivors = self._recent.pass_new(records, polls, step, cache)
             else:
@@ -115,6 +120,23 @@ class IngestJob:
         self.ledger.publish(batch)
         self.ledger.compact()
 
+    def _with_earlier_lines(
+        self, arrivals: DataFrame, admitted: DataFrame, step: int | None, cache: Cache
+    ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        """Complete the polls that earlier batches of a line log began, and list the records those have settled."""
+        if self._history is None or step is None:
+            return arrivals, admitted, None
+        self._history.record(arrivals, admitted, step)
+        if not (earlier := self._history.before(arrivals, step)):
+            return arrivals, admitted, None
+        lines, files = map(cache, earlier)
+        settled = keyed_by_content(self.source.records(lines, files, files.count(), cache))
+        return (
+            arrivals.unionByName(lines),
+            admitted.unionByName(files, allowMissingColumns=True),
+            settled.select("poll_ts", "fingerprint").distinct(),
+        )
+
     def _admit(self, uploads: DataFrame, batch: str, cache: Cache) -> DataFrame:
         # The ledger looks at the candidates more than once, which must not read the files again.
         firsts = first_per_key(uploads, "size_bytes", identity=self.options.file_identity)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from quayside import IngestJob, IngestOptions
 from quayside.concurrency import run_together
-from quayside.options import FileIdentity, InvalidOptions
+from quayside.options import FileIdentity, InputFormat, InvalidOptions
 from quayside.plans.drills import CrashingTable, CrashPlan, ObjectStorePath, PlannedCrash, catch_up_despite
 from quayside.plans.workspace import stored_outcomes
 from quayside.session import overriding
@@ -81,6 +81,17 @@ def test_a_backlog_in_batches_of_one_upload_gives_the_same_tables(spark, workspa
     assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(awkward.CUT_POLLS))
 
 
+def test_lines_are_written_once_whether_they_come_before_or_after_their_header(spark, workspace, sink, tmp_path):
+    log = Log(tmp_path / "lines", "bulk_lines")
+    options = workspace.options(log.path, input_format=InputFormat.LINES, max_batch_bytes=1)
+    for block in [{2: "early", 3: None}, {1: "first", 4: "beside"}, {3: None, 5: "late", 6: "early", 7: None}]:
+        log.add([(1, number, "a.csv", awkward.at(1), line) for number, line in block.items()])
+        IngestJob(spark, options).close()
+    assert_same_rows(loaded(sink), [("a.csv", "early"), ("a.csv", "beside"), ("a.csv", "late")])
+    assert sink.dead_letters.read().count() == 2
+    assert workspace.ledger().claims().count() == 1
+
+
 def test_a_held_poll_survives_restarts_and_a_close_that_fails(spark, workspace, sink, log):
     options = workspace.options(log.path)
     for name in "ba":
