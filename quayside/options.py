@@ -54,6 +54,7 @@ class IngestOptions:
         skip_hidden: In a landing folder, leave out files and folders whose names begin with ``_`` or ``.``.
             Their number is logged.
         max_batch_bytes: A backlog in a Parquet log is worked off in batches of at most this much input.
+            A larger poll is a batch by itself.
         at_least_once: Accept tables that are not plain Parquet, in which a retry may repeat rows.
     """
 

@@ -22,10 +22,10 @@ class UploadLog(FileSource):
 
     schema = "upload_id bigint, path string, uploaded_at timestamp, content binary"
 
-    def stream(self) -> DataFrame:
+    def stream(self, is_bounded: bool = True) -> DataFrame:
         """The arrivals as they come."""
-        options = self.options
-        return self._arrivals(follow_parquet(self.spark, options.input_path, self.schema, options.max_batch_bytes))
+        max_bytes = self.options.max_batch_bytes if is_bounded else None
+        return self._arrivals(follow_parquet(self.spark, self.options.input_path, self.schema, max_bytes))
 
     def fits_one_batch(self) -> bool:
         log = StorePath(self.spark, self.options.input_path)
@@ -82,5 +82,5 @@ class LineLog(UploadLog):
 
     def _arrivals(self, log: DataFrame) -> DataFrame:
         poll_ts = poll_time("uploaded_at", self.options.poll_seconds)
-        log = log.withColumn("log_part", F.col("_metadata.file_path"))
+        log = log.withColumns({"log_part": F.col("_metadata.file_path"), "size_bytes": F.octet_length("line")})
         return log.withColumnRenamed("file_id", "upload_id").withColumn("poll_ts", poll_ts)

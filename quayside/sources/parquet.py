@@ -21,11 +21,15 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def follow_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that are at ``path`` or come to be there, as a stream of bounded batches."""
+    """The rows of the Parquet files that are at ``path`` or come to be there, as a stream of bounded batches.
+
+    With None for ``max_batch_bytes``, a batch takes all the files that are new.
+    """
     if StorePath(spark, path).is_file():
         # The file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**WATCH_OPTIONS, maxBytesPerTrigger=max_batch_bytes).parquet(path)
+    bound = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS, **bound).parquet(path)

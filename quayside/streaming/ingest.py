@@ -64,7 +64,7 @@ class IngestJob:
             self._polls = FolderPolls(source.backlog, self._handle, self.ledger.is_drafted, *pace)
         else:
             self._handle = self._ingest
-            self._polls = LogPolls(source.stream, self._handle, *pace, source.fits_one_batch)
+            self._polls = LogPolls(source.stream, self._handle, *pace, source.fits_one_batch, options.max_batch_bytes)
 
     def start(self) -> StreamingQuery:
         """Run as an endless service that polls at the job's interval."""

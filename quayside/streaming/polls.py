@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from threading import RLock, Thread
 from typing import NamedTuple
 
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.clock import MICROS
-from quayside.options import DEFAULT_POLL_SECONDS
+from quayside.options import DEFAULT_BATCH_BYTES, DEFAULT_POLL_SECONDS
 from quayside.storage.files import OwnedFolder
 from quayside.storage.progress import HeldRows, JobState, Journal
 from quayside.streaming.job import StreamJob
-from quayside.streaming.recent import Period
 
 log = logging.getLogger(__name__)
 
@@ -23,116 +23,174 @@ log = logging.getLogger(__name__)
 # whether there was anything to do. It must be safe to repeat.
 Handler = Callable[[DataFrame, str, int], bool | None]
 
+# The poll as a plain number, by which Parquet can skip the rows of other polls.
+_POLL = "poll_micros"
 
-class _Hold(NamedTuple):
-    """The poll that is being held back, the first batch that has rows of it, and when it was last added to."""
 
-    poll_micros: int
-    first_batch: int
-    added_at: float
+class _Release(NamedTuple):
+    """What is handed on of the rows staged before ``end_batch``: ranges of polls, but for one that is kept back."""
+
+    end_batch: int
+    ranges: list[list[int]]
+    kept_poll: int | None
 
 
 class LogPolls(StreamJob):
-    """Follows a log of arrivals in poll order, which its batches may cut anywhere.
+    """Follows a log of arrivals whose files hold the polls in any order, and hands them on in poll order.
+
+    The stream's batches are only staged. When all that has arrived is read, it is handed on in ranges of
+    whole polls, each a single poll or at most ``max_batch_bytes`` by the rows' ``size_bytes``.
 
     A poll's lowest path and source are known only once it is whole. So the newest poll is held back
     until a later one appears, its time has passed and the log has been quiet for two intervals, or
     ``close`` is called. ``fits_one_batch`` tells whether the whole log is within the limit of a batch.
+
+    ``arrivals`` is told whether its batches may be bounded. A service never comes to the end of the
+    log, so each of its batches must take all the files that are there.
     """
 
     def __init__(
         self,
-        arrivals: Callable[[], DataFrame],
+        arrivals: Callable[[bool], DataFrame],
         handle: Handler,
         state: JobState,
         poll_seconds: int = DEFAULT_POLL_SECONDS,
         fits_one_batch: Callable[[], bool] = lambda: False,
+        max_batch_bytes: int = DEFAULT_BATCH_BYTES,
     ):
         super().__init__(state, poll_seconds)
         self._arrivals = arrivals
         self._handle = handle
         self._fits_one_batch = fits_one_batch
-        self._holds = Journal(state.folder / "holds")
-        self._held = HeldRows(state.folder / "held")
+        self._max_batch_bytes = max_batch_bytes
+        self._staged_at = Journal(state.folder / "staged_at")
+        self._staged = HeldRows(state.folder / "staged")
+        self._releases = Journal(state.folder / "releases")
+        self._kept = HeldRows(state.folder / "kept")
+        self._steps = Journal(state.folder / "steps")
         self._is_last_batch = False
+        self._is_service = False
         self._turn = RLock()
 
     def stream(self) -> DataFrame:
-        return self._arrivals()
+        return self._arrivals(not self._is_service)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         with self._turn:
-            before = self._hold_before(batch_id)
-            self._held.release_before(before.first_batch if before else batch_id)
-            hold = self._holds.put(batch_id, None if self._is_last_batch else self._next_hold(rows, batch_id, before))
-            if hold := hold and _Hold(*hold):
-                is_held = F.unix_micros("poll_ts") == hold.poll_micros
-                self._held.add(batch_id, rows.where(is_held))
-                rows = rows.where(~is_held)
-            if before and (not hold or hold.first_batch == batch_id):
-                rows = rows.unionByName(self._held.of(range(before.first_batch, batch_id), rows.schema))
-            elif hold and rows.isEmpty():
+            if batch_id > len(self._staged_at):
+                raise RuntimeError(f"{self.state.folder} has no record of earlier batches; use a new state folder")
+            self._finish_release()
+            is_alone = self._is_last_batch and self._waiting(len(self._releases), batch_id) is None
+            if self._staged_at.put(batch_id, None if is_alone else time.time()) is None:
+                self._hand_on(rows, self.state.batch_name(batch_id))
                 return
-            # Batches take the even steps, which leaves room for a flush after any of them.
-            self._handle(rows, self.state.batch_name(batch_id), 2 * batch_id)
+            poll = F.coalesce(F.unix_micros("poll_ts"), F.lit(-(2**63)))
+            self._staged.add(batch_id, rows.withColumn(_POLL, poll).sortWithinPartitions(_POLL))
+            if self._is_service:
+                self._release()
 
     def start(self) -> StreamingQuery:
+        if self.has_interrupted_batch():
+            # Spark repeats that batch as it was planned, perhaps with only a part of the backlog.
+            self._read_backlog()
+        self._is_service = True
         query = super().start()
-        Thread(target=self._flush_whenever_quiet, args=[query], daemon=True).start()
+        Thread(target=self._release_whenever_quiet, args=[query], daemon=True).start()
         return query
 
     def catch_up(self) -> list[str]:
-        return super().catch_up() or self._flush(only_if_quiet=True)
+        return self._read_backlog() + self._finish_release() + self._release()
 
     def close(self) -> list[str]:
         """Catch up, and take the newest poll to be whole. Later polls may still follow."""
         self._is_last_batch = not self.has_interrupted_batch() and self._fits_one_batch()
         try:
-            return super().catch_up() + self._flush()
+            return self._read_backlog() + self._finish_release() + self._release(is_closing=True)
         finally:
             self._is_last_batch = False
 
-    def _next_hold(self, rows: DataFrame, batch_id: int, before: _Hold | None) -> _Hold | None:
-        polls = Period.of(rows, "poll_ts")
-        if polls and (not before or polls.end_micros > before.poll_micros):
-            return _Hold(polls.end_micros, batch_id, time.time())
-        return before and before._replace(added_at=time.time())
-
-    def _hold_before(self, batch_id: int) -> _Hold | None:
-        """What earlier batches left waiting. A flush that was interrupted is finished first."""
-        if (self.state.folder / "flushes" / str(batch_id - 1)).exists():
-            self._flush(batch_id - 1)
-            return None
-        hold = self._holds.get(batch_id - 1)
-        return hold and _Hold(*hold)
+    def _read_backlog(self) -> list[str]:
+        self._is_service = False
+        return super().catch_up()
 
-    def _flush(self, last_batch: int | None = None, only_if_quiet: bool = False) -> list[str]:
-        last_batch = len(self._holds) - 1 if last_batch is None else last_batch
-        batch, hold = self.state.batch_name(f"{last_batch}-rest"), self._holds.get(last_batch)
-        if not hold or self.state.is_done(batch):
+    def _release(self, is_closing: bool = False) -> list[str]:
+        """Hand on the waiting polls that are whole. Their ranges are recorded first, so that a retry has the same."""
+        number, end = len(self._releases), len(self._staged_at)
+        if (rows := self._waiting(number, end)) is None:
             return []
-        hold = _Hold(*hold)
-        if only_if_quiet and time.time() < max(hold.added_at, hold.poll_micros / MICROS) + 2 * self._poll_seconds:
+        sizes = dict(rows.groupBy(_POLL).agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).collect())
+        kept_poll = None if is_closing or not sizes or self._is_quiet(max(sizes), end - 1) else max(sizes)
+        if sizes.keys() == {kept_poll}:
             return []
-        (self.state.folder / "flushes" / str(last_batch)).touch()
-        rows = self._held.of(range(hold.first_batch, last_batch + 1), self.stream().schema)
-        self._handle(rows, batch, 2 * last_batch + 1)
+        sizes.pop(kept_poll, None)
+        self._releases.put(number, _Release(end, _ranges(sorted(sizes.items()), self._max_batch_bytes), kept_poll))
+        return self._finish_release()
+
+    def _finish_release(self) -> list[str]:
+        """Carry out what is left of the last release, and return its name if anything was."""
+        number = len(self._releases) - 1
+        if number < 0 or self.state.is_done(name := self.state.batch_name(f"polls-{number}")):
+            return []
+        release = _Release(*self._releases.get(number))
+        rows = self._waiting(number, release.end_batch)
+        for place, (first, last) in enumerate(release.ranges):
+            self._hand_on(rows.where(F.col(_POLL).between(first, last)).drop(_POLL), f"{name}-{place}")
+        if release.kept_poll is not None:
+            self._kept.add(number, rows.where(F.col(_POLL) == release.kept_poll))
+        self.state.mark_done(name)
+        self._staged.release_before(release.end_batch)
+        self._kept.release_before(number)
+        return [name]
+
+    def _waiting(self, number: int, end_batch: int) -> DataFrame | None:
+        """The rows for release ``number``: what the one before kept back, and the batches staged since."""
+        before = _Release(*self._releases.get(number - 1, (0, [], None)))
+        staged = [batch_id for batch_id in range(before.end_batch, end_batch) if self._staged_at.get(batch_id)]
+        slots = [(self._staged, range(staged[0], end_batch))] if staged else []
+        if before.kept_poll is not None:
+            slots.append((self._kept, range(number - 1, number)))
+        if not slots:
+            return None
+        schema = self.stream().withColumn(_POLL, F.unix_micros("poll_ts")).schema
+        return reduce(DataFrame.union, (store.of(numbers, schema) for store, numbers in slots))
+
+    def _hand_on(self, rows: DataFrame, batch: str) -> None:
+        if self.state.is_done(batch):
+            return
+        step = len(self._steps)
+        if self._steps.get(step - 1) == batch:
+            step -= 1
+        self._handle(rows, self._steps.put(step, batch), step)
         self.state.mark_done(batch)
-        self._held.release_before(last_batch + 1)
-        return [batch]
 
-    def _flush_whenever_quiet(self, query: StreamingQuery) -> None:
+    def _is_quiet(self, newest_poll: int, last_batch: int) -> bool:
+        return time.time() >= max(self._staged_at.get(last_batch), newest_poll / MICROS) + 2 * self._poll_seconds
+
+    def _release_whenever_quiet(self, query: StreamingQuery) -> None:
         """Spark runs no batch while nothing arrives, so the last poll before a lull needs this timer."""
         while query.isActive:
             with self._turn:
                 try:
                     if query.lastProgress and not self.has_interrupted_batch():
-                        self._flush(only_if_quiet=True)
+                        self._finish_release()
+                        self._release()
                 except Exception:
                     log.exception("the held poll could not be written and will be tried again")
             time.sleep(self._poll_seconds)
 
 
+def _ranges(sizes: Iterable[tuple[int, int]], max_bytes: int) -> list[list[int]]:
+    """The first and the last poll of each batch, given the polls in order with their bytes. No poll is cut."""
+    ranges, filled = [], 0
+    for poll, size in sizes:
+        if not ranges or filled + size > max_bytes:
+            ranges.append([poll, poll])
+            filled = 0
+        ranges[-1][1] = poll
+        filled += size
+    return ranges
+
+
 class FolderPolls:
     """Looks at a whole folder again at every poll. Only the claims remember files, so no other state grows.
 

@@ -14,7 +14,7 @@ from quayside.streaming.polls import LogPolls
 class FileGate(LogPolls):
     """Passes on the claim of each file once, across polls, restarts and earlier runs.
 
-    ``uploads`` is a stream as ``polled`` returns it.
+    ``uploads`` is a stream as ``polled`` returns it. For ``start``, its batches must not be bounded.
     """
 
     def __init__(
@@ -26,7 +26,7 @@ class FileGate(LogPolls):
         identity: FileIdentity = FileIdentity.STEM,
     ):
         listed = uploads.select("upload_id", "path", "uploaded_at", "poll_ts", "size_bytes")
-        super().__init__(lambda: listed, self._admit, state)
+        super().__init__(lambda _: listed, self._admit, state)
         self._ledger = ledger
         self._admitted = admitted
         self._identity = identity

@@ -2,6 +2,7 @@
 
 import dataclasses
 import logging
+import random
 import time
 
 import pytest
@@ -81,6 +82,37 @@ def test_a_backlog_in_batches_of_one_upload_gives_the_same_tables(spark, workspa
     assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(awkward.CUT_POLLS))
 
 
+def test_parts_out_of_poll_order_give_the_same_tables_despite_a_crash(spark, workspace, sink, log):
+    uploads = awkward.CUT_POLLS.landing_files[::-1]
+    for upload in uploads[::2] + uploads[1::2]:
+        log.add([upload])
+    catch_up_despite(spark, workspace.options(log.path, max_batch_bytes=1), CrashPlan("dead letters"))
+    assert_same_rows(stored_outcomes(sink), jobs.ingest_stream(awkward.CUT_POLLS))
+
+
+def test_the_endless_service_takes_a_backlog_in_poll_order_and_in_bounded_batches(spark, workspace, sink, log):
+    log.upload(("a.csv", 50, b"first\nlater\n"), ("b.csv", 99, b"first\ny\n"))
+    log.upload(("a.csv", 1, b"first\nx\n"))
+    job = IngestJob(spark, workspace.options(log.path, poll_seconds=1, gap_seconds=1, max_batch_bytes=1))
+    service, deadline = job.start(), time.monotonic() + 120
+    try:
+        while job.ledger.next_number() < 3 and time.monotonic() < deadline:
+            service.awaitTermination(0.2)
+    finally:
+        service.stop()
+    assert_same_rows(loaded(sink), [("a.csv", "x"), ("b.csv", "y")])
+    assert sink.target.read_with_batch().select("batch").distinct().count() == 2
+
+
+def test_shuffled_blocks_of_lines_in_several_parts_give_the_same_tables(spark, workspace, sink, tmp_path, awkward_dir):
+    log, tables = Log(tmp_path / "lines", "bulk_lines"), load_tables(awkward_dir)
+    lines = random.Random(1).sample(tables.bulk_lines, len(tables.bulk_lines))
+    for part in range(3):
+        log.add(lines[part::3])
+    IngestJob(spark, workspace.options(log.path, input_format=InputFormat.LINES, max_batch_bytes=1)).close()
+    assert_same_rows(stored_outcomes(sink), jobs.ingest_large_files(tables))
+
+
 def test_lines_are_written_once_whether_they_come_before_or_after_their_header(spark, workspace, sink, tmp_path):
     log = Log(tmp_path / "lines", "bulk_lines")
     options = workspace.options(log.path, input_format=InputFormat.LINES, max_batch_bytes=1)
