@@ -1,9 +1,9 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in functions and no shuffle.
 
-A text is cut into sentences, lines and runs of paragraphs, and each is compared with the templates.
-Two bounds spare most comparisons and lose no match. Sets with a coefficient of ``t`` differ in size
-by a factor of at most ``(2 - t) / t``. And a match has so many of its template's bigrams that it must
-hold one of a few cue words, so texts without any are not cut up at all.
+A text is cut into sentences, lines and paragraphs, and these and runs of them are compared with the
+templates. Two bounds spare most comparisons and lose no match. Sets with a coefficient of ``t`` differ
+in size by a factor of at most ``(2 - t) / t``. And a match has so many of its template's bigrams that it
+must hold one of a few cue words, so texts without any, or with too few of the bigrams, are not cut up.
 """
 
 import json
@@ -29,7 +29,7 @@ _LINE_BREAK = r"[\r\n]+"
 # A line without letters or digits, such as an empty line of a comment.
 _PARAGRAPH_BREAK = r"\n[^a-z0-9\n]*\n"
 _ROUNDING = 1e-9
-_TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<string>, smallest: int, largest: int>>"
+_TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<string>, smallest: int, largest: int, longest: int>>"
 
 
 def scan_licenses(
@@ -41,6 +41,9 @@ def scan_licenses(
     template it resembles most; ties go to the longer template and then to the first name. A null,
     empty or unlicensed text has a null ``license`` and ``dice`` and no ``licenses``. Each row is
     scanned by itself, whatever its id or other columns.
+
+    A run of lines or sentences is compared with the templates whose size bounds it keeps, with and
+    without repeated bigrams. It does not count if half of it lies in a run that matches better.
     """
     templates = standard_templates() if templates is None else templates
     if not 0 < min_dice <= 1:
@@ -61,14 +64,18 @@ def scan_licenses(
 def _matches(text: Column, templates: Sequence[Template], min_dice: float) -> Column:
     """The best match of every part of ``text`` that has one."""
     least_share = min_dice / (2 - min_dice)
-    entries, cues, most_paragraphs = [], set(), 1
+    entries, cues, wording, most_paragraphs = [], set(), set(), 1
     for template in templates:
         normalised = _normalise_template(template.text)
-        if bigrams := set(pairwise(filter(None, re.split(_SEPARATORS, normalised)))):
+        pairs = list(pairwise(filter(None, re.split(_SEPARATORS, normalised))))
+        if bigrams := set(pairs):
             smallest = math.ceil(len(bigrams) * least_share - _ROUNDING)
             largest = math.floor(len(bigrams) / least_share + _ROUNDING)
             spelt = sorted(map(" ".join, bigrams))
-            entries.append({"license": template.license, "bigrams": spelt, "smallest": smallest, "largest": largest})
+            longest = math.floor(len(pairs) / least_share + _ROUNDING)
+            bounds = {"smallest": smallest, "largest": largest, "longest": longest}
+            entries.append({"license": template.license, "bigrams": spelt, **bounds})
+            wording.update(spelt)
             cues |= _cue_words(bigrams, len(bigrams) - smallest + 1)
             most_paragraphs = max(most_paragraphs, len(re.split(_PARAGRAPH_BREAK, normalised)))
     known = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES_TYPE)
@@ -76,19 +83,95 @@ def _matches(text: Column, templates: Sequence[Template], min_dice: float) -> Co
     def has_cue(part: Column) -> Column:
         return F.exists(F.split(part, _SEPARATORS), lambda word: word.isin(sorted(cues)))
 
-    def best_match(bigrams: Column) -> Column:
-        candidates = F.filter(known, lambda entry: F.size(bigrams).between(entry["smallest"], entry["largest"]))
-        return F.array_min(F.transform(candidates, lambda entry: _ranked_match(bigrams, entry)))
+    def is_good(match: Column) -> Column:
+        return -match["negated_dice"] >= min_dice - _ROUNDING
 
     def search(normalised: Column) -> Column:
-        parts = F.array_distinct(F.filter(_parts(normalised, most_paragraphs), has_cue))
-        best = F.transform(parts, lambda part: _let(_bigrams(part), best_match))
-        good = F.filter(best, lambda match: -match["negated_dice"] >= min_dice - _ROUNDING)
-        return F.when(has_cue(normalised), good).otherwise(F.array())
+        def compare(pairs: Column, shared: Column, possible: Column) -> Column:
+            parts = F.array_distinct(F.filter(_parts(normalised, most_paragraphs), has_cue))
+            good = F.filter(F.transform(parts, lambda part: _best_match(_pairs(part), possible)), is_good)
+            runs = _let(_starts(normalised), lambda starts: _run_matches(pairs, shared, starts, possible, is_good))
+            return F.when(F.size(possible) > 0, F.concat(good, _unbeaten(runs, F.array_max(possible["longest"]))))
+
+        def narrow(pairs: Column) -> Column:
+            def with_shared(shared: Column) -> Column:
+                return _let(_within_reach(shared, known), lambda possible: compare(pairs, shared, possible))
+
+            return _let(F.transform(pairs, lambda pair: F.when(pair.isin(sorted(wording)), pair)), with_shared)
+
+        return F.coalesce(F.when(has_cue(normalised), _let(_pairs(normalised), narrow)), F.array())
 
     return _let(_normalise(text), search)
 
 
+def _within_reach(shared: Column, templates: Column) -> Column:
+    """The templates of which enough bigrams are among the ``shared`` ones for a match."""
+
+    def reached(bigrams: Column) -> Column:
+        sized = F.filter(templates, lambda entry: F.size(bigrams) >= entry["smallest"])
+        return F.filter(sized, lambda entry: F.size(F.array_intersect(bigrams, entry["bigrams"])) >= entry["smallest"])
+
+    return _let(F.array_distinct(F.filter(shared, lambda pair: pair.isNotNull())), reached)
+
+
+def _run_matches(
+    pairs: Column, shared: Column, starts: Column, templates: Column, is_good: Callable[[Column], Column]
+) -> Column:
+    """For each line or sentence, the matching runs that begin with it, with their bounds in words.
+
+    ``shared`` is ``pairs`` with a null for each that no template has. A piece with nothing but those
+    can only make a run worse, so none begins there.
+    """
+
+    def runs_from(start: Column, piece: Column) -> Column:
+        def ahead(values: Column, count: Column) -> Column:
+            return F.slice(values, start + 1, count)
+
+        def runs(near: Column) -> Column:
+            def run_to(end: Column) -> Column:
+                fitting = F.filter(near, lambda entry: (end - start - 1).between(entry["smallest"], entry["longest"]))
+                match = _best_match(ahead(pairs, end - start - 1), fitting)
+                return F.struct(match.alias("match"), start.alias("start"), end.alias("end"))
+
+            longest = F.array_max(near["longest"])
+            ends = F.filter(F.slice(starts, piece + 2, longest + 1), lambda end: end - start - 1 <= longest)
+            return F.filter(F.transform(ends, run_to), lambda run: is_good(run["match"]))
+
+        opens = F.exists(ahead(shared, F.get(starts, piece + 1) - start), lambda pair: pair.isNotNull())
+        near = _within_reach(ahead(shared, F.array_max(templates["longest"])), templates)
+        return F.coalesce(F.when(opens, _let(near, runs)), F.array())
+
+    return F.transform(starts, runs_from)
+
+
+def _unbeaten(runs_by_piece: Column, longest: Column) -> Column:
+    """The matches of runs that do not lie half in a better one, as a part of one licence may resemble another."""
+
+    def sift(by_piece: Column) -> Column:
+        def standing(runs: Column, piece: Column) -> Column:
+            def stands(run: Column) -> Column:
+                def beats(other: Column) -> Column:
+                    overlap = F.least(run["end"], other["end"]) - F.greatest(run["start"], other["start"])
+                    return (2 * overlap >= run["end"] - run["start"]) & (other["match"] < run["match"])
+
+                around = F.slice(by_piece, F.greatest(piece - longest, F.lit(0)) + 1, 2 * longest + 1)
+                return ~F.exists(around, lambda others: F.exists(others, beats))
+
+            return F.filter(runs, stands)["match"]
+
+        return F.flatten(F.transform(by_piece, standing))
+
+    return _let(runs_by_piece, sift)
+
+
+def _best_match(pairs: Column, templates: Column) -> Column:
+    def best(bigrams: Column) -> Column:
+        candidates = F.filter(templates, lambda entry: F.size(bigrams).between(entry["smallest"], entry["largest"]))
+        return F.array_min(F.transform(candidates, lambda entry: _ranked_match(bigrams, entry)))
+
+    return _let(F.array_distinct(pairs), best)
+
+
 def _ranked_match(bigrams: Column, template: Column) -> Column:
     """A comparison, as a struct that sorts the better ones first."""
     size = F.size(template["bigrams"])
@@ -135,12 +218,26 @@ def _parts(text: Column, most_paragraphs: int) -> Column:
     return F.concat(F.array(text), F.split(text, _SENTENCE_BREAK), F.split(text, _LINE_BREAK), paragraph_runs)
 
 
-def _bigrams(text: Column) -> Column:
+def _starts(text: Column) -> Column:
+    """The places of the words that begin a line or a sentence, and then the number of words."""
+    pieces = F.split(text, f"{_SENTENCE_BREAK}|{_LINE_BREAK}")
+    firsts = F.flatten(F.transform(pieces, lambda piece: F.transform(_words(piece), lambda _, place: place == 0)))
+    places = F.transform(F.concat(firsts, F.array(F.lit(True))), lambda is_first, place: F.when(is_first, place))
+    return F.filter(places, lambda place: place.isNotNull())
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
+
+
+def _pairs(text: Column) -> Column:
+    """The bigrams in order, with repeats."""
+
     def pair_up(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(following, lambda word, place: F.concat_ws(" ", F.get(words, place), word)))
+        return F.transform(following, lambda word, place: F.concat_ws(" ", F.get(words, place), word))
 
-    return _let(F.array_remove(F.split(text, _SEPARATORS), ""), pair_up)
+    return _let(_words(text), pair_up)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -34,6 +34,17 @@ def test_licences_are_found_inside_other_text_and_in_any_layout(spark):
     assert_same_rows(scanned.select("doc_id", "licenses"), enumerate(cases.values()))
 
 
+def test_whole_licences_are_found_inside_a_text_without_blank_lines(spark):
+    filler, cases = " ".join(prose(random.Random(15), 600).split()), []
+    for name, text in standard_templates():
+        if "\n" in text:
+            flowing = " ".join(text.split())
+            cases += [(f"{filler}\n{lines}\n{filler}", name) for lines in (flowing, text.replace("\n\n", "\n"))]
+            cases.append((f"{filler}. {flowing} {filler}", name))
+    scanned = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(scanned, [(n, name, 1.0, [name]) for n, (_, name) in enumerate(cases)])
+
+
 @pytest.mark.parametrize("min_dice", [0.4, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
     pick, words = random.Random(14), ["a", "bb", "cc", "ddd", "eeee", "fffff", "gggggg"]
