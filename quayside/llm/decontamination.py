@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ class LeakRule:
 
     The overlap of a question or an answer is the share of its words that stand in runs of ``run_words``
     which the document has too. A leak has ``min_overlap`` of both, or of one that has ``telling_words``.
+    A retrieved item is also a leak if any ``telling_words`` of its words in a row stand anywhere in the document.
     """
 
     term_words: int = 2
@@ -153,23 +155,54 @@ class _Benchmark:
     rule: LeakRule
 
     def leaks_in(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float | None, ...]]:
-        """For each text and item it leaks: the figures of the best-scoring passage that passes verification."""
+        """For each text and item it leaks: the figures of the best-scoring passage that passes verification.
+
+        If none does but the text quotes the item in part, they are the best score and the overlaps around the quote.
+        """
         words, stride = Words.alphanumeric(texts), self.rule.section_terms
-        hashes, leaks = words.hashes(), {}
+        hashes, leaks, best_scores = words.hashes(), {}, {}
         for score, text, start, item in sorted(self._retrieve(hashes, words.offsets), reverse=True):
             if (text, item) in leaks:
                 continue
-            item_words = self.items["words"][item].values.to_numpy().view(np.uint64)
-            parts = np.split(item_words, [self.items["n_question"][item].as_py()])
+            best_scores.setdefault((text, item), score)
             document = hashes[words.offsets[text] : words.offsets[text + 1]]
-            around = document[max(0, start - len(item_words)) : start + 2 * stride + len(item_words)]
-            overlaps = [_overlap(part, around, self.rule.run_words) if len(part) else None for part in parts]
+            parts = self._parts(item)
+            overlaps = self._overlaps(parts, document, start, start + 2 * stride)
             present = [overlap is None or overlap >= self.rule.min_overlap for overlap in overlaps]
             telling = [len(part) >= self.rule.telling_words for part in parts]
             if all(present) or np.logical_and(present, telling).any():
                 leaks[text, item] = (round(score, 9), *overlaps)
+        for text, pairs in groupby(sorted(best_scores.keys() - leaks.keys()), key=lambda pair: pair[0]):
+            document = hashes[words.offsets[text] : words.offsets[text + 1]]
+            for item, overlaps in self._quoted(document, [item for _, item in pairs]):
+                leaks[text, item] = (round(best_scores[text, item], 9), *overlaps)
         return leaks
 
+    def _quoted(self, document: np.ndarray, items: list[int]) -> Iterator[tuple[int, list[float | None]]]:
+        """The items that share a run of ``telling_words`` with the document, and their overlaps around the first."""
+        length = self.rule.telling_words
+        if len(document) < length:
+            return
+        runs, starts = np.unique(ngram_hashes(document, length), return_index=True)
+        for item in items:
+            parts = self._parts(item)
+            if len(item_words := np.concatenate(parts)) < length:
+                continue
+            shared = find(runs, ngram_hashes(item_words, length))
+            if (shared >= 0).any():
+                start = int(starts[shared[shared >= 0]].min())
+                yield item, self._overlaps(parts, document, start, start + length)
+
+    def _parts(self, item: int) -> list[np.ndarray]:
+        """The words of an item's question and of its answer."""
+        item_words = self.items["words"][item].values.to_numpy().view(np.uint64)
+        return np.split(item_words, [self.items["n_question"][item].as_py()])
+
+    def _overlaps(self, parts: list[np.ndarray], document: np.ndarray, start: int, end: int) -> list[float | None]:
+        margin = sum(map(len, parts))
+        around = document[max(0, start - margin) : end + margin]
+        return [_overlap(part, around, self.rule.run_words) if len(part) else None for part in parts]
+
     def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
         """The score, the text, the passage's first word and the item of everything above the threshold."""
         stride = self.rule.section_terms

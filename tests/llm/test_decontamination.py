@@ -81,6 +81,21 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert verdicts == Counter([(row[0], row in leaking) for row in leaking + clean])
 
 
+def test_a_long_unbroken_quote_is_a_leak_wherever_it_lies(spark):
+    pick = random.Random(10)
+    words = [prose(pick, n_words).split() for n_words in (59, 300, 18, 40)]
+    items = spark.createDataFrame(enumerate(map(" ".join, words)), "item_id int, text string")
+    quotes = [(0, 13, 53), (1, 60, 125), (2, 0, 13), (3, 20, 33), (3, 20, 32)]
+    texts = [f"{prose(pick, 90)} {' '.join(words[item][start:end])} {prose(pick, 90)}" for item, start, end in quotes]
+    pairs_only = " gap ".join(" ".join(words[1][place : place + 2]) for place in range(40))
+    texts.append(f"{pairs_only} {prose(pick, 2000)} {' '.join(words[1][234:247])}")
+    found = find_leaks(documents(spark, enumerate(texts)), items)
+    assert_same_rows(
+        found.drop("bm25_share"),
+        [(0, 0, 27 / 40, 13 / 19), (1, 1, 0.325, 0.0), (2, 2, 1.0, 0.0), (3, 3, 7 / 27, 6 / 13), (5, 1, 0.0, 0.13)],
+    )
+
+
 def test_nothing_leaks_from_or_into_an_empty_table(spark):
     items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
     assert contamination_report(documents(spark, []), items).isEmpty()
