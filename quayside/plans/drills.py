@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from quayside.audits.claims import count_side_by_side
 from quayside.concurrency import run_together
-from quayside.functions.clock import poll_time
+from quayside.functions.clock import epoch_day
 from quayside.maintenance.locks import take_over_locks
 from quayside.operators.admission import first_per_key, polled
 from quayside.operators.json_records import parse_payloads, stamp_source
-from quayside.options import DEFAULT_POLL_SECONDS, IngestOptions
+from quayside.options import IngestOptions
 from quayside.plans.dataset import LIVE_CLAIM_DIR, live_claims, read
-from quayside.plans.workspace import Workspace, stored_file_keys
+from quayside.plans.workspace import Workspace
 from quayside.sinks.failsafe import FailSafeSink
 from quayside.sinks.retry import RetryPolicy
 from quayside.sinks.tables import ParquetTable, Partition
-from quayside.sources.replay import Replay
+from quayside.sources.parquet import spread
 from quayside.storage.claims import ClaimLedger, claims_for
 from quayside.storage.files import StorePath
 from quayside.storage.scratch import materialize
@@ -126,18 +126,6 @@ def catch_up_despite(spark: SparkSession, options: IngestOptions, plan: CrashPla
                 raise
 
 
-def ingest_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the uploads day by day with a crash after each kind of write; count the stored rows per claim."""
-    workspace = Workspace(spark)
-    sink = FailSafeSink(workspace.create_target(), workspace.create_dead_letters())
-    replay = Replay.by_day(read(spark, data_dir, "landing_files"), poll_time("uploaded_at", DEFAULT_POLL_SECONDS))
-    plan = CrashPlan("target", "dead letters", "claims")
-    for _ in replay.release():
-        catch_up_despite(spark, workspace.options(replay.path), plan)
-    claims = workspace.ledger().claims().select("file_key", "file_path")
-    return claims.join(count_side_by_side("file_key", stored_file_keys(sink)), "file_key", "left").fillna(0)
-
-
 def retry_safe_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a batch per day to flaky tables, deliver the first again, and count the stored rows per day."""
     workspace = Workspace(spark)
@@ -145,10 +133,11 @@ def retry_safe_write(spark: SparkSession, data_dir: str) -> DataFrame:
     dead_letters = FlakyTable(spark, workspace.create_dead_letters().name)
     sink = FailSafeSink(target, dead_letters, RetryPolicy(first_pause_seconds=0.05))
     envelopes = read(spark, data_dir, "envelopes").select("source", "payload", "delivered_at")
-    replay = Replay.by_day(envelopes, "delivered_at")
-    days = list(replay.release())
+    delivery_day = epoch_day("delivered_at")
+    days = sorted(day for (day,) in envelopes.select(delivery_day).distinct().collect())
     for day in days + days[:1]:
-        sink.write(stamp_source(parse_payloads(replay.rows_of(day))), batch=f"day{day}")
+        delivered = spread(envelopes.where(delivery_day.eqNullSafe(day)))
+        sink.write(stamp_source(parse_payloads(delivered)), batch=f"day{day}")
 
     counts = count_side_by_side("batch", {"loaded": target.read_with_batch(), "dead": dead_letters.read_with_batch()})
     batch_day = F.date_from_unix_date(F.replace("batch", F.lit("day")).cast("int")).alias("batch_day")

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from quayside.operators.insert_errors import refused_for_good, worth_resending
 from quayside.operators.json_records import parse_payloads, stamp_source
 from quayside.operators.routing import accepted, rejected, route_envelopes
-from quayside.plans.dataset import TARGET_SCHEMA, read, read_spread
+from quayside.plans.dataset import TARGET_SCHEMA, part_by_time, read, read_spread
 from quayside.plans.workspace import DEAD_LETTERS, TARGET, Workspace, by_outcome, stored_outcomes
 from quayside.sinks.dead_letters import dead_letter_table, write_dead_letters
 from quayside.sinks.failsafe import FailSafeSink, write_formatted
 from quayside.sinks.tables import text_schema
-from quayside.sources.replay import Replay, part_by_time
 
 REORDERED_SCHEMA = text_schema(["third", "fifth", "second", "first", "source"])
 PEOPLE_COLUMNS = {"origin": "source", "surname": "first", "town": "second", "country": "third"}
@@ -81,9 +80,9 @@ def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the inserts that were refused for good to a new dead-letter table, in batches by time."""
     table = dead_letter_table(spark, Workspace(spark).table_name(DEAD_LETTERS))
     attempts = read(spark, data_dir, "insert_errors")
-    replay = Replay(refused_for_good(attempts), part_by_time(attempts, "failed_at"))
-    for wave in replay.release():
-        write_dead_letters(replay.rows_of(wave), table, batch=f"refused-{wave}")
+    refused, is_later = refused_for_good(attempts), part_by_time(attempts, "failed_at").eqNullSafe(1)
+    for part, in_part in enumerate([~is_later, is_later]):
+        write_dead_letters(refused.where(in_part), table, batch=f"refused-{part}")
     return table.read()
 
 
