@@ -52,7 +52,7 @@ class CarryOver:
     A step reads only what earlier steps saved, so a retry never meets its own rows.
     """
 
-    def __init__(self, folder: StorePath, schema: str | None = None):
+    def __init__(self, folder: StorePath, schema: StructType | str | None = None):
         self._folder = folder
         self._schema = schema
         self._saved = Generations()

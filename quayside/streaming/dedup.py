@@ -68,7 +68,8 @@ class EventTimeDedup(StreamJob):
         self._late = late
         self._sessions = sessions
         self._lateness_seconds = lateness_seconds
-        self._open = CarryOver(state.folder / "sessions")
+        stored = sessions.spans(envelopes, sessions.first_row(envelopes)).drop("cell")
+        self._open = CarryOver(state.folder / "sessions", stored.schema)
 
     def stream(self) -> DataFrame:
         return self._envelopes
@@ -82,8 +83,10 @@ class EventTimeDedup(StreamJob):
         spans = sessions.spans(rows.where(~is_late), sessions.first_row(rows)).drop("cell")
 
         with caching() as cache:
-            merged = cache(sessions.merge(spans if carried is None else spans.unionByName(carried)))
-            is_closed = F.coalesce(F.col("last_ts") <= self._watermark(merged, sessions.gap_seconds), F.lit(False))
+            by_block = cache(sessions.merge_by_block(spans if carried is None else spans.unionByName(carried)))
+            # Finding the watermark fills the cache, so the writes do not race to compute it.
+            is_closed = F.coalesce(F.col("last_ts") <= self._watermark(by_block, sessions.gap_seconds), F.lit(False))
+            merged = sessions.merge(by_block, edges_only=True)
             writes = [
                 lambda: self._kept(kept_rows(merged.where(is_closed), "members"), batch),
                 lambda: self._late(rows.where(is_late), f"{batch}-late"),

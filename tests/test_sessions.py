@@ -65,6 +65,8 @@ def test_every_operator_agrees_with_sorting(rows, envelopes, gap, block_cells, m
     first, second = (sessions.spans(half, sessions.first_row(rows)).drop("cell") for half in halves)
     merged_twice = sessions.merge(sessions.merge(first).unionByName(second))
     assert_same_rows(merged_twice.select("kept.envelope_id", "members"), kept)
+    by_block = sessions.merge_by_block(sessions.merge(first).unionByName(second))
+    assert_same_rows(sessions.merge(by_block, edges_only=True), merged_twice)
     assert_same_rows(
         number_members(rows, sessions).selectExpr("envelope_id", "member_no", "members", "kept.envelope_id AS kept"),
         [
