@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from quayside.sinks.tables import Table, open_table
 from quayside.storage.scratch import caching
 
 Formatter = Callable[[DataFrame], DataFrame]
+Tap = Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -32,17 +33,22 @@ class FailSafeSink:
         target = open_table(spark, target_table, at_least_once)
         return cls(target, dead_letter_table(spark, dead_letters_table, at_least_once))
 
-    def write(self, records: DataFrame, batch: str) -> None:
-        """Judge the records once against the target's own schema, and append to both tables."""
-        self._append(route(records, self.target.schema), batch)
+    def write(self, records: DataFrame, batch: str, tap: Tap | None = None, tapped: Sequence[str] = ()) -> None:
+        """Judge the records once against the target's own schema, and append to both tables.
+
+        ``tap`` first gets the ``tapped`` columns of all records, from the cache that the tables are written from.
+        """
+        self._append(route(records, self.target.schema), batch, tap, tapped)
 
     def write_rows(self, rows: DataFrame, batch: str) -> None:
         """Like ``write``, for typed columns, which are matched to the target's by name."""
         self._append(route_rows(rows, self.target.schema), batch)
 
-    def _append(self, routed: DataFrame, batch: str) -> None:
+    def _append(self, routed: DataFrame, batch: str, tap: Tap | None = None, tapped: Sequence[str] = ()) -> None:
         with caching() as cache:
-            routed = cache(routed.select("row", "table_row", "failure_reason"))
+            routed = cache(routed.select("row", "table_row", "failure_reason", *tapped))
+            if tap is not None:
+                tap(routed.select(*tapped))
             self.retry.run(lambda: self.target.append(accepted(routed), batch))
             self.retry.run(lambda: write_dead_letters(rejected(routed), self.dead_letters, batch))
 

@@ -1,5 +1,7 @@
 """The ingestion job: admit each file once, read it by its header, deduplicate, load or dead-letter."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -113,10 +115,11 @@ class IngestJob:
             if settled is not None:
                 records = records.join(settled, settled.columns, "left_anti")
             if step is not None and self.source.sessions_span_polls():
-                survivors = self._recent.pass_new(records, polls, step, cache)
+                survivors = self._recent.pass_new(records, polls, step, cache, will_remember=True)
+                remember = partial(self._recent.remember, step)
+                self.sink.write(stamp_source(survivors), batch, tap=remember, tapped=["fingerprint", "poll_ts"])
             else:
-                survivors = first_per_poll(records)
-            self.sink.write(stamp_source(survivors), batch)
+                self.sink.write(stamp_source(first_per_poll(records)), batch)
         self.ledger.publish(batch)
         self.ledger.compact()
 

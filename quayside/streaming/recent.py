@@ -41,20 +41,32 @@ class RecentFingerprints:
         self._store = CarryOver(state.folder / "recent", "fingerprint string, last_ts timestamp")
         self._sessions = sessions
 
-    def pass_new(self, rows: DataFrame, period: Period, step: int, cache: Cache) -> DataFrame:
-        """The rows that begin a session. Suppressed rows are remembered too, as they prolong theirs."""
+    def pass_new(
+        self, rows: DataFrame, period: Period, step: int, cache: Cache, will_remember: bool = False
+    ) -> DataFrame:
+        """The rows that begin a session. Suppressed rows are remembered too, as they prolong theirs.
+
+        A caller that caches the result and hands it to ``remember`` sets ``will_remember``. A lone poll
+        is then not cached here as well, since the rows that it passes hold all its fingerprints.
+        """
         sessions = self._sessions
         seen = rows.withColumn("is_new", F.lit(True))
         if (recent := self._still_recent(period, step)) is not None:
             seen = seen.unionByName(recent.withColumnRenamed("last_ts", sessions.time), allowMissingColumns=True)
-        spans = cache(sessions.spans(seen, sessions.first_row(seen)))
-        unexpired = spans.where(F.col("last_ts") > period.before_end(sessions.gap_seconds))
-        self._store.save(step, unexpired.select("fingerprint", "last_ts"))
+        spans = sessions.spans(seen, sessions.first_row(seen))
 
         # A lone poll, which is the usual batch, has one span per fingerprint and needs no second shuffle.
         is_lone_poll = recent is None and period.start_micros == period.end_micros
+        if not (is_lone_poll and will_remember):
+            spans = cache(spans)
+            unexpired = spans.where(F.col("last_ts") > period.before_end(sessions.gap_seconds))
+            self._store.save(step, unexpired.select("fingerprint", "last_ts"))
         return kept_rows(spans if is_lone_poll else sessions.opening(spans)).where("is_new").drop("is_new")
 
+    def remember(self, step: int, passed: DataFrame) -> None:
+        """Store the fingerprints of the rows that ``pass_new`` returned, unless it has saved that step itself."""
+        self._store.save(step, passed.select("fingerprint", F.col(self._sessions.time).alias("last_ts")))
+
     def _still_recent(self, period: Period, step: int) -> DataFrame | None:
         if (stored := self._store.before(step)) is None:
             return None

@@ -88,6 +88,34 @@ def test_duplicates_merge_while_polls_are_less_than_the_gap_apart(make_job, land
     assert_same_rows(loaded(job), [("at-0.csv", "x"), ("at-19.csv", "x")])
 
 
+def test_the_records_of_a_poll_are_cached_once(spark, make_job, landing, monkeypatch):
+    place(landing, "a.csv", b"first\nx\nx\n")
+    frame_type = type(spark.range(0))
+    cached, persist = [], frame_type.persist
+
+    def persist_and_note(rows):
+        cached.append(set(rows.columns))
+        return persist(rows)
+
+    monkeypatch.setattr(frame_type, "persist", persist_and_note)
+    job = make_job()
+    job.catch_up()
+    assert_same_rows(loaded(job), [("a.csv", "x")])
+    assert len([columns for columns in cached if columns & {"kept", "row"}]) == 1
+
+
+def test_refused_empty_and_suppressed_records_are_remembered_but_failed_lines_recur(make_job, landing):
+    seconds = (0, 9, 18)
+    for second in seconds:
+        place(landing, f"a{second}.csv", b"first,second\nx,y\nx,y\n,\n\n\xff\n")
+        place(landing, f"b{second}.csv", b"fifth\nz\n")
+        job = make_job(clock_at(second))
+        job.catch_up()
+    once = [("a0.csv", "x", None), ("a0.csv", "", None), ("b0.csv", None, "unknown_field:fifth")]
+    failed = [(f"a{second}.csv", None, reason) for second in seconds for reason in ("short_row", "invalid_utf8")]
+    assert_same_rows(stored_outcomes(job.sink).select("source", "first", "failure_reason"), once + failed)
+
+
 def test_compressed_files_are_read_and_damaged_ones_quarantined(spark, make_job, landing):
     place(landing, "a.csv.gz", gzip.compress(b"first\npacked\n"))
     place(landing, "b.csv.gz", gzip.compress(b"first\ncut short\n")[:-4])
